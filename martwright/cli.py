@@ -1,0 +1,235 @@
+"""The command line, for schedulers and operators. Run ``python -m martwright --help``."""
+
+from __future__ import annotations
+
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from datetime import UTC, date, datetime
+from pathlib import Path
+
+from pyspark.sql import DataFrame
+
+from martwright.catalog import QUERIES, summary
+from martwright.functions.times import Period
+from martwright.jobs import event_store, maintenance
+from martwright.jobs.definitions import CONTROL, DAILY_REPORT, SUMMED_REPORT, WIDE_REPORT, Report
+from martwright.jobs.environments import Deployment, as_of
+from martwright.jobs.export import export_monthly_figures
+from martwright.jobs.profile_history import PROFILE_HISTORY, merge_profile_changes
+from martwright.jobs.rebuild import adopt_existing, run_report, run_reports
+from martwright.session import build_session
+from martwright.sources.inputs import Inputs
+from martwright.sources.warehouse import Warehouse
+from martwright.streaming import alert_match, bursts, current_payments, event_feed, fraud_losses, hourly, settlements
+
+SHAPES = {"standard": DAILY_REPORT, "wide": WIDE_REPORT, "summed": SUMMED_REPORT}
+STREAMS = {
+    "events": event_feed.EVENT_FEED,
+    "payments": current_payments.PAYMENT_UPSERT,
+    "hourly-kpis": hourly.HOURLY_KPIS,
+    "fraud-losses": fraud_losses.FRAUD_LOSSES,
+    "alert-match": alert_match.ALERT_MATCH,
+    "settlements": settlements.SETTLEMENT_WATCH,
+    "bursts": bursts.BURST_WATCH,
+}
+TABLES = {
+    table.name: table
+    for table in (
+        CONTROL,
+        *(report.mart for report in SHAPES.values()),
+        *(maintenance.archive_of(report.mart) for report in SHAPES.values()),
+        maintenance.MERGE_LOG,
+        event_store.LOADED_EVENTS,
+        event_store.REJECTED_MESSAGES,
+        event_store.UNIQUE_EVENTS,
+        event_store.CLEAN_EVENTS,
+        event_store.FAULTY_EVENTS,
+        PROFILE_HISTORY,
+        event_feed.STREAM_REJECTS,
+        *(stream.result for stream in STREAMS.values()),
+    )
+}
+
+
+@dataclass(frozen=True)
+class Call:
+    """The arguments of one command, and the environment that they name."""
+
+    arguments: Namespace
+    files: Inputs
+    warehouse: Warehouse
+
+    @classmethod
+    def of(cls, arguments: Namespace) -> Call:
+        locations = Deployment.from_json(arguments.deployment.read_text()).locations(arguments.project_id)
+        return cls(arguments, *locations.open(build_session()))
+
+    @property
+    def inputs(self) -> Inputs:
+        return as_of(self.files, self.warehouse.snapshot())
+
+    @property
+    def clock(self) -> datetime:
+        moment = self.arguments.clock or datetime.now(UTC)
+        return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+    @property
+    def period(self) -> Period:
+        return Period(self.arguments.start, self.arguments.end)
+
+    @property
+    def report(self) -> Report:
+        shape = SHAPES[self.arguments.shape]
+        return replace(shape, name=self.arguments.report).configured(self.files) if self.arguments.report else shape
+
+
+def adopt(call: Call) -> None:
+    """Start the warehouse from the mart and run log among the inputs."""
+    adopt_existing(call.files, call.warehouse)
+
+
+def run(call: Call) -> None:
+    """Rebuild one report's window and log the run."""
+    report = replace(call.report, first_day=call.arguments.first_day) if call.arguments.first_day else call.report
+    run_report(call.inputs, call.warehouse, report, call.clock)
+
+
+def run_all(call: Call) -> None:
+    """Rebuild every report in report_specs."""
+    run_reports(call.inputs, call.warehouse, Report.all_configured(call.files), call.clock)
+
+
+def backfill(call: Call) -> None:
+    """Rebuild a closed period with its very late events."""
+    maintenance.backfill(call.inputs, call.warehouse, call.report, call.period, call.clock)
+
+
+def upsert(call: Call) -> None:
+    """Merge a period's payments into the mart by lifecycle."""
+    maintenance.upsert_by_lifecycle(call.inputs, call.warehouse, call.report, call.period, call.clock)
+
+
+def refresh_losses(call: Call) -> None:
+    """Update the losses on old mart rows."""
+    maintenance.refresh_losses(call.inputs, call.warehouse, call.report, call.arguments.before, call.clock)
+
+
+def purge(call: Call) -> None:
+    """Move a report's old rows to the archive."""
+    maintenance.purge(call.warehouse, call.report, call.arguments.before, call.clock)
+
+
+def export(call: Call) -> None:
+    """Publish a report's monthly figures as CSV files and print their folder."""
+    report = call.report
+    print(export_monthly_figures(report.mart.read_report(call.warehouse.snapshot(), report.name), call.warehouse))
+
+
+def load_messages(call: Call) -> None:
+    """Load the inbox's new events and quarantine its bad messages."""
+    event_store.load_messages(call.inputs, call.warehouse).groupBy("disposition").count().show()
+
+
+def deduplicate(call: Call) -> None:
+    """Write the events with one row each."""
+    event_store.deduplicate_events(call.inputs, call.warehouse)
+
+
+def validate(call: Call) -> None:
+    """Split the events into clean and faulty ones."""
+    event_store.validate_events(call.inputs, call.warehouse)
+
+
+def merge_profiles(call: Call) -> None:
+    """Merge the profile changes ingested in a period into the customer history."""
+    merge_profile_changes(call.files, call.warehouse, call.period)
+
+
+def stream(call: Call) -> None:
+    """Run a streaming job, from where it last stopped."""
+    inputs = replace(call.files, files_per_batch=call.arguments.files_per_batch)
+    STREAMS[call.arguments.stream].start(inputs, call.warehouse, call.arguments.every).awaitTermination()
+
+
+def query(call: Call) -> None:
+    """Run a query on the environment's current tables. The warehouse is not changed."""
+    _deliver(QUERIES[call.arguments.query](call.warehouse.spark, call.inputs), call.arguments.output)
+
+
+def table(call: Call) -> None:
+    """Read one of the warehouse's tables."""
+    _deliver(TABLES[call.arguments.table].read(call.warehouse.snapshot()), call.arguments.output)
+
+
+def unreferenced(call: Call) -> None:
+    """List the warehouse's folders that no table uses any more."""
+    print(*call.warehouse.unreferenced_folders(), sep="\n")
+
+
+OPTIONS = {
+    "--deployment": {"type": Path, "required": True, "help": "JSON file with the dev and prod locations"},
+    "--project-id": {"required": True, "help": "its fourth piece chooses the environment"},
+    "--clock": {"type": datetime.fromisoformat, "help": "the time of the run, UTC unless stated (default: now)"},
+    "--shape": {"choices": SHAPES, "default": "standard", "help": "the report's steps and mart"},
+    "--report": {"help": "a report in report_specs (default: the daily KPI report with its built-in settings)"},
+    "--first-day": {"type": date.fromisoformat, "help": "where to start if the report has never run"},
+    "--start": {"type": date.fromisoformat, "required": True, "help": "the period's first day"},
+    "--end": {"type": date.fromisoformat, "required": True, "help": "the day after the period"},
+    "--before": {"type": date.fromisoformat, "required": True, "help": "the first day to leave alone"},
+    "--every": {"help": "an interval such as '1 minute' (default: work off what has arrived and stop)"},
+    "--files-per-batch": {"type": int, "help": "the most input files in one micro-batch"},
+    "--output": {"help": "a new folder for the whole result as Parquet (default: print its first rows)"},
+    "stream": {"choices": STREAMS},
+    "query": {"choices": QUERIES, "metavar": "query", "help": "a name listed by the command 'queries'"},
+    "table": {"choices": TABLES},
+}
+COMMANDS: dict[Callable[[Call], None], tuple[str, ...]] = {
+    adopt: (),
+    run: ("--shape", "--report", "--clock", "--first-day"),
+    run_all: ("--clock",),
+    backfill: ("--shape", "--report", "--clock", "--start", "--end"),
+    upsert: ("--shape", "--report", "--clock", "--start", "--end"),
+    refresh_losses: ("--shape", "--report", "--clock", "--before"),
+    purge: ("--shape", "--report", "--clock", "--before"),
+    export: ("--shape", "--report"),
+    load_messages: (),
+    deduplicate: (),
+    validate: (),
+    merge_profiles: ("--start", "--end"),
+    stream: ("stream", "--every", "--files-per-batch"),
+    query: ("query", "--output"),
+    table: ("table", "--output"),
+    unreferenced: (),
+}
+
+
+def main(words: Sequence[str] | None = None) -> None:
+    arguments = _parser().parse_args(words)
+    if arguments.command is None:
+        print(*(f"{name}: {summary(function)}" for name, function in QUERIES.items()), sep="\n")
+        return
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    arguments.command(Call.of(arguments))
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="martwright", description="Incremental KPI marts and fraud-screening reports.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    commands.add_parser("queries", help="List the queries.").set_defaults(command=None)
+    for command, options in COMMANDS.items():
+        name = command.__name__.replace("_", "-")
+        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        for option in ("--deployment", "--project-id", *options):
+            subparser.add_argument(option, **OPTIONS[option])
+    return parser
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(truncate=False)

@@ -5,6 +5,7 @@ Times are ``timestamp_ntz`` values read as UTC, or epoch milliseconds.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
@@ -53,6 +54,11 @@ def time_of_ms(ms: Column | str) -> Column:
     return F.timestamp_add("MILLISECOND", _representable(ms), instant(EPOCH))
 
 
+def micros_of_ms(ms: Column | str) -> Column:
+    """Epoch microseconds of epoch milliseconds; null outside the years 1 to 9999."""
+    return _representable(ms) * 1000
+
+
 def day_of_ms(ms: Column | str) -> Column:
     """The day of epoch milliseconds; null outside the years 1 to 9999."""
     return F.date_from_unix_date(floor_div(_representable(ms), MS_PER_DAY).cast("int"))
@@ -71,7 +77,13 @@ def month_of(moment: Column | str) -> Column:
 
 
 def micros_of(moment: Column | str) -> Column:
-    return F.timestamp_diff("MICROSECOND", instant(EPOCH), as_column(moment))
+    """Epoch microseconds. Subtraction is used because ``timestamp_diff`` applies the session time zone."""
+    seconds = (as_column(moment) - instant(EPOCH)).cast("decimal(20,6)")
+    return (seconds * 1_000_000).cast("bigint")
+
+
+def time_of_micros(micros: Column | str) -> Column:
+    return F.timestamp_add("MICROSECOND", micros, instant(EPOCH))
 
 
 def ms_of(moment: Column | str) -> Column:
@@ -79,6 +91,11 @@ def ms_of(moment: Column | str) -> Column:
     return floor_div(micros_of(moment), 1000)
 
 
+def slot_of(moment: Column | str, length: timedelta) -> Column:
+    """The number of the slot that holds the time, when all time is cut into slots of one length."""
+    return floor_div(micros_of(moment), length // timedelta(microseconds=1))
+
+
 def calendar_months_between(earlier: Column | str, later: Column | str) -> Column:
     earlier, later = day_of(earlier), day_of(later)
     return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
@@ -106,16 +123,24 @@ class Period:
         """
         return self._within(as_column(ms), epoch_ms)
 
-    def touches_month(self, month: date) -> bool:
-        return (self.start is None or month >= self.start.replace(day=1)) and (
-            self.end is None or month < self.end
-        )
+    def __contains__(self, day: date) -> bool:
+        return (self.start or date.min) <= day < (self.end or date.max)
+
+    def covers(self, other: Period) -> bool:
+        starts_first = (self.start or date.min) <= (other.start or date.min)
+        return starts_first and (other.end or date.max) <= (self.end or date.max)
+
+    def whole_months(self) -> Period:
+        """The period widened to the borders of the months that it touches."""
+        start = self.start and self.start.replace(day=1)
+        end = self.end and (self.last_day.replace(day=1) + timedelta(days=31)).replace(day=1)
+        return Period(start, end)
 
     def days(self) -> Column:
         """An array of every day of a closed period."""
         return F.sequence(F.lit(self.start), F.lit(self.last_day))
 
-    def _within(self, value: Column, bound) -> Column:
+    def _within(self, value: Column, bound: Callable[[date], Column | int]) -> Column:
         if self.start is None and self.end is None:
             return F.when(value.isNotNull(), True)
         if self.start is None:

@@ -1,4 +1,4 @@
-"""A mart that several reports share, partitioned by report and month.
+"""A mart that several reports share, in one folder per report and month.
 
 A run rewrites only the months of its own report that it changes. The files of other reports and
 months are neither read nor written.
@@ -6,130 +6,108 @@ months are neither read nor written.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
-from operator import or_
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.times import Period, day_of, month_of
+from martwright.functions.predicates import is_true
+from martwright.functions.times import Period, month_of
 from martwright.operators.replace import window_replace
-from martwright.sources.files import Folder
 from martwright.sources.scratch import observed
-from martwright.sources.stored import Table, conform
-from martwright.sources.warehouse import Part, Snapshot, Transaction
+from martwright.sources.stored import Table, conform, read_parts
+from martwright.sources.warehouse import ADOPTED, SUPERSEDED, WRITTEN, Part, Snapshot, Transaction
 
 UNDATED = "undated"
 
 
+@dataclass(frozen=True)
+class Months:
+    """One report's rows in the whole months that ``period`` touches, and its undated rows if asked for."""
+
+    report: str
+    period: Period = Period()
+    undated: bool = False
+
+    def holds(self, time_column: str) -> Column:
+        dated = self.period.whole_months().holds(time_column)
+        return (F.col("report_name") == self.report) & (dated | F.isnull(time_column) if self.undated else dated)
+
+    def has_folder(self, report: str, month: str) -> bool:
+        wanted = self.undated if month == UNDATED else date.fromisoformat(month) in self.period.whole_months()
+        return wanted and report == self.report
+
+    def covers(self, other: Months) -> bool:
+        in_period = self.period.whole_months().covers(other.period)
+        return self.report == other.report and in_period and (self.undated or not other.undated)
+
+    def to_labels(self) -> tuple:
+        return self.report, *(day and day.isoformat() for day in (self.period.start, self.period.end)), self.undated
+
+    @classmethod
+    def from_labels(cls, labels: tuple) -> Months:
+        report, *days, undated = labels
+        return cls(report, Period(*(day and date.fromisoformat(day) for day in days)), undated)
+
+
 @dataclass(frozen=True)
 class MartTable(Table):
-    """Rows with a ``report_name``, dated by ``time_column``. A part's labels are (report, month)."""
+    """Rows with a ``report_name``, dated by ``time_column``."""
 
     time_column: str = "create_timestamp"
 
-    def month_label(self) -> Column:
-        return F.coalesce(month_of(self.time_column).cast("string"), F.lit(UNDATED))
-
-    def adopt(self, transaction: Transaction, path: str) -> None:
-        """Take an existing mart in place. Its months stop being read as runs replace them."""
-        spark = transaction.spark
-        qualified = Folder(spark, path).path
-        rows = spark.read.schema(self.schema).parquet(qualified)
-        months = rows.groupBy("report_name", month_of(self.time_column)).count().collect()
-        parts = [
-            Part(self.name, qualified, count, (report, str(month or UNDATED)), adopted=True)
-            for report, month, count in months
-        ]
-        transaction.add(self.name, parts)
-
-    def parts_of(self, snapshot: Snapshot, report: str, period: Period | None = None) -> list[Part]:
-        """A report's parts: all of them, or the dated ones that overlap a period."""
-        parts = [part for part in snapshot.parts_of(self.name) if part.labels[0] == report]
-        if period is None:
-            return parts
-        dated = (part for part in parts if part.labels[1] != UNDATED)
-        return [part for part in dated if period.touches_month(date.fromisoformat(part.labels[1]))]
+    def writer(self, report: str) -> str:
+        """The name under which every job commits that changes the report, so that no two of them interleave."""
+        return f"{self.name}/{report}"
+
+    def read(self, snapshot: Snapshot, months: Months | None = None) -> DataFrame:
+        """The whole mart, or some months of one report."""
+        rows = read_parts(snapshot.spark, self.schema, self._folders(snapshot, months))
+        if not (adopted := snapshot.parts_of(self.name, ADOPTED)):
+            return rows
+        inherited = read_parts(snapshot.spark, self.schema, adopted)
+        for superseded in self._superseded(snapshot):
+            inherited = inherited.where(~is_true(superseded.holds(self.time_column)))
+        return rows.unionByName(inherited.where(months.holds(self.time_column)) if months else inherited)
 
     def read_report(self, snapshot: Snapshot, report: str) -> DataFrame:
-        return self.read_parts(snapshot.spark, self.parts_of(snapshot, report))
-
-    def read_parts(self, spark: SparkSession, parts: Sequence[Part]) -> DataFrame:
-        adopted = defaultdict(list)
-        for part in parts:
-            if part.adopted:
-                adopted[part.path].append(part)
-        reader = spark.read.schema(self.schema)
-        pieces = [reader.parquet(path).where(self._belongs_to(live)) for path, live in adopted.items()]
-        written = [part.path for part in parts if not part.adopted]
-        if written or not pieces:
-            pieces.append(reader.parquet(*written))
-        return reduce(DataFrame.unionByName, pieces)
+        return self.read(snapshot, Months(report, undated=True))
 
     def replace(self, transaction: Transaction, report: str, period: Period, fresh: DataFrame) -> int:
         """Swap a report's rows of a period for ``fresh`` and return the number inserted."""
-        parts = self.parts_of(transaction.staged(), report, period)
-        edges = {day.replace(day=1).isoformat() for day in (period.start, period.end) if day and day.day > 1}
-        partly_kept = self.read_parts(transaction.spark, [part for part in parts if part.labels[1] in edges])
-        rows = window_replace(
-            partly_kept.withColumn("_fresh", F.lit(False)),
-            conform(fresh, self.schema).withColumn("_fresh", F.lit(True)),
-            report,
-            period,
-            self.time_column,
-        )
-        return self.rewrite(transaction, report, parts, rows, inserted=F.count_if("_fresh"))["inserted"]
-
-    def rewrite(
-        self, transaction: Transaction, report: str, parts: Sequence[Part], rows: DataFrame, **measures: Column
-    ) -> dict:
-        """Drop ``parts`` and add ``rows`` of the same report; return aggregates of the written rows.
-
-        Rebalancing by day gives files of even size, however large one day is, whose time ranges
-        let later scans skip them.
-        """
+        months = Months(report, period)
+        stored = self.read(transaction.staged(), months).withColumn("_fresh", F.lit(False))
+        marked = conform(fresh, self.schema).withColumn("_fresh", F.lit(True))
+        rows = window_replace(stored, marked, report, period, self.time_column)
+        return self.rewrite(transaction, months, rows, inserted=F.count_if("_fresh"))["inserted"]
+
+    def rewrite(self, transaction: Transaction, months: Months, rows: DataFrame, **measures: Column) -> dict[str, Any]:
+        """Make ``rows`` the content of ``months`` and return aggregates of them, taken during the write."""
         folder = transaction.new_folder(self.name)
-        balanced = rows.withColumn("_day", day_of(self.time_column)).hint("rebalance", "_day")
-        measured, observation = observed(balanced, **measures)
+        measured, observation = observed(rows, **measures)
         (
             conform(measured, self.schema)
-            .withColumn("month", self.month_label())
+            .withColumn("month", F.coalesce(month_of(self.time_column).cast("string"), F.lit(UNDATED)))
             .sortWithinPartitions("month", self.time_column)
             .write.partitionBy("month")
             .parquet(folder.path)
         )
-        months = [name.removeprefix("month=") for name in folder.names() if name.startswith("month=")]
-        transaction.drop(parts)
+        before = transaction.staged()
+        transaction.drop(self._folders(before, months))
         transaction.add(
-            self.name, [Part(self.name, folder.path_of(f"month={month}"), None, (report, month)) for month in months]
+            Part(self.name, folder.path_of(name), WRITTEN, (months.report, name.removeprefix("month=")))
+            for name in folder.names()
+            if name.startswith("month=")
         )
+        if not any(superseded.covers(months) for superseded in self._superseded(before)):
+            adopted = before.parts_of(self.name, ADOPTED)
+            transaction.add(Part(self.name, part.path, SUPERSEDED, months.to_labels()) for part in adopted)
         return observation.get
 
-    def _belongs_to(self, parts: Sequence[Part]) -> Column:
-        months_by_report = defaultdict(list)
-        for part in parts:
-            report, month = part.labels
-            months_by_report[report].append(month)
-        reports_by_months = defaultdict(list)
-        for report, months in months_by_report.items():
-            reports_by_months[tuple(sorted(months))].append(report)
-
-        month = month_of(self.time_column)
-        return reduce(
-            or_,
-            (
-                _is_one_of(F.col("report_name"), reports)
-                & _is_one_of(month, [None if label == UNDATED else label for label in months], "date")
-                for months, reports in reports_by_months.items()
-            ),
-        )
-
+    def _folders(self, snapshot: Snapshot, months: Months | None) -> list[Part]:
+        return [part for part in snapshot.parts_of(self.name, WRITTEN) if not months or months.has_folder(*part.labels)]
 
-def _is_one_of(value: Column, candidates: Sequence[str | None], data_type: str = "string") -> Column:
-    """Membership in a list that may hold null."""
-    listed = value.isin([F.lit(candidate).cast(data_type) for candidate in candidates if candidate is not None])
-    return listed | value.isNull() if None in candidates else listed
+    def _superseded(self, snapshot: Snapshot) -> list[Months]:
+        return [Months.from_labels(part.labels) for part in snapshot.parts_of(self.name, SUPERSEDED)]

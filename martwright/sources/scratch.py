@@ -9,7 +9,9 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass
 from threading import Lock
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,16 @@ _session_folders: dict[tuple[str, str], OwnFolder] = {}
 _session_folders_lock = Lock()
 
 
+@dataclass(frozen=True)
+class Written:
+    """Rows read back from ``path``, with their number and the aggregates taken while they were written."""
+
+    path: str
+    rows: DataFrame
+    count: int
+    measures: dict[str, Any]
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may lack one."""
     context = spark.sparkContext
@@ -52,18 +64,23 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialise(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and read them back."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "rows").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+def materialise(rows: DataFrame, **measures: Column) -> Written:
+    """Compute the rows once, into a scratch folder."""
+    return write_parquet(rows, scratch_folder(rows.sparkSession, "rows").path, **measures)
 
 
-def materialise_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """As ``materialise``, with aggregates and the count ``rows`` taken during the write."""
+def write_parquet(rows: DataFrame, path: str, **measures: Column) -> Written:
+    """Write the rows to a folder that does not exist yet."""
     measured, observation = observed(rows, **measures)
-    return materialise(measured), observation.get
+    measured.write.parquet(path)
+    found = observation.get
+    return Written(path, rows.sparkSession.read.schema(rows.schema).parquet(path), found["rows"], found)
+
+
+def read_together(pieces: list[Written]) -> DataFrame:
+    """Results with one schema as a single scan, which keeps the plan small however many they are."""
+    first = pieces[0].rows
+    return first.sparkSession.read.schema(first.schema).parquet(*(piece.path for piece in pieces))
 
 
 def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
@@ -73,7 +90,7 @@ def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observatio
     """
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    return rows.observe(observation, F.count("*").alias("rows"), *named), observation
+    return rows.observe(observation, F.expr("count(*) AS rows"), *named), observation
 
 
 def _session_folder(spark: SparkSession) -> OwnFolder:

@@ -1,4 +1,4 @@
-"""Tables that jobs keep in a warehouse: plain ones and those with one row per key."""
+"""Tables that jobs keep in a warehouse: plain ones, those with one row per key, and CSV exports."""
 
 from __future__ import annotations
 
@@ -7,142 +7,149 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from martwright.operators.latest import latest_per_key
 from martwright.sources.files import Folder
 from martwright.sources.schemas import FLAG, LONG, schema_of
-from martwright.sources.scratch import observed
-from martwright.sources.warehouse import Part, Snapshot, Transaction
+from martwright.sources.scratch import Written, write_parquet
+from martwright.sources.warehouse import ADOPTED, WRITTEN, Part, Snapshot, Transaction
 
 MAX_PARTS = 24
 
+# Spark's defaults trim text on writing and cannot read back a line break inside a field.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The schema's columns in its order and types, matched by name; absent ones are null."""
-    present = {field.name: field.dataType for field in rows.schema}
+    present = set(rows.columns)
+
+    def column(field: StructField) -> str:
+        value = f"`{field.name}`" if field.name in present else "NULL"
+        return f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`"
+
+    return rows.selectExpr(*map(column, schema))
 
-    def column(field):
-        if present.get(field.name) == field.dataType:
-            return field.name
-        value = F.col(field.name) if field.name in present else F.lit(None)
-        return value.cast(field.dataType).alias(field.name)
 
-    return rows.select(*map(column, schema))
+def read_parts(spark: SparkSession, schema: StructType, parts: Sequence[Part]) -> DataFrame:
+    rows = spark.read.schema(schema).parquet(*(part.path for part in parts))
+    # The limit tells the planner that the table is empty, and it drops the joins with it.
+    return rows if parts else rows.limit(0)
 
 
 @dataclass(frozen=True)
 class Table:
-    """Rows with a declared schema. An append costs only the new rows."""
+    """Rows with a declared schema."""
 
     name: str
     schema: StructType
 
-    def read(self, snapshot: Snapshot) -> DataFrame:
-        return self.read_parts(snapshot.spark, snapshot.parts_of(self.name))
+    def adopt(self, transaction: Transaction, path: str) -> None:
+        """Take existing Parquet files as the table's first rows, without copying or ever changing them."""
+        if transaction.staged().parts_of(self.name):
+            raise ValueError(f"{self.name} already has rows")
+        transaction.add([Part(self.name, Folder(transaction.spark, path).path, ADOPTED)])
 
-    def read_parts(self, spark: SparkSession, parts: Sequence[Part]) -> DataFrame:
-        return spark.read.schema(self._file_schema()).parquet(*(part.path for part in parts))
 
-    def adopt(self, transaction: Transaction, path: str) -> None:
-        """Take existing Parquet files as the table's first rows, without copying them."""
-        qualified = Folder(transaction.spark, path).path
-        transaction.add(self.name, [Part(self.name, qualified, adopted=True)])
+@dataclass(frozen=True)
+class AppendTable(Table):
+    """A table without a key. An append costs only the new rows."""
+
+    @property
+    def file_schema(self) -> StructType:
+        return self.schema
 
-    def append(self, transaction: Transaction, rows: DataFrame) -> int:
-        """Add rows and return their number."""
-        count = self._write(transaction, rows)
-        self._merge_small_parts(transaction)
-        return count
+    def read(self, snapshot: Snapshot) -> DataFrame:
+        return read_parts(snapshot.spark, self.file_schema, snapshot.parts_of(self.name))
+
+    def append(self, transaction: Transaction, rows: DataFrame) -> Written:
+        written = write_parquet(conform(rows, self.file_schema), transaction.new_folder(self.name).path)
+        if written.count:
+            transaction.add([Part(self.name, written.path, rows=written.count)])
+        return written
 
-    def overwrite(self, transaction: Transaction, rows: DataFrame) -> int:
+    def overwrite(self, transaction: Transaction, rows: DataFrame) -> Written:
         transaction.drop(transaction.staged().parts_of(self.name))
-        return self._write(transaction, rows)
-
-    def delete(self, transaction: Transaction, keys: DataFrame) -> None:
-        """Remove the rows that match distinct ``keys``, rewriting only folders that hold any."""
-        parts = transaction.staged().parts_of(self.name)
-        located = self.read_parts(transaction.spark, parts).select(
-            *keys.columns, F.regexp_extract("_metadata.file_path", r"([^/]+)/[^/]+$", 1).alias("_folder")
-        )
-        matches = located.join(keys, keys.columns, "left_semi").select("_folder").distinct()
-        folders = {row["_folder"] for row in matches.collect()}
-        touched = [part for part in parts if part.path.rpartition("/")[2] in folders]
-        kept = self.read_parts(transaction.spark, touched).join(keys, keys.columns, "left_anti")
-        transaction.drop(touched)
-        self._write(transaction, kept)
-
-    def _file_schema(self) -> StructType:
-        return self.schema
+        return self.append(transaction, rows)
 
-    def _write(self, transaction: Transaction, rows: DataFrame) -> int:
-        folder = transaction.new_folder(self.name)
-        measured, observation = observed(conform(rows, self._file_schema()))
-        measured.write.parquet(folder.path)
-        count = observation.get["rows"]
-        transaction.add(self.name, [Part(self.name, folder.path, count)] if count else [])
-        if not count:
-            folder.remove()
-        return count
-
-    def _merge_small_parts(self, transaction: Transaction) -> None:
-        """Keep the number of folders bounded.
-
-        A folder is left alone while it outweighs all newer ones together, so a row is rewritten
-        only a logarithmic number of times.
+    def compact(self, transaction: Transaction, max_parts: int = MAX_PARTS) -> None:
+        """Merge the newest folders once there are more than ``max_parts``.
+
+        A folder is left alone while it outweighs all newer ones together, so large old folders are
+        rarely rewritten.
         """
-        parts = [part for part in transaction.staged().parts_of(self.name) if not part.adopted]
-        if len(parts) <= MAX_PARTS:
+        parts = transaction.staged().parts_of(self.name, WRITTEN)
+        if len(parts) <= max_parts:
             return
-        settled = 0
-        while settled < len(parts) - 2 and parts[settled].rows > sum(p.rows for p in parts[settled + 1 :]):
-            settled += 1
-        merged = self._merged(self.read_parts(transaction.spark, parts[settled:]), is_whole_table=not settled)
-        transaction.drop(parts[settled:])
-        self._write(transaction, merged.hint("rebalance"))
-
-    def _merged(self, rows: DataFrame, is_whole_table: bool) -> DataFrame:
+        while len(parts) > 2 and parts[0].rows > sum(part.rows for part in parts[1:]):
+            parts = parts[1:]
+        transaction.drop(parts)
+        merged = self._merged(read_parts(transaction.spark, self.file_schema, parts))
+        self.append(transaction, merged.hint("rebalance"))
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
         return rows
 
 
 @dataclass(frozen=True)
-class KeyedTable(Table):
+class KeyedTable(AppendTable):
     """One row per key, for one writer. An upsert costs only the changed rows.
 
-    Changes are appended and a read takes each key's newest: the greatest by ``newest_by``, then
-    the last committed.
+    Changes are appended and a read takes each key's newest: the greatest by the SQL expressions
+    ``newest_by``, then the last committed.
     """
 
     keys: tuple[str, ...]
     newest_by: tuple[str, ...] = ()
 
+    @property
+    def file_schema(self) -> StructType:
+        return schema_of(self.schema, _version=LONG, _live=FLAG)
+
     def read(self, snapshot: Snapshot) -> DataFrame:
-        parts = snapshot.parts_of(self.name)
-        rows = self.read_parts(snapshot.spark, parts)
-        current = self._newest(rows) if len(parts) > 1 else rows
-        return current.where("_live").select(*self.schema.names)
+        changes = super().read(snapshot)
+        newest = self._merged(changes) if len(snapshot.parts_of(self.name)) > 1 else changes
+        return newest.where("_live").drop("_version", "_live")
 
     def upsert(self, transaction: Transaction, rows: DataFrame, deleted: DataFrame | None = None) -> None:
         """Store ``rows``, one per key, and remove the keys in ``deleted`` that are not among them."""
         changes = rows.withColumn("_live", F.lit(True))
-        if deleted is not None:
+        if deleted is not None and transaction.snapshot.parts_of(self.name):
             removals = deleted.select(*self.keys, F.lit(False).alias("_live"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self.apply(transaction, changes, live="_live")
+        self.append(transaction, changes.withColumn("_version", F.lit(transaction.snapshot.version)))
 
-    def apply(self, transaction: Transaction, changes: DataFrame, live: str) -> None:
-        """Store the changes for which the column ``live`` is true and remove the others' keys."""
-        if not transaction.snapshot.parts_of(self.name):
-            changes = changes.where(live)
-        version = F.lit(transaction.snapshot.version)
-        self.append(transaction, changes.withColumns({"_live": F.col(live), "_version": version}))
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.keys, [*map(F.expr, self.newest_by), "_version", "_live"])
 
-    def _file_schema(self) -> StructType:
-        return schema_of(self.schema, _version=LONG, _live=FLAG)
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.keys, (*self.newest_by, "_version", "_live"))
+@dataclass(frozen=True)
+class CsvExport:
+    """CSV files with a header, in one folder per value of ``split_by``. Each export replaces the last one whole."""
 
-    def _merged(self, rows: DataFrame, is_whole_table: bool) -> DataFrame:
-        newest = self._newest(rows)
-        return newest.where("_live") if is_whole_table else newest
+    name: str
+    schema: StructType
+    split_by: str
+
+    def publish(self, transaction: Transaction, rows: DataFrame) -> str:
+        """Write the rows and return the folder of this export."""
+        path = transaction.new_folder(self.name).path
+        label = f"for_{self.split_by}"
+        labelled = conform(rows, self.schema).withColumn(label, F.url_encode(self.split_by))
+        labelled.hint("rebalance", label).write.partitionBy(label).options(**CSV_OPTIONS).csv(path)
+        transaction.drop(transaction.staged().parts_of(self.name))
+        transaction.add([Part(self.name, path)])
+        return path
+
+    def read(self, snapshot: Snapshot) -> DataFrame:
+        reader = snapshot.spark.read.schema(self.schema).options(**CSV_OPTIONS)
+        paths = [part.path for part in snapshot.parts_of(self.name)]
+        return reader.csv(paths, mode="FAILFAST", recursiveFileLookup=True)
