@@ -37,7 +37,8 @@ def customer_segments(spark: SparkSession, source: Source, segments: int = 6, se
         mean, spread = customers.measures[f"mean_{name}"], customers.measures[f"spread_{name}"]
         standardised.append((axis - mean) / spread if spread > LEAST_SPREAD else F.lit(0.0))
     points = customers.rows.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points)
+    # The block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, solver="row", predictionCol="segment").fit(points)
     return model.transform(points).drop("features")
 
 

@@ -45,7 +45,6 @@ def test_the_fraud_model_ranks_later_frauds_high_and_is_calibrated(spark, bank_d
         """,
     )
     area = area_under_roc(scores, labels)
-    print("AUC", area, np.mean(list(scores.values())) / training_share)
     assert area >= 0.8
     assert 0.5 <= np.mean(list(scores.values())) / training_share <= 2
     assert json.loads((tmp_path / "metrics.json").read_text())["area_under_roc"] == pytest.approx(area, abs=0.005)
@@ -89,7 +88,6 @@ def test_the_forecast_beats_the_recent_mean(spark, bank_dir):
         recent = np.mean([actual.get((entity, date(2024, 5, 30) - timedelta(days=ago)), 0) for ago in range(28)])
         model_error += abs(forecast - actual.get((entity, day), 0))
         naive_error += abs(recent - actual.get((entity, day), 0))
-    print("FORECAST", model_error / naive_error)
     assert len(forecasts) == 4 * 28
     assert model_error <= 0.8 * naive_error
 
@@ -118,7 +116,6 @@ def test_segments_are_compact_and_settled(spark, data_root, scale):
     means = np.array([points[found.segment == segment].mean(axis=0) for segment in range(6)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     own = distances[np.arange(len(points)), found.segment]
-    print("SEG", np.mean(own <= distances.min(axis=1)), own.sum() / (points**2).sum())
     assert np.mean(own <= distances.min(axis=1)) >= 0.97
     assert own.sum() <= 0.45 * (points**2).sum()
 
@@ -144,7 +141,6 @@ def test_identical_customers_share_one_segment(spark, inputs_of):
 def test_unusual_payments_find_frauds_without_labels(spark, bank_dir):
     scores = dict(unusual_payments(spark, bank_dir).select("lifecycle_id", "unusual_score").collect())
     area = area_under_roc(scores, dict(ask(bank_dir, "SELECT lifecycle_id, is_fraud FROM payments")))
-    print("UNUSUAL", area)
     assert area >= 0.7
 
 
