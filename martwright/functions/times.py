@@ -77,9 +77,11 @@ def month_of(moment: Column | str) -> Column:
 
 
 def micros_of(moment: Column | str) -> Column:
-    """Epoch microseconds. Subtraction is used because ``timestamp_diff`` applies the session time zone."""
-    seconds = (as_column(moment) - instant(EPOCH)).cast("decimal(20,6)")
-    return (seconds * 1_000_000).cast("bigint")
+    """Epoch microseconds. ``unix_micros`` and ``timestamp_diff`` would apply the session time zone."""
+    day = day_of(moment)
+    # The cast gives an interval's whole seconds, so the time of day is first stretched a millionfold.
+    within_day = ((as_column(moment) - day) * 1_000_000).cast("bigint")
+    return F.unix_date(day) * (MS_PER_DAY * 1000) + within_day
 
 
 def time_of_micros(micros: Column | str) -> Column:

@@ -40,11 +40,12 @@ class Challenge:
 def train(labelled: DataFrame, model_path: str) -> None:
     """Fit the model to payments with the ``FEATURES`` and ``is_fraud``, and save it to a new folder.
 
-    The features are hashed, so that null and unseen values need no vocabulary and never fail.
+    The features are hashed, so that null and unseen values need no vocabulary and never fail. Equal payments
+    are merged into one weighted example, so the iterations grow with the variety of payments, not their number.
     """
     hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=2**14)
-    regression = LogisticRegression(family="binomial", regParam=0.002, maxIter=30, tol=1e-4)
-    examples = labelled.withColumn("label", F.col("is_fraud").cast("double"))
+    regression = LogisticRegression(family="binomial", weightCol="count", regParam=0.002, maxIter=30, tol=1e-4)
+    examples = labelled.groupBy(*FEATURES, F.col("is_fraud").cast("double").alias("label")).count()
     Pipeline(stages=[hasher, regression]).fit(examples).save(model_path)
 
 
@@ -65,12 +66,12 @@ def train_and_score(inputs: Inputs, folder: Folder, training_end: date) -> Chall
     past, later = payments.where(known.holds_ms(RECEIVED)), payments.where(~known.holds_ms(RECEIVED))
     train(with_fraud(past, claims.where(known.holds("ingest_ts"))), folder.path_of("model"))
 
-    scores = score(later, folder.path_of("model"))
+    scores = materialise(score(later, folder.path_of("model")).select("lifecycle_id", "fraud_probability")).rows
     judged = with_fraud(scores, claims).withColumn("label", F.col("is_fraud").cast("double"))
     area = BinaryClassificationEvaluator(rawPredictionCol="fraud_probability").evaluate(judged)
     folder.write_text("metrics.json", json.dumps({"training_end": str(training_end), "area_under_roc": area}))
     logger.info("area under the ROC curve from %s on: %.3f", training_end, area)
-    return Challenge(scores.select("lifecycle_id", "fraud_probability"), area)
+    return Challenge(scores, area)
 
 
 def fraud_probability_model(

@@ -7,7 +7,10 @@ negative logarithm of that frequency.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.models.traits import TRAITS, payments_with_traits
@@ -20,41 +23,58 @@ from martwright.sources.scratch import materialise
 
 # The peers' habits weigh as much as this many payments of the customer's own.
 PEER_WEIGHT = 5
-SCORE_DECIMALS = 6
+# A trait's values are hashed to this many codes, which bounds the size of anyone's habits.
+CODES_PER_TRAIT = 4096
+SCORE_SCALE = 10**6
 
 
 def unusual_payments(spark: SparkSession, source: Source) -> DataFrame:
     """Every payment with a score of how unusual it is for its customer, the trait most to blame, and its rank."""
-    inputs = Inputs.of(spark, source)
+    payments = materialise(_coded_payments(Inputs.of(spark, source))).rows
+    with_own = lookup_join(payments, _habits(payments, "customer_id", "own"), ["customer_id"])
+    peers = _habits(payments, "customer_type", "peer")
+    surprises = lookup_join(with_own, peers, ["customer_type"], nulls_match=True).withColumns(
+        {trait: _surprise(F.col("codes")[index]) for index, trait in enumerate(TRAITS)}
+    )
+    most_surprising = F.greatest(*(F.expr(f"struct({trait} AS surprise, '{trait}' AS trait)") for trait in TRAITS))
+    scored = surprises.select(
+        "lifecycle_id",
+        "customer_id",
+        "customer_type",
+        (reduce(add, map(F.col, TRAITS)) * SCORE_SCALE).cast("bigint").alias("points"),
+        most_surprising["trait"].alias("main_reason"),
+    )
+    return with_preceding(scored, [], [-F.col("points"), "lifecycle_id"], ahead=Sum(F.lit(1))).select(
+        "lifecycle_id",
+        "customer_id",
+        "customer_type",
+        (F.col("points") / SCORE_SCALE).alias("unusual_score"),
+        "main_reason",
+        (F.col("ahead") + 1).alias("unusual_rank"),
+    )
+
+
+def _coded_payments(inputs: Inputs) -> DataFrame:
+    """Each payment with the customer's type at the time and, in ``codes``, one number for each trait's value."""
+    codes = (F.pmod(F.hash(trait), CODES_PER_TRAIT) + index * CODES_PER_TRAIT for index, trait in enumerate(TRAITS))
     described = payments_with_traits(inputs.read("event_store")).select(
-        "lifecycle_id", "customer_id", RECEIVED, *ATTRIBUTES, *TRAITS
+        "lifecycle_id", "customer_id", RECEIVED, *ATTRIBUTES, F.array(*codes).alias("codes")
     )
     profiled = with_profile(described, inputs.read("customer_profiles"))
-    payments = materialise(profiled.select("lifecycle_id", "customer_id", "customer_type", *TRAITS)).rows
-    scored = (
-        _surprises(payments)
-        .groupBy("lifecycle_id", "customer_id", "customer_type")
-        .agg(
-            F.round(F.sum("surprise"), SCORE_DECIMALS).alias("unusual_score"),
-            F.max(F.struct("surprise", "trait"))["trait"].alias("main_reason"),
-        )
-    )
-    highest_first = [F.round(F.col("unusual_score") * -(10**SCORE_DECIMALS)).cast("bigint"), "lifecycle_id"]
-    ranked = with_preceding(scored, [], highest_first, ahead=Sum(F.lit(1)))
-    return ranked.withColumn("unusual_rank", F.col("ahead") + 1).drop("ahead")
+    return profiled.select("lifecycle_id", "customer_id", "customer_type", "codes")
 
 
-def _surprises(payments: DataFrame) -> DataFrame:
-    """One row per payment and trait. A payment without a customer is judged by its peers alone."""
-    sized = _with_count(payments, ["customer_id"], "own_payments")
-    kept = ["lifecycle_id", "customer_id", "customer_type", "own_payments", "peer_payments"]
-    traits = _with_count(sized, ["customer_type"], "peer_payments").unpivot(kept, list(TRAITS), "trait", "value")
-    among_own = _with_count(traits, ["customer_id", "trait", "value"], "own_alike")
-    counted = _with_count(among_own, ["customer_type", "trait", "value"], "peer_alike")
-    peer_habit = F.col("peer_alike") / F.col("peer_payments")
-    own_habit = (F.col("own_alike") - 1 + PEER_WEIGHT * peer_habit) / (F.col("own_payments") - 1 + PEER_WEIGHT)
-    return counted.withColumn("surprise", -F.ln(F.when(F.isnull("customer_id"), peer_habit).otherwise(own_habit)))
+def _habits(payments: DataFrame, key: str, whose: str) -> DataFrame:
+    """Per key, the number of its payments and a map from each code to the number that have it."""
+    per_code = payments.select(key, F.explode("codes").alias("code")).groupBy(key, "code").count()
+    return per_code.groupBy(key).agg(
+        (F.sum("count") / len(TRAITS)).alias(f"{whose}_payments"),
+        F.map_from_entries(F.collect_list(F.struct("code", "count"))).alias(f"{whose}_habits"),
+    )
 
 
-def _with_count(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-    return lookup_join(rows, rows.groupBy(keys).agg(F.count("*").alias(name)), keys, nulls_match=True)
+def _surprise(code: Column) -> Column:
+    """A payment without a customer is judged by its peers alone."""
+    peer_habit = F.col("peer_habits")[code] / F.col("peer_payments")
+    own_habit = (F.col("own_habits")[code] - 1 + PEER_WEIGHT * peer_habit) / (F.col("own_payments") - 1 + PEER_WEIGHT)
+    return -F.ln(F.coalesce(own_habit, peer_habit))

@@ -22,14 +22,14 @@ def lookup_join(
 
     Spark broadcasts the lookup if it measures it to be small. Otherwise adaptive execution splits
     the partitions of hot keys, but only for a join that reads both sides straight from a shuffle.
-    A lookup that was just aggregated by its key would reuse that shuffle and lose the split, so the
-    keys are wrapped in a struct, which gives the join shuffles of its own.
+    A shuffle that the join shared with an aggregation before or after it could not be split. So each
+    key is compared as ``greatest(key, key)``, which the planner does not recognise as the same key.
     """
-    key = F.struct(*on)
-    candidates = lookup if nulls_match else lookup.where(all_present(*on))
-    keyed = candidates.withColumn("_lookup_key", key).drop(*on)
-    same_key = key == F.col("_lookup_key")
-    return rows.join(keyed, same_key if condition is None else same_key & condition, how).drop("_lookup_key")
+    copies = {key: f"_lookup_{key}" for key in on}
+    equals = "<=>" if nulls_match else "="
+    same_keys = [F.expr(f"greatest(`{a}`, `{a}`) {equals} greatest(`{b}`, `{b}`)") for a, b in copies.items()]
+    candidates = (lookup if nulls_match else lookup.where(all_present(*on))).withColumnsRenamed(copies)
+    return rows.join(candidates, same_keys if condition is None else [*same_keys, condition], how).drop(*copies.values())
 
 
 def matching(table: DataFrame, wanted: DataFrame, on: Sequence[str], nulls_match: bool = False) -> DataFrame:

@@ -7,31 +7,37 @@ consecutive rows. Each slice runs the window by itself and then adds what the sl
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from martwright.functions.constants import count_at_most
 from martwright.functions.measures import or_zero
-from martwright.functions.times import as_column
 from martwright.operators.joins import lookup_join
-from martwright.sources.scratch import Written, materialise
+from martwright.operators.slices import Order, Slicing
+from martwright.sources.scratch import materialise
 
-MIN_SLICE_SETTING = "spark.martwright.minSliceRows"
-MIN_SLICE_ROWS = 25_000
-SLICES_PER_PARTITION = 4
-MAX_SLICES = 100_000
-HOT_GROUP_CUTS = 3
+SLICE = "_slice"
 
 
 @dataclass(frozen=True, eq=False)
 class Measure(ABC):
-    """An aggregate of ``value`` over preceding rows that can be put together from slices. Nulls are skipped."""
+    """An aggregate of ``value`` that can be put together from slices. Nulls are skipped.
+
+    It is taken over the preceding rows or, given ``min_age``, over those whose time is earlier by at least that.
+    """
 
     value: Column
+    min_age: int | None = None
+
+    def where(self, condition: Column) -> Measure:
+        return replace(self, value=F.when(condition, self.value))
+
+    def frame(self, window: WindowSpec) -> WindowSpec:
+        if self.min_age is None:
+            return window.rowsBetween(Window.unboundedPreceding, -1)
+        return window.rangeBetween(Window.unboundedPreceding, -self.min_age)
 
     @abstractmethod
     def over(self, window: WindowSpec) -> Column:
@@ -85,58 +91,40 @@ class Last(Measure):
         return F.coalesce(own, earlier)
 
 
-def with_preceding(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], /, **measures: Measure
-) -> DataFrame:
+def with_preceding(rows: DataFrame, keys: Sequence[str], order_by: Order, /, **measures: Measure) -> DataFrame:
     """Add a column for each measure, taken over the rows before each row in its group.
 
-    ``order_by`` are integers, nulls first, that tell a group's rows apart. Null is one key, and
-    without keys all rows are one group.
+    ``order_by`` must tell a group's rows apart. Null is one key, and without keys all rows are one group.
     """
     stored = materialise(rows)
-    group = F.xxhash64(F.lit(0), *keys)
-    position = F.array(group, *(as_column(column).cast("bigint") for column in order_by))
-    cuts = _cuts_in_hot_groups(stored, position)
-    if not cuts:
-        return _windowed(stored.rows, keys, order_by, measures)
-
-    is_hot = group.isin(sorted({cut[0] for cut in cuts}))
-    sliced = stored.rows.withColumn("_slice", F.when(is_hot, count_at_most(position, cuts, "array<bigint>")))
-    slice_keys = [*keys, "_slice"]
-    # One row per slice of a hot group: MAX_SLICES bounds its size, whatever the data.
-    handed_on = F.broadcast(_handed_on(sliced.where(is_hot), keys, position, measures))
-    joined = lookup_join(_windowed(sliced, slice_keys, order_by, measures), handed_on, slice_keys, nulls_match=True)
+    slicing = Slicing.sampled(stored, keys, order_by)
+    sliced = stored.rows.withColumn(SLICE, slicing.slice_at(order_by))
+    return across_slices(sliced, slicing, order_by, measures).drop(SLICE)
+
+
+def across_slices(sliced: DataFrame, slicing: Slicing, order_by: Order, measures: Mapping[str, Measure]) -> DataFrame:
+    """Add the measures to rows that name their ``SLICE``, as if their groups had not been cut."""
+    slice_keys = [*slicing.keys, SLICE]
+    within_slices = _windowed(sliced, slice_keys, order_by, measures)
+    if not slicing.cuts:
+        return within_slices
+    # One row per slice of a hot group: the number of cuts bounds its size, whatever the data.
+    handed_on = F.broadcast(_handed_on(sliced.where(slicing.is_hot()), slicing.keys, order_by, measures))
+    joined = lookup_join(within_slices, handed_on, slice_keys, nulls_match=True)
     whole = {name: measure.continued(F.col("_earlier")[name], F.col(name)) for name, measure in measures.items()}
-    return joined.withColumns(whole).drop("_slice", "_earlier")
+    return joined.withColumns(whole).drop("_earlier")
 
 
-def _windowed(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], measures: Mapping[str, Measure]
-) -> DataFrame:
-    before = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
-    return rows.withColumns({name: measure.over(before) for name, measure in measures.items()})
+def _windowed(rows: DataFrame, keys: Sequence[str], order_by: Order, measures: Mapping[str, Measure]) -> DataFrame:
+    window = Window.partitionBy(*keys).orderBy(*order_by)
+    return rows.withColumns({name: measure.over(measure.frame(window)) for name, measure in measures.items()})
 
 
-def _handed_on(sliced: DataFrame, keys: Sequence[str], position: Column, measures: Mapping[str, Measure]) -> DataFrame:
+def _handed_on(sliced: DataFrame, keys: Sequence[str], order_by: Order, measures: Mapping[str, Measure]) -> DataFrame:
     """Per slice, the measures over all earlier slices of its group, in the struct ``_earlier``."""
-    per_slice = sliced.groupBy(*keys, "_slice").agg(
-        *(measure.of_slice(position).alias(name) for name, measure in measures.items())
+    per_slice = sliced.groupBy(*keys, SLICE).agg(
+        *(measure.of_slice(F.struct(*order_by)).alias(name) for name, measure in measures.items())
     )
     over_slices = {name: type(measure)(F.col(name)) for name, measure in measures.items()}
-    earlier = _windowed(per_slice, keys, ["_slice"], over_slices)
-    return earlier.select(*keys, "_slice", F.struct(*measures).alias("_earlier"))
-
-
-def _cuts_in_hot_groups(stored: Written, position: Column) -> list[list[int]]:
-    """Positions at which to cut, drawn at random so that slices come out about equally large.
-
-    Any choice of cuts gives the same result; it only decides how the work is spread.
-    """
-    conf = stored.rows.sparkSession.conf
-    slices = min(SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
-    slice_rows = max(int(conf.get(MIN_SLICE_SETTING, str(MIN_SLICE_ROWS))), stored.count / slices)
-    if stored.count < HOT_GROUP_CUTS * slice_rows:
-        return []
-    cuts = [cut for (cut,) in stored.rows.select(position).sample(1 / slice_rows, seed=0).collect()]
-    cuts_per_group = Counter(cut[0] for cut in cuts)
-    return [cut for cut in cuts if cuts_per_group[cut[0]] >= HOT_GROUP_CUTS]
+    earlier = _windowed(per_slice, keys, [SLICE], over_slices)
+    return earlier.select(*keys, SLICE, F.struct(*measures).alias("_earlier"))

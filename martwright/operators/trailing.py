@@ -1,4 +1,8 @@
-"""Sums over a trailing span of time, at a cost that does not depend on how many rows the span holds."""
+"""Sums over a trailing span of time, at a cost that does not depend on how many rows the span holds.
+
+A sliding frame adds up its rows again for every row. Here a trailing sum is the difference of two running
+sums: of all rows so far, and of those that have left the span.
+"""
 
 from __future__ import annotations
 
@@ -7,8 +11,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.measures import or_zero
-from martwright.operators.running import Last, Measure, Sum, with_preceding
+from martwright.operators.running import SLICE, Last, Measure, Sum, across_slices
+from martwright.operators.slices import Slicing
+from martwright.sources.scratch import materialise
 
 
 def with_trailing(
@@ -22,18 +27,33 @@ def with_trailing(
     """Add, for each (value, span) in ``sums``, the group's sum after ``time - span`` and up to ``time``.
 
     Rows of equal time count for each other. ``previous_time`` names a column for the group's latest strictly
-    earlier time. A sliding frame would add up its rows again for every row. Instead each row is put on a
-    timeline several times: to add its value, to take it off a span later, and to read the running sums.
+    earlier time.
+    """
+    so_far = {name: Sum(value, min_age=0) for name, (value, _) in sums.items()}
+    expired = {f"_expired_{name}": Sum(value, min_age=span) for name, (value, span) in sums.items()}
+    previous = {previous_time: Last(F.col(time), min_age=1)} if previous_time else {}
+    measured = _with_older(rows, keys, time, row_id, so_far | expired | previous)
+    return measured.withColumns({name: F.col(name) - F.col(f"_expired_{name}") for name in sums}).drop(*expired)
+
+
+def _with_older(
+    rows: DataFrame, keys: Sequence[str], time: str, row_id: str, measures: Mapping[str, Measure]
+) -> DataFrame:
+    """Add each measure over the group's rows that are older than the row by at least the measure's ``min_age``.
+
+    A row has a place in time for each age at which it begins to count, and one at which it takes its own readings.
+    It is sent to every slice that holds one of these places, so only rows near a cut are copied.
     """
-    delay = F.col("_delay")
-    delays = {0, *(span for _, span in sums.values())}
-    measures: dict[str, Measure] = {
-        name: Sum(F.when(delay == 0, value).when(delay == span, -value)) for name, (value, span) in sums.items()
-    }
-    if previous_time:
-        delays.add(1)
-        measures[previous_time] = Last(F.when(delay == 1, F.col(time)))
-    timeline = rows.withColumn("_delay", F.explode(F.lit([*sorted(delays), None])))
-    is_reading = delay.isNull()
-    swept = with_preceding(timeline, keys, [F.col(time) + or_zero(delay), is_reading, row_id], **measures)
-    return swept.where(is_reading).drop("_delay")
+    ages = sorted({measure.min_age for measure in measures.values()})
+    places = {f"_at_age_{age}": [F.col(time) + age, F.lit(0), row_id] for age in ages}
+    places["_at_reading"] = [time, F.lit(1), row_id]
+    stored = materialise(rows)
+    slicing = Slicing.sampled(stored, keys, *places.values())
+    placed = stored.rows.withColumns({name: slicing.slice_at(order) for name, order in places.items()})
+    sliced = placed.withColumn(SLICE, F.explode(F.array_distinct(F.array(*places))))
+
+    def is_here(place: str) -> Column:
+        return F.col(place).eqNullSafe(F.col(SLICE))
+
+    counted_once = {name: measure.where(is_here(f"_at_age_{measure.min_age}")) for name, measure in measures.items()}
+    return across_slices(sliced, slicing, [time], counted_once).where(is_here("_at_reading")).drop(SLICE, *places)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from martwright.operators.as_of import as_of_join
 from martwright.operators.percentiles import exact_percentile, ranked_histogram
-from martwright.operators.running import MIN_SLICE_SETTING, Last, Min, Sum, with_preceding
+from martwright.operators.running import Last, Min, Sum, with_preceding
+from martwright.operators.slices import MIN_SLICE_SETTING
 from martwright.operators.trailing import with_trailing
 from tests.support.compare import assert_same_rows
 from tests.support.settings import spark_settings

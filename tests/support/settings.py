@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from martwright.operators.running import MIN_SLICE_SETTING
+from martwright.operators.slices import MIN_SLICE_SETTING
 
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_SLICE_SETTING: "2"}
 
