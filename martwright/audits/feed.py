@@ -26,15 +26,8 @@ from martwright.functions.times import (
 from martwright.operators.joins import lookup_join
 from martwright.operators.percentiles import exact_percentile, ranked_histogram
 from martwright.plans.control import LOOKBACK_DAYS
-from martwright.plans.events import (
-    INITIATION,
-    RECEIVED,
-    extract_events,
-    first_deliveries,
-    has_type,
-    latest_versions,
-    payments,
-)
+from martwright.plans.events import INITIATION, RECEIVED, first_deliveries, has_type, latest_versions, payments
+from martwright.plans.steps import Run
 from martwright.sources.inputs import Inputs, Source
 from martwright.sources.scratch import materialise
 
@@ -48,7 +41,7 @@ def extract_drop_reasons(spark: SparkSession, source: Source, window: Period = d
     All rows that pass the filters are first counted as losing the ranking. The real extract then moves its
     winners to 'kept', so no lifecycle's rows have to be numbered one by one.
     """
-    events = Inputs.of(spark, source).read("event_store")
+    inputs = Inputs.of(spark, source)
     before, after = Period(end=window.start), Period(start=window.end)
     outranked = F.when(F.isnull("lifecycle_id"), "null_lifecycle").otherwise("superseded")
     reason = (
@@ -60,9 +53,9 @@ def extract_drop_reasons(spark: SparkSession, source: Source, window: Period = d
         .when(after.holds_ms(RECEIVED), "received_after")
         .otherwise(outranked)
     )
-    counted = events.select("ingest_ts", reason.alias("reason"), F.lit(1).alias("change"))
+    counted = inputs.read("event_store").select("ingest_ts", reason.alias("reason"), F.lit(1).alias("change"))
     moves = F.explode(F.create_map(outranked, F.lit(-1), F.lit("kept"), F.lit(1))).alias("reason", "change")
-    moved = latest_versions(extract_events(events, [INITIATION], window, window)).select("ingest_ts", moves)
+    moved = latest_versions(Run.of_window(inputs, window).events([INITIATION])).select("ingest_ts", moves)
     return (
         counted.unionByName(moved)
         .groupBy(day_of("ingest_ts").alias("ingest_date"), "reason")

@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright import defaults
-from martwright.functions.measures import MONEY, or_zero, total
+from martwright.functions.measures import MONEY, or_zero, ratio, total
 from martwright.functions.predicates import is_true
-from martwright.functions.times import Period, day_of, day_of_ms
+from martwright.functions.times import Period, day_of, day_of_ms, month_of
 from martwright.plans.control import DAILY_KPI, of_report
-from martwright.plans.events import INITIATION, RECEIVED, VERSION_ORDER, extract_events, has_outcome, has_type, payments
+from martwright.plans.events import INITIATION, RECEIVED, VERSION_ORDER, has_outcome, initiations, payments
+from martwright.plans.steps import Run
 from martwright.sources.inputs import Inputs, Source
 
 
@@ -38,8 +39,8 @@ def mart_source_reconciliation(
     spark: SparkSession, source: Source, report: str = DAILY_KPI, watermark: date = defaults.WATERMARK
 ) -> DataFrame:
     """Each payment on which the stored report and the events up to its watermark disagree, and how."""
-    inputs, published = Inputs.of(spark, source), Period(end=watermark)
-    source = payments(extract_events(inputs.read("event_store"), [INITIATION], published, published)).select(
+    inputs = Inputs.of(spark, source)
+    expected = payments(Run.of_window(inputs, Period(end=watermark)).events([INITIATION])).select(
         "lifecycle_id",
         "event_id",
         day_of_ms(RECEIVED).alias("source_date"),
@@ -62,7 +63,7 @@ def mart_source_reconciliation(
         .when(~F.col("mart_outcome").eqNullSafe(F.col("source_outcome")), "outcome_differs")
     )
     return (
-        source.join(mart, "lifecycle_id", "full")
+        expected.join(mart, "lifecycle_id", "full")
         .select("lifecycle_id", finding.alias("finding"), "source_date", or_zero("mart_rows").alias("mart_rows"))
         .where("finding IS NOT NULL")
     )
@@ -89,6 +90,21 @@ def kpi_restatement(
     )
 
 
+def mart_column_completeness(spark: SparkSession, source: Source) -> DataFrame:
+    """Per report and month, how often each mart column is null or empty, to show when a loader stopped filling it."""
+    mart = Inputs.of(spark, source).read("rule_mart")
+    is_filled = {
+        name: is_true(F.col(name) != "") if data_type == "string" else F.col(name).isNotNull()
+        for name, data_type in mart.drop("report_name", "create_timestamp").dtypes
+    }
+    counted = mart.groupBy("report_name", month_of("create_timestamp").alias("create_month")).agg(
+        F.count("*").alias("mart_rows"), *(F.count_if(~filled).alias(name) for name, filled in is_filled.items())
+    )
+    groups, share = ["report_name", "create_month"], ratio("missing_rows", "mart_rows")
+    listed = counted.unpivot([*groups, "mart_rows"], list(is_filled), "column_name", "missing_rows")
+    return listed.select(*groups, "column_name", "mart_rows", "missing_rows", share.alias("missing_share"))
+
+
 def _reported_payments(inputs: Inputs, report: str) -> DataFrame:
     return of_report(inputs.read("rule_mart"), report).where("lifecycle_id IS NOT NULL")
 
@@ -96,10 +112,8 @@ def _reported_payments(inputs: Inputs, report: str) -> DataFrame:
 def _payments_as_known(inputs: Inputs, known: dict[str, Period]) -> DataFrame:
     """Each payment once per ``state``, judging by the rows ingested in that state's period; one scan for all."""
     version = F.struct(*VERSION_ORDER, RECEIVED, "entity", "outcome_decision")
-    initiations = inputs.read("event_store").where(has_type(INITIATION)).where("lifecycle_id IS NOT NULL")
-    latest = initiations.groupBy("lifecycle_id").agg(
-        *(F.max(F.when(period.holds("ingest_ts"), version)).alias(state) for state, period in known.items())
-    )
+    newest = (F.max(F.when(period.holds("ingest_ts"), version)).alias(state) for state, period in known.items())
+    latest = initiations(inputs.read("event_store")).groupBy("lifecycle_id").agg(*newest)
     confirmed = inputs.read("fraud_claims").where("fraud_indicator")
     confirmations = confirmed.groupBy("lifecycle_id").agg(F.min("ingest_ts").alias("confirmed_at"))
 

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from inspect import signature
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from martwright.audits import feed, lookups, mart, run_log
 from martwright.investigations import behaviour, networks
-from martwright.jobs import event_store, export, mart_trials, previews, profile_history
+from martwright.jobs import event_store, export, inbox, mart_trials, previews, profile_history
 from martwright.models import challenger, forecast, segments, unusual
-from martwright.reports import alerts, estimates, fraud, kpis, lifecycles, payments, rules, scores
+from martwright.reports import alerts, checks, estimates, fraud, kpis, lifecycles, payments, rules, scores
 from martwright.streaming import alert_match, bursts, current_payments, event_feed, fraud_losses, hourly, settlements
 
 Query = Callable[..., DataFrame]
@@ -37,7 +39,8 @@ QUERIES: dict[str, Query] = {
         previews.window_mart_rows,
         previews.window_totals,
         previews.mart_after_next_run,
-        event_store.event_store_load,
+        previews.next_run_changes,
+        inbox.event_store_load,
         event_store.event_store_deduplication,
         event_store.event_store_validation,
         profile_history.customer_profile_history,
@@ -54,6 +57,7 @@ QUERIES: dict[str, Query] = {
         mart.mart_double_count_audit,
         mart.mart_source_reconciliation,
         mart.kpi_restatement,
+        mart.mart_column_completeness,
         payments.payments_in_usd,
         payments.payment_profile_as_of,
         payments.new_beneficiary_flags,
@@ -62,6 +66,8 @@ QUERIES: dict[str, Query] = {
         lifecycles.lifecycle_current_state,
         lifecycles.lifecycle_stage_extracts,
         lifecycles.lifecycle_transitions,
+        lifecycles.payment_amendments,
+        lifecycles.settlement_times,
         kpis.kpi_subtotals,
         kpis.kpi_rolling_trends,
         kpis.kpi_anomaly_days,
@@ -71,6 +77,8 @@ QUERIES: dict[str, Query] = {
         fraud.fraud_claim_development,
         fraud.top_fraud_beneficiaries,
         fraud.manual_auth_losses,
+        checks.challenge_effectiveness,
+        checks.analyst_auth_outcomes,
         rules.rule_performance,
         rules.rule_combinations,
         rules.rule_greedy_cover,
@@ -83,6 +91,7 @@ QUERIES: dict[str, Query] = {
         estimates.approx_heavy_beneficiaries,
         behaviour.customer_velocity,
         behaviour.pass_through_accounts,
+        behaviour.duplicate_payments,
         networks.resubmission_chains,
         networks.shared_device_rings,
         networks.fraud_money_hops,
@@ -103,3 +112,9 @@ QUERIES: dict[str, Query] = {
 
 def summary(query: Query) -> str:
     return query.__doc__.splitlines()[0]
+
+
+def settings_of(query: Query) -> dict[str, Any]:
+    """The query's parameters after the session and the source, with their defaults."""
+    _, _, *settings = signature(query).parameters.values()
+    return {setting.name: setting.default for setting in settings}

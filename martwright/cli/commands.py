@@ -1,19 +1,16 @@
-"""The command line, for schedulers and operators. Run ``python -m martwright --help``."""
+"""What each command does. A command's docstring is its help text."""
 
 from __future__ import annotations
 
-import logging
-from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from argparse import Namespace
 from dataclasses import dataclass, replace
-from datetime import UTC, date, datetime
-from pathlib import Path
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from martwright.catalog import QUERIES, summary
+from martwright.catalog import QUERIES, settings_of
 from martwright.functions.times import Period
-from martwright.jobs import event_store, maintenance
+from martwright.jobs import event_store, inbox, maintenance
 from martwright.jobs.definitions import CONTROL, DAILY_REPORT, SUMMED_REPORT, WIDE_REPORT, Report
 from martwright.jobs.environments import Deployment, as_of
 from martwright.jobs.export import export_monthly_figures
@@ -21,7 +18,8 @@ from martwright.jobs.profile_history import PROFILE_HISTORY, merge_profile_chang
 from martwright.jobs.rebuild import adopt_existing, run_report, run_reports
 from martwright.session import build_session
 from martwright.sources.inputs import Inputs
-from martwright.sources.warehouse import Warehouse
+from martwright.sources.schemas import INPUT_SCHEMAS
+from martwright.sources.warehouse import Snapshot, Warehouse
 from martwright.streaming import alert_match, bursts, current_payments, event_feed, fraud_losses, hourly, settlements
 
 SHAPES = {"standard": DAILY_REPORT, "wide": WIDE_REPORT, "summed": SUMMED_REPORT}
@@ -41,13 +39,12 @@ TABLES = {
         *(report.mart for report in SHAPES.values()),
         *(maintenance.archive_of(report.mart) for report in SHAPES.values()),
         maintenance.MERGE_LOG,
-        event_store.LOADED_EVENTS,
-        event_store.REJECTED_MESSAGES,
+        inbox.LOADED_EVENTS,
+        inbox.REJECTED_MESSAGES,
         event_store.UNIQUE_EVENTS,
         event_store.CLEAN_EVENTS,
         event_store.FAULTY_EVENTS,
         PROFILE_HISTORY,
-        event_feed.STREAM_REJECTS,
         *(stream.result for stream in STREAMS.values()),
     )
 }
@@ -55,25 +52,26 @@ TABLES = {
 
 @dataclass(frozen=True)
 class Call:
-    """The arguments of one command, and the environment that they name."""
+    """The arguments of one command, the environment that they name, and its tables when the command began."""
 
     arguments: Namespace
     files: Inputs
     warehouse: Warehouse
+    snapshot: Snapshot
 
     @classmethod
     def of(cls, arguments: Namespace) -> Call:
         locations = Deployment.from_json(arguments.deployment.read_text()).locations(arguments.project_id)
-        return cls(arguments, *locations.open(build_session()))
+        files, warehouse = locations.open(build_session())
+        return cls(arguments, files, warehouse, warehouse.snapshot(vars(arguments).get("version")))
 
     @property
     def inputs(self) -> Inputs:
-        return as_of(self.files, self.warehouse.snapshot())
+        return as_of(self.files, self.snapshot)
 
     @property
     def clock(self) -> datetime:
-        moment = self.arguments.clock or datetime.now(UTC)
-        return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+        return self.arguments.clock or datetime.now(UTC).replace(tzinfo=None)
 
     @property
     def period(self) -> Period:
@@ -124,12 +122,12 @@ def purge(call: Call) -> None:
 def export(call: Call) -> None:
     """Publish a report's monthly figures as CSV files and print their folder."""
     report = call.report
-    print(export_monthly_figures(report.mart.read_report(call.warehouse.snapshot(), report.name), call.warehouse))
+    print(export_monthly_figures(report.mart.read_report(call.snapshot, report.name), call.warehouse))
 
 
 def load_messages(call: Call) -> None:
     """Load the inbox's new events and quarantine its bad messages."""
-    event_store.load_messages(call.inputs, call.warehouse).groupBy("disposition").count().show()
+    inbox.load_messages(call.files, call.warehouse).groupBy("disposition").count().show()
 
 
 def deduplicate(call: Call) -> None:
@@ -154,13 +152,25 @@ def stream(call: Call) -> None:
 
 
 def query(call: Call) -> None:
-    """Run a query on the environment's current tables. The warehouse is not changed."""
-    _deliver(QUERIES[call.arguments.query](call.warehouse.spark, call.inputs), call.arguments.output)
+    """Run a query on the environment's tables. The warehouse is not changed."""
+    function = QUERIES[call.arguments.query]
+    settings = {name: getattr(call.arguments, name) for name in settings_of(function)}
+    _deliver(function(call.warehouse.spark, call.inputs, **settings), call.arguments.output)
 
 
 def table(call: Call) -> None:
     """Read one of the warehouse's tables."""
-    _deliver(TABLES[call.arguments.table].read(call.warehouse.snapshot()), call.arguments.output)
+    _deliver(TABLES[call.arguments.table].read(call.snapshot), call.arguments.output)
+
+
+def sql(call: Call) -> None:
+    """Run Spark SQL on the environment's tables."""
+    statement, inputs = call.arguments.statement, call.inputs
+    for name in (*INPUT_SCHEMAS, *TABLES):
+        if name.lower() in statement.lower():
+            rows = TABLES[name].read(call.snapshot) if name in TABLES else inputs.read(name)
+            rows.createOrReplaceTempView(name)
+    _deliver(call.warehouse.spark.sql(statement), call.arguments.output)
 
 
 def unreferenced(call: Call) -> None:
@@ -168,66 +178,6 @@ def unreferenced(call: Call) -> None:
     print(*call.warehouse.unreferenced_folders(), sep="\n")
 
 
-OPTIONS = {
-    "--deployment": {"type": Path, "required": True, "help": "JSON file with the dev and prod locations"},
-    "--project-id": {"required": True, "help": "its fourth piece chooses the environment"},
-    "--clock": {"type": datetime.fromisoformat, "help": "the time of the run, UTC unless stated (default: now)"},
-    "--shape": {"choices": SHAPES, "default": "standard", "help": "the report's steps and mart"},
-    "--report": {"help": "a report in report_specs (default: the daily KPI report with its built-in settings)"},
-    "--first-day": {"type": date.fromisoformat, "help": "where to start if the report has never run"},
-    "--start": {"type": date.fromisoformat, "required": True, "help": "the period's first day"},
-    "--end": {"type": date.fromisoformat, "required": True, "help": "the day after the period"},
-    "--before": {"type": date.fromisoformat, "required": True, "help": "the first day to leave alone"},
-    "--every": {"help": "an interval such as '1 minute' (default: work off what has arrived and stop)"},
-    "--files-per-batch": {"type": int, "help": "the most input files in one micro-batch"},
-    "--output": {"help": "a new folder for the whole result as Parquet (default: print its first rows)"},
-    "stream": {"choices": STREAMS},
-    "query": {"choices": QUERIES, "metavar": "query", "help": "a name listed by the command 'queries'"},
-    "table": {"choices": TABLES},
-}
-COMMANDS: dict[Callable[[Call], None], tuple[str, ...]] = {
-    adopt: (),
-    run: ("--shape", "--report", "--clock", "--first-day"),
-    run_all: ("--clock",),
-    backfill: ("--shape", "--report", "--clock", "--start", "--end"),
-    upsert: ("--shape", "--report", "--clock", "--start", "--end"),
-    refresh_losses: ("--shape", "--report", "--clock", "--before"),
-    purge: ("--shape", "--report", "--clock", "--before"),
-    export: ("--shape", "--report"),
-    load_messages: (),
-    deduplicate: (),
-    validate: (),
-    merge_profiles: ("--start", "--end"),
-    stream: ("stream", "--every", "--files-per-batch"),
-    query: ("query", "--output"),
-    table: ("table", "--output"),
-    unreferenced: (),
-}
-
-
-def main(words: Sequence[str] | None = None) -> None:
-    arguments = _parser().parse_args(words)
-    if arguments.command is None:
-        print(*(f"{name}: {summary(function)}" for name, function in QUERIES.items()), sep="\n")
-        return
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger(__package__).setLevel(logging.INFO)
-    arguments.command(Call.of(arguments))
-
-
-def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="martwright", description="Incremental KPI marts and fraud-screening reports.")
-    commands = parser.add_subparsers(required=True, metavar="command")
-    commands.add_parser("queries", help="List the queries.").set_defaults(command=None)
-    for command, options in COMMANDS.items():
-        name = command.__name__.replace("_", "-")
-        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        subparser.set_defaults(command=command)
-        for option in ("--deployment", "--project-id", *options):
-            subparser.add_argument(option, **OPTIONS[option])
-    return parser
-
-
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.measures import MONEY
-from martwright.functions.predicates import all_present
+from martwright.functions.predicates import all_present, is_true
 from martwright.functions.times import MS_PER_DAY, MS_PER_HOUR
 from martwright.operators.followers import shortest_waits
+from martwright.operators.joins import matching
+from martwright.operators.running import Last, with_preceding
 from martwright.operators.trailing import with_trailing
-from martwright.plans.events import RECEIVED, payments
+from martwright.plans.events import RECEIVED, has_outcome, payments
 from martwright.sources.inputs import Inputs, Source
 from martwright.sources.scratch import materialise
 
@@ -54,8 +56,9 @@ def pass_through_accounts(
             "CAST(amount * 100 AS bigint) AS amount",
         )
     ).rows
-    inbound = transfers.withColumnRenamed("payee", "account_id")
     outbound = transfers.withColumnRenamed("payer", "account_id")
+    # Most payees are no customers and never pay, so they are dropped before any payments are compared.
+    inbound = matching(transfers.withColumnRenamed("payee", "account_id"), outbound, ["account_id"])
     passed = (
         shortest_waits(inbound, outbound, ["account_id", "currency"], within_ms, min_share)
         .groupBy("account_id")
@@ -66,3 +69,21 @@ def pass_through_accounts(
         )
     )
     return inbound.groupBy("account_id").agg(F.count("*").alias("inbound_payments")).join(passed, "account_id")
+
+
+def duplicate_payments(spark: SparkSession, source: Source, within_ms: int = MS_PER_DAY) -> DataFrame:
+    """The payments that soon repeat another with the same parties, currency and amount, as a file sent twice does.
+
+    Declined payments are left out, since trying again after a decline pays only once.
+    """
+    alike = ["customer_id", "beneficiary_id", CURRENCY, "amount"]
+    accepted = (
+        payments(Inputs.of(spark, source).read("event_store"))
+        .where(all_present(*alike, RECEIVED) & ~is_true(has_outcome("decline")))
+        .select("lifecycle_id", *alike, RECEIVED)
+    )
+    order = [RECEIVED, "lifecycle_id"]
+    compared = with_preceding(accepted, alike, order, earlier=Last(F.struct(*order)))
+    gap = F.col(RECEIVED) - F.col("earlier")[RECEIVED]
+    earlier_id = F.col("earlier.lifecycle_id").alias("earlier_lifecycle_id")
+    return compared.where(gap <= within_ms).select("lifecycle_id", *alike, earlier_id, gap.alias("ms_since_earlier"))

@@ -15,9 +15,10 @@ from martwright.plans.control import DAILY_KPI, LOOKBACK_DAYS, of_report, waterm
 from martwright.plans.steps import (
     CURRENT_CHANNEL,
     EVERY_CHANNEL,
-    LATER_STAGES,
+    SCREENING_DECISION,
+    SCREENING_STAGES,
     Derive,
-    Extract,
+    Extracts,
     RollUp,
     Run,
     Step,
@@ -90,9 +91,14 @@ CORE_COLUMNS = tuple(schemas.RULE_MART.names)
 
 STANDARD_STEPS = (add_losses, add_usd_amount, EVERY_CHANNEL, Derive({"final_portfolio": "portfolio"}))
 WIDE_STEPS = (
-    *LATER_STAGES,
-    Extract(events.CANCELLATION, {"cancelled_at": "event_occurred_at"}),
-    Extract(events.RETURN, {"returned_at": "event_occurred_at"}),
+    Extracts(
+        {
+            **SCREENING_STAGES,
+            events.CANCELLATION: {"cancelled_at": "event_occurred_at"},
+            events.RETURN: {"returned_at": "event_occurred_at"},
+        }
+    ),
+    SCREENING_DECISION,
     add_losses,
     add_alert_state,
     add_fraud_outcome,

@@ -9,7 +9,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import SparkSession
 
 from martwright.jobs.definitions import INHERITED_TABLES
-from martwright.jobs.event_store import LOADED_EVENTS, STREAMED_EVENTS
+from martwright.jobs.inbox import LOADED_EVENTS
 from martwright.plans.control import ENVIRONMENT_PIECE
 from martwright.sources.inputs import Inputs, Source
 from martwright.sources.warehouse import Snapshot, Warehouse
@@ -17,15 +17,17 @@ from martwright.sources.warehouse import Snapshot, Warehouse
 
 @dataclass(frozen=True)
 class Locations:
-    """One environment's input folder, its warehouse, and the paths of input tables that live elsewhere."""
+    """One environment's input folder and warehouse, and the inputs that live ``elsewhere`` or in the ``catalog``."""
 
     inputs: Source
     warehouse: str
     elsewhere: Mapping[str, str] = field(default_factory=dict)
+    catalog: Mapping[str, str] = field(default_factory=dict)
 
     def open(self, spark: SparkSession) -> tuple[Inputs, Warehouse]:
         inputs = Inputs.of(spark, self.inputs)
-        return replace(inputs, elsewhere={**inputs.elsewhere, **self.elsewhere}), Warehouse(spark, self.warehouse)
+        elsewhere, catalog = {**inputs.elsewhere, **self.elsewhere}, {**inputs.catalog, **self.catalog}
+        return replace(inputs, elsewhere=elsewhere, catalog=catalog), Warehouse(spark, self.warehouse)
 
 
 @dataclass(frozen=True)
@@ -50,9 +52,6 @@ class Deployment:
 
 def as_of(inputs: Inputs, snapshot: Snapshot) -> Inputs:
     """The inputs as the jobs have left them: with the warehouse's mart and run log, and the events loaded into it."""
-    current = {name: table.read(snapshot) for name, table in INHERITED_TABLES.items() if snapshot.parts_of(table.name)}
-    for added in (LOADED_EVENTS, STREAMED_EVENTS):
-        if snapshot.parts_of(added.name):
-            events = current.get("event_store", inputs.read("event_store"))
-            current["event_store"] = events.unionByName(added.read(snapshot).select(events.columns))
-    return replace(inputs, current={**inputs.current, **current})
+    replaced = {name: table.read(snapshot) for name, table in INHERITED_TABLES.items() if snapshot.parts_of(table.name)}
+    added = {"event_store": LOADED_EVENTS.read(snapshot)} if snapshot.parts_of(LOADED_EVENTS.name) else {}
+    return replace(inputs, replaced={**inputs.replaced, **replaced}, added={**inputs.added, **added})

@@ -1,4 +1,4 @@
-"""Jobs that fill and clean the event store."""
+"""Jobs that clean the event store."""
 
 from __future__ import annotations
 
@@ -7,54 +7,20 @@ from pyspark.sql import functions as F
 
 from martwright.functions.predicates import all_present, is_true
 from martwright.functions.times import MS_PER_MINUTE, micros_of
-from martwright.operators.joins import absent_from, lookup_join
-from martwright.operators.latest import earliest_per_key
+from martwright.operators.joins import lookup_join
 from martwright.plans.events import INITIATION, RECEIVED, has_type, has_valid_score
-from martwright.plans.messages import parse_messages
 from martwright.sources.inputs import Inputs, Source
-from martwright.sources.schemas import EVENT_INBOX, EVENT_STORE, LONG, TEXT, TIME, schema_of
-from martwright.sources.scratch import materialise
-from martwright.sources.stored import AppendTable, KeyedTable
+from martwright.sources.schemas import EVENT_STORE, LONG, TEXT, TIME, schema_of
+from martwright.sources.stored import AppendTable
 from martwright.sources.warehouse import Warehouse
 
 CLOCK_TOLERANCE_MS = MS_PER_MINUTE
 
-LOADED_EVENTS = AppendTable("Loaded_Events", schema_of(EVENT_STORE, message_id=LONG))
-# Of an event's streamed messages the one with the lowest id counts, even if it arrives last.
-STREAMED_EVENTS = KeyedTable("Streamed_Events", LOADED_EVENTS.schema, keys=("event_id",), newest_by=("~message_id",))
-REJECTED_MESSAGES = AppendTable("Rejected_Messages", schema_of(EVENT_INBOX, fault=TEXT))
 UNIQUE_EVENTS = AppendTable("Unique_Events", schema_of(EVENT_STORE, deliveries=LONG, last_ingest_ts=TIME))
 CLEAN_EVENTS = AppendTable("Clean_Events", EVENT_STORE)
 FAULTY_EVENTS = AppendTable("Faulty_Events", schema_of(EVENT_STORE, faults=TEXT))
 
 
-def parse_once(inbox: DataFrame) -> DataFrame:
-    """The parsed messages as a written table, so that no body is parsed twice. Only rejected bodies are kept."""
-    parsed = parse_messages(inbox)
-    return materialise(parsed.withColumn("body", F.when(F.col("fault").isNotNull(), F.col("body")))).rows
-
-
-def load_messages(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
-    """Append the inbox's new events to ``LOADED_EVENTS`` and its bad messages to ``REJECTED_MESSAGES``.
-
-    An event is new if neither the event store nor an earlier load has it, so a repeated load changes nothing.
-    Returns each message's disposition and, if it was loaded, the event's fields.
-    """
-    messages = parse_once(inputs.read("event_inbox"))
-    with warehouse.transaction(LOADED_EVENTS.name) as transaction:
-        before = transaction.snapshot
-        known = inputs.read("event_store").unionByName(LOADED_EVENTS.read(before), allowMissingColumns=True)
-        unknown = absent_from(messages.where("fault IS NULL"), known, ["event_id"])
-        loaded = LOADED_EVENTS.append(transaction, earliest_per_key(unknown, ["event_id"], ["message_id"])).rows
-        rejected = absent_from(messages.where("fault IS NOT NULL"), REJECTED_MESSAGES.read(before), ["message_id"])
-        REJECTED_MESSAGES.append(transaction, rejected)
-        for table in (LOADED_EVENTS, REJECTED_MESSAGES):
-            table.compact(transaction)
-    disposition = F.expr("coalesce(fault, if(event_id IS NULL, 'repeat', 'loaded'))")
-    outcomes = messages.select("message_id", "fault").join(loaded, "message_id", "left")
-    return outcomes.withColumn("disposition", disposition).drop("fault")
-
-
 def deduplicate_events(inputs: Inputs, warehouse: Warehouse) -> None:
     """Write ``UNIQUE_EVENTS``: each event's first delivery, with how often and until when it arrived."""
     events = inputs.read("event_store")
@@ -99,13 +65,6 @@ def with_faults(events: DataFrame, specs: DataFrame, rates: DataFrame) -> DataFr
     return looked_up.select(*events.columns, faults.alias("faults"))
 
 
-def event_store_load(spark: SparkSession, source: Source) -> DataFrame:
-    """What a load does with each raw message: store its event, skip it as a repeat, or reject it and why."""
-    return load_messages(Inputs.of(spark, source), Warehouse.temporary(spark)).select(
-        "message_id", "disposition", "event_id", "lifecycle_id", "event_type", "event_occurred_at", RECEIVED, "amount"
-    )
-
-
 def event_store_deduplication(spark: SparkSession, source: Source) -> DataFrame:
     """The event store rewritten with one row per event and the number of its deliveries."""
     warehouse = Warehouse.temporary(spark)

@@ -5,11 +5,14 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martwright import defaults
+from martwright.functions.measures import money_total
 from martwright.functions.times import Period, day_of
 from martwright.jobs.definitions import CORE_COLUMNS, DAILY_REPORT, PAYMENT_DIMENSIONS
 from martwright.operators.replace import window_replace
+from martwright.plans.control import of_report
 from martwright.plans.events import RECEIVED, VERSION_ORDER, latest_versions
 from martwright.plans.steps import EVERY_CHANNEL, RollUp, Run, add_losses, add_usd_amount
 from martwright.sources.inputs import Inputs, Source
@@ -67,6 +70,26 @@ def mart_after_next_run(spark: SparkSession, source: Source, clock: datetime = d
     return window_replace(run.inputs.read("rule_mart"), fresh, DAILY_REPORT.name, Period(run.received.start))
 
 
+def next_run_changes(spark: SparkSession, source: Source, clock: datetime = defaults.CLOCK) -> DataFrame:
+    """The days whose published figures the next run will change, with their rows and dollars before and after."""
+    run = _next_run(spark, source, clock)
+    stored = of_report(run.inputs.read("rule_mart"), DAILY_REPORT.name)
+    replaced = stored.where(Period(run.received.start).holds("create_timestamp")).withColumn("is_fresh", F.lit(False))
+    fresh = DAILY_REPORT.mart_rows(run).select(*CORE_COLUMNS).withColumn("is_fresh", F.lit(True))
+    is_fresh, amount = F.col("is_fresh"), F.col("transaction_amount_usd")
+    return (
+        replaced.unionByName(fresh)
+        .groupBy(day_of("create_timestamp").alias("create_date"))
+        .agg(
+            F.count_if(~is_fresh).alias("rows_before"),
+            F.count_if(is_fresh).alias("rows_after"),
+            money_total(F.when(~is_fresh, amount)).alias("usd_before"),
+            money_total(F.when(is_fresh, amount)).alias("usd_after"),
+        )
+        .where("rows_before != rows_after OR usd_before != usd_after")
+    )
+
+
 def _next_run(spark: SparkSession, source: Source, clock: datetime) -> Run:
     inputs = Inputs.of(spark, source)
     return Run.of_window(inputs, DAILY_REPORT.next_window(inputs.read("report_control"), clock))

@@ -30,8 +30,7 @@ def merge_profile_changes(inputs: Inputs, warehouse: Warehouse, ingested: Period
     that had no effect before. So the periods of the customers in the load are derived again from their
     log. All other customers are left alone.
     """
-    log = inputs.read("customer_profiles").where(Period(end=ingested.end).holds("ingest_ts"))
-    load = log.where(ingested.holds("ingest_ts"))
+    log, load = inputs.read("customer_profiles", Period(end=ingested.end)), inputs.read("customer_profiles", ingested)
     with scratch_scope(inputs.spark), warehouse.transaction(PROFILE_HISTORY.name) as transaction:
         periods = validity_periods(matching(log, load, ["customer_id"]) if ingested.start else log)
         outdated = matching(PROFILE_HISTORY.read(transaction.snapshot), load, ["customer_id"])

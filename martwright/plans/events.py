@@ -6,13 +6,11 @@ it in reports, and when it was *ingested* decides which run can see it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.predicates import is_any_of
-from martwright.functions.times import Period
+from martwright.operators.joins import matching
 from martwright.operators.latest import earliest_per_key, latest_per_key
 
 INITIATION = "transfer_initiation"
@@ -43,11 +41,6 @@ def has_valid_score() -> Column:
     return F.col("risk_score").between(0, MAX_SCORE)
 
 
-def extract_events(events: DataFrame, event_types: Sequence[str], ingested: Period, received: Period) -> DataFrame:
-    """The events of some types that were ingested in one period and received in another, usually the same."""
-    return events.where(has_type(*event_types) & ingested.holds("ingest_ts") & received.holds_ms(RECEIVED))
-
-
 def latest_versions(events: DataFrame) -> DataFrame:
     """Each lifecycle's latest event. All events without a lifecycle count as one lifecycle.
 
@@ -56,9 +49,19 @@ def latest_versions(events: DataFrame) -> DataFrame:
     return latest_per_key(events, ["lifecycle_id"], VERSION_ORDER)
 
 
+def initiations(events: DataFrame) -> DataFrame:
+    """Every version of every payment."""
+    return events.where(has_type(INITIATION)).where("lifecycle_id IS NOT NULL")
+
+
 def payments(events: DataFrame) -> DataFrame:
     """One row per payment: the latest initiation of each lifecycle, as amendments send it again."""
-    return latest_versions(events.where(has_type(INITIATION)).where("lifecycle_id IS NOT NULL"))
+    return latest_versions(initiations(events))
+
+
+def payments_of(events: DataFrame, records: DataFrame) -> DataFrame:
+    """The payments that records such as claims refer to. Only the events of those lifecycles are ranked."""
+    return payments(matching(events, records, ["lifecycle_id"]))
 
 
 def first_deliveries(events: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ def rate_calendar(rates: DataFrame, last_day: Column) -> DataFrame:
     """The rate in force for each currency on every ``calendar_date`` from its first rate through ``last_day``."""
     known = rates.where(F.col("usd_rate").isNotNull() & (F.col("rate_date") <= last_day))
     next_date = F.lead("rate_date").over(Window.partitionBy("currency").orderBy("rate_date"))
-    spans = known.distinct().withColumn("_through", F.coalesce(F.date_sub(next_date, 1), last_day))
+    # Of a day's repeated rows all but the last get an empty span.
+    spans = known.withColumn("_through", F.coalesce(F.date_sub(next_date, 1), last_day)).where("_through >= rate_date")
     return spans.withColumn("calendar_date", F.explode(F.sequence("rate_date", "_through"))).drop("_through")
 
 

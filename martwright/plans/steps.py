@@ -18,7 +18,7 @@ from martwright.functions.predicates import all_present
 from martwright.functions.times import Period
 from martwright.operators.joins import lookup_join
 from martwright.operators.latest import earliest_per_key, latest_per_key
-from martwright.plans.events import CHALLENGE, RECEIVED, REVIEW, SETTLEMENT, extract_events, latest_versions, payments
+from martwright.plans.events import CHALLENGE, RECEIVED, REVIEW, SETTLEMENT, VERSION_ORDER, has_type, payments
 from martwright.plans.outcomes import losses_per_lifecycle, with_alerts, with_fraud
 from martwright.plans.profiles import with_profile
 from martwright.plans.rates import with_usd
@@ -42,14 +42,14 @@ class Run:
         return cls(inputs, window, window)
 
     def events(self, event_types: Sequence[str]) -> DataFrame:
-        return extract_events(self.inputs.read("event_store"), event_types, self.ingested, self.received)
+        return self.recent("event_store").where(has_type(*event_types) & self.received.holds_ms(RECEIVED))
 
     def recent(self, table: str) -> DataFrame:
-        return self.inputs.read(table).where(self.ingested.holds("ingest_ts"))
+        return self.inputs.read(table, self.ingested)
 
     def history(self, table: str) -> DataFrame:
         """All rows ingested before the run's period ends."""
-        return self.inputs.read(table).where(Period(end=self.ingested.end).holds("ingest_ts"))
+        return self.inputs.read(table, Period(end=self.ingested.end))
 
     def apply(self, steps: Sequence[Step], rows: DataFrame) -> DataFrame:
         return reduce(lambda so_far, step: step(so_far, self), steps, rows)
@@ -69,15 +69,23 @@ class Derive:
 
 
 @dataclass(frozen=True)
-class Extract:
-    """Add ``columns``, SQL expressions on the lifecycle's latest event of one type within the run."""
+class Extracts:
+    """Add columns from the lifecycle's latest event of each of several types within the run.
 
-    event_type: str
-    columns: Mapping[str, str]
+    ``columns`` maps each type to SQL expressions on its event. However many types there are, they take one
+    scan of the events and one shuffle.
+    """
+
+    columns: Mapping[str, Mapping[str, str]]
 
     def __call__(self, rows: DataFrame, run: Run) -> DataFrame:
-        latest = latest_versions(run.events([self.event_type]))
-        return rows.join(latest.selectExpr("lifecycle_id", *_named(self.columns)), "lifecycle_id", "left")
+        version = F.struct(*VERSION_ORDER)
+        latest = (
+            F.max_by(F.struct(*map(F.expr, _named(columns))), F.when(has_type(event_type), version)).alias(event_type)
+            for event_type, columns in self.columns.items()
+        )
+        stages = run.events(list(self.columns)).groupBy("lifecycle_id").agg(*latest)
+        return rows.join(stages.select("lifecycle_id", *map("`{}`.*".format, self.columns)), "lifecycle_id", "left")
 
 
 @dataclass(frozen=True)
@@ -117,12 +125,12 @@ class RollUp:
 
 EVERY_CHANNEL = Lookup("office_channels", on={"office_id": "lookup_key"}, columns={"channel_subtype": "channel"})
 CURRENT_CHANNEL = Lookup("office_channels", EVERY_CHANNEL.on, EVERY_CHANNEL.columns, ("updated_at", "channel"))
-LATER_STAGES = (
-    Extract(CHALLENGE, {"challenge_result": "lower(outcome_decision)"}),
-    Extract(REVIEW, {"review_result": "lower(outcome_decision)"}),
-    Extract(SETTLEMENT, {"settled_at": "event_occurred_at", "is_settled": "true"}),
-    Derive({"screening_decision": "coalesce(review_result, lower(outcome_decision))"}),
-)
+SCREENING_STAGES = {
+    CHALLENGE: {"challenge_result": "lower(outcome_decision)"},
+    REVIEW: {"review_result": "lower(outcome_decision)"},
+    SETTLEMENT: {"settled_at": "event_occurred_at", "is_settled": "true"},
+}
+SCREENING_DECISION = Derive({"screening_decision": "coalesce(review_result, lower(outcome_decision))"})
 
 
 def add_usd_amount(rows: DataFrame, run: Run) -> DataFrame:

@@ -11,7 +11,7 @@ from martwright.functions.predicates import all_present
 from martwright.functions.times import Period, calendar_months_between, month_of, month_of_ms
 from martwright.operators.joins import lookup_join
 from martwright.operators.latest import top_per_key
-from martwright.plans.events import RECEIVED, payments
+from martwright.plans.events import RECEIVED, payments, payments_of
 from martwright.plans.outcomes import confirmed_frauds, with_alerts, with_fraud
 from martwright.plans.rates import with_usd
 from martwright.sources.inputs import Inputs, Source
@@ -63,13 +63,11 @@ def fraud_claim_development(
 ) -> DataFrame:
     """A loss triangle: how each month's confirmed claims and losses build up in the months after the payments."""
     inputs = Inputs.of(spark, source)
-    claims = (
-        inputs.read("fraud_claims")
-        .where(F.col("fraud_indicator") & Period(end=months.end).holds("reported_at"))
-        .groupBy("lifecycle_id", month_of("reported_at").alias("claim_month"))
-        .agg(F.count("*").alias("claims"), F.sum("loss_usd").alias("loss_usd"))
+    confirmed = inputs.read("fraud_claims").where(F.col("fraud_indicator") & Period(end=months.end).holds("reported_at"))
+    claims = confirmed.groupBy("lifecycle_id", month_of("reported_at").alias("claim_month")).agg(
+        F.count("*").alias("claims"), F.sum("loss_usd").alias("loss_usd")
     )
-    paid = payments(inputs.read("event_store")).where(months.holds_ms(RECEIVED))
+    paid = payments_of(inputs.read("event_store"), confirmed).where(months.holds_ms(RECEIVED))
     payment_month = month_of_ms(RECEIVED)
     aged = claims.join(paid, "lifecycle_id").select(
         payment_month.alias("payment_month"),
@@ -98,10 +96,11 @@ def fraud_claim_development(
 def top_fraud_beneficiaries(spark: SparkSession, source: Source, per_month: int = 20) -> DataFrame:
     """The beneficiaries behind each month's largest fraud losses, with their frauds and victims."""
     inputs = Inputs.of(spark, source)
+    frauds = confirmed_frauds(inputs.read("fraud_claims"))
     losses = (
-        payments(inputs.read("event_store"))
+        payments_of(inputs.read("event_store"), frauds)
         .where(all_present("beneficiary_id", RECEIVED))
-        .join(confirmed_frauds(inputs.read("fraud_claims")), "lifecycle_id")
+        .join(frauds, "lifecycle_id")
         .groupBy(month_of_ms(RECEIVED).alias("create_month"), "beneficiary_id")
         .agg(
             F.count("*").alias("frauds"),
@@ -117,10 +116,11 @@ def top_fraud_beneficiaries(spark: SparkSession, source: Source, per_month: int
 def manual_auth_losses(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly losses and recoveries on payments that staff authorised by hand, by entity, channel and reason."""
     inputs = Inputs.of(spark, source)
-    paid = payments(inputs.read("event_store")).select("lifecycle_id", "entity", "channel_type")
+    auths = inputs.read("manual_auths")
+    paid = payments_of(inputs.read("event_store"), auths).select("lifecycle_id", "entity", "channel_type")
     loss = F.col("loss_usd")
     return (
-        lookup_join(inputs.read("manual_auths"), paid, ["lifecycle_id"])
+        lookup_join(auths, paid, ["lifecycle_id"])
         .groupBy(month_of("authorised_at").alias("auth_month"), "entity", "channel_type", "reason_code")
         .agg(
             F.count("*").alias("auth_count"),

@@ -8,33 +8,38 @@ from pyspark.sql import functions as F
 from martwright import defaults
 from martwright.functions.measures import ratio
 from martwright.functions.predicates import all_present
-from martwright.functions.times import Period, micros_of
+from martwright.functions.times import Period, day_of_ms, micros_of, month_of_ms
+from martwright.operators.percentiles import exact_percentile, ranked_histogram
 from martwright.operators.running import Last, with_preceding
-from martwright.plans.events import INITIATION, VERSION_ORDER, first_deliveries, payments
-from martwright.plans.steps import LATER_STAGES, Run
+from martwright.plans.events import (
+    INITIATION,
+    RECEIVED,
+    SETTLEMENT,
+    VERSION_ORDER,
+    first_deliveries,
+    initiations,
+    payments,
+)
+from martwright.plans.steps import SCREENING_DECISION, SCREENING_STAGES, Extracts, Run
 from martwright.sources.inputs import Inputs, Source
 
 
 def lifecycle_current_state(spark: SparkSession, source: Source) -> DataFrame:
     """Every lifecycle's latest event, with its last known outcome and amount."""
-    version = F.struct(*VERSION_ORDER)
+    events = Inputs.of(spark, source).read("event_store")
+    latest = F.max(F.struct(*VERSION_ORDER, "event_type"))
 
     def last_known(column: str) -> Column:
-        return F.max_by(column, F.when(F.col(column).isNotNull(), version))
+        return F.max(F.when(F.col(column).isNotNull(), F.struct(*VERSION_ORDER, column)))[column]
 
-    return (
-        Inputs.of(spark, source)
-        .read("event_store")
-        .groupBy("lifecycle_id")
-        .agg(
-            F.max_by("event_id", version).alias("event_id"),
-            F.lower(F.max_by("event_type", version)).alias("event_type"),
-            F.max("event_occurred_at").alias("event_occurred_at"),
-            last_known("outcome_decision").alias("last_outcome"),
-            last_known("amount").alias("last_amount"),
-            F.count_distinct("event_id").alias("event_count"),
-            F.min("event_occurred_at").alias("first_occurred_at"),
-        )
+    return events.groupBy("lifecycle_id").agg(
+        latest["event_id"].alias("event_id"),
+        F.lower(latest["event_type"]).alias("event_type"),
+        latest["event_occurred_at"].alias("event_occurred_at"),
+        last_known("outcome_decision").alias("last_outcome"),
+        last_known("amount").alias("last_amount"),
+        F.count_distinct("event_id").alias("event_count"),
+        F.min("event_occurred_at").alias("first_occurred_at"),
     )
 
 
@@ -43,7 +48,7 @@ def lifecycle_stage_extracts(
 ) -> DataFrame:
     """Each payment of the window with its challenge, review, final decision and settlement in one row."""
     run = Run.of_window(Inputs.of(spark, source), window)
-    return run.apply(LATER_STAGES, payments(run.events([INITIATION]))).selectExpr(
+    return run.apply([Extracts(SCREENING_STAGES), SCREENING_DECISION], payments(run.events([INITIATION]))).selectExpr(
         "lifecycle_id",
         "event_id",
         "lower(outcome_decision) AS initial_decision",
@@ -72,3 +77,51 @@ def lifecycle_transitions(spark: SparkSession, source: Source) -> DataFrame:
     )
     share = ratio("step_count", F.sum("step_count").over(Window.partitionBy("from_type")))
     return counted.select("from_type", "to_type", "step_count", "lifecycles", share.alias("step_share"), "mean_seconds")
+
+
+def payment_amendments(spark: SparkSession, source: Source) -> DataFrame:
+    """Each payment that was sent again as a new event, with what differs between its first and its latest version.
+
+    A payment whose two dates differ has moved to another day in the reports.
+    """
+    version = F.struct(*VERSION_ORDER, RECEIVED, "amount", "beneficiary_id", "outcome_decision")
+    return (
+        initiations(Inputs.of(spark, source).read("event_store"))
+        .groupBy("lifecycle_id")
+        .agg(F.min(version).alias("original"), F.max(version).alias("latest"))
+        .where("original.event_id != latest.event_id")
+        .select(
+            "lifecycle_id",
+            day_of_ms(f"original.{RECEIVED}").alias("first_date"),
+            day_of_ms(f"latest.{RECEIVED}").alias("last_date"),
+            F.expr("original.amount IS DISTINCT FROM latest.amount AS amount_changed"),
+            F.expr("original.beneficiary_id IS DISTINCT FROM latest.beneficiary_id AS beneficiary_changed"),
+            F.lower("original.outcome_decision").alias("first_decision"),
+            F.lower("latest.outcome_decision").alias("last_decision"),
+        )
+    )
+
+
+def settlement_times(spark: SparkSession, source: Source, window: Period = defaults.REBUILD_WINDOW) -> DataFrame:
+    """Per month and payment source, how many whole seconds payments take to settle, with exact percentiles.
+
+    A payment counts as settled if the times of both its initiation and its settlement are known.
+    """
+    run = Run.of_window(Inputs.of(spark, source), window)
+    settlement = Extracts({SETTLEMENT: {"settled_at": "event_occurred_at"}})
+    timed = settlement(payments(run.events([INITIATION])), run).select(
+        month_of_ms(RECEIVED).alias("create_month"),
+        "payment_source",
+        (F.col("settled_at") - F.col("event_occurred_at")).cast("bigint").alias("seconds"),
+    )
+    groups = ["create_month", "payment_source"]
+    return (
+        ranked_histogram(timed, groups, "seconds", F.count("*").alias("payments"))
+        .groupBy(groups)
+        .agg(
+            F.sum("payments").alias("payments"),
+            F.sum("frequency").alias("settled"),
+            exact_percentile("seconds", 50).alias("median_seconds"),
+            exact_percentile("seconds", 95).alias("p95_seconds"),
+        )
+    )

@@ -7,11 +7,16 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.functions.times import Period
+from martwright.sources.files import Folder
 from martwright.sources.schemas import INPUT_SCHEMAS
 
+# A table may be partitioned by the day of its ingest_ts under this name. A run then skips the other days' folders.
+INGEST_PARTITION = "ingest_date"
+
 
 class SchemaMismatch(ValueError):
-    """The files of a table do not have the declared columns and types."""
+    """A table does not have the declared columns and types."""
 
 
 @dataclass(frozen=True)
@@ -19,14 +24,17 @@ class Inputs:
     """Tables at ``<folder>/<table>.parquet``, each one file or a folder of files.
 
     ``elsewhere`` gives the paths of tables that live outside the folder, such as shared exchange rates.
-    ``current`` holds tables that batch reads take instead of the files, such as a warehouse's mart.
+    ``catalog`` gives the names of tables that are read from Spark's catalog.
+    ``replaced`` and ``added`` hold rows that batch reads take instead of a table and on top of it.
     ``files_per_batch`` limits the size of a stream's micro-batches.
     """
 
     spark: SparkSession
     folder: str
     elsewhere: Mapping[str, str] = field(default_factory=dict)
-    current: Mapping[str, DataFrame] = field(default_factory=dict)
+    catalog: Mapping[str, str] = field(default_factory=dict)
+    replaced: Mapping[str, DataFrame] = field(default_factory=dict)
+    added: Mapping[str, DataFrame] = field(default_factory=dict)
     files_per_batch: int | None = None
 
     @classmethod
@@ -36,27 +44,51 @@ class Inputs:
     def path(self, table: str) -> str:
         return self.elsewhere.get(table, f"{self.folder}/{table}.parquet").rstrip("/")
 
-    def read(self, table: str) -> DataFrame:
-        if table in self.current:
-            return self.current[table].select(INPUT_SCHEMAS[table].names)
-        return self.spark.read.schema(INPUT_SCHEMAS[table]).parquet(self.path(table))
+    def is_plain_files(self, table: str) -> bool:
+        """Whether the table is exactly the files at its ``path``."""
+        return table not in {*self.catalog, *self.replaced, *self.added}
+
+    def read(self, table: str, ingested: Period | None = None) -> DataFrame:
+        """The whole table, or the rows ingested in a period."""
+        declared = INPUT_SCHEMAS[table].names
+        rows = self._scan(table)
+        if ingested and INGEST_PARTITION in rows.columns:
+            rows = rows.where(ingested.holds(INGEST_PARTITION))
+        if rows.columns != declared:
+            rows = rows.select(declared)
+        if table in self.added:
+            rows = rows.unionByName(self.added[table].select(declared))
+        return rows.where(ingested.holds("ingest_ts")) if ingested else rows
 
     def stream(self, table: str) -> DataFrame:
-        reader = self.spark.readStream.schema(INPUT_SCHEMAS[table])
+        reader = self.spark.readStream
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        # The file source refuses the path of a single file, but takes a pattern that matches it.
+        if table in self.catalog:
+            return reader.table(self.catalog[table])
         parent, _, name = self.path(table).rpartition("/")
-        return reader.parquet(f"{parent}/{{{name}}}")
+        if Folder(self.spark, parent).has_file(name):
+            # The file source refuses the path of a single file, but takes a pattern that matches it.
+            name = f"{{{name}}}"
+        return reader.schema(INPUT_SCHEMAS[table]).parquet(f"{parent}/{name}")
 
     def require_declared_schema(self, table: str) -> None:
-        """Raise unless the files have exactly the declared columns and types, in any order."""
-        found = self.spark.read.option("mergeSchema", True).parquet(self.path(table)).dtypes
-        declared = self.read(table).dtypes
-        missing, unexpected = sorted(set(declared) - set(found)), sorted(set(found) - set(declared))
-        if missing or unexpected:
+        """Raise unless the stored table has exactly the declared columns and types, in any order."""
+        reader = self.spark.read.option("mergeSchema", True)
+        stored = reader.table(self.catalog[table]) if table in self.catalog else reader.parquet(self.path(table))
+        found = set(stored.drop(INGEST_PARTITION).dtypes)
+        declared = {(column.name, column.dataType.simpleString()) for column in INPUT_SCHEMAS[table]}
+        if found != declared:
+            missing, unexpected = sorted(declared - found), sorted(found - declared)
             raise SchemaMismatch(f"{table} lacks the columns {missing} and has the undeclared columns {unexpected}")
 
+    def _scan(self, table: str) -> DataFrame:
+        if table in self.replaced:
+            return self.replaced[table]
+        if table in self.catalog:
+            return self.spark.read.table(self.catalog[table])
+        return self.spark.read.schema(INPUT_SCHEMAS[table]).parquet(self.path(table))
+
 
 # What a query reads: the folder of the input tables, or tables opened already.
 Source = str | Inputs

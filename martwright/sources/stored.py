@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -70,8 +70,8 @@ class AppendTable(Table):
     def read(self, snapshot: Snapshot) -> DataFrame:
         return read_parts(snapshot.spark, self.file_schema, snapshot.parts_of(self.name))
 
-    def append(self, transaction: Transaction, rows: DataFrame) -> Written:
-        written = write_parquet(conform(rows, self.file_schema), transaction.new_folder(self.name).path)
+    def append(self, transaction: Transaction, rows: DataFrame, **measures: Column) -> Written:
+        written = write_parquet(conform(rows, self.file_schema), transaction.new_folder(self.name).path, **measures)
         if written.count:
             transaction.add([Part(self.name, written.path, rows=written.count)])
         return written

@@ -13,15 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.predicates import all_present
-from martwright.functions.times import slot_of
-from martwright.operators.joins import lookup_join, matching
+from martwright.operators.joins import lookup_join
 from martwright.plans.events import INITIATION, has_outcome, has_type
 from martwright.sources.inputs import Inputs, Source
 from martwright.sources.schemas import LONG, TIME, schema_of
-from martwright.sources.stored import AppendTable, KeyedTable
+from martwright.sources.stored import KeyedTable
 from martwright.sources.warehouse import Transaction, Warehouse
 from martwright.streaming.increments import first_sightings
 from martwright.streaming.job import StreamJob
+from martwright.streaming.timeline import Timeline
 
 EARLIEST_ALERT = timedelta(minutes=-1)
 LATEST_ALERT = timedelta(hours=1)
@@ -33,7 +33,7 @@ MATCH_SCHEMA = schema_of(
 )
 
 # Both sides so far: a row is an initiation if it has an event_id and an opening if it has an update_id.
-ARRIVALS = AppendTable("Alert_Match_Arrivals", MATCH_SCHEMA)
+ARRIVALS = Timeline("Alert_Match_Arrivals", MATCH_SCHEMA, key="lifecycle_id", slot_length=LATEST_ALERT - EARLIEST_ALERT)
 ALERT_MATCHES = KeyedTable("Alert_Matches", MATCH_SCHEMA, keys=(*HELD, "update_id"))
 
 
@@ -45,23 +45,22 @@ def _new_arrivals(inputs: Inputs) -> DataFrame:
 
 
 def _update_matches(arrivals: DataFrame, transaction: Transaction, inputs: Inputs) -> None:
-    earlier = matching(ARRIVALS.read(transaction.snapshot), arrivals, ["lifecycle_id"])
-    of_new_initiations = _matches(arrivals, arrivals.unionByName(earlier), "left")
-    of_earlier_initiations = _matches(earlier, arrivals, "inner")
+    new = ARRIVALS.record(transaction, arrivals, F.coalesce("event_occurred_at", "updated_at"))
+    earlier = ARRIVALS.read_slots(transaction.snapshot, ARRIVALS.slots_around(new))
+    of_new_initiations = _matches(new, new.unionByName(earlier), "left")
+    of_earlier_initiations = _matches(earlier, new, "inner")
     ALERT_MATCHES.upsert(
         transaction,
         of_new_initiations.unionByName(of_earlier_initiations),
         deleted=of_earlier_initiations.withColumn("update_id", F.lit(None)),
     )
-    ARRIVALS.append(transaction, arrivals)
 
 
 def _matches(initiations_from: DataFrame, openings_from: DataFrame, how: str) -> DataFrame:
     """Rows meet by lifecycle and time slot, so a lifecycle's rows that lie far apart are never paired."""
-    span, opened_at = LATEST_ALERT - EARLIEST_ALERT, F.col("updated_at")
-    own_slot = slot_of("event_occurred_at", span)
-    held = initiations_from.where("event_id IS NOT NULL").select(*HELD, own_slot.alias("slot"))
-    in_reach = F.sequence(slot_of(opened_at - LATEST_ALERT, span), slot_of(opened_at - EARLIEST_ALERT, span))
+    opened_at = F.col("updated_at")
+    held = initiations_from.where("event_id IS NOT NULL").select(*HELD, "slot")
+    in_reach = F.sequence(ARRIVALS.slot_of(opened_at - LATEST_ALERT), ARRIVALS.slot_of(opened_at - EARLIEST_ALERT))
     openings = openings_from.where("update_id IS NOT NULL").select(*OPENING, F.explode(in_reach).alias("slot"))
     in_time = (opened_at - F.col("event_occurred_at")).between(EARLIEST_ALERT, LATEST_ALERT)
     return lookup_join(held, openings, ["lifecycle_id", "slot"], how, condition=in_time).drop("slot")

@@ -1,7 +1,8 @@
 """Bursts of payments by one customer.
 
+A *run* is a stretch of a customer's attempts without a long gap, and a burst is a run of enough payments.
 Spark's session windows cannot be updated once emitted and gather all of a customer's rows in one task. Here
-the attempts are first reduced to time slots as long as the allowed gap. A slot never holds two bursts, so only
+the attempts are first reduced to time slots as long as the allowed gap. A slot never holds two runs, so only
 the slots, which the calendar bounds, have to be put in order.
 """
 
@@ -13,76 +14,86 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.predicates import all_present
-from martwright.functions.times import slot_of
 from martwright.operators.joins import lookup_join, matching
 from martwright.plans.events import INITIATION, has_type
 from martwright.sources.inputs import Inputs, Source
-from martwright.sources.schemas import INT, LONG, TIME, schema_of
-from martwright.sources.stored import AppendTable, KeyedTable
+from martwright.sources.schemas import FLAG, INT, LONG, TIME, schema_of
+from martwright.sources.stored import KeyedTable
 from martwright.sources.warehouse import Transaction, Warehouse
 from martwright.streaming.job import StreamJob
+from martwright.streaming.timeline import Timeline
 
 MAX_GAP = timedelta(minutes=10)
 MIN_LIFECYCLES = 3
 
-ATTEMPTS = AppendTable(
+ATTEMPTS = Timeline(
     "Burst_Attempts",
-    schema_of(customer_id=LONG, slot=LONG, time=TIME, lifecycle_id=LONG, beneficiary_id=LONG, risk_score=INT),
+    schema_of(customer_id=LONG, event_occurred_at=TIME, lifecycle_id=LONG, beneficiary_id=LONG, risk_score=INT),
+    key="customer_id",
+    slot_length=MAX_GAP,
 )
+# Runs that span several slots are kept even if they are no bursts yet, so that a later batch knows their extent.
 BURSTS = KeyedTable(
     "Bursts",
-    schema_of(customer_id=LONG, burst_start=TIME, burst_end=TIME, lifecycles=LONG, beneficiaries=LONG, max_score=INT),
+    schema_of(
+        customer_id=LONG,
+        burst_start=TIME,
+        burst_end=TIME,
+        lifecycles=LONG,
+        beneficiaries=LONG,
+        max_score=INT,
+        is_burst=FLAG,
+    ),
     keys=("customer_id", "burst_start"),
 )
 
 
 def _attempts(inputs: Inputs) -> DataFrame:
-    time = F.col("event_occurred_at")
-    return (
-        inputs.stream("event_store")
-        .where(has_type(INITIATION) & all_present("customer_id", "lifecycle_id", time))
-        .withColumns({"time": time, "slot": slot_of(time, MAX_GAP)})
-        .select(ATTEMPTS.schema.names)
-    )
+    is_complete = all_present("customer_id", "lifecycle_id", "event_occurred_at")
+    return inputs.stream("event_store").where(has_type(INITIATION) & is_complete).select(ATTEMPTS.schema.names)
 
 
 def _update_bursts(attempts: DataFrame, transaction: Transaction, inputs: Inputs) -> None:
-    """Count again the bursts that got a new attempt, and drop the stored ones that these have swallowed."""
-    new = ATTEMPTS.append(transaction, attempts).rows
-    earlier = matching(ATTEMPTS.read(transaction.snapshot), new, ["customer_id"])
-    known = new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
-    slots = _slots_of_changed_bursts(known)
-    bursts = (
-        lookup_join(known, slots, ["customer_id", "slot"], "inner")
+    """Replace the runs that lie next to a new attempt. The rest of a customer's history is not read."""
+    before = transaction.snapshot
+    new = ATTEMPTS.record(transaction, attempts, "event_occurred_at")
+    nearby = ATTEMPTS.slots_around(new)
+    touched = matching(_with_each_slot(BURSTS.read(before)), nearby, nearby.columns).drop("slot").distinct()
+    earlier = ATTEMPTS.read_slots(before, nearby.unionByName(_with_each_slot(touched).select(nearby.columns)))
+    BURSTS.upsert(transaction, _runs(new.unionByName(earlier)), deleted=touched)
+
+
+def _with_each_slot(runs: DataFrame) -> DataFrame:
+    slots = F.sequence(ATTEMPTS.slot_of("burst_start"), ATTEMPTS.slot_of("burst_end"))
+    return runs.withColumn("slot", F.explode(slots))
+
+
+def _runs(attempts: DataFrame) -> DataFrame:
+    return (
+        lookup_join(attempts, _slots_of_runs(attempts), ["customer_id", "slot"], "inner")
         .groupBy("customer_id", "burst_start")
         .agg(
-            F.max("time").alias("burst_end"),
+            F.max("event_occurred_at").alias("burst_end"),
             F.count_distinct("lifecycle_id").alias("lifecycles"),
             F.count_distinct("beneficiary_id").alias("beneficiaries"),
             F.max("risk_score").alias("max_score"),
         )
+        .withColumn("is_burst", F.col("lifecycles") >= MIN_LIFECYCLES)
     )
-    stored = BURSTS.read(transaction.snapshot).withColumn("slot", slot_of("burst_start", MAX_GAP))
-    outdated = matching(stored, slots, ["customer_id", "slot"])
-    BURSTS.upsert(transaction, bursts.where(F.col("lifecycles") >= MIN_LIFECYCLES), deleted=outdated)
 
 
-def _slots_of_changed_bursts(attempts: DataFrame) -> DataFrame:
-    """The slots, with their ``burst_start``, of the bursts that have a new attempt and enough attempts to count."""
+def _slots_of_runs(attempts: DataFrame) -> DataFrame:
+    """Each slot with the ``burst_start`` of its run, except for lone slots with too few attempts for a burst."""
     slots = attempts.groupBy("customer_id", "slot").agg(
-        F.min("time").alias("first"),
-        F.max("time").alias("last"),
-        F.count("*").alias("attempts"),
-        F.bool_or("is_new").alias("is_new"),
+        F.min("event_occurred_at").alias("first"), F.max("event_occurred_at").alias("last"), F.count("*").alias("size")
     )
     in_order = Window.partitionBy("customer_id").orderBy("slot")
     continues = F.col("first") - F.lag("last").over(in_order) <= MAX_GAP
-    burst = Window.partitionBy("customer_id", "burst_start")
+    is_continued = F.lead("first").over(in_order) - F.col("last") <= MAX_GAP
     return (
-        slots.withColumn("start", F.when(continues, None).otherwise(F.col("first")))
-        .withColumn("burst_start", F.max("start").over(in_order))
-        .withColumn("counts", F.bool_or("is_new").over(burst) & (F.sum("attempts").over(burst) >= MIN_LIFECYCLES))
-        .where("counts")
+        slots.withColumns({"continues": continues, "is_continued": is_continued})
+        .withColumn("burst_start", F.max(F.expr("if(continues, NULL, first)")).over(in_order))
+        .where(f"continues OR is_continued OR size >= {MIN_LIFECYCLES}")
         .select("customer_id", "slot", "burst_start")
     )
 
@@ -92,4 +103,5 @@ BURST_WATCH = StreamJob(_attempts, _update_bursts, BURSTS, (ATTEMPTS,))
 
 def stream_payment_bursts(spark: SparkSession, source: Source) -> DataFrame:
     """Each run of three or more payments by one customer that are at most ten minutes apart."""
-    return BURST_WATCH.catch_up(Inputs.of(spark, source), Warehouse.temporary(spark))
+    runs = BURST_WATCH.catch_up(Inputs.of(spark, source), Warehouse.temporary(spark))
+    return runs.where("is_burst").drop("is_burst")

@@ -1,33 +1,21 @@
-"""The event store fed from the message stream."""
+"""The event store fed from the message stream. Each batch is stored as the batch loader would store it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.jobs.event_store import REJECTED_MESSAGES, STREAMED_EVENTS, parse_once
-from martwright.operators.joins import absent_from
-from martwright.operators.latest import earliest_per_key
+from martwright.jobs.inbox import LOADED_EVENTS, REJECTED_MESSAGES, WITHDRAWN_MESSAGES, store_messages
 from martwright.plans.events import RECEIVED
 from martwright.sources.inputs import Inputs, Source
-from martwright.sources.stored import AppendTable
-from martwright.sources.warehouse import Transaction, Warehouse
+from martwright.sources.warehouse import Warehouse
 from martwright.streaming.job import StreamJob
 
-STREAM_REJECTS = AppendTable("Stream_Rejects", REJECTED_MESSAGES.schema)
-
 
 def _messages(inputs: Inputs) -> DataFrame:
     return inputs.stream("event_inbox")
 
 
-def _store_events(inbox: DataFrame, transaction: Transaction, inputs: Inputs) -> None:
-    messages = parse_once(inbox)
-    unknown = absent_from(messages.where("fault IS NULL"), inputs.read("event_store"), ["event_id"])
-    STREAMED_EVENTS.upsert(transaction, earliest_per_key(unknown, ["event_id"], ["message_id"]))
-    STREAM_REJECTS.append(transaction, messages.where("fault IS NOT NULL"))
-
-
-EVENT_FEED = StreamJob(_messages, _store_events, STREAMED_EVENTS, (STREAM_REJECTS,))
+EVENT_FEED = StreamJob(_messages, store_messages, LOADED_EVENTS, (REJECTED_MESSAGES, WITHDRAWN_MESSAGES))
 
 
 def stream_event_store_load(spark: SparkSession, source: Source) -> DataFrame:

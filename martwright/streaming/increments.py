@@ -16,11 +16,10 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream, in the batch that first holds it. Needs update mode.
 
     ``dropDuplicates`` would send all copies of a row to one task. An aggregation merges them before the shuffle.
-    In a stream the current time is that of the batch, and a repeated batch gets the same one.
+    In a stream the current time is that of the batch, so a row is new as long as it has been seen at only one.
     """
-    batch_time = F.current_timestamp()
-    seen = stream.withColumn("_seen", batch_time).groupBy(stream.columns).agg(F.min("_seen").alias("_first_seen"))
-    return seen.where(F.col("_first_seen") == batch_time).drop("_first_seen")
+    sightings = stream.withColumn("_seen", F.current_timestamp()).groupBy(stream.columns)
+    return sightings.agg(F.expr("min(_seen) = max(_seen) AS _is_new")).where("_is_new").drop("_is_new")
 
 
 def accumulate(

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.sources.inputs import Inputs
 from martwright.sources.scratch import materialise, scratch_scope
-from martwright.sources.stored import AppendTable, KeyedTable
+from martwright.sources.stored import AppendTable
 from martwright.sources.warehouse import Transaction, Warehouse
 
 QUERY_ID_PROPERTY = "sql.streaming.queryId"
@@ -30,8 +30,8 @@ class StreamJob:
     """
 
     source: Callable[[Inputs], DataFrame]
-    apply: Callable[[DataFrame, Transaction, Inputs], None]
-    result: KeyedTable
+    apply: Callable[[DataFrame, Transaction, Inputs], object]
+    result: AppendTable
     side_tables: tuple[AppendTable, ...] = ()
     has_state: bool = False
 

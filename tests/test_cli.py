@@ -1,4 +1,5 @@
 import json
+import shlex
 
 import pytest
 
@@ -27,7 +28,7 @@ def command(spark, inputs_of, warehouse, tmp_path, capsys):
     deployment.write_text(json.dumps({"dev": dev, "prod": prod}))
 
     def run(line: str) -> str:
-        main([*line.split(), "--deployment", str(deployment), "--project-id", "org-1-marts-dev"])
+        main([*shlex.split(line), "--deployment", str(deployment), "--project-id", "org-1-marts-dev"])
         return capsys.readouterr().out
 
     return run
@@ -74,3 +75,19 @@ def test_event_store_maintenance(command):
     command("merge-profiles --start 2024-01-01 --end 2024-02-01")
     assert "transfer_initiation" in command("table Unique_Events")
     assert "unknown_currency" in command("table Faulty_Events")
+
+
+def test_a_query_takes_its_settings_and_insists_on_its_dates(command):
+    assert "|kept " in command("query extract_drop_reasons --window 2024-03-01..2024-03-02")
+    assert "ingested_before" in command("query extract_drop_reasons --window 2024-03-02..2024-03-03")
+    assert "|45 " in command("query lookback_coverage --lookbacks 15,45")
+    with pytest.raises(SystemExit):
+        command("query extract_drop_reasons")
+
+
+def test_sql_reads_inputs_and_earlier_versions_of_the_warehouse(command):
+    command("adopt")
+    command("run --clock 2024-07-01")
+    statement = "'SELECT event_type FROM Rule_Mart JOIN event_store USING (lifecycle_id)'"
+    assert "transfer_initiation" in command(f"sql {statement}")
+    assert "transfer_initiation" not in command(f"sql {statement} --version 1")
