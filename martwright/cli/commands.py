@@ -19,8 +19,8 @@ from martwright.jobs.rebuild import adopt_existing, run_report, run_reports
 from martwright.session import build_session
 from martwright.sources.inputs import Inputs
 from martwright.sources.schemas import INPUT_SCHEMAS
-from martwright.sources.warehouse import Snapshot, Warehouse
 from martwright.streaming import alert_match, bursts, current_payments, event_feed, fraud_losses, hourly, settlements
+from martwright.warehouse.commits import Snapshot, Warehouse
 
 SHAPES = {"standard": DAILY_REPORT, "wide": WIDE_REPORT, "summed": SUMMED_REPORT}
 STREAMS = {

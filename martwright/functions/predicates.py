@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,5 +18,5 @@ def is_true(condition: Column | str) -> Column:
     return F.coalesce(as_column(condition), F.lit(False))
 
 
-def all_present(*columns: Column | str) -> Column:
-    return reduce(and_, (as_column(column).isNotNull() for column in columns))
+def all_present(*columns: str) -> Column:
+    return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))

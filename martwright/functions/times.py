@@ -32,10 +32,13 @@ def epoch_ms(moment: date | datetime) -> int:
     return (as_datetime(moment) - EPOCH) // timedelta(milliseconds=1)
 
 
+def _literal(moment: date | datetime) -> str:
+    return f"TIMESTAMP_NTZ '{moment.isoformat()}'"
+
+
 def instant(moment: date | datetime | None) -> Column:
     """A ``timestamp_ntz`` literal."""
-    text = None if moment is None else as_datetime(moment).isoformat(sep=" ")
-    return F.lit(text).cast("timestamp_ntz")
+    return F.expr(_literal(moment) if moment else "CAST(NULL AS timestamp_ntz)")
 
 
 def floor_div(number: Column | str, divisor: int) -> Column:
@@ -44,27 +47,26 @@ def floor_div(number: Column | str, divisor: int) -> Column:
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
 
 
-def _representable(ms: Column | str) -> Column:
-    ms = as_column(ms)
-    return F.when(ms.between(epoch_ms(datetime.min), epoch_ms(datetime.max)), ms)
+def _representable(ms: str) -> str:
+    return f"if({ms} >= {epoch_ms(datetime.min)} AND {ms} <= {epoch_ms(datetime.max)}, {ms}, NULL)"
 
 
-def time_of_ms(ms: Column | str) -> Column:
-    """The time of epoch milliseconds; null outside the years 1 to 9999."""
-    return F.timestamp_add("MILLISECOND", _representable(ms), instant(EPOCH))
+def time_of_ms(ms: str) -> Column:
+    """The time of a column of epoch milliseconds; null outside the years 1 to 9999."""
+    return F.expr(f"timestampadd(MILLISECOND, {_representable(ms)}, {_literal(EPOCH)})")
 
 
-def micros_of_ms(ms: Column | str) -> Column:
-    """Epoch microseconds of epoch milliseconds; null outside the years 1 to 9999."""
-    return _representable(ms) * 1000
+def micros_of_ms(ms: str) -> Column:
+    """Epoch microseconds of a column of epoch milliseconds; null outside the years 1 to 9999."""
+    return F.expr(f"{_representable(ms)} * 1000")
 
 
-def day_of_ms(ms: Column | str) -> Column:
-    """The day of epoch milliseconds; null outside the years 1 to 9999."""
-    return F.date_from_unix_date(floor_div(_representable(ms), MS_PER_DAY).cast("int"))
+def day_of_ms(ms: str) -> Column:
+    """The day of a column of epoch milliseconds; null outside the years 1 to 9999."""
+    return F.expr(f"date_from_unix_date(CAST(floor({_representable(ms)} / {MS_PER_DAY}) AS int))")
 
 
-def month_of_ms(ms: Column | str) -> Column:
+def month_of_ms(ms: str) -> Column:
     return F.trunc(day_of_ms(ms), "month")
 
 
@@ -114,16 +116,16 @@ class Period:
     def last_day(self) -> date:
         return self.end - timedelta(days=1)
 
-    def holds(self, moment: Column | str) -> Column:
-        """Whether a time or date lies in the period; null for a null time."""
-        return self._within(as_column(moment), instant)
+    def holds(self, moment: str) -> Column:
+        """Whether a column of times or dates lies in the period; null for a null time."""
+        return self._within(moment, _literal)
 
-    def holds_ms(self, ms: Column | str) -> Column:
+    def holds_ms(self, ms: str) -> Column:
         """As ``holds`` for epoch milliseconds.
 
         The bounds are converted rather than the column, so the comparison reaches Parquet.
         """
-        return self._within(as_column(ms), epoch_ms)
+        return self._within(ms, epoch_ms)
 
     def __contains__(self, day: date) -> bool:
         return (self.start or date.min) <= day < (self.end or date.max)
@@ -142,11 +144,6 @@ class Period:
         """An array of every day of a closed period."""
         return F.sequence(F.lit(self.start), F.lit(self.last_day))
 
-    def _within(self, value: Column, bound: Callable[[date], Column | int]) -> Column:
-        if self.start is None and self.end is None:
-            return F.when(value.isNotNull(), True)
-        if self.start is None:
-            return value < bound(self.end)
-        if self.end is None:
-            return value >= bound(self.start)
-        return (value >= bound(self.start)) & (value < bound(self.end))
+    def _within(self, column: str, bound: Callable[[date], str | int]) -> Column:
+        tests = [f"{column} {sign} {bound(day)}" for sign, day in ((">=", self.start), ("<", self.end)) if day]
+        return F.expr(" AND ".join(tests) or f"if({column} IS NULL, NULL, true)")

@@ -63,9 +63,6 @@ def fraud_money_hops(spark: SparkSession, source: Source, within_ms: int = 72 *
     return (
         follow_trails(transfers, within_ms)
         .groupBy(F.col("target").alias("account_id"))
-        .agg(
-            F.min("hops").alias("hops"),
-            time_of_ms(F.min("time")).alias("first_reached_at"),
-            F.count("*").alias("trail_payments"),
-        )
+        .agg(F.min("hops").alias("hops"), F.min("time").alias("time"), F.count("*").alias("trail_payments"))
+        .select("account_id", "hops", time_of_ms("time").alias("first_reached_at"), "trail_payments")
     )

@@ -31,9 +31,9 @@ from martwright.plans.steps import (
 )
 from martwright.sources import schemas
 from martwright.sources.inputs import Inputs
-from martwright.sources.mart import MartTable
 from martwright.sources.schemas import DAY, FLAG, LONG, TEXT, TIME, schema_of
-from martwright.sources.stored import AppendTable, conform
+from martwright.warehouse.mart import MartTable
+from martwright.warehouse.tables import AppendTable, conform
 
 PAYMENT_DIMENSIONS = (
     "entity",

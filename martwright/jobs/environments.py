@@ -12,7 +12,7 @@ from martwright.jobs.definitions import INHERITED_TABLES
 from martwright.jobs.inbox import LOADED_EVENTS
 from martwright.plans.control import ENVIRONMENT_PIECE
 from martwright.sources.inputs import Inputs, Source
-from martwright.sources.warehouse import Snapshot, Warehouse
+from martwright.warehouse.commits import Snapshot, Warehouse
 
 
 @dataclass(frozen=True)

@@ -11,8 +11,8 @@ from martwright.operators.joins import lookup_join
 from martwright.plans.events import INITIATION, RECEIVED, has_type, has_valid_score
 from martwright.sources.inputs import Inputs, Source
 from martwright.sources.schemas import EVENT_STORE, LONG, TEXT, TIME, schema_of
-from martwright.sources.stored import AppendTable
-from martwright.sources.warehouse import Warehouse
+from martwright.warehouse.commits import Warehouse
+from martwright.warehouse.tables import AppendTable, overwrite_split
 
 CLOCK_TOLERANCE_MS = MS_PER_MINUTE
 
@@ -37,9 +37,9 @@ def validate_events(inputs: Inputs, warehouse: Warehouse) -> None:
     """Split the event store into ``CLEAN_EVENTS`` and ``FAULTY_EVENTS``, after checking its schema."""
     inputs.require_declared_schema("event_store")
     checked = with_faults(inputs.read("event_store"), inputs.read("report_specs"), inputs.read("exchange_rates"))
+    target = F.when(F.col("faults") == "", CLEAN_EVENTS.name).otherwise(FAULTY_EVENTS.name)
     with warehouse.transaction(CLEAN_EVENTS.name) as transaction:
-        CLEAN_EVENTS.overwrite(transaction, checked.where("faults = ''"))
-        FAULTY_EVENTS.overwrite(transaction, checked.where("faults != ''"))
+        overwrite_split(transaction, checked, target, CLEAN_EVENTS, FAULTY_EVENTS)
 
 
 def with_faults(events: DataFrame, specs: DataFrame, rates: DataFrame) -> DataFrame:

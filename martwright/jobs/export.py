@@ -12,8 +12,8 @@ from martwright.plans.control import DAILY_KPI, of_report
 from martwright.plans.events import DECISIONS, has_outcome
 from martwright.sources.inputs import Inputs, Source
 from martwright.sources.schemas import DAY, LONG, TEXT, schema_of
-from martwright.sources.stored import CsvExport
-from martwright.sources.warehouse import Warehouse
+from martwright.warehouse.commits import Warehouse
+from martwright.warehouse.exports import CsvExport
 
 OUTCOMES = (*DECISIONS, "other")
 

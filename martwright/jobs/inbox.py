@@ -12,8 +12,8 @@ from martwright.plans.messages import parse_messages
 from martwright.sources.inputs import Inputs, Source
 from martwright.sources.schemas import EVENT_INBOX, EVENT_STORE, LONG, TEXT, schema_of
 from martwright.sources.scratch import Written, materialise
-from martwright.sources.stored import AppendTable
-from martwright.sources.warehouse import Snapshot, Transaction, Warehouse
+from martwright.warehouse.commits import Snapshot, Transaction, Warehouse
+from martwright.warehouse.tables import AppendTable
 
 REJECTED_MESSAGES = AppendTable("Rejected_Messages", schema_of(EVENT_INBOX, fault=TEXT))
 # Of an event's messages the one with the lowest id counts. If that arrives late, the loaded one is withdrawn.

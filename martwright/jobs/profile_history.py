@@ -13,8 +13,8 @@ from martwright.plans.profiles import ATTRIBUTES, validity_periods
 from martwright.sources.inputs import Inputs, Source
 from martwright.sources.schemas import FLAG, LONG, TEXT, TIME, schema_of
 from martwright.sources.scratch import scratch_scope
-from martwright.sources.stored import KeyedTable
-from martwright.sources.warehouse import Warehouse
+from martwright.warehouse.commits import Warehouse
+from martwright.warehouse.tables import KeyedTable
 
 PROFILE_HISTORY = KeyedTable(
     "Profile_History",

@@ -62,8 +62,11 @@ def train_and_score(inputs: Inputs, folder: Folder, training_end: date) -> Chall
     """
     claims, known = inputs.read("fraud_claims"), Period(end=training_end)
     described = payments_with_traits(inputs.read("event_store")).select("lifecycle_id", RECEIVED, *FEATURES)
-    payments = materialise(described).rows
-    past, later = payments.where(known.holds_ms(RECEIVED)), payments.where(~known.holds_ms(RECEIVED))
+    is_past = known.holds_ms(RECEIVED)
+    payments = materialise(described, past=F.count_if(is_past))
+    if not payments.measures["past"]:
+        raise ValueError(f"there are no payments before {training_end} to train on")
+    past, later = payments.rows.where(is_past), payments.rows.where(~is_past)
     train(with_fraud(past, claims.where(known.holds("ingest_ts"))), folder.path_of("model"))
 
     scores = materialise(score(later, folder.path_of("model")).select("lifecycle_id", "fraud_probability")).rows

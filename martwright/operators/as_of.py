@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.predicates import all_present
+from martwright.operators.joins import lookup_join
 from martwright.operators.running import Last, with_preceding
 
+CROWDED_ABOVE = 100
+
 
 def as_of_join(
     rows: DataFrame,
@@ -18,22 +21,31 @@ def as_of_join(
     row_order: tuple[Column, Column],
     version_order: tuple[Column, Column],
     into: str,
+    crowded_above: int = CROWDED_ABOVE,
 ) -> DataFrame:
     """Give each row, in the struct ``into``, its key's last version that is not later than the row.
 
     Each order is an integer time and an integer id; of versions with equal times the highest id wins.
-    Null keys and times match nothing. Rows and versions are merged into one timeline instead of being
-    paired up, so the cost is their sum and not their product.
+    Null keys and times match nothing. While every key has few versions this is a plain lookup. Otherwise rows
+    and versions are merged into one timeline, so that the cost is their sum and not their product.
     """
-
-    def placed(side: DataFrame, order: tuple[Column, Column], is_row: int) -> DataFrame:
-        return side.withColumns({"_time": order[0], "_is_row": F.lit(is_row), "_id": order[1]})
-
-    order_by = ["_time", "_is_row", "_id"]
-    content = F.struct(*(column for column in versions.columns if column not in on))
-    usable = placed(versions, version_order, 0).where(all_present(*on, "_time"))
-    timeline = placed(rows, row_order, 1).unionByName(
-        usable.select(*on, *order_by, content.alias("_version")), allowMissingColumns=True
-    )
-    filled = with_preceding(timeline, on, order_by, **{into: Last(F.col("_version"))})
-    return filled.where("_is_row = 1").drop(*order_by, "_version")
+    timed = rows.withColumns({"_time": row_order[0], "_id": row_order[1]})
+    content = F.struct(*(column for column in versions.columns if column not in on)).alias("_version")
+    placed = versions.select(*on, version_order[0].alias("_time"), version_order[1].alias("_id"), content)
+    usable = placed.where(all_present(*on, "_time"))
+    crowded_keys = usable.groupBy(*on).count().where(F.col("count") > crowded_above)
+    join = _by_lookup if crowded_keys.isEmpty() else _by_timeline
+    return join(timed, usable, on).withColumnRenamed("_in_force", into).drop("_time", "_id")
+
+
+def _by_lookup(rows: DataFrame, versions: DataFrame, on: Sequence[str]) -> DataFrame:
+    until = F.lead("_time").over(Window.partitionBy(*on).orderBy("_time", "_id"))
+    periods = versions.withColumn("_until", until).selectExpr(*on, "_time AS _since", "_until", "_version AS _in_force")
+    in_period = F.expr("_time >= _since AND (_until IS NULL OR _time < _until)")
+    return lookup_join(rows, periods, on, condition=in_period).drop("_since", "_until")
+
+
+def _by_timeline(rows: DataFrame, versions: DataFrame, on: Sequence[str]) -> DataFrame:
+    timeline, is_row = rows.unionByName(versions, allowMissingColumns=True), F.isnull("_version")
+    filled = with_preceding(timeline, on, ["_time", is_row, "_id"], _in_force=Last(F.col("_version")))
+    return filled.where(is_row).drop("_version")

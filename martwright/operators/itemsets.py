@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.constants import constant
@@ -44,19 +44,13 @@ def greedy_cover(sets: DataFrame, items: str, gain: str, cost: str) -> DataFrame
     ``cost``, then the least text. ``total_gain`` includes the picks before it. A pick takes one aggregation over
     ``sets``, of which only the winning row is fetched.
     """
+    offers = sets.withColumn("item", F.explode(items))
+    totals = (F.sum(gain).alias("gain"), F.sum(cost).alias("cost"))
+    best_first = (F.desc("gain"), F.asc("cost"), F.asc("item"))
     picks: list[dict] = []
-    uncovered = sets
-    while best := _best_item(uncovered, items, gain, cost):
+    uncovered = offers
+    while (best := uncovered.groupBy("item").agg(*totals).orderBy(*best_first).first()) and best.gain > 0:
         total_gain = best.gain + sum(pick["gain"] for pick in picks)
         picks.append({"pick": len(picks) + 1, **best.asDict(), "total_gain": total_gain})
-        uncovered = sets.where(~F.arrays_overlap(items, constant([pick["item"] for pick in picks], "array<string>")))
+        uncovered = offers.where(~F.arrays_overlap(items, constant([pick["item"] for pick in picks], "array<string>")))
     return sets.sparkSession.range(1, numPartitions=1).select(F.inline(constant(picks, PICKS_TYPE)))
-
-
-def _best_item(sets: DataFrame, items: str, gain: str, cost: str) -> Row | None:
-    offers = (
-        sets.select(F.explode(items).alias("item"), gain, cost)
-        .groupBy("item")
-        .agg(F.sum(gain).alias("gain"), F.sum(cost).alias("cost"))
-    )
-    return offers.where("gain > 0").orderBy(F.desc("gain"), "cost", "item").first()

@@ -27,9 +27,9 @@ def lookup_join(
     """
     copies = {key: f"_lookup_{key}" for key in on}
     equals = "<=>" if nulls_match else "="
-    same_keys = [F.expr(f"greatest(`{a}`, `{a}`) {equals} greatest(`{b}`, `{b}`)") for a, b in copies.items()]
+    same_keys = F.expr(" AND ".join(f"greatest({a}, {a}) {equals} greatest({b}, {b})" for a, b in copies.items()))
     candidates = (lookup if nulls_match else lookup.where(all_present(*on))).withColumnsRenamed(copies)
-    return rows.join(candidates, same_keys if condition is None else [*same_keys, condition], how).drop(*copies.values())
+    return rows.join(candidates, same_keys if condition is None else same_keys & condition, how).drop(*copies.values())
 
 
 def matching(table: DataFrame, wanted: DataFrame, on: Sequence[str], nulls_match: bool = False) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.predicates import is_any_of
-from martwright.operators.joins import matching
 from martwright.operators.latest import earliest_per_key, latest_per_key
 
 INITIATION = "transfer_initiation"
@@ -59,11 +58,6 @@ def payments(events: DataFrame) -> DataFrame:
     return latest_versions(initiations(events))
 
 
-def payments_of(events: DataFrame, records: DataFrame) -> DataFrame:
-    """The payments that records such as claims refer to. Only the events of those lifecycles are ranked."""
-    return payments(matching(events, records, ["lifecycle_id"]))
-
-
 def first_deliveries(events: DataFrame) -> DataFrame:
     """Each event once, as it was first ingested."""
     return earliest_per_key(events, ["event_id"], ["ingest_ts"])

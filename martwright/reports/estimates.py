@@ -80,8 +80,9 @@ def approx_heavy_beneficiaries(spark: SparkSession, source: Source, min_share: f
     payees = initiations.select("beneficiary_id").dropna()
     candidates = payees.freqItems(["beneficiary_id"], min_share / 2).first()[0]
     beneficiary = F.col("beneficiary_id")
+    is_candidate = F.expr(f"beneficiary_id IN ({', '.join(map(str, candidates)) or 'NULL'})")
     return (
-        payees.groupBy(F.when(beneficiary.isin(candidates), beneficiary).alias("beneficiary_id"))
+        payees.groupBy(F.when(is_candidate, beneficiary).alias("beneficiary_id"))
         .agg(F.count("*").alias("estimated_rows"))
         .withColumn("total_rows", F.sum("estimated_rows").over(Window.partitionBy()))
         .where(beneficiary.isNotNull() & (F.col("estimated_rows") >= F.col("total_rows") * min_share))

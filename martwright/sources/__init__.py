@@ -1 +1 @@
-"""Declared schemas, table readers and the tables that jobs commit to."""
+"""Declared schemas, readers of the input tables, and the shared folder for intermediate results."""

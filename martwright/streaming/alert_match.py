@@ -17,11 +17,11 @@ from martwright.operators.joins import lookup_join
 from martwright.plans.events import INITIATION, has_outcome, has_type
 from martwright.sources.inputs import Inputs, Source
 from martwright.sources.schemas import LONG, TIME, schema_of
-from martwright.sources.stored import KeyedTable
-from martwright.sources.warehouse import Transaction, Warehouse
 from martwright.streaming.increments import first_sightings
 from martwright.streaming.job import StreamJob
 from martwright.streaming.timeline import Timeline
+from martwright.warehouse.commits import Transaction, Warehouse
+from martwright.warehouse.tables import KeyedTable
 
 EARLIEST_ALERT = timedelta(minutes=-1)
 LATEST_ALERT = timedelta(hours=1)

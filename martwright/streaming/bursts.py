@@ -18,10 +18,10 @@ from martwright.operators.joins import lookup_join, matching
 from martwright.plans.events import INITIATION, has_type
 from martwright.sources.inputs import Inputs, Source
 from martwright.sources.schemas import FLAG, INT, LONG, TIME, schema_of
-from martwright.sources.stored import KeyedTable
-from martwright.sources.warehouse import Transaction, Warehouse
 from martwright.streaming.job import StreamJob
 from martwright.streaming.timeline import Timeline
+from martwright.warehouse.commits import Transaction, Warehouse
+from martwright.warehouse.tables import KeyedTable
 
 MAX_GAP = timedelta(minutes=10)
 MIN_LIFECYCLES = 3
@@ -56,7 +56,7 @@ def _attempts(inputs: Inputs) -> DataFrame:
 def _update_bursts(attempts: DataFrame, transaction: Transaction, inputs: Inputs) -> None:
     """Replace the runs that lie next to a new attempt. The rest of a customer's history is not read."""
     before = transaction.snapshot
-    new = ATTEMPTS.record(transaction, attempts, "event_occurred_at")
+    new = ATTEMPTS.record(transaction, attempts.distinct(), "event_occurred_at")
     nearby = ATTEMPTS.slots_around(new)
     touched = matching(_with_each_slot(BURSTS.read(before)), nearby, nearby.columns).drop("slot").distinct()
     earlier = ATTEMPTS.read_slots(before, nearby.unionByName(_with_each_slot(touched).select(nearby.columns)))

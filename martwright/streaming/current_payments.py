@@ -13,9 +13,9 @@ from martwright.plans.events import INITIATION, RECEIVED, VERSION_ORDER, has_typ
 from martwright.plans.steps import CURRENT_CHANNEL, Run
 from martwright.sources.inputs import Inputs, Source
 from martwright.sources.schemas import AMOUNT, LONG, TEXT, TIME, schema_of
-from martwright.sources.stored import KeyedTable
-from martwright.sources.warehouse import Transaction, Warehouse
 from martwright.streaming.job import StreamJob
+from martwright.warehouse.commits import Transaction, Warehouse
+from martwright.warehouse.tables import KeyedTable
 
 CURRENT_PAYMENTS = KeyedTable(
     "Current_Payments",

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.jobs.inbox import LOADED_EVENTS, REJECTED_MESSAGES, WITHDRAWN_MESSAGES, store_messages
 from martwright.plans.events import RECEIVED
 from martwright.sources.inputs import Inputs, Source
-from martwright.sources.warehouse import Warehouse
 from martwright.streaming.job import StreamJob
+from martwright.warehouse.commits import Warehouse
 
 
 def _messages(inputs: Inputs) -> DataFrame:

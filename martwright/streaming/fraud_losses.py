@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from martwright.functions.measures import MONEY, total
 from martwright.functions.times import day_of_ms
-from martwright.operators.joins import absent_from
-from martwright.plans.events import RECEIVED, payments_of
+from martwright.operators.joins import absent_from, matching
+from martwright.plans.events import RECEIVED, payments
 from martwright.sources.inputs import Inputs, Source
 from martwright.sources.schemas import DAY, LONG, TEXT, TIME, schema_of
 from martwright.sources.scratch import materialise
-from martwright.sources.stored import AppendTable, KeyedTable
-from martwright.sources.warehouse import Transaction, Warehouse
 from martwright.streaming.increments import accumulate
 from martwright.streaming.job import StreamJob
+from martwright.warehouse.commits import Transaction, Warehouse
+from martwright.warehouse.tables import AppendTable, KeyedTable
 
 CLAIMED_LIFECYCLES = AppendTable("Claimed_Lifecycles", schema_of(lifecycle_id=LONG))
 FRAUD_BY_DAY = KeyedTable(
@@ -39,7 +39,7 @@ def _restate_days(claims: DataFrame, transaction: Transaction, inputs: Inputs) -
     key = ["lifecycle_id"]
     unclaimed = absent_from(claimed.dropna(subset=key), CLAIMED_LIFECYCLES.read(transaction.snapshot), key)
     new_frauds = CLAIMED_LIFECYCLES.append(transaction, unclaimed).rows.withColumn("frauds", F.lit(1))
-    paid = payments_of(inputs.read("event_store"), claimed)
+    paid = payments(matching(inputs.read("event_store"), claimed, key))
     dated = claimed.join(paid.select(*key, day_of_ms(RECEIVED).alias("create_date"), "entity"), key, "left")
     increments = dated.join(new_frauds, key, "left").drop(*key)
     accumulate(transaction, FRAUD_BY_DAY, increments, claims=total, frauds=total, loss_usd=total, last_claim_ts=F.max)

@@ -13,10 +13,10 @@ from martwright.plans.control import LOOKBACK_DAYS
 from martwright.plans.events import INITIATION, RECEIVED, has_type
 from martwright.sources.inputs import Inputs, Source
 from martwright.sources.schemas import AMOUNT, LONG, TEXT, TIME, schema_of
-from martwright.sources.stored import KeyedTable
-from martwright.sources.warehouse import Transaction, Warehouse
 from martwright.streaming.increments import accumulate, first_sightings
 from martwright.streaming.job import StreamJob
+from martwright.warehouse.commits import Transaction, Warehouse
+from martwright.warehouse.tables import KeyedTable
 
 HOURLY_FIGURES = KeyedTable(
     "Hourly_Figures",
@@ -41,8 +41,8 @@ def _new_initiations(inputs: Inputs) -> DataFrame:
 
 
 def _add_to_hours(initiations: DataFrame, transaction: Transaction, inputs: Inputs) -> None:
-    increments = initiations.select(
-        time_of_ms(floor_div(RECEIVED, MS_PER_HOUR) * MS_PER_HOUR).alias("hour_start"),
+    increments = initiations.withColumn("hour_ms", floor_div(RECEIVED, MS_PER_HOUR) * MS_PER_HOUR).select(
+        time_of_ms("hour_ms").alias("hour_start"),
         "outcome_decision",
         "sender_transaction_currency",
         F.lit(1).alias("initiations"),

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import matching
-from martwright.sources.stored import KeyedTable
-from martwright.sources.warehouse import Transaction
+from martwright.warehouse.commits import Transaction
+from martwright.warehouse.tables import KeyedTable
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:

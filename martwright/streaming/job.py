@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.sources.inputs import Inputs
 from martwright.sources.scratch import materialise, scratch_scope
-from martwright.sources.stored import AppendTable
-from martwright.sources.warehouse import Transaction, Warehouse
+from martwright.warehouse.commits import Transaction, Warehouse
+from martwright.warehouse.tables import AppendTable
 
 QUERY_ID_PROPERTY = "sql.streaming.queryId"
 

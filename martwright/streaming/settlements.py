@@ -14,9 +14,9 @@ from martwright.operators.joins import matching
 from martwright.plans.events import CANCELLATION, INITIATION, REVIEW, SETTLEMENT, has_outcome, has_type
 from martwright.sources.inputs import Inputs, Source
 from martwright.sources.schemas import LONG, TEXT, TIME, schema_of
-from martwright.sources.stored import KeyedTable
-from martwright.sources.warehouse import Transaction, Warehouse
 from martwright.streaming.job import StreamJob
+from martwright.warehouse.commits import Transaction, Warehouse
+from martwright.warehouse.tables import KeyedTable
 
 TIME_TO_SETTLE = timedelta(hours=48)
 
@@ -34,7 +34,7 @@ def _milestones(inputs: Inputs) -> DataFrame:
     time = F.col("event_occurred_at")
     return (
         inputs.stream("event_store")
-        .where(all_present("lifecycle_id", time) & (approves | ends))
+        .where(all_present("lifecycle_id", "event_occurred_at") & (approves | ends))
         .groupBy("lifecycle_id")
         .agg(F.min(F.when(approves, time)).alias("approved_at"), F.min(F.when(ends, time)).alias("ended_at"))
     )

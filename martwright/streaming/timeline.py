@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 from martwright.functions.times import floor_div, slot_of
 from martwright.operators.joins import matching
 from martwright.sources.schemas import LONG, schema_of
-from martwright.sources.stored import AppendTable
-from martwright.sources.warehouse import Snapshot, Transaction
+from martwright.warehouse.commits import Snapshot, Transaction
+from martwright.warehouse.tables import AppendTable
 
 
 @dataclass(frozen=True)

@@ -17,8 +17,8 @@ from martwright.functions.predicates import is_true
 from martwright.functions.times import Period, month_of
 from martwright.operators.replace import window_replace
 from martwright.sources.scratch import observed
-from martwright.sources.stored import Table, conform, read_parts
-from martwright.sources.warehouse import ADOPTED, SUPERSEDED, WRITTEN, Part, Snapshot, Transaction
+from martwright.warehouse.commits import ADOPTED, SUPERSEDED, WRITTEN, Part, Snapshot, Transaction
+from martwright.warehouse.tables import Table, conform, read_parts
 
 UNDATED = "undated"
 

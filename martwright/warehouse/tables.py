@@ -1,4 +1,4 @@
-"""Tables that jobs keep in a warehouse: plain ones, those with one row per key, and CSV exports."""
+"""Tables that jobs keep in a warehouse: plain ones, and those with one row per key."""
 
 from __future__ import annotations
 
@@ -12,21 +12,11 @@ from pyspark.sql.types import StructField, StructType
 from martwright.operators.latest import latest_per_key
 from martwright.sources.files import Folder
 from martwright.sources.schemas import FLAG, LONG, schema_of
-from martwright.sources.scratch import Written, write_parquet
-from martwright.sources.warehouse import ADOPTED, WRITTEN, Part, Snapshot, Transaction
+from martwright.sources.scratch import Written, observed, write_parquet
+from martwright.warehouse.commits import ADOPTED, WRITTEN, Part, Snapshot, Transaction
 
 MAX_PARTS = 24
 
-# Spark's defaults trim text on writing and cannot read back a line break inside a field.
-CSV_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "lineSep": "\n",
-    "multiLine": True,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The schema's columns in its order and types, matched by name; absent ones are null."""
@@ -92,10 +82,11 @@ class AppendTable(Table):
         while len(parts) > 2 and parts[0].rows > sum(part.rows for part in parts[1:]):
             parts = parts[1:]
         transaction.drop(parts)
-        merged = self._merged(read_parts(transaction.spark, self.file_schema, parts))
+        is_whole = not transaction.staged().parts_of(self.name)
+        merged = self._merged(read_parts(transaction.spark, self.file_schema, parts), is_whole)
         self.append(transaction, merged.hint("rebalance"))
 
-    def _merged(self, rows: DataFrame) -> DataFrame:
+    def _merged(self, rows: DataFrame, is_whole: bool) -> DataFrame:
         return rows
 
 
@@ -116,7 +107,7 @@ class KeyedTable(AppendTable):
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         changes = super().read(snapshot)
-        newest = self._merged(changes) if len(snapshot.parts_of(self.name)) > 1 else changes
+        newest = self._newest(changes) if len(snapshot.parts_of(self.name)) > 1 else changes
         return newest.where("_live").drop("_version", "_live")
 
     def upsert(self, transaction: Transaction, rows: DataFrame, deleted: DataFrame | None = None) -> None:
@@ -127,29 +118,21 @@ class KeyedTable(AppendTable):
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self.append(transaction, changes.withColumn("_version", F.lit(transaction.snapshot.version)))
 
-    def _merged(self, rows: DataFrame) -> DataFrame:
+    def _merged(self, rows: DataFrame, is_whole: bool) -> DataFrame:
+        """A removal is forgotten once no older folder is left that could hold its key."""
+        return self._newest(rows).where("_live") if is_whole else self._newest(rows)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, [*map(F.expr, self.newest_by), "_version", "_live"])
 
 
-@dataclass(frozen=True)
-class CsvExport:
-    """CSV files with a header, in one folder per value of ``split_by``. Each export replaces the last one whole."""
-
-    name: str
-    schema: StructType
-    split_by: str
-
-    def publish(self, transaction: Transaction, rows: DataFrame) -> str:
-        """Write the rows and return the folder of this export."""
-        path = transaction.new_folder(self.name).path
-        label = f"for_{self.split_by}"
-        labelled = conform(rows, self.schema).withColumn(label, F.url_encode(self.split_by))
-        labelled.hint("rebalance", label).write.partitionBy(label).options(**CSV_OPTIONS).csv(path)
-        transaction.drop(transaction.staged().parts_of(self.name))
-        transaction.add([Part(self.name, path)])
-        return path
-
-    def read(self, snapshot: Snapshot) -> DataFrame:
-        reader = snapshot.spark.read.schema(self.schema).options(**CSV_OPTIONS)
-        paths = [part.path for part in snapshot.parts_of(self.name)]
-        return reader.csv(paths, mode="FAILFAST", recursiveFileLookup=True)
+def overwrite_split(transaction: Transaction, rows: DataFrame, target: Column, *tables: AppendTable) -> None:
+    """Overwrite several tables in one pass over the rows. ``target`` gives the name of each row's table."""
+    folder = transaction.new_folder("+".join(table.name for table in tables))
+    sizes = {table.name: F.count_if(F.col("target") == table.name) for table in tables}
+    measured, observation = observed(rows.withColumn("target", target), **sizes)
+    measured.write.partitionBy("target").parquet(folder.path)
+    for table in tables:
+        transaction.drop(transaction.staged().parts_of(table.name))
+        if size := observation.get[table.name]:
+            transaction.add([Part(table.name, folder.path_of(f"target={table.name}"), rows=size)])

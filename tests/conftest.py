@@ -2,20 +2,24 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from martwright.session import build_session
 from martwright.sources.inputs import Inputs
-from martwright.sources.warehouse import Warehouse
+from martwright.warehouse.commits import Warehouse
 from tests.support.awkward import awkward_tables
+from tests.support.plans import assert_scalable
 from tests.support.settings import AS_IF_LARGE, spark_settings
 from tests.support.tables import write_tables
 
+TASK_ATTEMPTS = 2
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": f"local[*,{TASK_ATTEMPTS}]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
@@ -44,6 +48,18 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def scalable_writes(monkeypatch):
+    """Check the plan of everything that is written, intermediate results included."""
+    create_writer = DataFrameWriter.__init__
+
+    def check_and_create(writer, rows):
+        assert_scalable(rows)
+        create_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", check_and_create)
+
+
 @pytest.fixture
 def inputs_of(spark, tmp_path_factory):
     """Write the given rows as input tables, leaving all other tables empty."""

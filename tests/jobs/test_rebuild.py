@@ -3,6 +3,7 @@ from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 
 from martwright.defaults import CLOCK
 from martwright.functions.times import Period, epoch_ms
@@ -20,7 +21,7 @@ from martwright.jobs.environments import Deployment, Locations
 from martwright.jobs.mart_trials import Killed
 from martwright.jobs.rebuild import adopt_existing, changing, run_daily_report, run_report, run_reports, stage_window
 from martwright.plans.steps import EVERY_CHANNEL, DuplicateLookupKey
-from martwright.sources.warehouse import CommitConflict, Warehouse
+from martwright.warehouse.commits import CommitConflict, Warehouse
 from tests.support.compare import assert_same_rows
 from tests.support.tables import at, control_row, event, mart_row
 
@@ -100,6 +101,20 @@ def test_the_rows_of_a_killed_run_stay_invisible(spark, inputs, warehouse):
     assert warehouse.unreferenced_folders() == left_behind
 
 
+def test_tasks_that_fail_halfway_are_neither_written_nor_counted_twice(inputs_of, warehouse):
+    def fail_at_first(batches):
+        yield from batches
+        assert TaskContext.get().attemptNumber() > 0
+
+    def unreliable(rows, run):
+        return rows.mapInArrow(fail_at_first, rows.schema)
+
+    inputs = inputs_of(event_store=[event(number, "2024-03-01") for number in range(50)])
+    report = replace(DAILY_REPORT, first_day=date(2024, 1, 1), steps=(unreliable,))
+    assert run_report(inputs, warehouse, report, CLOCK).row_count == 50
+    assert lifecycles(warehouse) == list(range(50))
+
+
 def test_two_runs_from_one_watermark_do_not_both_commit(inputs, warehouse):
     def overtaken(rows, run):
         run_report(inputs, warehouse, DAILY_REPORT, CLOCK)

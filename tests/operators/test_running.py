@@ -59,7 +59,8 @@ def test_one_group_with_one_time_is_spread_over_tasks(spark):
     assert max(count for _, count in per_task) < 40_000 / 3
 
 
-def test_as_of_join_takes_the_last_version_that_is_not_later(spark, slicing):
+@pytest.mark.parametrize("crowded_above", [1000, 5], ids=["lookup", "timeline"])
+def test_as_of_join_takes_the_last_version_that_is_not_later(spark, slicing, crowded_above):
     rows, versions = random_rows(2, [None, *range(40)]), random_rows(3, [None, *range(5, 40, 3)])[:60]
 
     def in_force(key, time):
@@ -69,7 +70,8 @@ def test_as_of_join_takes_the_last_version_that_is_not_later(spark, slicing):
         return max(candidates)[1] if candidates else None
 
     order = (F.col("time"), F.col("id"))
-    joined = as_of_join(frame(spark, SCHEMA, rows), frame(spark, SCHEMA, versions), ["key"], order, order, "version")
+    sides = (frame(spark, SCHEMA, side) for side in (rows, versions))
+    joined = as_of_join(*sides, ["key"], order, order, "version", crowded_above)
     expected = [(row_id, in_force(key, time)) for key, time, row_id, _ in rows]
     assert_same_rows(joined.select("id", "version.id").collect(), expected)
 

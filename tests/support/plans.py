@@ -1,5 +1,6 @@
 """Query plans as text."""
 
+import re
 from contextlib import redirect_stdout
 from io import StringIO
 
@@ -16,3 +17,9 @@ def executed_plan_of(rows: DataFrame) -> str:
     """The plan as adaptive execution has left it."""
     rows.collect()
     return plan_of(rows).partition("== Initial Plan ==")[0]
+
+
+def assert_scalable(rows: DataFrame) -> None:
+    """No join compares all pairs, and no row passes through Python."""
+    plan = plan_of(rows)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan), plan

@@ -39,8 +39,8 @@ def test_the_fraud_model_ranks_later_frauds_high_and_is_calibrated(spark, bank_d
     [(training_share,)] = ask(
         bank_dir,
         """
-        SELECT avg(EXISTS (FROM fraud_claims c
-                           WHERE c.lifecycle_id = p.lifecycle_id AND fraud_indicator AND c.ingest_ts < '2024-04-01')::INT)
+        SELECT avg(EXISTS (FROM fraud_claims c WHERE c.lifecycle_id = p.lifecycle_id
+                           AND fraud_indicator AND c.ingest_ts < '2024-04-01')::INT)
         FROM payments p WHERE received < '2024-04-01'
         """,
     )
@@ -68,6 +68,11 @@ def test_without_known_fraud_the_probability_is_zero(spark, inputs_of):
     assert_same_rows(fraud_probability_model(spark, inputs).collect(), [(2, 0.0)])
 
 
+def test_training_needs_past_payments(spark, inputs_of):
+    with pytest.raises(ValueError, match="no payments before"):
+        fraud_probability_model(spark, inputs_of(event_store=[event(1, "2024-05-01")]))
+
+
 def test_later_events_change_no_trait(inputs_of):
     parties = {"customer_id": 1, "beneficiary_id": 2, "device_id": 3}
     so_far = [event(1, "2024-01-01", event_type="login", **parties), event(2, "2024-02-01", **parties)]
@@ -110,7 +115,8 @@ def test_the_forecast_of_sparse_series_is_finite(spark, awkward_dir):
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_segments_are_compact_and_settled(spark, data_root, scale):
     found = customer_segments(spark, str(data_root / scale)).toPandas()
-    points = np.c_[np.log(found.payments), np.log1p(found.beneficiaries), found.international_share, found.digital_share]
+    shares = found[["international_share", "digital_share"]]
+    points = np.c_[np.log(found.payments), np.log1p(found.beneficiaries), shares]
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(found.segment) == set(range(6))
     means = np.array([points[found.segment == segment].mean(axis=0) for segment in range(6)])
@@ -149,7 +155,8 @@ def test_a_payment_is_judged_by_its_own_customers_habits(spark, inputs_of):
     large = [event(number, "2024-01-01", customer_id=2, amount=Decimal(9000)) for number in range(20, 60)]
     out_of_character = event(99, "2024-01-01", customer_id=1, amount=Decimal(9000))
     found = unusual_payments(spark, inputs_of(event_store=[*small, *large, out_of_character]))
-    assert_same_rows(found.where("unusual_rank = 1").select("lifecycle_id", "main_reason").collect(), [(99, "amount_size")])
+    most_unusual = found.where("unusual_rank = 1").select("lifecycle_id", "main_reason")
+    assert_same_rows(most_unusual.collect(), [(99, "amount_size")])
 
 
 def test_every_awkward_payment_is_ranked_once(spark, awkward_dir, as_if_large):

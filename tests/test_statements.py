@@ -5,6 +5,7 @@ import pytest
 from martwright.catalog import QUERIES
 from martwright.statements import sql_for
 from tests.support.compare import assert_matches_statement
+from tests.support.plans import assert_scalable
 from tests.support.settings import spark_settings
 
 pytestmark = pytest.mark.parametrize("query", list(filter(sql_for, QUERIES.values())), ids=lambda query: query.__name__)
@@ -15,6 +16,8 @@ def test_on_the_bank_tables(spark, data_root, query):
     assert_matches_statement(query(spark, data_dir), query, data_dir)
 
 
-def test_on_awkward_rows_in_another_time_zone(spark, awkward_dir, as_if_large, query):
+def test_on_awkward_rows_in_another_time_zone(spark, awkward_dir, as_if_large, scalable_writes, query):
     with spark_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_matches_statement(query(spark, awkward_dir), query, awkward_dir)
+        result = query(spark, awkward_dir)
+        assert_scalable(result)
+        assert_matches_statement(result, query, awkward_dir)

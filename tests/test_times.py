@@ -11,14 +11,15 @@ from tests.support.settings import spark_settings
 @pytest.mark.parametrize("text", ["2024-03-10 02:30:00.001", "1969-12-31 23:59:59.999", "9999-12-31 23:59:59"])
 def test_conversions_ignore_the_session_time_zone(spark, zone, text):
     moment = datetime.fromisoformat(text)
-    ms = F.lit(epoch_ms(moment)).cast("bigint")
+    rows = spark.range(1).withColumn("ms", F.lit(epoch_ms(moment)).cast("bigint"))
     with spark_settings(spark, {"spark.sql.session.timeZone": zone}):
-        found = spark.range(1).select(time_of_ms(ms), day_of_ms(ms), ms_of(instant(moment))).first()
+        found = rows.select(time_of_ms("ms"), day_of_ms("ms"), ms_of(instant(moment))).first()
     assert tuple(found) == (moment, moment.date(), epoch_ms(moment))
 
 
 def test_milliseconds_beyond_the_calendar_are_null(spark):
-    found = spark.range(1).select(time_of_ms(F.lit(2**63 - 1)), day_of_ms(F.lit(-(2**63)))).first()
+    rows = spark.range(1).withColumns({"greatest": F.lit(2**63 - 1), "least": F.lit(-(2**63))})
+    found = rows.select(time_of_ms("greatest"), day_of_ms("least")).first()
     assert tuple(found) == (None, None)
 
 

@@ -8,11 +8,11 @@ from urllib.parse import urlparse
 import pytest
 
 from martwright.functions.times import Period
-from martwright.sources.mart import MartTable
 from martwright.sources.schemas import DAY, LONG, TEXT, schema_of
 from martwright.sources.scratch import CHECKPOINT_SETTING, materialise, scratch_scope, shared_folder
-from martwright.sources.stored import AppendTable, KeyedTable
-from martwright.sources.warehouse import CommitConflict, Part, Warehouse
+from martwright.warehouse.commits import CommitConflict, Part, Warehouse
+from martwright.warehouse.mart import MartTable
+from martwright.warehouse.tables import AppendTable, KeyedTable
 from tests.support.compare import assert_same_rows
 from tests.support.tables import frame
 
@@ -96,6 +96,16 @@ def test_upserts_deletes_and_compaction_behave_like_a_dictionary(spark, warehous
         assert_same_rows(NAMES.read(warehouse.snapshot()).collect(), expected.items())
 
 
+def test_merging_all_folders_forgets_removed_keys(spark, warehouse):
+    for stored, deleted in (([(1, "a")], []), ([(2, "b")], [(1,)])):
+        with warehouse.transaction("job") as transaction:
+            NAMES.upsert(transaction, frame(spark, "id bigint, name string", stored), frame(spark, "id long", deleted))
+            NAMES.compact(transaction, max_parts=1)
+    assert [part.rows for part in warehouse.snapshot().parts] == [1]
+    assert_same_rows(NAMES.read(warehouse.snapshot()).collect(), [(2, "b")])
+    assert_same_rows(NAMES.read(warehouse.snapshot(version=1)).collect(), [(1, "a")])
+
+
 def test_replacing_periods_behaves_like_delete_and_insert(spark, warehouse, tmp_path):
     dice = Random(2)
     days = [date(2024, 1, 1) + timedelta(days=offset) for offset in range(120)]
