@@ -42,6 +42,7 @@ OPTIONS = {
     "--start": {"type": date.fromisoformat, "required": True, "help": "the period's first day"},
     "--end": {"type": date.fromisoformat, "required": True, "help": "the day after the period"},
     "--before": {"type": date.fromisoformat, "required": True, "help": "the first day to leave alone"},
+    "--since": {"type": utc_time, "required": True, "help": "a time before the start of every running job and reader"},
     "--every": {"help": "an interval such as '1 minute' (default: work off what has arrived and stop)"},
     "--files-per-batch": {"type": int, "help": "the most input files in one micro-batch"},
     "--version": {"type": int, "help": "read the warehouse as it was after this commit (default: the newest)"},
@@ -66,7 +67,8 @@ COMMANDS = {
     commands.stream: ("stream", "--every", "--files-per-batch"),
     commands.table: ("table", "--version", "--output"),
     commands.sql: ("statement", "--version", "--output"),
-    commands.unreferenced: (),
+    commands.history: (),
+    commands.unreferenced: ("--since",),
 }
 # How a query's setting is given, by the type of its default. Dates are required: a built-in one would go stale.
 SETTINGS = {

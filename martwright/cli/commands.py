@@ -173,9 +173,16 @@ def sql(call: Call) -> None:
     _deliver(call.warehouse.spark.sql(statement), call.arguments.output)
 
 
+def history(call: Call) -> None:
+    """List the warehouse's commits with their version, time and writer, the newest first."""
+    for committed_at, snapshot in call.warehouse.history():
+        print(snapshot.version, committed_at.isoformat(timespec="seconds"), snapshot.writer)
+
+
 def unreferenced(call: Call) -> None:
-    """List the warehouse's folders that no table uses any more."""
-    print(*call.warehouse.unreferenced_folders(), sep="\n")
+    """List the warehouse's folders that no table has used since a time, so that they can be removed."""
+    for folder in call.warehouse.unreferenced_folders(call.arguments.since):
+        print(folder)
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:

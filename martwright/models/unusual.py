@@ -31,11 +31,8 @@ SCORE_SCALE = 10**6
 def unusual_payments(spark: SparkSession, source: Source) -> DataFrame:
     """Every payment with a score of how unusual it is for its customer, the trait most to blame, and its rank."""
     payments = materialise(_coded_payments(Inputs.of(spark, source))).rows
-    with_own = lookup_join(payments, _habits(payments, "customer_id", "own"), ["customer_id"])
-    peers = _habits(payments, "customer_type", "peer")
-    surprises = lookup_join(with_own, peers, ["customer_type"], nulls_match=True).withColumns(
-        {trait: _surprise(F.col("codes")[index]) for index, trait in enumerate(TRAITS)}
-    )
+    compared = _with_habits(_with_habits(payments, payments, "customer_id", "own"), payments, "customer_type", "peer")
+    surprises = compared.withColumns({trait: _surprise(index) for index, trait in enumerate(TRAITS)})
     most_surprising = F.greatest(*(F.expr(f"struct({trait} AS surprise, '{trait}' AS trait)") for trait in TRAITS))
     scored = surprises.select(
         "lifecycle_id",
@@ -64,17 +61,19 @@ def _coded_payments(inputs: Inputs) -> DataFrame:
     return profiled.select("lifecycle_id", "customer_id", "customer_type", "codes")
 
 
-def _habits(payments: DataFrame, key: str, whose: str) -> DataFrame:
-    """Per key, the number of its payments and a map from each code to the number that have it."""
-    per_code = payments.select(key, F.explode("codes").alias("code")).groupBy(key, "code").count()
-    return per_code.groupBy(key).agg(
+def _with_habits(rows: DataFrame, history: DataFrame, key: str, whose: str) -> DataFrame:
+    """Add the number of the key's ``payments`` in the history and, for each trait, how many of them are ``alike``."""
+    per_code = history.select(key, F.explode("codes").alias("code")).groupBy(key, "code").count()
+    habits = per_code.groupBy(key).agg(
         (F.sum("count") / len(TRAITS)).alias(f"{whose}_payments"),
-        F.map_from_entries(F.collect_list(F.struct("code", "count"))).alias(f"{whose}_habits"),
+        F.map_from_entries(F.collect_list(F.struct("code", "count"))).alias("habits"),
     )
+    alike = F.array(*(F.expr(f"habits[codes[{index}]]") for index in range(len(TRAITS))))
+    return lookup_join(rows, habits, [key], nulls_match=True).withColumn(f"{whose}_alike", alike).drop("habits")
 
 
-def _surprise(code: Column) -> Column:
-    """A payment without a customer is judged by its peers alone."""
-    peer_habit = F.col("peer_habits")[code] / F.col("peer_payments")
-    own_habit = (F.col("own_habits")[code] - 1 + PEER_WEIGHT * peer_habit) / (F.col("own_payments") - 1 + PEER_WEIGHT)
-    return -F.ln(F.coalesce(own_habit, peer_habit))
+def _surprise(trait_index: int) -> Column:
+    """The payment itself is left out of its customer's habit. Without a customer it is judged by its peers alone."""
+    peer_habit = f"peer_alike[{trait_index}] / peer_payments"
+    own_habit = f"(own_alike[{trait_index}] - 1 + {PEER_WEIGHT} * {peer_habit}) / (own_payments - 1 + {PEER_WEIGHT})"
+    return F.expr(f"-ln(if(customer_id IS NULL, {peer_habit}, {own_habit}))")

@@ -68,6 +68,16 @@ class Derive:
         return rows.withColumns({name: F.expr(expression) for name, expression in self.columns.items()})
 
 
+@dataclass(frozen=True)
+class Keep:
+    """Keep only the rows that meet a SQL condition, such as ``lifecycle_id IS NOT NULL``."""
+
+    condition: str
+
+    def __call__(self, rows: DataFrame, run: Run) -> DataFrame:
+        return rows.where(self.condition)
+
+
 @dataclass(frozen=True)
 class Extracts:
     """Add columns from the lifecycle's latest event of each of several types within the run.

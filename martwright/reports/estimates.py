@@ -74,7 +74,7 @@ def approx_heavy_beneficiaries(spark: SparkSession, source: Source, min_share: f
     """The beneficiaries that draw at least ``min_share`` of all initiations, as candidates for a trusted list.
 
     A frequent-items sketch names at most ``2 / min_share`` candidates and misses no heavy one. A second scan
-    counts only those, so the long tail of beneficiaries is never shuffled.
+    counts only those, so the long tail of beneficiaries is never shuffled and the window sees few rows.
     """
     initiations = Inputs.of(spark, source).read("event_store").where(has_type(INITIATION))
     payees = initiations.select("beneficiary_id").dropna()

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from martwright.functions.times import EPOCH
+
 
 class Folder:
     """A folder on HDFS, an object store or a local disk."""
@@ -32,6 +35,9 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._child(below)))
 
+    def modified_at(self, name: str) -> datetime:
+        return EPOCH + timedelta(milliseconds=self._fs.getFileStatus(self._child(name)).getModificationTime())
+
     def make(self, name: str) -> None:
         self._fs.mkdirs(self._child(name))
 

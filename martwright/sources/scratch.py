@@ -5,6 +5,7 @@ A written table cuts the lineage, outlives any executor and tells the planner it
 
 from __future__ import annotations
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -20,6 +21,8 @@ from martwright.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+logger = logging.getLogger(__name__)
+
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 _session_folders: dict[tuple[str, str], OwnFolder] = {}
 _session_folders_lock = Lock()
@@ -74,6 +77,7 @@ def write_parquet(rows: DataFrame, path: str, **measures: Column) -> Written:
     measured, observation = observed(rows, **measures)
     measured.write.parquet(path)
     found = observation.get
+    logger.info("wrote %d rows to %s", found["rows"], path)
     return Written(path, rows.sparkSession.read.schema(rows.schema).parquet(path), found["rows"], found)
 
 

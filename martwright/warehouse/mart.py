@@ -76,12 +76,19 @@ class MartTable(Table):
         return self.read(snapshot, Months(report, undated=True))
 
     def replace(self, transaction: Transaction, report: str, period: Period, fresh: DataFrame) -> int:
-        """Swap a report's rows of a period for ``fresh`` and return the number inserted."""
+        """Swap a report's rows of a period for ``fresh`` and return the number inserted.
+
+        Fresh rows outside the period are refused, as every repeat of the run would add them again.
+        """
         months = Months(report, period)
         stored = self.read(transaction.staged(), months).withColumn("_fresh", F.lit(False))
         marked = conform(fresh, self.schema).withColumn("_fresh", F.lit(True))
         rows = window_replace(stored, marked, report, period, self.time_column)
-        return self.rewrite(transaction, months, rows, inserted=F.count_if("_fresh"))["inserted"]
+        is_stray = F.col("_fresh") & ~is_true(period.holds(self.time_column))
+        written = self.rewrite(transaction, months, rows, inserted=F.count_if("_fresh"), strays=F.count_if(is_stray))
+        if written["strays"]:
+            raise ValueError(f"{written['strays']} fresh rows of {report} are dated outside {period}")
+        return written["inserted"]
 
     def rewrite(self, transaction: Transaction, months: Months, rows: DataFrame, **measures: Column) -> dict[str, Any]:
         """Make ``rows`` the content of ``months`` and return aggregates of them, taken during the write."""

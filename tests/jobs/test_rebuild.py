@@ -20,7 +20,7 @@ from martwright.jobs.definitions import (
 from martwright.jobs.environments import Deployment, Locations
 from martwright.jobs.mart_trials import Killed
 from martwright.jobs.rebuild import adopt_existing, changing, run_daily_report, run_report, run_reports, stage_window
-from martwright.plans.steps import EVERY_CHANNEL, DuplicateLookupKey
+from martwright.plans.steps import EVERY_CHANNEL, Derive, DuplicateLookupKey, Keep
 from martwright.warehouse.commits import CommitConflict, Warehouse
 from tests.support.compare import assert_same_rows
 from tests.support.tables import at, control_row, event, mart_row
@@ -138,6 +138,21 @@ def test_a_failing_report_leaves_the_others_committed(inputs_of, warehouse):
     assert [row.report_name for row in CONTROL.read(warehouse.snapshot()).collect()] == ["Sound_Report"]
 
 
+def test_a_step_that_dates_rows_outside_the_window_changes_nothing(inputs, warehouse):
+    backdated = replace(DAILY_REPORT, steps=(Derive({"create_timestamp": "create_timestamp - INTERVAL 2 DAYS"}),))
+    with pytest.raises(ValueError, match="outside"):
+        run_report(inputs, warehouse, backdated, CLOCK)
+    assert lifecycles(warehouse) == [1, 2]
+    assert warehouse.unreferenced_folders() == []
+
+
+def test_events_without_a_lifecycle_give_one_row_unless_a_step_drops_it(inputs_of, warehouse):
+    inputs = inputs_of(event_store=[event(None, "2024-04-01"), event(None, "2024-04-02"), event(1, "2024-04-01")])
+    report = replace(DAILY_REPORT, first_day=date(2024, 1, 1), steps=())
+    strict = replace(report, steps=(Keep("lifecycle_id IS NOT NULL"),))
+    assert [run_report(inputs, warehouse, each, CLOCK).row_count for each in (report, strict)] == [2, 1]
+
+
 def test_a_run_leaves_the_folders_of_other_reports_and_months_alone(inputs_of, warehouse):
     inputs = inputs_of(event_store=[event(1, "2024-01-15"), event(2, "2024-06-30")])
     reports = [Report(name, lookback_days=7, first_day=date(2024, 1, 1), steps=()) for name in ("A", "B")]

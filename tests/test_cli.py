@@ -66,7 +66,8 @@ def test_mart_maintenance_is_logged(command, warehouse):
     assert [row.lifecycle_id for row in RULE_MART.read(warehouse.snapshot()).collect()] == [2]
     assert "2023-11-01" in command("table Rule_Mart_Archive")
     assert "Monthly_Export" in command("export")
-    assert "Rule_Mart" in command("unreferenced")
+    assert "Rule_Mart" in command("unreferenced --since 9999-01-01")
+    assert command("history").split()[-1] == "adoption"
 
 
 def test_event_store_maintenance(command):

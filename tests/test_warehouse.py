@@ -82,6 +82,18 @@ def test_an_old_snapshot_stays_readable_and_its_folders_are_listed_as_unused(spa
     assert replaced.path in warehouse.unreferenced_folders()
 
 
+def test_folders_used_or_written_since_a_time_are_not_listed_as_unused(spark, warehouse):
+    folders = []
+    for _ in range(3):
+        with warehouse.transaction("job") as transaction:
+            folders.append(NUMBERS.overwrite(transaction, spark.range(1)).path)
+    last_commit, newest = next(warehouse.history())
+    with warehouse.transaction("running job") as transaction:
+        OTHERS.append(transaction, spark.range(1))
+        assert warehouse.unreferenced_folders(since=last_commit) == folders[:1]
+    assert (newest.version, newest.writer) == (3, "job")
+
+
 def test_upserts_deletes_and_compaction_behave_like_a_dictionary(spark, warehouse):
     dice, expected = Random(1), {}
     for step in range(9):
