@@ -39,6 +39,7 @@ OPTIONS = {
     "--shape": {"choices": commands.SHAPES, "default": "standard", "help": "the report's steps and mart"},
     "--report": {"help": "a report in report_specs (default: the daily KPI report with its built-in settings)"},
     "--first-day": {"type": date.fromisoformat, "help": "where to start if the report has never run"},
+    "--min-kept-share": {"type": float, "default": 0.0, "help": "fail if the window would shrink below this share"},
     "--start": {"type": date.fromisoformat, "required": True, "help": "the period's first day"},
     "--end": {"type": date.fromisoformat, "required": True, "help": "the day after the period"},
     "--before": {"type": date.fromisoformat, "required": True, "help": "the first day to leave alone"},
@@ -53,8 +54,8 @@ OPTIONS = {
 }
 COMMANDS = {
     commands.adopt: (),
-    commands.run: ("--shape", "--report", "--clock", "--first-day"),
-    commands.run_all: ("--clock",),
+    commands.run: ("--shape", "--report", "--clock", "--first-day", "--min-kept-share"),
+    commands.run_all: ("--clock", "--min-kept-share"),
     commands.backfill: ("--shape", "--report", "--clock", "--start", "--end"),
     commands.upsert: ("--shape", "--report", "--clock", "--start", "--end"),
     commands.refresh_losses: ("--shape", "--report", "--clock", "--before"),

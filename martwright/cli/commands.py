@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from argparse import Namespace
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
@@ -90,13 +91,17 @@ def adopt(call: Call) -> None:
 
 def run(call: Call) -> None:
     """Rebuild one report's window and log the run."""
-    report = replace(call.report, first_day=call.arguments.first_day) if call.arguments.first_day else call.report
+    report = replace(call.report, min_kept_share=call.arguments.min_kept_share)
+    if call.arguments.first_day:
+        report = replace(report, first_day=call.arguments.first_day)
     run_report(call.inputs, call.warehouse, report, call.clock)
 
 
 def run_all(call: Call) -> None:
     """Rebuild every report in report_specs."""
-    run_reports(call.inputs, call.warehouse, Report.all_configured(call.files), call.clock)
+    share = call.arguments.min_kept_share
+    reports = [replace(report, min_kept_share=share) for report in Report.all_configured(call.files)]
+    run_reports(call.inputs, call.warehouse, reports, call.clock)
 
 
 def backfill(call: Call) -> None:
@@ -166,10 +171,10 @@ def table(call: Call) -> None:
 def sql(call: Call) -> None:
     """Run Spark SQL on the environment's tables."""
     statement, inputs = call.arguments.statement, call.inputs
-    for name in (*INPUT_SCHEMAS, *TABLES):
-        if name.lower() in statement.lower():
-            rows = TABLES[name].read(call.snapshot) if name in TABLES else inputs.read(name)
-            rows.createOrReplaceTempView(name)
+    stored = {name.lower(): each for name, each in TABLES.items()}
+    for name in {*stored, *INPUT_SCHEMAS}.intersection(re.findall(r"\w+", statement.lower())):
+        rows = stored[name].read(call.snapshot) if name in stored else inputs.read(name)
+        rows.createOrReplaceTempView(name)
     _deliver(call.warehouse.spark.sql(statement), call.arguments.output)
 
 

@@ -128,7 +128,8 @@ class Report:
     """What a report extracts, how it enriches it and where it writes.
 
     Every run rebuilds ``lookback_days`` before the watermark, to take in late events. ``first_day`` is
-    where a run starts if there is no watermark yet; without it such a run fails.
+    where a run starts if there is no watermark yet; without it such a run fails. A run also fails if it would
+    insert less than ``min_kept_share`` of the number of rows that it deletes.
     """
 
     name: str
@@ -136,6 +137,7 @@ class Report:
     lookback_days: int = LOOKBACK_DAYS
     first_day: date | None = None
     frequency: str = "Daily"
+    min_kept_share: float = 0.0
     steps: tuple[Step, ...] = STANDARD_STEPS
     mart: MartTable = RULE_MART
 

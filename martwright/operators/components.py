@@ -20,7 +20,8 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     while current.measures["moved"]:
         stepped = _small_star(_large_star(current.rows))
         merged = stepped.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-        current = materialise(merged, moved=F.count_if("moved"))
+        previous, current = current, materialise(merged, moved=F.count_if("moved"))
+        previous.folder.remove()
     members = current.rows.selectExpr("high AS node", "low AS component")
     return members.unionByName(current.rows.selectExpr("low AS node", "low AS component").distinct())
 

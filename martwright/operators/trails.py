@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.times import floor_div
 from martwright.operators.joins import lookup_join
-from martwright.sources.scratch import materialise, read_together
+from martwright.sources.scratch import Written, materialise, read_together
 
 
 def follow_trails(transfers: DataFrame, max_wait: int) -> DataFrame:
@@ -15,27 +15,32 @@ def follow_trails(transfers: DataFrame, max_wait: int) -> DataFrame:
 
     ``transfers`` has a unique ``id``, a ``source``, a ``target``, an integer ``time`` and ``is_start``. A trail
     begins with a start and goes on with any transfer from the last target that is later, by at most ``max_wait``.
+    The transfers are stored in time order, so the late passes of a few long trails read little of them.
     """
-    stored = materialise(transfers.withColumn("slot", floor_div("time", max_wait))).rows
-    levels = [materialise(stored.where("is_start").selectExpr("id", "target", "time", "1 AS hops"))]
-    while levels[-1].count:
-        nearby = lookup_join(stored, _arrivals(levels[-1].rows, max_wait), ["source", "slot"], "inner")
-        time = F.col("time")
-        onward = nearby.where((F.col("first_in_slot") < time) | (time - F.col("last_before_slot") <= max_wait))
-        unseen = onward.join(read_together(levels).select("id"), "id", "left_anti")
-        levels.append(materialise(unseen.select("id", "target", "time", F.lit(len(levels) + 1).alias("hops"))))
-    return read_together(levels)
+    stored = materialise(transfers.withColumn("slot", floor_div("time", max_wait)).sortWithinPartitions("slot")).rows
+    levels = [_level(stored.where("is_start"), hops=1)]
+    while (frontier := levels[-1]).count:
+        in_reach = F.col("slot").between(frontier.measures["first_slot"], frontier.measures["last_slot"] + 1)
+        nearby = lookup_join(stored.where(in_reach), _arrivals(frontier.rows), ["source", "slot"], "inner")
+        onward = nearby.where(f"first_in_slot < time OR time - last_before_slot <= {max_wait}")
+        unseen = onward.join(read_together(levels).where(in_reach).select("id"), "id", "left_anti")
+        levels.append(_level(unseen, hops=len(levels) + 1))
+    return read_together(levels).drop("slot")
 
 
-def _arrivals(reached: DataFrame, max_wait: int) -> DataFrame:
-    """Per account and slot of ``max_wait``, the first arrival in the slot and the last in the slot before.
+def _level(reached: DataFrame, hops: int) -> Written:
+    numbered = reached.select("id", "target", "time", "slot", F.lit(hops).alias("hops"))
+    return materialise(numbered, first_slot=F.min("slot"), last_slot=F.max("slot"))
+
+
+def _arrivals(reached: DataFrame) -> DataFrame:
+    """Per account and slot, the first arrival in the slot and the last in the slot before.
 
     These two decide whether any arrival precedes a transfer closely enough, so transfers into an account
     are never paired with those out of it.
     """
-    seen_from = reached.select("target", "time", F.explode(F.lit([0, 1])).alias("ahead"))
-    slot = floor_div("time", max_wait) + F.col("ahead")
-    return seen_from.groupBy(F.col("target").alias("source"), slot.alias("slot")).agg(
+    seen_from = reached.selectExpr("target AS source", "time", "posexplode(array(slot, slot + 1)) AS (ahead, slot)")
+    return seen_from.groupBy("source", "slot").agg(
         F.expr("min(time) FILTER (WHERE ahead = 0) AS first_in_slot"),
         F.expr("max(time) FILTER (WHERE ahead = 1) AS last_before_slot"),
     )

@@ -59,7 +59,7 @@ def kpi_anomaly_days(
     source: Source,
     report: str = DAILY_KPI,
     days: Period = defaults.PUBLISHED_DAYS,
-    min_deviation: float = 5,
+    min_deviation: float = 5.0,
 ) -> DataFrame:
     """The days on which an entity's payment count is far from that of the same weekday in the eight weeks before.
 

@@ -26,8 +26,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
-    def has_file(self, name: str) -> bool:
-        return self._fs.isFile(self._child(name))
+    def is_file(self) -> bool:
+        """Whether the path names a single file after all."""
+        return self._fs.isFile(self._jvm_path(self.path))
 
     def names(self, below: str = ".") -> list[str]:
         """The entries of this folder or of a folder in it; none if it does not exist."""

@@ -66,11 +66,11 @@ class Inputs:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         if table in self.catalog:
             return reader.table(self.catalog[table])
-        parent, _, name = self.path(table).rpartition("/")
-        if Folder(self.spark, parent).has_file(name):
-            # The file source refuses the path of a single file, but takes a pattern that matches it.
-            name = f"{{{name}}}"
-        return reader.schema(INPUT_SCHEMAS[table]).parquet(f"{parent}/{name}")
+        location = Folder(self.spark, self.path(table))
+        parent, _, name = location.path.rpartition("/")
+        # The file source refuses the path of a single file, but takes a pattern that matches it.
+        path = f"{parent}/{{{name}}}" if location.is_file() else location.path
+        return reader.schema(INPUT_SCHEMAS[table]).parquet(path)
 
     def require_declared_schema(self, table: str) -> None:
         """Raise unless the stored table has exactly the declared columns and types, in any order."""

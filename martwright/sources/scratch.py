@@ -30,9 +30,9 @@ _session_folders_lock = Lock()
 
 @dataclass(frozen=True)
 class Written:
-    """Rows read back from ``path``, with their number and the aggregates taken while they were written."""
+    """Rows read back from ``folder``, with their number and the aggregates taken while they were written."""
 
-    path: str
+    folder: OwnFolder
     rows: DataFrame
     count: int
     measures: dict[str, Any]
@@ -69,22 +69,22 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialise(rows: DataFrame, **measures: Column) -> Written:
     """Compute the rows once, into a scratch folder."""
-    return write_parquet(rows, scratch_folder(rows.sparkSession, "rows").path, **measures)
+    return write_parquet(rows, scratch_folder(rows.sparkSession, "rows"), **measures)
 
 
-def write_parquet(rows: DataFrame, path: str, **measures: Column) -> Written:
-    """Write the rows to a folder that does not exist yet."""
+def write_parquet(rows: DataFrame, folder: OwnFolder, **measures: Column) -> Written:
+    """Write the rows to a new folder."""
     measured, observation = observed(rows, **measures)
-    measured.write.parquet(path)
+    measured.write.parquet(folder.path)
     found = observation.get
-    logger.info("wrote %d rows to %s", found["rows"], path)
-    return Written(path, rows.sparkSession.read.schema(rows.schema).parquet(path), found["rows"], found)
+    logger.info("wrote %d rows to %s", found["rows"], folder.path)
+    return Written(folder, rows.sparkSession.read.schema(rows.schema).parquet(folder.path), found["rows"], found)
 
 
 def read_together(pieces: list[Written]) -> DataFrame:
     """Results with one schema as a single scan, which keeps the plan small however many they are."""
     first = pieces[0].rows
-    return first.sparkSession.read.schema(first.schema).parquet(*(piece.path for piece in pieces))
+    return first.sparkSession.read.schema(first.schema).parquet(*(piece.folder.path for piece in pieces))
 
 
 def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:

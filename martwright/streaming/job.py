@@ -61,7 +61,7 @@ class StreamJob:
             if self.has_state:
                 # Reading the batch is what updates the state, so it happens once, also for a repeated batch.
                 # The copy belongs to the main session, in which adaptive execution is still on.
-                batch = spark.read.schema(batch.schema).parquet(materialise(batch).path)
+                batch = spark.read.schema(batch.schema).parquet(materialise(batch).folder.path)
             if number <= transaction.last_note.get("batch", -1):
                 return
             self.apply(batch, transaction, inputs)

@@ -61,9 +61,9 @@ class AppendTable(Table):
         return read_parts(snapshot.spark, self.file_schema, snapshot.parts_of(self.name))
 
     def append(self, transaction: Transaction, rows: DataFrame, **measures: Column) -> Written:
-        written = write_parquet(conform(rows, self.file_schema), transaction.new_folder(self.name).path, **measures)
+        written = write_parquet(conform(rows, self.file_schema), transaction.new_folder(self.name), **measures)
         if written.count:
-            transaction.add([Part(self.name, written.path, rows=written.count)])
+            transaction.add([Part(self.name, written.folder.path, rows=written.count)])
         return written
 
     def overwrite(self, transaction: Transaction, rows: DataFrame) -> Written:

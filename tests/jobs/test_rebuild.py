@@ -19,7 +19,15 @@ from martwright.jobs.definitions import (
 )
 from martwright.jobs.environments import Deployment, Locations
 from martwright.jobs.mart_trials import Killed
-from martwright.jobs.rebuild import adopt_existing, changing, run_daily_report, run_report, run_reports, stage_window
+from martwright.jobs.rebuild import (
+    WindowShrank,
+    adopt_existing,
+    changing,
+    run_daily_report,
+    run_report,
+    run_reports,
+    stage_window,
+)
 from martwright.plans.steps import EVERY_CHANNEL, Derive, DuplicateLookupKey, Keep
 from martwright.warehouse.commits import CommitConflict, Warehouse
 from tests.support.compare import assert_same_rows
@@ -146,6 +154,15 @@ def test_a_step_that_dates_rows_outside_the_window_changes_nothing(inputs, wareh
     assert warehouse.unreferenced_folders() == []
 
 
+def test_a_guarded_report_is_not_emptied_by_a_broken_feed(inputs, inputs_of, warehouse):
+    guarded = replace(DAILY_REPORT, min_kept_share=0.9)
+    with pytest.raises(WindowShrank):
+        run_report(inputs_of(event_store=[]), warehouse, guarded, CLOCK)
+    assert lifecycles(warehouse) == [1, 2]
+    run_report(inputs, warehouse, guarded, CLOCK)
+    assert lifecycles(warehouse) == [1, 3]
+
+
 def test_events_without_a_lifecycle_give_one_row_unless_a_step_drops_it(inputs_of, warehouse):
     inputs = inputs_of(event_store=[event(None, "2024-04-01"), event(None, "2024-04-02"), event(1, "2024-04-01")])
     report = replace(DAILY_REPORT, first_day=date(2024, 1, 1), steps=())

@@ -5,6 +5,7 @@ import pytest
 
 from martwright.catalog import QUERIES
 from martwright.cli import main
+from martwright.cli.arguments import build_parser
 from martwright.functions.times import epoch_ms
 from martwright.jobs.definitions import CONTROL, RULE_MART
 from martwright.plans.control import DAILY_KPI
@@ -92,3 +93,11 @@ def test_sql_reads_inputs_and_earlier_versions_of_the_warehouse(command):
     statement = "'SELECT event_type FROM Rule_Mart JOIN event_store USING (lifecycle_id)'"
     assert "transfer_initiation" in command(f"sql {statement}")
     assert "transfer_initiation" not in command(f"sql {statement} --version 1")
+
+
+def test_every_query_has_help(capsys):
+    parser = build_parser()
+    for words in ([], ["query"], *(["query", name] for name in QUERIES)):
+        with pytest.raises(SystemExit, match="0"):
+            parser.parse_args([*words, "--help"])
+        assert capsys.readouterr().out.startswith("usage: martwright")

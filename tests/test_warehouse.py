@@ -79,14 +79,14 @@ def test_an_old_snapshot_stays_readable_and_its_folders_are_listed_as_unused(spa
     with warehouse.transaction("job") as transaction:
         NUMBERS.overwrite(transaction, spark.range(0))
     assert (NUMBERS.read(before).count(), NUMBERS.read(warehouse.snapshot()).count()) == (3, 0)
-    assert replaced.path in warehouse.unreferenced_folders()
+    assert replaced.folder.path in warehouse.unreferenced_folders()
 
 
 def test_folders_used_or_written_since_a_time_are_not_listed_as_unused(spark, warehouse):
     folders = []
     for _ in range(3):
         with warehouse.transaction("job") as transaction:
-            folders.append(NUMBERS.overwrite(transaction, spark.range(1)).path)
+            folders.append(NUMBERS.overwrite(transaction, spark.range(1)).folder.path)
     last_commit, newest = next(warehouse.history())
     with warehouse.transaction("running job") as transaction:
         OTHERS.append(transaction, spark.range(1))
@@ -140,9 +140,9 @@ def test_replacing_periods_behaves_like_delete_and_insert(spark, warehouse, tmp_
 def test_intermediate_results_lie_in_the_shared_folder_until_their_scope_ends(spark):
     with scratch_scope(spark):
         written = materialise(spark.range(3))
-        assert local(written.path).is_relative_to(local(shared_folder(spark)))
+        assert local(written.folder.path).is_relative_to(local(shared_folder(spark)))
         assert written.count == written.rows.count() == 3
-    assert not local(written.path).exists()
+    assert not local(written.folder.path).exists()
 
 
 def test_a_cluster_must_name_a_shared_folder():
