@@ -57,15 +57,14 @@ def orphan_side_records(spark: SparkSession, source: Source) -> DataFrame:
         )
         for table, (record_id, loss) in SIDE_RECORDS.items()
     )
-    is_initiated = F.bool_or(is_true(has_type(INITIATION))).alias("is_initiated")
-    lifecycles = inputs.read("event_store").groupBy("lifecycle_id").agg(is_initiated)
-    matched = lookup_join(reduce(DataFrame.unionByName, tables), lifecycles, ["lifecycle_id"])
+    records = reduce(DataFrame.unionByName, tables)
+    uninitiated = _uninitiated_lifecycles(records, inputs.read("event_store"))
+    orphans = lookup_join(records, uninitiated, ["lifecycle_id"], "inner", nulls_match=True)
     finding = (
         F.when(F.isnull("lifecycle_id"), "no_key")
         .when(F.isnull("is_initiated"), "unknown_lifecycle")
         .otherwise("no_initiation")
     )
-    orphans = matched.where(~is_true("is_initiated"))
     return orphans.select("source_table", "record_id", "lifecycle_id", finding.alias("finding"), "loss_usd").distinct()
 
 
@@ -93,3 +92,13 @@ def exchange_rate_coverage(spark: SparkSession, source: Source, days: Period = d
     return calendar.join(rate_calendar(rates, F.lit(days.last_day)), ["currency", "calendar_date"], "left").select(
         "currency", "calendar_date", "usd_rate", age.alias("rate_age_days"), status.alias("rate_status"), "initiations"
     )
+
+
+def _uninitiated_lifecycles(records: DataFrame, events: DataFrame) -> DataFrame:
+    """The records' lifecycles that lack an initiation. ``is_initiated`` is null for those without any event."""
+    keyed = events.where("lifecycle_id IS NOT NULL")
+    mentions = keyed.select("lifecycle_id", is_true(has_type(INITIATION)).alias("is_initiated")).unionByName(
+        records.selectExpr("lifecycle_id", "true AS has_record"), allowMissingColumns=True
+    )
+    flags = (F.bool_or(flag).alias(flag) for flag in ("is_initiated", "has_record"))
+    return mentions.groupBy("lifecycle_id").agg(*flags).where("has_record AND is_initiated IS NOT TRUE")

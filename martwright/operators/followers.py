@@ -1,9 +1,9 @@
 """How soon each row is followed by one with a slightly smaller amount: a range join in both time and amount.
 
 Rows are placed in cells by key, amount band and time block. A band is as wide as the allowed range of
-amounts and a block at least as long as the allowed wait, so a row's followers lie in four cells. Cells
-with few followers are joined directly. Crowded cells are searched with running minimums, which gives the
-same answer without forming pairs.
+amounts and a block at least as long as the allowed wait, so a row's followers lie in four cells. A cell
+with few rows on either side is joined directly. Cells that are crowded on both sides are searched with running
+minimums, which gives the same answer without forming pairs.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from martwright.operators.running import Min, with_preceding
 from martwright.sources.scratch import materialise
 
 CROWDED_ABOVE = 1000
+DRAWS_PER_CROWD = 20
 AMOUNT_LIMIT = 10**18
 
 
@@ -45,7 +46,7 @@ def shortest_waits(
     cell = [*keys, *place]
     placed = followers.select(*keys, "time", "amount").withColumns(place)
     probes = _probes(leads.withColumns(place), min_share)
-    crowded = materialise(placed.groupBy(*cell).count().where(F.col("count") > crowded_above).drop("count"))
+    crowded = materialise(_crowds(probes, cell, crowded_above).intersect(_crowds(placed, cell, crowded_above)))
 
     if crowded.count:
         found = _by_joining(probes, lookup_join(placed, crowded.rows, cell, "left_anti"), cell)
@@ -82,6 +83,12 @@ def _probes(leads: DataFrame, min_share: Fraction) -> DataFrame:
     )
 
 
+def _crowds(rows: DataFrame, cell: Sequence[str], above: int) -> DataFrame:
+    """The cells that seem to hold more than ``above`` rows. A sample will do, as it only chooses the method."""
+    share = DRAWS_PER_CROWD / max(above, DRAWS_PER_CROWD)
+    return rows.sample(share, seed=0).groupBy(*cell).count().where(F.col("count") > above * share).drop("count")
+
+
 def _by_joining(probes: DataFrame, followers: DataFrame, cell: Sequence[str]) -> DataFrame:
     renamed = followers.withColumnsRenamed({"time": "follower_time", "amount": "follower_amount"})
     return lookup_join(probes, renamed, cell, "inner").where("sign * follower_amount <= bound")

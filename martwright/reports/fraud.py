@@ -9,7 +9,6 @@ from martwright import defaults
 from martwright.functions.measures import MONEY, money_total, ratio, total
 from martwright.functions.predicates import all_present
 from martwright.functions.times import Period, calendar_months_between, month_of, month_of_ms
-from martwright.operators.joins import lookup_join
 from martwright.operators.latest import top_per_key
 from martwright.plans.events import RECEIVED, payments
 from martwright.plans.outcomes import confirmed_frauds, with_alerts, with_fraud
@@ -117,17 +116,27 @@ def top_fraud_beneficiaries(spark: SparkSession, source: Source, per_month: int
 def manual_auth_losses(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly losses and recoveries on payments that staff authorised by hand, by entity, channel and reason."""
     inputs = Inputs.of(spark, source)
-    paid = payments(inputs.read("event_store")).select("lifecycle_id", "entity", "channel_type")
     loss = F.col("loss_usd")
-    return (
-        lookup_join(inputs.read("manual_auths"), paid, ["lifecycle_id"])
-        .groupBy(month_of("authorised_at").alias("auth_month"), "entity", "channel_type", "reason_code")
+    # Merging a lifecycle's rows first lets them join the payments where those were ranked, however many they are.
+    auths = (
+        inputs.read("manual_auths")
+        .groupBy("lifecycle_id", month_of("authorised_at").alias("auth_month"), "reason_code")
         .agg(
             F.count("*").alias("auth_count"),
-            F.count_distinct("lifecycle_id").alias("lifecycle_count"),
             F.count(loss).alias("loss_cnt"),
-            money_total(loss).alias("net_loss_usd"),
-            money_total(F.when(loss < 0, -loss)).alias("recovered_usd"),
+            F.sum(loss).alias("net_loss_usd"),
+            F.sum(F.when(loss < 0, -loss)).alias("recovered_usd"),
+        )
+    )
+    return (
+        auths.join(payments(inputs.read("event_store")), "lifecycle_id", "left")
+        .groupBy("auth_month", "entity", "channel_type", "reason_code")
+        .agg(
+            F.sum("auth_count").alias("auth_count"),
+            F.count("lifecycle_id").alias("lifecycle_count"),
+            F.sum("loss_cnt").alias("loss_cnt"),
+            money_total("net_loss_usd").alias("net_loss_usd"),
+            money_total("recovered_usd").alias("recovered_usd"),
         )
     )
 
