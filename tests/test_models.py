@@ -1,9 +1,11 @@
 """The models, judged on data that they have not seen."""
 
 import json
+from collections import Counter
 from datetime import date, timedelta
 from decimal import Decimal
-from math import isfinite
+from math import isfinite, log
+from random import Random
 
 import numpy as np
 import pandas as pd
@@ -15,7 +17,8 @@ from martwright.models.challenger import fraud_probability_model
 from martwright.models.forecast import daily_volume_forecast
 from martwright.models.segments import customer_segments
 from martwright.models.traits import TRAITS, payments_with_traits
-from martwright.models.unusual import unusual_payments
+from martwright.models.unusual import PEER_WEIGHT, unusual_payments
+from martwright.sources.inputs import Inputs
 from tests.support.awkward import awkward_tables
 from tests.support.compare import ask, assert_same_rows
 from tests.support.tables import event, mart_row
@@ -51,6 +54,22 @@ def test_the_fraud_model_ranks_later_frauds_high_and_is_calibrated(spark, bank_d
     assert (tmp_path / "model").is_dir()
 
 
+def test_a_planted_pattern_is_recognised_despite_nulls_and_unseen_values(spark, inputs_of):
+    dice, events, labels = Random(1), [], {}
+    for number in range(400):
+        is_later, is_fraud = number >= 200, number % 10 == 0
+        amount = Decimal(dice.randint(4000, 9000)) if is_fraud else dice.choice([Decimal(20), Decimal(-5), None])
+        channel = dice.choice(["mobile", None, "never seen" if is_later else "branch"])
+        events.append(event(number, "2024-05-01" if is_later else "2024-01-01", amount=amount, channel_type=channel))
+        labels[number] = is_fraud
+    claims = [
+        {"claim_id": number, "lifecycle_id": number, "fraud_indicator": labels[number], "ingest_ts": row["ingest_ts"]}
+        for number, row in enumerate(events)
+    ]
+    scores = dict(fraud_probability_model(spark, inputs_of(event_store=events, fraud_claims=claims)).collect())
+    assert area_under_roc(scores, {number: labels[number] for number in range(200, 400)}) == 1
+
+
 def test_awkward_payments_are_all_scored_and_later_claims_change_no_score(spark, inputs_of):
     tables = awkward_tables(seed=1)
     known = [claim for claim in tables["fraud_claims"] if claim["ingest_ts"] < as_datetime(TRAINING_END)]
@@ -139,6 +158,17 @@ def test_segments_describe_awkward_customers_exactly(spark, awkward_dir):
     assert_same_rows(customer_segments(spark, awkward_dir).drop("segment").collect(), expected)
 
 
+def test_planted_kinds_of_customers_become_the_segments(spark, inputs_of):
+    kinds = [(abroad, way_in) for abroad in ("international", None) for way_in in ("digital", "Digital")]
+    events = [
+        event(number, "2024-01-01", customer_id=number, payment_class=abroad, risk_channel=way_in)
+        for number, (abroad, way_in) in enumerate(kinds * 10)
+    ]
+    found = customer_segments(spark, inputs_of(event_store=events * 2), segments=len(kinds)).collect()
+    assert len({(row.customer_id % len(kinds), row.segment) for row in found}) == len(kinds)
+    assert {row.segment for row in found} == set(range(len(kinds)))
+
+
 def test_identical_customers_share_one_segment(spark, inputs_of):
     inputs = inputs_of(event_store=[event(number, "2024-01-01", customer_id=number) for number in range(3)])
     assert [row.segment for row in customer_segments(spark, inputs).collect()] == [0, 0, 0]
@@ -159,6 +189,24 @@ def test_a_payment_is_judged_by_its_own_customers_habits(spark, inputs_of):
     assert_same_rows(most_unusual.collect(), [(99, "amount_size")])
 
 
+def test_unusual_scores_equal_a_plain_count_of_habits(spark, awkward_dir):
+    found = unusual_payments(spark, awkward_dir).collect()
+    described = payments_with_traits(Inputs(spark, awkward_dir).read("event_store")).collect()
+    traits = {row.lifecycle_id: [(trait, row[trait]) for trait in TRAITS] for row in described}
+    own = Counter((row.customer_id, trait) for row in found for trait in [*traits[row.lifecycle_id], "all"])
+    peers = Counter((row.customer_type, trait) for row in found for trait in [*traits[row.lifecycle_id], "all"])
+
+    def habit(row, trait) -> float:
+        among_peers = peers[row.customer_type, trait] / peers[row.customer_type, "all"]
+        if row.customer_id is None:
+            return among_peers
+        others, others_alike = own[row.customer_id, "all"] - 1, own[row.customer_id, trait] - 1
+        return (others_alike + PEER_WEIGHT * among_peers) / (others + PEER_WEIGHT)
+
+    expected = [-sum(log(habit(row, trait)) for trait in traits[row.lifecycle_id]) for row in found]
+    assert [row.unusual_score for row in found] == pytest.approx(expected, abs=1e-5)
+
+
 def test_every_awkward_payment_is_ranked_once(spark, awkward_dir, as_if_large):
     ranked = unusual_payments(spark, awkward_dir).orderBy("unusual_rank").collect()
     [(payments,)] = ask(awkward_dir, "SELECT count(*) FROM payments")
