@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from martwright.sources.scratch import Written, observed, write_parquet
 from martwright.warehouse.commits import ADOPTED, WRITTEN, Part, Snapshot, Transaction
 
 MAX_PARTS = 24
+ROWS_PER_MERGED_FILE = 2_000_000
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -74,7 +76,7 @@ class AppendTable(Table):
         """Merge the newest folders once there are more than ``max_parts``.
 
         A folder is left alone while it outweighs all newer ones together, so large old folders are
-        rarely rewritten.
+        rarely rewritten. Files are joined without a shuffle, which would scatter rows that arrived together.
         """
         parts = transaction.staged().parts_of(self.name, WRITTEN)
         if len(parts) <= max_parts:
@@ -84,7 +86,7 @@ class AppendTable(Table):
         transaction.drop(parts)
         is_whole = not transaction.staged().parts_of(self.name)
         merged = self._merged(read_parts(transaction.spark, self.file_schema, parts), is_whole)
-        self.append(transaction, merged.hint("rebalance"))
+        self.append(transaction, merged.coalesce(ceil(sum(part.rows for part in parts) / ROWS_PER_MERGED_FILE)))
 
     def _merged(self, rows: DataFrame, is_whole: bool) -> DataFrame:
         return rows

@@ -1,5 +1,6 @@
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
+from itertools import pairwise
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -65,11 +66,11 @@ def test_two_writers_cannot_replace_the_same_rows(spark, warehouse):
 def test_racing_writers_lose_no_commit(spark, warehouse):
     def commit(number: int) -> None:
         with Warehouse(spark, warehouse.folder.path).transaction(f"job {number}") as transaction:
-            transaction.add([Part("Numbers", str(number))])
+            transaction.add([Part("Numbers", f"hdfs:/numbers/{number}")])
 
     with ThreadPoolExecutor(8) as pool:
         list(pool.map(commit, range(24)))
-    assert sorted(int(part.path) for part in warehouse.snapshot().parts) == list(range(24))
+    assert sorted(int(local(part.path).name) for part in warehouse.snapshot().parts) == list(range(24))
 
 
 def test_an_old_snapshot_stays_readable_and_its_folders_are_listed_as_unused(spark, warehouse):
@@ -94,6 +95,24 @@ def test_folders_used_or_written_since_a_time_are_not_listed_as_unused(spark, wa
     assert (newest.version, newest.writer) == (3, "job")
 
 
+def test_a_moved_warehouse_keeps_its_rows_and_calls_none_of_them_unused(spark, warehouse, tmp_path):
+    with warehouse.transaction("job") as transaction:
+        NUMBERS.append(transaction, spark.range(3))
+    moved = Warehouse(spark, str(local(warehouse.folder.path).rename(tmp_path / "moved here")))
+    assert moved.unreferenced_folders() == []
+    assert NUMBERS.read(moved.snapshot()).count() == 3
+
+
+def test_merging_folders_gives_fewer_files_and_keeps_neighbouring_rows_together(spark, warehouse):
+    with warehouse.transaction("job") as transaction:
+        for start in range(0, 400, 100):
+            NUMBERS.append(transaction, spark.range(start, start + 100, numPartitions=1))
+        NUMBERS.compact(transaction, max_parts=1)
+    merged = NUMBERS.read(warehouse.snapshot())
+    assert len(merged.inputFiles()) == 1
+    assert all(row.id == before.id + 1 or row.id % 100 == 0 for before, row in pairwise(merged.collect()))
+
+
 def test_upserts_deletes_and_compaction_behave_like_a_dictionary(spark, warehouse):
     dice, expected = Random(1), {}
     for step in range(9):
