@@ -58,13 +58,13 @@ COMMANDS = {
     commands.run_all: ("--clock", "--min-kept-share"),
     commands.backfill: ("--shape", "--report", "--clock", "--start", "--end"),
     commands.upsert: ("--shape", "--report", "--clock", "--start", "--end"),
-    commands.refresh_losses: ("--shape", "--report", "--clock", "--before"),
+    commands.refresh_losses: ("--report", "--clock", "--before"),
     commands.purge: ("--shape", "--report", "--clock", "--before"),
-    commands.export: ("--shape", "--report"),
+    commands.export: ("--report",),
     commands.load_messages: (),
     commands.deduplicate: (),
     commands.validate: (),
-    commands.merge_profiles: ("--start", "--end"),
+    commands.merge_profiles: ("--clock",),
     commands.stream: ("stream", "--every", "--files-per-batch"),
     commands.table: ("table", "--version", "--output"),
     commands.sql: ("statement", "--version", "--output"),

@@ -80,7 +80,7 @@ class Call:
 
     @property
     def report(self) -> Report:
-        shape = SHAPES[self.arguments.shape]
+        shape = SHAPES[vars(self.arguments).get("shape", "standard")]
         return replace(shape, name=self.arguments.report).configured(self.files) if self.arguments.report else shape
 
 
@@ -146,8 +146,8 @@ def validate(call: Call) -> None:
 
 
 def merge_profiles(call: Call) -> None:
-    """Merge the profile changes ingested in a period into the customer history."""
-    merge_profile_changes(call.files, call.warehouse, call.period)
+    """Merge the profile changes ingested since the last merge, and before today, into the customer history."""
+    merge_profile_changes(call.files, call.warehouse, call.clock.date())
 
 
 def stream(call: Call) -> None:

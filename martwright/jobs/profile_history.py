@@ -23,24 +23,30 @@ PROFILE_HISTORY = KeyedTable(
 )
 
 
-def merge_profile_changes(inputs: Inputs, warehouse: Warehouse, ingested: Period) -> None:
-    """Merge the changes ingested in a period into ``PROFILE_HISTORY``.
+def merge_profile_changes(inputs: Inputs, warehouse: Warehouse, until: date) -> None:
+    """Merge the changes that were ingested since the last merge and before a day into ``PROFILE_HISTORY``.
 
     A backdated change can split, shorten or join any of a customer's periods, and can bring back a change
     that had no effect before. So the periods of the customers in the load are derived again from their
-    log. All other customers are left alone.
+    log. All other customers are left alone, and a day that was merged already changes nothing.
     """
-    log, load = inputs.read("customer_profiles", Period(end=ingested.end)), inputs.read("customer_profiles", ingested)
     with scratch_scope(inputs.spark), warehouse.transaction(PROFILE_HISTORY.name) as transaction:
-        periods = validity_periods(matching(log, load, ["customer_id"]) if ingested.start else log)
+        watermark = transaction.last_note.get("merged_until")
+        since = watermark and date.fromisoformat(watermark)
+        if since and until <= since:
+            return
+        log = inputs.read("customer_profiles", Period(end=until))
+        load = inputs.read("customer_profiles", Period(since, until))
+        periods = validity_periods(matching(log, load, ["customer_id"]) if since else log)
         outdated = matching(PROFILE_HISTORY.read(transaction.snapshot), load, ["customer_id"])
         PROFILE_HISTORY.upsert(transaction, periods, deleted=outdated)
         PROFILE_HISTORY.compact(transaction)
+        transaction.note = {"merged_until": until.isoformat()}
 
 
 def customer_profile_history(spark: SparkSession, source: Source, split: date = defaults.MONTH_AGO) -> DataFrame:
     """Each customer's validity periods, after a first load and a merge of the changes ingested from ``split`` on."""
     inputs, warehouse = Inputs.of(spark, source), Warehouse.temporary(spark)
-    for load in (Period(end=split), Period(start=split)):
-        merge_profile_changes(inputs, warehouse, load)
+    for until in (split, date.max):
+        merge_profile_changes(inputs, warehouse, until)
     return PROFILE_HISTORY.read(warehouse.snapshot())

@@ -22,12 +22,12 @@ def lookup_join(
 
     Spark broadcasts the lookup if it measures it to be small. Otherwise adaptive execution splits
     the partitions of hot keys, but only for a join that reads both sides straight from a shuffle.
-    A shuffle that the join shared with an aggregation before or after it could not be split. So each
-    key is compared as ``greatest(key, key)``, which the planner does not recognise as the same key.
+    A shuffle that the join shared with an aggregation before or after it could not be split, so the join
+    is made to take shuffles of its own.
     """
     copies = {key: f"_lookup_{key}" for key in on}
     equals = "<=>" if nulls_match else "="
-    same_keys = F.expr(" AND ".join(f"greatest({a}, {a}) {equals} greatest({b}, {b})" for a, b in copies.items()))
+    same_keys = F.expr(" AND ".join(f"{_opaque(key)} {equals} {_opaque(copy)}" for key, copy in copies.items()))
     candidates = (lookup if nulls_match else lookup.where(all_present(*on))).withColumnsRenamed(copies)
     return rows.join(candidates, same_keys if condition is None else same_keys & condition, how).drop(*copies.values())
 
@@ -45,3 +45,8 @@ def absent_from(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFra
     """
     known = matching(table.select(*on), rows, on).distinct()
     return lookup_join(rows, known, on, "left_anti")
+
+
+def _opaque(column: str) -> str:
+    """The column's value, in a form that the planner does not match with a partitioning by that column."""
+    return f"greatest(`{column}`, `{column}`)"

@@ -74,7 +74,7 @@ def test_mart_maintenance_is_logged(command, warehouse):
 def test_event_store_maintenance(command):
     command("deduplicate")
     command("validate")
-    command("merge-profiles --start 2024-01-01 --end 2024-02-01")
+    command("merge-profiles --clock 2024-02-01")
     assert "transfer_initiation" in command("table Unique_Events")
     assert "unknown_currency" in command("table Faulty_Events")
 
