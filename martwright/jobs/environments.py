@@ -32,6 +32,8 @@ class Locations:
 
 @dataclass(frozen=True)
 class Deployment:
+    """The locations of both environments, as a deployment file gives them."""
+
     dev: Locations
     prod: Locations
 

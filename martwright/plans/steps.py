@@ -42,9 +42,11 @@ class Run:
         return cls(inputs, window, window)
 
     def events(self, event_types: Sequence[str]) -> DataFrame:
+        """Every version of the events of some types, in any case, that the run sees."""
         return self.recent("event_store").where(has_type(*event_types) & self.received.holds_ms(RECEIVED))
 
     def recent(self, table: str) -> DataFrame:
+        """The rows ingested within the run's period."""
         return self.inputs.read(table, self.ingested)
 
     def history(self, table: str) -> DataFrame:
@@ -144,24 +146,29 @@ SCREENING_DECISION = Derive({"screening_decision": "coalesce(review_result, lowe
 
 
 def add_usd_amount(rows: DataFrame, run: Run) -> DataFrame:
+    """Add ``transaction_amount_usd``, at the sender currency's latest rate on the received day."""
     return with_usd(rows, run.inputs.read("exchange_rates")).withColumnRenamed("amount_usd", "transaction_amount_usd")
 
 
 def add_losses(rows: DataFrame, run: Run) -> DataFrame:
+    """Add the sum and number of the losses on manual authorisations that were ingested within the run."""
     joined = rows.join(losses_per_lifecycle(run.recent("manual_auths")), "lifecycle_id", "left")
     measures = {"mnly_auth_loss_amt": F.col("loss_amt"), "mnly_auth_loss_cnt": or_zero("loss_cnt")}
     return joined.withColumns(measures).drop("loss_amt", "loss_cnt")
 
 
 def add_alert_state(rows: DataFrame, run: Run) -> DataFrame:
+    """Add whether the payment has an alert, and its latest status and decision within the run."""
     return with_alerts(rows, run.recent("alert_updates"))
 
 
 def add_fraud_outcome(rows: DataFrame, run: Run) -> DataFrame:
+    """Add ``fraud_indicator``, with the type and loss, from the confirmed claims ingested within the run."""
     return with_fraud(rows, run.recent("fraud_claims")).withColumnRenamed("is_fraud", "fraud_indicator")
 
 
 def add_profile(rows: DataFrame, run: Run) -> DataFrame:
+    """Add ``final_portfolio`` and correct the payer's type and country, from the profiles known to the run."""
     return with_profile(rows, run.history("customer_profiles"))
 
 

@@ -61,6 +61,7 @@ class Inputs:
         return rows.where(ingested.holds("ingest_ts")) if ingested else rows
 
     def stream(self, table: str) -> DataFrame:
+        """The table as a stream of its files, those already there included."""
         reader = self.spark.readStream
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)

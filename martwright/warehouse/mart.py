@@ -32,10 +32,12 @@ class Months:
     undated: bool = False
 
     def holds(self, time_column: str) -> Column:
+        """Whether a mart row belongs to these months."""
         dated = self.period.whole_months().holds(time_column)
         return (F.col("report_name") == self.report) & (dated | F.isnull(time_column) if self.undated else dated)
 
     def has_folder(self, report: str, month: str) -> bool:
+        """Whether the folder with these labels belongs to these months."""
         wanted = self.undated if month == UNDATED else date.fromisoformat(month) in self.period.whole_months()
         return wanted and report == self.report
 
@@ -44,6 +46,7 @@ class Months:
         return self.report == other.report and in_period and (self.undated or not other.undated)
 
     def to_labels(self) -> tuple:
+        """The form in which a manifest records that these months of adopted files were replaced."""
         return self.report, *(day and day.isoformat() for day in (self.period.start, self.period.end)), self.undated
 
     @classmethod
@@ -73,6 +76,7 @@ class MartTable(Table):
         return rows.unionByName(inherited.where(months.holds(self.time_column)) if months else inherited)
 
     def read_report(self, snapshot: Snapshot, report: str) -> DataFrame:
+        """All rows of one report, the undated ones included."""
         return self.read(snapshot, Months(report, undated=True))
 
     def replace(self, transaction: Transaction, report: str, period: Period, fresh: DataFrame) -> int:

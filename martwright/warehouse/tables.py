@@ -63,6 +63,7 @@ class AppendTable(Table):
         return read_parts(snapshot.spark, self.file_schema, snapshot.parts_of(self.name))
 
     def append(self, transaction: Transaction, rows: DataFrame, **measures: Column) -> Written:
+        """Add the rows, in the table's columns, and return them with aggregates taken during the write."""
         written = write_parquet(conform(rows, self.file_schema), transaction.new_folder(self.name), **measures)
         if written.count:
             transaction.add([Part(self.name, written.folder.path, rows=written.count)])
