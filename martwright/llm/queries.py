@@ -7,8 +7,11 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm import credentials, decontamination, mixing, quality, sharding, simhash
+from martwright.llm import chat, credentials, decontamination, mentions, mixing, quality, sharding, simhash
 from martwright.llm.frames import whole_text
+from martwright.llm.language_model import MixingModel, WordModel, is_held_out
+from martwright.llm.pages.extraction import Extractor, composed_pages
+from martwright.llm.personal_data import find_personal_data
 
 SHARDS = 8
 
@@ -38,6 +41,19 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.pack(index, SHARDS).select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "n_tokens")
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability under a context-mixing model and a word model, both learned from nine in ten."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text", is_held_out().alias("held_out"))
+    training = documents.where(~F.col("held_out"))
+    words = WordModel.train(training)
+    scored = MixingModel.train(training).score(documents)
+    return words.score(scored).select(
+        *("doc_id", "held_out", "n_tokens", "n_known"),
+        F.lit(words.n_tokens).cast("long").alias("train_tokens"),
+        *("base_score", "score", "bits_per_byte"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, whether it holds benchmark items, how many, and the one of which it covers most."""
     documents, benchmark = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
@@ -63,6 +79,35 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicate_groups(read_table(spark, folder, "documents"))
 
 
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page, as plain text."""
+    extracted = Extractor.train(composed_pages(spark)).extract(read_table(spark, folder, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its e-mail and IP addresses, card and phone numbers, and the identifiers learned from them."""
+    found = find_personal_data(read_table(spark, folder, "documents"))
+    learned = F.size(F.filter("personal_data", lambda span: ~span["base"])).cast("long")
+    return found.select("doc_id", *_span_digest("personal_data", mentions.BASE_KINDS), learned.alias("n_learned"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, read them back, and give digests of their turns and of the text under the loss mask."""
+    read_back = chat.format_conversations(turns).withColumns(
+        {"turns": chat.parse_turns("formatted"), "loss": F.array_join(chat.masked_texts("formatted", "loss_spans"), "")}
+    )
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
 def _count(spans: Column | str, field: str, value: str) -> Column:
     return F.size(F.filter(spans, lambda span: span[field] == value)).cast("long").alias(f"n_{value}")
 

@@ -122,7 +122,7 @@ def _point(bits: Column, segment_bits: int) -> Column:
 
 
 def _cells_around(fingerprints: DataFrame, radius: int, segment_bits: int) -> DataFrame:
-    """Each fingerprint with every ``cell`` within a radius of its point, and the highest ``axis`` on the way (or -1)."""
+    """Every ``cell`` within a radius of each fingerprint's point, with the highest ``axis`` on the way (or -1)."""
     steps = [(-1, 0), *((axis, step) for axis in range(BITS // segment_bits) for step in (-1, 1))]
     moves = F.expr(f"array({', '.join(f'struct({axis} AS along, {step} AS step)' for axis, step in steps)})")
     place = f"greatest(along, 0) * {segment_bits}"
