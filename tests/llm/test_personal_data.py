@@ -68,7 +68,7 @@ def test_mixed_refuted_or_merely_copied_evidence_teaches_nothing(spark):
         *(f"the user{number}@example.org and the 192.0.2.{number} and" for number in range(20)),
         *(f"version 1.2.3.{number} version 1.2.3.{300 + number}" for number in range(20)),
         *["ring +1 202 555 0100"] * 100,
-        "the AB-12345 and version 20240101 ring 555-0199",
+        "see the AB-12345 and version 20240101 ring 555-0199",
     ]
     assert learned(spark, texts) == set()
 
