@@ -8,7 +8,7 @@ from martwright.session import build_session
 from martwright.sources.inputs import Inputs
 from martwright.warehouse.commits import Warehouse
 from tests.support.awkward import awkward_tables
-from tests.support.plans import assert_scalable
+from tests.support.plans import assert_scalable, plan_of
 from tests.support.settings import AS_IF_LARGE, spark_settings
 from tests.support.tables import write_tables
 
@@ -33,6 +33,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the bank's tables at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -60,6 +62,20 @@ def scalable_writes(monkeypatch):
     monkeypatch.setattr(DataFrameWriter, "__init__", check_and_create)
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plan of everything that is written, in order."""
+    create_writer, plans = DataFrameWriter.__init__, []
+
+    def record_and_create(writer, rows):
+        plans.append(plan_of(rows))
+        create_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record_and_create)
+    with spark_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        yield plans
+
+
 @pytest.fixture
 def inputs_of(spark, tmp_path_factory):
     """Write the given rows as input tables, leaving all other tables empty."""

@@ -1 +1,5 @@
 """Builders of small input tables, and comparisons of results."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support.compare")

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 from martwright.sources.schemas import INPUT_SCHEMAS
 from martwright.statements import sql_for, with_common_terms
 
+# The types that DuckDB names differently.
+SPARK_TYPES = {"varchar": "string", "integer": "int", "hugeint": "bigint", "timestamp": "timestamp_ntz"}
+
 
 def connect(data_dir: Path | str):
     connection = duckdb.connect()
@@ -28,7 +31,8 @@ def ask(data_dir: Path | str, sql: str) -> list[tuple]:
 def assert_matches_statement(result: DataFrame, query: Callable, data_dir: Path | str) -> None:
     connection = connect(data_dir)
     expected = connection.sql(sql_for(query))
-    assert result.columns == list(expected.columns)
+    types = (SPARK_TYPES.get(name := str(each).lower(), name) for each in expected.types)
+    assert result.dtypes == list(zip(expected.columns, types, strict=True))
     assert_same_rows(result.collect(), expected.fetchall())
 
 

@@ -19,6 +19,10 @@ def executed_plan_of(rows: DataFrame) -> str:
     return plan_of(rows).partition("== Initial Plan ==")[0]
 
 
+def scans_of(table: str, *plans: str) -> list[str]:
+    return [line for plan in plans for line in plan.splitlines() if "FileScan" in line and table in line]
+
+
 def assert_scalable(rows: DataFrame) -> None:
     """No join compares all pairs, and no row passes through Python."""
     plan = plan_of(rows)

@@ -23,6 +23,10 @@ def at(text: str | None) -> datetime | None:
     return text and datetime.fromisoformat(text)
 
 
+def ms(text: str) -> int:
+    return epoch_ms(at(text))
+
+
 def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
     """Write every input table, empty unless rows are given. A row's missing columns are null."""
     for table in INPUT_SCHEMAS:
@@ -45,7 +49,7 @@ def event(lifecycle_id: int | None, time: str, /, **columns) -> dict:
         "lifecycle_id": lifecycle_id,
         "event_type": "transfer_initiation",
         "event_occurred_at": at(time),
-        "event_received_at": epoch_ms(at(time)),
+        "event_received_at": ms(time),
         "ingest_ts": at(time),
         "sender_transaction_currency": "USD",
         "amount": Decimal(10),
@@ -53,6 +57,32 @@ def event(lifecycle_id: int | None, time: str, /, **columns) -> dict:
     }
 
 
+def claim(lifecycle_id: int | None, time: str = "2024-05-15", /, **columns) -> dict:
+    """A confirmed fraud with a loss of five dollars."""
+    times = dict.fromkeys(("reported_at", "ingest_ts"), at(time))
+    confirmed = {"claim_id": next(_ids), "fraud_indicator": True, "loss_usd": Decimal(5)}
+    return {"lifecycle_id": lifecycle_id, **times, **confirmed, **columns}
+
+
+def auth(lifecycle_id: int | None, loss_usd: int | None, /, **columns) -> dict:
+    booked = {"auth_id": next(_ids), "ingest_ts": at("2024-05-15")}
+    return {"lifecycle_id": lifecycle_id, "loss_usd": loss_usd, **booked, **columns}
+
+
+def alert_update(alert_id: int, time: str, status: str, /, **columns) -> dict:
+    times = dict.fromkeys(("updated_at", "ingest_ts"), at(time))
+    return {"update_id": next(_ids), "alert_id": alert_id, "alert_status": status, **times, **columns}
+
+
+def profile(customer_id: int, valid_from: str | None, /, **columns) -> dict:
+    loaded = {"change_id": next(_ids), "ingest_ts": at("2024-01-01"), "is_deleted": False}
+    return {"customer_id": customer_id, "valid_from": at(valid_from), **loaded, **columns}
+
+
+def rate(currency: str, day: str, usd_rate: str | None) -> dict:
+    return {"currency": currency, "rate_date": at(day).date(), "usd_rate": usd_rate and Decimal(usd_rate)}
+
+
 def mart_row(lifecycle_id: int | None, time: str | None, /, **columns) -> dict:
     return {
         "report_name": DAILY_KPI,
