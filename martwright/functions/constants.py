@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -23,3 +24,9 @@ def count_at_most(value: Column, bounds: Sequence, bound_type: str) -> Column:
         return F.when(F.get(ordered, found + stride - 1) <= value, found + stride).otherwise(found)
 
     return F.aggregate(strides, F.lit(0), advance)
+
+
+def text_literal(text: str) -> str:
+    """The text as a SQL literal, with every character escaped that could mean something to the parser."""
+    escaped = re.sub(r"[^\w -]", lambda match: f"\\U{ord(match[0]):08X}", text)
+    return f"'{escaped}'"

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 MS_PER_MINUTE = 60_000
 MS_PER_HOUR = 60 * MS_PER_MINUTE
 MS_PER_DAY = 24 * MS_PER_HOUR
+# A timestamp reaches about 292,000 years each way. The last year is left as room for date arithmetic.
+MAX_MS = (2**63 // 1000 // MS_PER_DAY - 366) * MS_PER_DAY
 
 EPOCH = datetime(1970, 1, 1)
 
@@ -48,22 +50,23 @@ def floor_div(number: Column | str, divisor: int) -> Column:
 
 
 def _representable(ms: str) -> str:
-    return f"if({ms} >= {epoch_ms(datetime.min)} AND {ms} <= {epoch_ms(datetime.max)}, {ms}, NULL)"
+    return f"if({ms} >= {-MAX_MS} AND {ms} <= {MAX_MS}, {ms}, NULL)"
 
 
 def time_of_ms(ms: str) -> Column:
-    """The time of a column of epoch milliseconds; null outside the years 1 to 9999."""
+    """The time of a column of epoch milliseconds; null only if no timestamp can hold it."""
     return F.expr(f"timestampadd(MILLISECOND, {_representable(ms)}, {_literal(EPOCH)})")
 
 
 def micros_of_ms(ms: str) -> Column:
-    """Epoch microseconds of a column of epoch milliseconds; null outside the years 1 to 9999."""
+    """Epoch microseconds of a column of epoch milliseconds; null only if no timestamp can hold it."""
     return F.expr(f"{_representable(ms)} * 1000")
 
 
 def day_of_ms(ms: str) -> Column:
-    """The day of a column of epoch milliseconds; null outside the years 1 to 9999."""
-    return F.expr(f"date_from_unix_date(CAST(floor({_representable(ms)} / {MS_PER_DAY}) AS int))")
+    """The day of a column of epoch milliseconds; null only if no timestamp can hold it."""
+    days = f"({_representable(ms)} + {MAX_MS}) div {MS_PER_DAY} - {MAX_MS // MS_PER_DAY}"
+    return F.expr(f"date_from_unix_date(CAST({days} AS int))")
 
 
 def month_of_ms(ms: str) -> Column:
@@ -144,6 +147,9 @@ class Period:
         """An array of every day of a closed period."""
         return F.sequence(F.lit(self.start), F.lit(self.last_day))
 
+    def bounds(self, column: str, bound: Callable[[date], str | int] = _literal) -> list[str]:
+        """The SQL comparisons of a column with the period's start and end, as far as it has them."""
+        return [f"{column} {sign} {bound(day)}" for sign, day in ((">=", self.start), ("<", self.end)) if day]
+
     def _within(self, column: str, bound: Callable[[date], str | int]) -> Column:
-        tests = [f"{column} {sign} {bound(day)}" for sign, day in ((">=", self.start), ("<", self.end)) if day]
-        return F.expr(" AND ".join(tests) or f"if({column} IS NULL, NULL, true)")
+        return F.expr(" AND ".join(self.bounds(column, bound)) or f"if({column} IS NULL, NULL, true)")

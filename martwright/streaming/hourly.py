@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.measures import MONEY
-from martwright.functions.times import MS_PER_HOUR, floor_div, time_of_ms
+from martwright.functions.times import MS_PER_DAY, MS_PER_HOUR, floor_div, micros_of, time_of_ms
 from martwright.plans.control import LOOKBACK_DAYS
 from martwright.plans.events import INITIATION, RECEIVED, has_type
 from martwright.sources.inputs import Inputs, Source
@@ -34,7 +32,8 @@ HOURLY_FIGURES = KeyedTable(
 
 def _new_initiations(inputs: Inputs) -> DataFrame:
     """Lateness is judged row by row, so the result does not depend on what else has arrived."""
-    in_time = F.col("ingest_ts") - time_of_ms(RECEIVED) <= timedelta(days=LOOKBACK_DAYS)
+    ingested_rounded_up = floor_div(micros_of("ingest_ts") + 999, 1000)
+    in_time = F.col(RECEIVED) >= ingested_rounded_up - LOOKBACK_DAYS * MS_PER_DAY
     accepted = inputs.stream("event_store").where(has_type(INITIATION) & in_time)
     outcome = F.lower("outcome_decision").alias("outcome_decision")
     return first_sightings(accepted.select("event_id", RECEIVED, outcome, "sender_transaction_currency", "amount"))

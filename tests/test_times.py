@@ -3,7 +3,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.functions.times import Period, day_of_ms, epoch_ms, instant, ms_of, time_of_ms
+from martwright.functions.times import MAX_MS, MS_PER_DAY, Period, day_of_ms, epoch_ms, instant, ms_of, time_of_ms
 from tests.support.settings import spark_settings
 
 
@@ -17,7 +17,13 @@ def test_conversions_ignore_the_session_time_zone(spark, zone, text):
     assert tuple(found) == (moment, moment.date(), epoch_ms(moment))
 
 
-def test_milliseconds_beyond_the_calendar_are_null(spark):
+@pytest.mark.parametrize("ms", [1_709_251_200_000_000, MAX_MS, -MAX_MS])
+def test_times_beyond_the_year_9999_are_kept(spark, ms):
+    rows = spark.range(1).withColumn("ms", F.lit(ms))
+    assert tuple(rows.select(ms_of(time_of_ms("ms")), F.unix_date(day_of_ms("ms"))).first()) == (ms, ms // MS_PER_DAY)
+
+
+def test_milliseconds_that_no_timestamp_holds_are_null(spark):
     rows = spark.range(1).withColumns({"greatest": F.lit(2**63 - 1), "least": F.lit(-(2**63))})
     found = rows.select(time_of_ms("greatest"), day_of_ms("least")).first()
     assert tuple(found) == (None, None)
