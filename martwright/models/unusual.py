@@ -7,10 +7,7 @@ negative logarithm of that frequency.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.models.traits import TRAITS, payments_with_traits
@@ -23,23 +20,21 @@ from martwright.sources.scratch import materialise
 
 # The peers' habits weigh as much as this many payments of the customer's own.
 PEER_WEIGHT = 5
-# A trait's values are hashed to this many codes, which bounds the size of anyone's habits.
-CODES_PER_TRAIT = 4096
 SCORE_SCALE = 10**6
 
+PAYER = ("customer_id", "customer_type")
+TRAIT_VALUE = ("trait", "value")
+
 
 def unusual_payments(spark: SparkSession, source: Source) -> DataFrame:
     """Every payment with a score of how unusual it is for its customer, the trait most to blame, and its rank."""
-    payments = materialise(_coded_payments(Inputs.of(spark, source))).rows
-    compared = _with_habits(_with_habits(payments, payments, "customer_id", "own"), payments, "customer_type", "peer")
-    surprises = compared.withColumns({trait: _surprise(index) for index, trait in enumerate(TRAITS)})
-    most_surprising = F.greatest(*(F.expr(f"struct({trait} AS surprise, '{trait}' AS trait)") for trait in TRAITS))
-    scored = surprises.select(
-        "lifecycle_id",
-        "customer_id",
-        "customer_type",
-        (reduce(add, map(F.col, TRAITS)) * SCORE_SCALE).cast("bigint").alias("points"),
-        most_surprising["trait"].alias("main_reason"),
+    payments = materialise(_described_payments(Inputs.of(spark, source))).rows
+    traits = payments.unpivot(["lifecycle_id", *PAYER], list(TRAITS), *TRAIT_VALUE)
+    surprises = _surprises(materialise(traits.groupBy(*PAYER, *TRAIT_VALUE).count()).rows)
+    scored = (
+        lookup_join(traits, surprises, [*PAYER, *TRAIT_VALUE], nulls_match=True)
+        .groupBy("lifecycle_id", *PAYER)
+        .agg(F.sum("points").alias("points"), F.max(F.struct("points", "trait"))["trait"].alias("main_reason"))
     )
     return with_preceding(scored, [], [-F.col("points"), "lifecycle_id"], ahead=Sum(F.lit(1))).select(
         "lifecycle_id",
@@ -51,29 +46,24 @@ def unusual_payments(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _coded_payments(inputs: Inputs) -> DataFrame:
-    """Each payment with the customer's type at the time and, in ``codes``, one number for each trait's value."""
-    codes = (F.pmod(F.hash(trait), CODES_PER_TRAIT) + index * CODES_PER_TRAIT for index, trait in enumerate(TRAITS))
-    described = payments_with_traits(inputs.read("event_store")).select(
-        "lifecycle_id", "customer_id", RECEIVED, *ATTRIBUTES, F.array(*codes).alias("codes")
-    )
-    profiled = with_profile(described, inputs.read("customer_profiles"))
-    return profiled.select("lifecycle_id", "customer_id", "customer_type", "codes")
-
+def _described_payments(inputs: Inputs) -> DataFrame:
+    """Each payment with its traits and the customer's type at the time."""
+    described = payments_with_traits(inputs.read("event_store"))
+    narrow = described.select("lifecycle_id", "customer_id", RECEIVED, *ATTRIBUTES, *TRAITS)
+    return with_profile(narrow, inputs.read("customer_profiles")).select("lifecycle_id", *PAYER, *TRAITS)
 
-def _with_habits(rows: DataFrame, history: DataFrame, key: str, whose: str) -> DataFrame:
-    """Add the number of the key's ``payments`` in the history and, for each trait, how many of them are ``alike``."""
-    per_code = history.select(key, F.explode("codes").alias("code")).groupBy(key, "code").count()
-    habits = per_code.groupBy(key).agg(
-        (F.sum("count") / len(TRAITS)).alias(f"{whose}_payments"),
-        F.map_from_entries(F.collect_list(F.struct("code", "count"))).alias("habits"),
-    )
-    alike = F.array(*(F.expr(f"habits[codes[{index}]]") for index in range(len(TRAITS))))
-    return lookup_join(rows, habits, [key], nulls_match=True).withColumn(f"{whose}_alike", alike).drop("habits")
 
+def _surprises(counts: DataFrame) -> DataFrame:
+    """The ``points`` for each value of each payer's traits, given how many payments have it.
 
-def _surprise(trait_index: int) -> Column:
-    """The payment itself is left out of its customer's habit. Without a customer it is judged by its peers alone."""
-    peer_habit = f"peer_alike[{trait_index}] / peer_payments"
-    own_habit = f"(own_alike[{trait_index}] - 1 + {PEER_WEIGHT} * {peer_habit}) / (own_payments - 1 + {PEER_WEIGHT})"
-    return F.expr(f"-ln(if(customer_id IS NULL, {peer_habit}, {own_habit}))")
+    The payment itself is left out of its customer's habit. Without a customer it is judged by its peers alone.
+    """
+    compared = counts.drop("count")
+    for whose, key in (("own", "customer_id"), ("peer", "customer_type")):
+        for name, keys in ((f"{whose}_alike", [key, *TRAIT_VALUE]), (f"{whose}_payments", [key, "trait"])):
+            sums = counts.groupBy(keys).agg(F.sum("count").alias(name))
+            compared = lookup_join(compared, sums, keys, nulls_match=True)
+    peer_habit = F.col("peer_alike") / F.col("peer_payments")
+    own_habit = (F.col("own_alike") - 1 + PEER_WEIGHT * peer_habit) / (F.col("own_payments") - 1 + PEER_WEIGHT)
+    surprise = -F.ln(F.when(F.isnull("customer_id"), peer_habit).otherwise(own_habit))
+    return compared.select(*PAYER, *TRAIT_VALUE, F.rint(surprise * SCORE_SCALE).cast("bigint").alias("points"))

@@ -189,6 +189,13 @@ def test_a_payment_is_judged_by_its_own_customers_habits(spark, inputs_of):
     assert_same_rows(most_unusual.collect(), [(99, "amount_size")])
 
 
+def test_an_unseen_value_is_never_taken_for_a_familiar_one(spark, inputs_of):
+    usual = [event(number, "2024-01-01", customer_id=1, channel_type="mobile") for number in range(50)]
+    unseen = event(99, "2024-01-01", customer_id=1, channel_type="kiosk_9712")
+    found = unusual_payments(spark, inputs_of(event_store=[*usual, unseen])).where("unusual_rank = 1")
+    assert_same_rows(found.select("lifecycle_id", "main_reason").collect(), [(99, "channel_type")])
+
+
 def test_unusual_scores_equal_a_plain_count_of_habits(spark, awkward_dir):
     found = unusual_payments(spark, awkward_dir).collect()
     described = payments_with_traits(Inputs(spark, awkward_dir).read("event_store")).collect()
