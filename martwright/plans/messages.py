@@ -5,23 +5,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.predicates import is_true
 from martwright.functions.times import time_of_micros
 from martwright.sources.schemas import AMOUNT
 
 AMOUNT_PATTERN = r"\A-?[0-9]{1,16}(\.[0-9]{1,2})?\z"
-TIME_PATTERN = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
-ZONE_PATTERN = r"(Z|[+-]\d\d(:?\d\d)?)"
+# The groups are the time up to the minute, the seconds and the zone.
+TIME_PATTERN = r"\A(\d{4}-\d\d-\d\d[T ]\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?\z"
+
+# A body beyond these limits is quarantined as malformed; without them one message could exhaust a task's stack.
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNestingDepth": "2000",
+    "maxNumLen": "100000",
+}
+
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+def _scalar_type(value: Column) -> Column:
+    """Null for lists and objects, since working out the type of a deeply nested one would overflow the stack."""
+    is_scalar = value.try_cast("array<boolean>").isNull() & value.try_cast("map<string, boolean>").isNull()
+    return F.when(is_scalar, F.schema_of_variant(value))
 
 
 def _integer(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    return F.when(_scalar_type(value) == "BIGINT", value.try_cast("bigint"))
 
 
 def _text(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    return F.when(_scalar_type(value) == "STRING", value.try_cast("string"))
 
 
 def _amount(value: Column) -> Column:
@@ -32,8 +43,8 @@ def _amount(value: Column) -> Column:
 def _time(value: Column) -> Column:
     """An ISO 8601 time in UTC, which is also assumed if it names no zone."""
     text = _text(value)
-    has_zone, lacks_zone = text.rlike(rf"{TIME_PATTERN}{ZONE_PATTERN}\z"), text.rlike(rf"{TIME_PATTERN}\z")
-    zoned = F.when(has_zone, text).when(lacks_zone, F.concat(text, F.lit("Z")))
+    minute, seconds, zone = (F.nullif(F.regexp_extract(text, TIME_PATTERN, group), F.lit("")) for group in (1, 2, 3))
+    zoned = F.concat(minute, F.coalesce(seconds, F.lit(":00")), F.coalesce(zone, F.lit("Z")))
     return time_of_micros(F.unix_micros(zoned.try_cast("timestamp_ltz")))
 
 
@@ -81,5 +92,5 @@ def _with_fields(inbox: DataFrame) -> DataFrame:
 
 
 def _is_unreadable(name: str) -> Column:
-    is_given = is_true(F.schema_of_variant(F.col(f"fields.{name}")) != "VOID")
-    return is_given & F.isnull(name)
+    given = F.col(f"fields.{name}")
+    return given.isNotNull() & ~F.is_variant_null(given) & F.isnull(name)

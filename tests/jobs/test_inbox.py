@@ -13,6 +13,10 @@ FAULTS = {
     VALID: None,
     f" {VALID}\n": None,
     '{"event_id": 1, "event_type": "", "amount": null, "extra": {"a": 1, "a": 2}}': None,
+    VALID.replace("}", f', "extra": {"9" * 50_000}}}'): None,
+    VALID.replace("}", f', "extra": {"[" * 1_900}{"]" * 1_900}}}'): None,
+    VALID.replace("}", f', "amount": {"[" * 1_900}{"]" * 1_900}}}'): "bad_amount",
+    VALID.replace("}", f', "amount": {"[" * 90_000}{"]" * 90_000}}}'): "malformed",
     f"{VALID} and more": "malformed",
     f'{VALID}, "extra": 0': "malformed",
     f"{VALID}, {VALID}": "malformed",
@@ -41,6 +45,8 @@ def test_times_are_read_as_utc(spark):
         "2024-03-01T09:30:00.250Z": at("2024-03-01 09:30:00.250"),
         "2024-03-01T09:30:00+02:00": at("2024-03-01 07:30"),
         "2024-03-01T09:30:00": at("2024-03-01 09:30"),
+        "2024-03-01T09:30Z": at("2024-03-01 09:30"),
+        "2024-03-01T09:30-0100": at("2024-03-01 10:30"),
         "2024-02-30T09:30:00Z": None,
         "2024": None,
         "now": None,
