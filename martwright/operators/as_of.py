@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martwright.functions.predicates import all_present
 from martwright.operators.joins import lookup_join
 from martwright.operators.running import Last, with_preceding
+from martwright.sources.scratch import materialise
 
 CROWDED_ABOVE = 100
 
@@ -26,16 +27,21 @@ def as_of_join(
     """Give each row, in the struct ``into``, its key's last version that is not later than the row.
 
     Each order is an integer time and an integer id; of versions with equal times the highest id wins.
-    Null keys and times match nothing. While every key has few versions this is a plain lookup. Otherwise rows
-    and versions are merged into one timeline, so that the cost is their sum and not their product.
+    Null keys and times match nothing. For a key with few versions this is a plain lookup. The rows and versions of
+    the other keys are merged into one timeline, so that their cost is their sum and not their product.
     """
     timed = rows.withColumns({"_time": row_order[0], "_id": row_order[1]})
     content = F.struct(*(column for column in versions.columns if column not in on)).alias("_version")
     placed = versions.select(*on, version_order[0].alias("_time"), version_order[1].alias("_id"), content)
     usable = placed.where(all_present(*on, "_time"))
-    crowded_keys = usable.groupBy(*on).count().where(F.col("count") > crowded_above)
-    join = _by_lookup if crowded_keys.isEmpty() else _by_timeline
-    return join(timed, usable, on).withColumnRenamed("_in_force", into).drop("_time", "_id")
+    crowded_keys = usable.groupBy(*on).count().where(F.col("count") > crowded_above).drop("count")
+    if crowded_keys.isEmpty():
+        joined = _by_lookup(timed, usable, on)
+    else:
+        sides, crowded = (materialise(timed).rows, usable), materialise(crowded_keys).rows
+        few, many = ([lookup_join(side, crowded, on, how) for side in sides] for how in ("left_anti", "left_semi"))
+        joined = _by_lookup(*few, on).unionByName(_by_timeline(*many, on))
+    return joined.withColumnRenamed("_in_force", into).drop("_time", "_id")
 
 
 def _by_lookup(rows: DataFrame, versions: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Rows are placed in cells by key, amount band and time block. A band is as wide as the allowed range of
 amounts and a block at least as long as the allowed wait, so a row's followers lie in four cells. A cell
-with few rows on either side is joined directly. Cells that are crowded on both sides are searched with running
+whose two sides make few pairs is joined directly. The crowded cells, however lopsided, are searched with running
 minimums, which gives the same answer without forming pairs.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.constants import count_at_most
-from martwright.operators.joins import lookup_join
+from martwright.operators.joins import lookup_join, matching
 from martwright.operators.running import Min, with_preceding
 from martwright.sources.scratch import materialise
 
@@ -36,7 +36,7 @@ def shortest_waits(
 
     Both sides have the ``keys``, an integer ``time`` and a positive integer ``amount``; leads also have a
     unique ``id``. A follower has the lead's keys, comes later by at most ``max_wait`` and has from
-    ``min_share`` of the lead's amount up to all of it.
+    ``min_share`` of the lead's amount up to all of it. A cell is crowded above ``crowded_above`` squared pairs.
     """
     block_bits = max_wait.bit_length()
     place = {
@@ -46,7 +46,7 @@ def shortest_waits(
     cell = [*keys, *place]
     placed = followers.select(*keys, "time", "amount").withColumns(place)
     probes = _probes(leads.withColumns(place), min_share)
-    crowded = materialise(_crowds(probes, cell, crowded_above).intersect(_crowds(placed, cell, crowded_above)))
+    crowded = materialise(_crowded_cells(probes, placed, cell, crowded_above))
 
     if crowded.count:
         found = _by_joining(probes, lookup_join(placed, crowded.rows, cell, "left_anti"), cell)
@@ -83,7 +83,16 @@ def _probes(leads: DataFrame, min_share: Fraction) -> DataFrame:
     )
 
 
-def _crowds(rows: DataFrame, cell: Sequence[str], above: int) -> DataFrame:
+def _crowded_cells(probes: DataFrame, followers: DataFrame, cell: Sequence[str], above: int) -> DataFrame:
+    """Such a cell has more than ``above`` rows on at least one side, so only those cells are counted."""
+    suspects = _large_cells(probes, cell, above).union(_large_cells(followers, cell, above))
+    sides = probes.select(*cell, F.lit(True).alias("is_probe")).union(followers.select(*cell, F.lit(False)))
+    pairs = F.count_if("is_probe").cast("double") * F.count_if(~F.col("is_probe"))
+    counted = matching(sides, suspects, cell).groupBy(*cell).agg(pairs.alias("pairs"))
+    return counted.where(F.col("pairs") > above**2).drop("pairs")
+
+
+def _large_cells(rows: DataFrame, cell: Sequence[str], above: int) -> DataFrame:
     """The cells that seem to hold more than ``above`` rows. A sample will do, as it only chooses the method."""
     share = DRAWS_PER_CROWD / max(above, DRAWS_PER_CROWD)
     return rows.sample(share, seed=0).groupBy(*cell).count().where(F.col("count") > above * share).drop("count")

@@ -9,38 +9,67 @@ from martwright.functions.times import floor_div
 from martwright.operators.joins import lookup_join
 from martwright.sources.scratch import Written, materialise, read_together
 
+MAX_HOPS_PER_PASS = 16
+
 
 def follow_trails(transfers: DataFrame, max_wait: int) -> DataFrame:
     """The transfers on any trail, each with the fewest ``hops`` of a trail that ends with it.
 
     ``transfers`` has a unique ``id``, a ``source``, a ``target``, an integer ``time`` and ``is_start``. A trail
     begins with a start and goes on with any transfer from the last target that is later, by at most ``max_wait``.
-    The transfers are stored in time order, so the late passes of a few long trails read little of them.
+
+    While the search widens, each pass goes one hop and drops what was reached before. Once it narrows, each pass goes
+    twice as far as the last. The transfers are stored in time order, so a pass opens only the files within its reach.
     """
-    stored = materialise(transfers.withColumn("slot", floor_div("time", max_wait)).sortWithinPartitions("slot")).rows
-    levels = [_level(stored.where("is_start"), hops=1)]
-    while (frontier := levels[-1]).count:
-        in_reach = F.col("slot").between(frontier.measures["first_slot"], frontier.measures["last_slot"] + 1)
-        nearby = lookup_join(stored.where(in_reach), _arrivals(frontier.rows), ["source", "slot"], "inner")
-        onward = nearby.where(f"first_in_slot < time OR time - last_before_slot <= {max_wait}")
-        unseen = onward.join(read_together(levels).where(in_reach).select("id"), "id", "left_anti")
-        levels.append(_level(unseen, hops=len(levels) + 1))
-    return read_together(levels).drop("slot")
+    stored = materialise(transfers.withColumn("slot", floor_div("time", max_wait)).orderBy("slot")).rows
+    hops, stride = 1, 1
+    passes = [_record(stored.where("is_start").withColumn("hops", F.lit(hops)), hops)]
+    while (front := passes[-1].measures)["width"]:
+        in_reach = F.col("slot").between(front["first_slot"], front["last_slot"] + stride)
+        unseen = stored.where(in_reach).join(read_together(passes).where(in_reach).select("id"), "id", "left_anti")
+        reached = _advance(passes[-1].rows.where(F.col("hops") == hops), unseen, hops, stride, max_wait)
+        hops += stride
+        passes.append(_record(reached, hops))
+        stride = min(2 * stride, MAX_HOPS_PER_PASS) if passes[-1].measures["width"] <= front["width"] else 1
+    return read_together(passes).drop("slot")
 
 
-def _level(reached: DataFrame, hops: int) -> Written:
-    numbered = reached.select("id", "target", "time", "slot", F.lit(hops).alias("hops"))
-    return materialise(numbered, first_slot=F.min("slot"), last_slot=F.max("slot"))
+def _record(reached: DataFrame, hops: int) -> Written:
+    """Write one pass, and measure its front: the transfers that took all the ``hops`` so far."""
+    slot = F.when(F.col("hops") == hops, F.col("slot"))
+    rows = reached.select("id", "target", "time", "slot", "hops")
+    return materialise(rows, width=F.count(slot), first_slot=F.min(slot), last_slot=F.max(slot))
 
 
-def _arrivals(reached: DataFrame) -> DataFrame:
-    """Per account and slot, the first arrival in the slot and the last in the slot before.
+def _advance(front: DataFrame, transfers: DataFrame, hops: int, stride: int, max_wait: int) -> DataFrame:
+    """The transfers within ``stride`` hops of the front, each with its fewest ``hops``.
 
-    These two decide whether any arrival precedes a transfer closely enough, so transfers into an account
-    are never paired with those out of it.
+    Per account, slot and number of hops, only the first arrival in the slot and the last in the slot before are kept.
+    These two decide whether any arrival precedes a transfer closely enough, so transfers into an account are never
+    paired with those out of it.
     """
-    seen_from = reached.selectExpr("target AS source", "time", "posexplode(array(slot, slot + 1)) AS (ahead, slot)")
-    return seen_from.groupBy("source", "slot").agg(
-        F.expr("min(time) FILTER (WHERE ahead = 0) AS first_in_slot"),
-        F.expr("max(time) FILTER (WHERE ahead = 1) AS last_before_slot"),
+    place = ["source", "slot"]
+    follows = F.expr(f"first_in_slot < time OR time - last_before_slot <= {max_wait}")
+    arrivals = _merged(front, *_arrival("hops"))
+    for newest in range(hops, hops + stride - 1):
+        onward = lookup_join(arrivals, transfers, place, condition=follows & (F.col("hops") == newest))
+        arrivals = _merged(onward, "source, slot, hops, first_in_slot, last_before_slot", *_arrival("hops + 1"))
+    reached = lookup_join(transfers, arrivals, place, "inner", condition=follows)
+    return reached.groupBy("id", "target", "time", "slot").agg((F.min("hops") + 1).alias("hops"))
+
+
+def _arrival(hops: str) -> tuple[str, str]:
+    """A transfer as an arrival, seen from its own slot and from the next."""
+    return (
+        f"target AS source, slot, {hops} AS hops, time AS first_in_slot, NULL AS last_before_slot",
+        f"target AS source, slot + 1 AS slot, {hops} AS hops, NULL AS first_in_slot, time AS last_before_slot",
+    )
+
+
+def _merged(rows: DataFrame, *arrivals: str) -> DataFrame:
+    listed = rows.select(F.inline(F.array(*(F.expr(f"struct({fields})") for fields in arrivals))))
+    return (
+        listed.where("source IS NOT NULL")
+        .groupBy("source", "slot", "hops")
+        .agg(F.min("first_in_slot").alias("first_in_slot"), F.max("last_before_slot").alias("last_before_slot"))
     )

@@ -3,6 +3,7 @@ from random import Random
 
 import pytest
 
+from martwright.operators import followers as operator
 from martwright.operators.followers import shortest_waits
 from tests.support.compare import assert_same_rows
 from tests.support.tables import frame
@@ -36,6 +37,24 @@ def test_waits_equal_those_over_all_pairs(spark, as_if_large, crowded_above, max
     assert_same_rows(found.select("id", "wait").collect(), expected)
 
 
+@pytest.mark.parametrize("sizes", [(600, 40_000), (40_000, 600)], ids=["few leads", "few followers"])
+def test_a_lopsided_cell_forms_no_pairs(spark, monkeypatch, sizes):
+    join, joined_rows = operator._by_joining, []
+
+    def join_and_count(*sides):
+        joined_rows.append(join(*sides).count())
+        return join(*sides)
+
+    def in_one_cell(size: int, first: int):
+        return spark.range(size).selectExpr("id", "'hot' AS key", f"{first} + id AS time", "100L AS amount")
+
+    monkeypatch.setattr(operator, "_by_joining", join_and_count)
+    found = shortest_waits(in_one_cell(sizes[0], 0), in_one_cell(sizes[1], 500), ["key"], 60_000, Fraction(4, 5))
+    expected = [(lead, max(500 - lead, 1)) for lead in range(min(sizes[0], 499 + sizes[1]))]
+    assert_same_rows(found.select("id", "wait").collect(), expected)
+    assert joined_rows == [0]
+
+
 def test_the_share_must_leave_a_range(spark):
     rows = frame(spark, SCHEMA, [])
     with pytest.raises(ValueError, match="min_share"):

@@ -47,3 +47,12 @@ def test_trails_equal_a_search_over_all_pairs(spark):
     rows = frame(spark, "id bigint, source bigint, target bigint, time bigint, is_start boolean", transfers)
     assert max(hops.values()) > 4
     assert_same_rows(follow_trails(rows, max_wait).select("id", "hops").collect(), hops.items())
+
+
+def test_a_long_trail_takes_far_fewer_passes_than_hops(spark, written_plans):
+    chain = [(step, step, step + 1, step * 5, step == 0) for step in range(200)]
+    shortcut = (999, 100, 102, 501, False)
+    rows = frame(spark, "id bigint, source bigint, target bigint, time bigint, is_start boolean", [*chain, shortcut])
+    expected = [*((step, step + 1 - (step >= 102)) for step in range(200)), (999, 101)]
+    assert_same_rows(follow_trails(rows, max_wait=9).select("id", "hops").collect(), expected)
+    assert len(written_plans) < 25
