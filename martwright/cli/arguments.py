@@ -44,6 +44,7 @@ OPTIONS = {
     "--end": {"type": date.fromisoformat, "required": True, "help": "the day after the period"},
     "--before": {"type": date.fromisoformat, "required": True, "help": "the first day to leave alone"},
     "--since": {"type": utc_time, "required": True, "help": "a time before the start of every running job and reader"},
+    "--secret-file": {"type": Path, "required": True, "help": "a file with the secret that keys the pseudonyms"},
     "--every": {"help": "an interval such as '1 minute' (default: work off what has arrived and stop)"},
     "--files-per-batch": {"type": int, "help": "the most input files in one micro-batch"},
     "--version": {"type": int, "help": "read the warehouse as it was after this commit (default: the newest)"},
@@ -54,6 +55,7 @@ OPTIONS = {
 }
 COMMANDS = {
     commands.adopt: (),
+    commands.publish: (),
     commands.run: ("--shape", "--report", "--clock", "--first-day", "--min-kept-share"),
     commands.run_all: ("--clock", "--min-kept-share"),
     commands.backfill: ("--shape", "--report", "--clock", "--start", "--end"),
@@ -65,6 +67,8 @@ COMMANDS = {
     commands.deduplicate: (),
     commands.validate: (),
     commands.merge_profiles: ("--clock",),
+    commands.erase: ("--clock",),
+    commands.refresh_dev: ("--secret-file",),
     commands.stream: ("stream", "--every", "--files-per-batch"),
     commands.table: ("table", "--version", "--output"),
     commands.sql: ("statement", "--version", "--output"),

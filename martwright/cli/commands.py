@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 
 from martwright.catalog import QUERIES, settings_of
 from martwright.functions.times import Period
-from martwright.jobs import event_store, inbox, maintenance
+from martwright.jobs import erasure, event_store, inbox, maintenance, masking, publication
 from martwright.jobs.definitions import CONTROL, DAILY_REPORT, SUMMED_REPORT, WIDE_REPORT, Report
 from martwright.jobs.environments import Deployment, as_of
 from martwright.jobs.export import export_monthly_figures
+from martwright.jobs.payment_flags import PAYMENT_FLAGS
 from martwright.jobs.profile_history import PROFILE_HISTORY, merge_profile_changes
 from martwright.jobs.rebuild import adopt_existing, run_report, run_reports
 from martwright.session import build_session
@@ -45,6 +46,8 @@ TABLES = {
         event_store.UNIQUE_EVENTS,
         event_store.CLEAN_EVENTS,
         event_store.FAULTY_EVENTS,
+        erasure.ERASURE_LOG,
+        PAYMENT_FLAGS,
         PROFILE_HISTORY,
         *(stream.result for stream in STREAMS.values()),
     )
@@ -56,15 +59,16 @@ class Call:
     """The arguments of one command, the environment that they name, and its tables when the command began."""
 
     arguments: Namespace
+    deployment: Deployment
     files: Inputs
     warehouse: Warehouse
     snapshot: Snapshot
 
     @classmethod
     def of(cls, arguments: Namespace) -> Call:
-        locations = Deployment.from_json(arguments.deployment.read_text()).locations(arguments.project_id)
-        files, warehouse = locations.open(build_session())
-        return cls(arguments, files, warehouse, warehouse.snapshot(vars(arguments).get("version")))
+        deployment = Deployment.from_json(arguments.deployment.read_text())
+        files, warehouse = deployment.locations(arguments.project_id).open(build_session())
+        return cls(arguments, deployment, files, warehouse, warehouse.snapshot(vars(arguments).get("version")))
 
     @property
     def inputs(self) -> Inputs:
@@ -81,7 +85,7 @@ class Call:
     @property
     def report(self) -> Report:
         shape = SHAPES[vars(self.arguments).get("shape", "standard")]
-        return replace(shape, name=self.arguments.report).configured(self.files) if self.arguments.report else shape
+        return replace(shape, name=self.arguments.report).configured(self.inputs) if self.arguments.report else shape
 
 
 def adopt(call: Call) -> None:
@@ -89,6 +93,14 @@ def adopt(call: Call) -> None:
     adopt_existing(call.files, call.warehouse)
 
 
+def publish(call: Call) -> None:
+    """Publish the mart and the run log as views in the environment's namespace, which every run then updates."""
+    namespace = call.deployment.locations(call.arguments.project_id).namespace
+    if not namespace:
+        raise ValueError("the deployment file names no namespace for this environment")
+    publication.publish(call.warehouse, namespace)
+
+
 def run(call: Call) -> None:
     """Rebuild one report's window and log the run."""
     report = replace(call.report, min_kept_share=call.arguments.min_kept_share)
@@ -100,7 +112,7 @@ def run(call: Call) -> None:
 def run_all(call: Call) -> None:
     """Rebuild every report in report_specs."""
     share = call.arguments.min_kept_share
-    reports = [replace(report, min_kept_share=share) for report in Report.all_configured(call.files)]
+    reports = [replace(report, min_kept_share=share) for report in Report.all_configured(call.inputs)]
     run_reports(call.inputs, call.warehouse, reports, call.clock)
 
 
@@ -132,7 +144,7 @@ def export(call: Call) -> None:
 
 def load_messages(call: Call) -> None:
     """Load the inbox's new events and quarantine its bad messages."""
-    inbox.load_messages(call.files, call.warehouse).groupBy("disposition").count().show()
+    inbox.load_messages(replace(call.inputs, added={}), call.warehouse).groupBy("disposition").count().show()
 
 
 def deduplicate(call: Call) -> None:
@@ -147,7 +159,21 @@ def validate(call: Call) -> None:
 
 def merge_profiles(call: Call) -> None:
     """Merge the profile changes ingested since the last merge, and before today, into the customer history."""
-    merge_profile_changes(call.files, call.warehouse, call.clock.date())
+    merge_profile_changes(call.inputs, call.warehouse, call.clock.date())
+
+
+def erase(call: Call) -> None:
+    """Erase the personal data of the customers who were deleted before today."""
+    erasure.erase_deleted_customers(call.files, call.warehouse, call.clock.date())
+
+
+def refresh_dev(call: Call) -> None:
+    """Replace the development warehouse's content with a masked copy of production."""
+    if call.deployment.locations(call.arguments.project_id) is not call.deployment.dev:
+        raise ValueError("only a development project can be refreshed")
+    files, production = call.deployment.prod.open(call.warehouse.spark)
+    secret = call.arguments.secret_file.read_text().strip()
+    masking.refresh_development(as_of(files, production.snapshot()), call.warehouse, secret)
 
 
 def stream(call: Call) -> None:

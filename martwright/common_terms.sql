@@ -14,6 +14,11 @@ payments AS (
     QUALIFY row_number() OVER (
         PARTITION BY lifecycle_id ORDER BY event_occurred_at DESC NULLS LAST, event_id DESC, ingest_ts DESC) = 1
 ),
+last_of_types AS (
+    SELECT * FROM typed_events
+    QUALIFY row_number() OVER (
+        PARTITION BY type, lifecycle_id ORDER BY event_occurred_at DESC NULLS LAST, event_id DESC, ingest_ts DESC) = 1
+),
 payment_rules AS (
     SELECT DISTINCT lifecycle_id, is_fraud, rule_name
     FROM (SELECT lifecycle_id, is_fraud, unnest(triggered_rules) AS rule_name FROM payments)
@@ -52,10 +57,27 @@ next_losses AS (
     FROM manual_auths JOIN next_window w ON ingest_ts >= w.start_time AND ingest_ts < w.end_time
     GROUP BY lifecycle_id
 ),
+next_flags AS (
+    SELECT lifecycle_id, if(row_number() OVER (
+        PARTITION BY customer_id, beneficiary_id ORDER BY event_received_at, lifecycle_id) = 1, 'Y', 'N') AS flag
+    FROM (
+        SELECT * FROM initiations WHERE lifecycle_id IS NOT NULL AND ingest_ts < '2024-07-01'
+        QUALIFY row_number() OVER (
+            PARTITION BY lifecycle_id ORDER BY event_occurred_at DESC NULLS LAST, event_id DESC, ingest_ts DESC) = 1
+    )
+    WHERE customer_id IS NOT NULL AND beneficiary_id IS NOT NULL AND event_received_at IS NOT NULL
+),
+next_profiles AS (
+    SELECT p.lifecycle_id AS profiled_id, c AS profile
+    FROM next_payments p JOIN customer_profiles c
+      ON c.customer_id = p.customer_id AND c.valid_from <= p.received AND c.ingest_ts < '2024-07-01'
+    QUALIFY row_number() OVER (PARTITION BY p.lifecycle_id ORDER BY valid_from DESC, change_id DESC) = 1
+        AND NOT is_deleted
+),
 next_mart_rows AS (
     SELECT 'Daily_KPI_Report' AS report_name, received AS create_timestamp, entity, portfolio, risk_channel,
-           payment_class, portfolio AS final_portfolio, channel_type, payment_source, outcome_decision, country_code,
-           customer_type, CAST(NULL AS VARCHAR) AS new_beneficiary_flag, receiver_transaction_currency,
+           payment_class, coalesce(profile.portfolio, portfolio) AS final_portfolio, channel_type, payment_source,
+           outcome_decision, country_code, customer_type, flag AS new_beneficiary_flag, receiver_transaction_currency,
            sender_transaction_currency, transaction_type,
            CAST(round(CAST(amount AS DECIMAL(24, 2)) * usd_rate, 2) AS DECIMAL(28, 2)) AS transaction_amount_usd,
            CAST(1 AS BIGINT) AS count_of_payments, loss_amt AS mnly_auth_loss_amt,
@@ -64,6 +86,8 @@ next_mart_rows AS (
     FROM next_payments
     LEFT JOIN rates_in_force USING (sender_transaction_currency, received_date)
     LEFT JOIN next_losses USING (lifecycle_id)
+    LEFT JOIN next_flags USING (lifecycle_id)
+    LEFT JOIN next_profiles ON profiled_id IS NOT DISTINCT FROM lifecycle_id
     LEFT JOIN office_channels ON lookup_key = office_id
 ),
 next_mart AS (
@@ -86,7 +110,8 @@ checked_messages AS (
            CASE WHEN regexp_full_match(doc -> 'lifecycle_id', '-?\d+') THEN TRY_CAST(doc ->> 'lifecycle_id' AS BIGINT)
            END AS lifecycle_id,
            CASE WHEN json_type(doc, 'event_type') = 'VARCHAR' THEN doc ->> 'event_type' END AS event_type,
-           TRY_CAST(doc ->> 'event_occurred_at' AS TIMESTAMP) AS event_occurred_at,
+           TRY_CAST(regexp_replace(doc ->> 'event_occurred_at', '(T\d\d:\d\d)Z', '\1:00Z') AS TIMESTAMP)
+               AS event_occurred_at,
            CASE WHEN regexp_full_match(doc -> 'event_received_at', '-?\d+')
                 THEN TRY_CAST(doc ->> 'event_received_at' AS BIGINT) END AS event_received_at,
            CASE WHEN regexp_full_match(doc -> 'amount', '"-?\d{1,16}(\.\d\d?)?"')

@@ -17,12 +17,12 @@ from martwright.plans.steps import (
     EVERY_CHANNEL,
     SCREENING_DECISION,
     SCREENING_STAGES,
-    Derive,
     Extracts,
     RollUp,
     Run,
     Step,
     add_alert_state,
+    add_final_portfolio,
     add_fraud_outcome,
     add_losses,
     add_new_beneficiary_flag,
@@ -86,10 +86,11 @@ SUMMED_MART = MartTable(
     ),
     time_column="create_date",
 )
+MARTS = (RULE_MART, SUMMED_MART)
 INHERITED_TABLES = {"rule_mart": RULE_MART, "report_control": CONTROL}
 CORE_COLUMNS = tuple(schemas.RULE_MART.names)
 
-STANDARD_STEPS = (add_losses, add_usd_amount, EVERY_CHANNEL, Derive({"final_portfolio": "portfolio"}))
+STANDARD_STEPS = (add_losses, add_new_beneficiary_flag, add_usd_amount, add_final_portfolio, EVERY_CHANNEL)
 WIDE_STEPS = (
     Extracts(
         {
@@ -102,9 +103,9 @@ WIDE_STEPS = (
     add_losses,
     add_alert_state,
     add_fraud_outcome,
+    add_new_beneficiary_flag,
     add_usd_amount,
     CURRENT_CHANNEL,
-    add_new_beneficiary_flag,
     add_profile,
 )
 SUMMED_STEPS = (
@@ -123,6 +124,10 @@ class MissingWatermark(LookupError):
     """The report has never completed a run and names no first day."""
 
 
+class ClockBehind(ValueError):
+    """The clock is before the watermark or the first day, so the run would delete days that it does not rebuild."""
+
+
 @dataclass(frozen=True)
 class Report:
     """What a report extracts, how it enriches it and where it writes.
@@ -143,14 +148,17 @@ class Report:
 
     @property
     def writer(self) -> str:
-        return self.mart.writer(self.name)
+        """The name under which every job commits that changes the report, so that no two of them interleave."""
+        return f"report/{self.name}"
 
     def next_window(self, control: DataFrame, clock: datetime) -> Period:
         """From the lookback before the watermark, or else from the first day, until the clock's day begins."""
-        watermark = watermark_day(control, self.name)
+        watermark = watermark_day(control, self.name, [mart.name for mart in MARTS if mart.name != self.mart.name])
         start = watermark - timedelta(days=self.lookback_days) if watermark else self.first_day
         if start is None:
             raise MissingWatermark(f"{self.name} has no completed run to continue from")
+        if clock.date() < (earliest := max(start, watermark or start)):
+            raise ClockBehind(f"{self.name} cannot run at {clock}, which is before {earliest}")
         return Period(start, clock.date())
 
     def mart_rows(self, run: Run) -> DataFrame:

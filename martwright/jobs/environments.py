@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from martwright.jobs.definitions import INHERITED_TABLES
 from martwright.jobs.inbox import LOADED_EVENTS
+from martwright.jobs.stored_inputs import stored_inputs
 from martwright.plans.control import ENVIRONMENT_PIECE
 from martwright.sources.inputs import Inputs, Source
 from martwright.warehouse.commits import Snapshot, Warehouse
@@ -17,12 +18,16 @@ from martwright.warehouse.commits import Snapshot, Warehouse
 
 @dataclass(frozen=True)
 class Locations:
-    """One environment's input folder and warehouse, and the inputs that live ``elsewhere`` or in the ``catalog``."""
+    """One environment's input folder and warehouse, and the inputs that live ``elsewhere`` or in the ``catalog``.
+
+    ``namespace`` is the database of Spark's catalog in which its mart and run log are published.
+    """
 
     inputs: Source
     warehouse: str
     elsewhere: Mapping[str, str] = field(default_factory=dict)
     catalog: Mapping[str, str] = field(default_factory=dict)
+    namespace: str | None = None
 
     def open(self, spark: SparkSession) -> tuple[Inputs, Warehouse]:
         inputs = Inputs.of(spark, self.inputs)
@@ -37,6 +42,12 @@ class Deployment:
     dev: Locations
     prod: Locations
 
+    def __post_init__(self):
+        if self.dev.warehouse.rstrip("/") == self.prod.warehouse.rstrip("/"):
+            raise ValueError("development and production need separate warehouses")
+        if self.dev.namespace and self.dev.namespace.lower() == (self.prod.namespace or "").lower():
+            raise ValueError("development and production need separate namespaces")
+
     @classmethod
     def from_json(cls, text: str) -> Deployment:
         return cls(**{environment: Locations(**paths) for environment, paths in json.loads(text).items()})
@@ -53,7 +64,8 @@ class Deployment:
 
 
 def as_of(inputs: Inputs, snapshot: Snapshot) -> Inputs:
-    """The inputs as the jobs have left them: with the warehouse's mart and run log, and the events loaded into it."""
+    """The inputs as the jobs have left them: with the warehouse's mart, run log, rewritten tables and loaded events."""
     replaced = {name: table.read(snapshot) for name, table in INHERITED_TABLES.items() if snapshot.parts_of(table.name)}
+    replaced |= stored_inputs(inputs, snapshot)
     added = {"event_store": LOADED_EVENTS.read(snapshot)} if snapshot.parts_of(LOADED_EVENTS.name) else {}
     return replace(inputs, replaced={**inputs.replaced, **replaced}, added={**inputs.added, **added})

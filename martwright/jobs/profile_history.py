@@ -31,14 +31,14 @@ def merge_profile_changes(inputs: Inputs, warehouse: Warehouse, until: date) ->
     log. All other customers are left alone, and a day that was merged already changes nothing.
     """
     with scratch_scope(inputs.spark), warehouse.transaction(PROFILE_HISTORY.name) as transaction:
-        watermark = transaction.last_note.get("merged_until")
-        since = watermark and date.fromisoformat(watermark)
+        is_stored = transaction.snapshot.parts_of(PROFILE_HISTORY.name)
+        since = date.fromisoformat(transaction.last_note["merged_until"]) if is_stored else None
         if since and until <= since:
             return
         log = inputs.read("customer_profiles", Period(end=until))
         load = inputs.read("customer_profiles", Period(since, until))
         periods = validity_periods(matching(log, load, ["customer_id"]) if since else log)
-        outdated = matching(PROFILE_HISTORY.read(transaction.snapshot), load, ["customer_id"])
+        outdated = PROFILE_HISTORY.read(transaction.snapshot, lambda changes: matching(changes, load, ["customer_id"]))
         PROFILE_HISTORY.upsert(transaction, periods, deleted=outdated)
         PROFILE_HISTORY.compact(transaction)
         transaction.note = {"merged_until": until.isoformat()}

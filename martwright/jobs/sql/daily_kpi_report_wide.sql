@@ -18,31 +18,14 @@ frauds AS (
 channels AS (
     SELECT * FROM office_channels
     QUALIFY row_number() OVER (PARTITION BY lookup_key ORDER BY updated_at DESC NULLS LAST, channel DESC NULLS LAST) = 1
-),
-first_payments AS (
-    SELECT customer_id, beneficiary_id, first(lifecycle_id ORDER BY event_received_at, lifecycle_id) AS first_id
-    FROM (
-        SELECT * FROM initiations WHERE lifecycle_id IS NOT NULL AND ingest_ts < '2024-07-01'
-        QUALIFY row_number() OVER (
-            PARTITION BY lifecycle_id ORDER BY event_occurred_at DESC NULLS LAST, event_id DESC, ingest_ts DESC) = 1
-    )
-    WHERE event_received_at IS NOT NULL GROUP BY customer_id, beneficiary_id
-),
-profiles AS (
-    SELECT p.event_id, p.ingest_ts AS event_ingest_ts, c.*
-    FROM next_payments p JOIN customer_profiles c
-      ON c.customer_id = p.customer_id AND c.valid_from <= p.received AND c.ingest_ts < '2024-07-01'
-    QUALIFY row_number() OVER (PARTITION BY p.lifecycle_id ORDER BY valid_from DESC, change_id DESC) = 1
 )
 SELECT * FROM rule_mart
 WHERE (report_name = 'Daily_KPI_Report' AND create_timestamp >= (SELECT start_time FROM next_window)) IS NOT TRUE
 UNION ALL BY NAME
 SELECT 'Daily_KPI_Report' AS report_name, p.received AS create_timestamp, p.entity, p.portfolio, p.risk_channel,
-       p.payment_class, coalesce(c.portfolio, p.portfolio) AS final_portfolio, p.channel_type, p.payment_source,
-       p.outcome_decision, coalesce(c.country_code, p.country_code) AS country_code,
-       coalesce(c.customer_type, p.customer_type) AS customer_type,
-       CASE WHEN p.lifecycle_id = first_id THEN 'Y' WHEN p.lifecycle_id != first_id THEN 'N' END
-           AS new_beneficiary_flag,
+       p.payment_class, coalesce(profile.portfolio, p.portfolio) AS final_portfolio, p.channel_type, p.payment_source,
+       p.outcome_decision, coalesce(profile.country_code, p.country_code) AS country_code,
+       coalesce(profile.customer_type, p.customer_type) AS customer_type, flag AS new_beneficiary_flag,
        p.receiver_transaction_currency, p.sender_transaction_currency, p.transaction_type,
        CAST(round(CAST(p.amount AS DECIMAL(24, 2)) * usd_rate, 2) AS DECIMAL(28, 2)) AS transaction_amount_usd,
        CAST(1 AS BIGINT) AS count_of_payments, loss_amt AS mnly_auth_loss_amt,
@@ -55,9 +38,9 @@ SELECT 'Daily_KPI_Report' AS report_name, p.received AS create_timestamp, p.enti
        a.final_decision, f.lifecycle_id IS NOT NULL AS fraud_indicator, f.fraud_type, f.fraud_loss_usd
 FROM next_payments p
 LEFT JOIN rates_in_force USING (sender_transaction_currency, received_date)
-LEFT JOIN first_payments USING (customer_id, beneficiary_id)
+LEFT JOIN next_flags n ON n.lifecycle_id = p.lifecycle_id
 LEFT JOIN channels ON lookup_key = p.office_id
-LEFT JOIN profiles c ON c.event_id = p.event_id AND c.event_ingest_ts = p.ingest_ts AND NOT c.is_deleted
+LEFT JOIN next_profiles ON profiled_id IS NOT DISTINCT FROM p.lifecycle_id
 LEFT JOIN next_losses l ON l.lifecycle_id = p.lifecycle_id
 LEFT JOIN alerts a ON a.lifecycle_id = p.lifecycle_id
 LEFT JOIN frauds f ON f.lifecycle_id = p.lifecycle_id

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,10 @@ DONE = "Done"
 ENVIRONMENT_PIECE = 3
 
 
+class ForeignWatermark(ValueError):
+    """The report's watermark belongs to another mart, which a run would leave behind by moving it."""
+
+
 def of_report(rows: DataFrame, report: str) -> DataFrame:
     """One report's rows of the mart or the run log. The name must match exactly."""
     return rows.where(F.col("report_name") == report)
@@ -27,8 +32,14 @@ def is_done() -> Column:
     return F.col("status") == DONE
 
 
-def watermark_day(control: DataFrame, report: str) -> date | None:
-    """The day on which the report's furthest completed window ended, whenever that run was logged."""
-    ends = of_report(control, report).where(is_done()).select(day_of("end_time").alias("day"))
-    furthest = ends.orderBy(F.desc("day")).first()
+def watermark_day(control: DataFrame, report: str, foreign_tables: Sequence[str] = ()) -> date | None:
+    """The day on which the report's furthest completed window ended, whenever that run was logged.
+
+    A report has one watermark, so it is an error if any of its completed runs wrote one of the ``foreign_tables``.
+    """
+    foreign = F.when(F.col("target_table").isin(*foreign_tables), F.col("target_table")).alias("foreign")
+    ends = of_report(control, report).where(is_done()).select(foreign, day_of("end_time").alias("day"))
+    furthest = ends.orderBy(F.desc("foreign"), F.desc("day")).first()
+    if furthest and furthest.foreign:
+        raise ForeignWatermark(f"{report} has been written to {furthest.foreign}; another mart needs another name")
     return furthest.day if furthest else None

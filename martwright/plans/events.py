@@ -18,6 +18,7 @@ REVIEW = "transfer_review"
 SETTLEMENT = "transfer_settlement"
 CANCELLATION = "transfer_cancellation"
 RETURN = "transfer_return"
+LOGIN = "login"
 BENEFICIARY_ADDED = "beneficiary_added"
 
 RECEIVED = "event_received_at"

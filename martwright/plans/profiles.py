@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +17,12 @@ from martwright.plans.events import RECEIVED
 ATTRIBUTES = ("customer_type", "portfolio", "country_code")
 
 
-def with_profile(payments: DataFrame, changes: DataFrame) -> DataFrame:
+def with_profile(
+    payments: DataFrame, changes: DataFrame, corrected: Sequence[str] = ("customer_type", "country_code")
+) -> DataFrame:
     """Correct the payer's attributes from the profile that was valid when the payment was received.
 
-    Adds the profile's ``change_id`` and ``final_portfolio``, and replaces ``customer_type`` and ``country_code``.
+    Adds the profile's ``change_id`` and ``final_portfolio``, and replaces the columns that are to be ``corrected``.
     The payment's own value stays where the profile has none, is deleted or is missing.
     """
     joined = as_of_join(
@@ -30,13 +34,12 @@ def with_profile(payments: DataFrame, changes: DataFrame) -> DataFrame:
         into="profile",
     )
     live = joined.withColumn("profile", F.when(~F.col("profile.is_deleted"), F.col("profile")))
-    corrected = {
+    columns = {
         "change_id": F.col("profile.change_id"),
         "final_portfolio": F.coalesce("profile.portfolio", "portfolio"),
-        "customer_type": F.coalesce("profile.customer_type", "customer_type"),
-        "country_code": F.coalesce("profile.country_code", "country_code"),
+        **{name: F.coalesce(f"profile.{name}", name) for name in corrected},
     }
-    return live.withColumns(corrected).drop("profile")
+    return live.withColumns(columns).drop("profile")
 
 
 def validity_periods(changes: DataFrame) -> DataFrame:

@@ -14,16 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.measures import or_zero
-from martwright.functions.predicates import all_present
 from martwright.functions.times import Period
 from martwright.operators.joins import lookup_join
-from martwright.operators.latest import earliest_per_key, latest_per_key
+from martwright.operators.latest import latest_per_key
+from martwright.plans.beneficiaries import NEW_BENEFICIARY, with_new_beneficiary_flag
 from martwright.plans.events import CHALLENGE, RECEIVED, REVIEW, SETTLEMENT, VERSION_ORDER, has_type, payments
 from martwright.plans.outcomes import losses_per_lifecycle, with_alerts, with_fraud
 from martwright.plans.profiles import with_profile
 from martwright.plans.rates import with_usd
 from martwright.sources.inputs import Inputs
 
+Flags = Callable[[Period], DataFrame]
+
 
 class DuplicateLookupKey(ValueError):
     """A lookup that must be unique would multiply rows."""
@@ -31,15 +33,20 @@ class DuplicateLookupKey(ValueError):
 
 @dataclass(frozen=True)
 class Run:
-    """What one run sees: the rows ``ingested`` in a period and, of the events, those ``received`` in a period."""
+    """What one run sees: the rows ``ingested`` in a period and, of the events, those ``received`` in a period.
+
+    ``stored_flags`` gives the new-beneficiary flags of the payments ingested in a period. Without it they are derived
+    from the whole event history.
+    """
 
     inputs: Inputs
     ingested: Period = Period()
     received: Period = Period()
+    stored_flags: Flags | None = None
 
     @classmethod
-    def of_window(cls, inputs: Inputs, window: Period) -> Run:
-        return cls(inputs, window, window)
+    def of_window(cls, inputs: Inputs, window: Period, stored_flags: Flags | None = None) -> Run:
+        return cls(inputs, window, window, stored_flags)
 
     def events(self, event_types: Sequence[str]) -> DataFrame:
         """Every version of the events of some types, in any case, that the run sees."""
@@ -53,6 +60,12 @@ class Run:
         """All rows ingested before the run's period ends."""
         return self.inputs.read(table, Period(end=self.ingested.end))
 
+    def flagged_payments(self) -> DataFrame:
+        """At least the run's payments, with their new-beneficiary flags."""
+        if self.stored_flags:
+            return self.stored_flags(self.ingested)
+        return with_new_beneficiary_flag(payments(self.history("event_store")))
+
     def apply(self, steps: Sequence[Step], rows: DataFrame) -> DataFrame:
         return reduce(lambda so_far, step: step(so_far, self), steps, rows)
 
@@ -91,12 +104,16 @@ class Extracts:
     columns: Mapping[str, Mapping[str, str]]
 
     def __call__(self, rows: DataFrame, run: Run) -> DataFrame:
+        return self.added_to(rows, run.events(list(self.columns)))
+
+    def added_to(self, rows: DataFrame, events: DataFrame) -> DataFrame:
+        """As the step, but from the given events."""
         version = F.struct(*VERSION_ORDER)
         latest = (
             F.max_by(F.struct(*map(F.expr, _named(columns))), F.when(has_type(event_type), version)).alias(event_type)
             for event_type, columns in self.columns.items()
         )
-        stages = run.events(list(self.columns)).groupBy("lifecycle_id").agg(*latest)
+        stages = events.where(has_type(*self.columns)).groupBy("lifecycle_id").agg(*latest)
         return rows.join(stages.select("lifecycle_id", *map("`{}`.*".format, self.columns)), "lifecycle_id", "left")
 
 
@@ -172,13 +189,14 @@ def add_profile(rows: DataFrame, run: Run) -> DataFrame:
     return with_profile(rows, run.history("customer_profiles"))
 
 
+def add_final_portfolio(rows: DataFrame, run: Run) -> DataFrame:
+    """Add ``final_portfolio`` from the profiles known to the run, and leave the payer's type and country as sent."""
+    return with_profile(rows, run.history("customer_profiles"), corrected=())
+
+
 def add_new_beneficiary_flag(rows: DataFrame, run: Run) -> DataFrame:
     """Flag the first payment ever from a customer to a beneficiary 'Y' and the later ones 'N'."""
-    pair = ["customer_id", "beneficiary_id"]
-    history = payments(run.history("event_store")).where(all_present(*pair, RECEIVED))
-    firsts = earliest_per_key(history, pair, [RECEIVED, "lifecycle_id"]).selectExpr(*pair, "lifecycle_id AS _first")
-    flag = F.expr("CASE WHEN lifecycle_id = _first THEN 'Y' WHEN lifecycle_id != _first THEN 'N' END")
-    return lookup_join(rows, firsts, pair).withColumn("new_beneficiary_flag", flag).drop("_first")
+    return rows.join(run.flagged_payments().select("lifecycle_id", NEW_BENEFICIARY), "lifecycle_id", "left")
 
 
 def _named(expressions: Mapping[str, str]) -> list[str]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from urllib.parse import urlparse
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,11 @@ from pyspark.sql import SparkSession
 from martwright.functions.times import EPOCH
 
 
+def scheme_of(spark: SparkSession, path: str) -> str:
+    """The kind of file system that a path names, or else the default one."""
+    return urlparse(str(path)).scheme or urlparse(spark._jsc.hadoopConfiguration().get("fs.defaultFS")).scheme
+
+
 class Folder:
     """A folder on HDFS, an object store or a local disk."""
 

@@ -6,53 +6,70 @@ months are neither read nor written.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.constants import text_literal
 from martwright.functions.predicates import is_true
 from martwright.functions.times import Period, month_of
 from martwright.operators.replace import window_replace
 from martwright.sources.scratch import observed
 from martwright.warehouse.commits import ADOPTED, SUPERSEDED, WRITTEN, Part, Snapshot, Transaction
-from martwright.warehouse.tables import Table, conform, read_parts
+from martwright.warehouse.tables import Table, conform, read_parts, select_parts
 
 UNDATED = "undated"
 
 
 @dataclass(frozen=True)
 class Months:
-    """One report's rows in the whole months that ``period`` touches, and its undated rows if asked for."""
+    """One report's rows in the whole months that ``period`` touches, if there is one, and maybe its undated rows."""
 
     report: str
-    period: Period = Period()
+    period: Period | None = Period()
     undated: bool = False
 
-    def holds(self, time_column: str) -> Column:
-        """Whether a mart row belongs to these months."""
-        dated = self.period.whole_months().holds(time_column)
-        return (F.col("report_name") == self.report) & (dated | F.isnull(time_column) if self.undated else dated)
+    @classmethod
+    def holding(cls, report: str, days: Iterable[date | None]) -> list[Months]:
+        """The months of the days, with neighbours joined. None stands for the undated rows."""
+        periods, days = [], set(days)
+        for day in sorted(days - {None}):
+            month = Period(day, day + timedelta(days=1)).whole_months()
+            start = periods.pop().start if periods and periods[-1].end >= month.start else month.start
+            periods.append(Period(start, month.end))
+        return [cls(report, period) for period in periods] + ([cls(report, None, True)] if None in days else [])
+
+    def holds(self, time_column: str) -> str:
+        """Whether a mart row belongs to these months, as SQL.
+
+        It is never null and made of plain comparisons, so that both it and its negation reach Parquet.
+        """
+        times = [f"{time_column} IS NULL"] if self.undated else []
+        if self.period:
+            times.append(" AND ".join([f"{time_column} IS NOT NULL", *self.period.whole_months().bounds(time_column)]))
+        return f"report_name <=> {text_literal(self.report)} AND ({' OR '.join(times)})"
 
     def has_folder(self, report: str, month: str) -> bool:
         """Whether the folder with these labels belongs to these months."""
-        wanted = self.undated if month == UNDATED else date.fromisoformat(month) in self.period.whole_months()
-        return wanted and report == self.report
+        return self.covers(*Months.holding(report, [None if month == UNDATED else date.fromisoformat(month)]))
 
     def covers(self, other: Months) -> bool:
-        in_period = self.period.whole_months().covers(other.period)
+        in_period = not other.period or bool(self.period) and self.period.whole_months().covers(other.period)
         return self.report == other.report and in_period and (self.undated or not other.undated)
 
     def to_labels(self) -> tuple:
         """The form in which a manifest records that these months of adopted files were replaced."""
-        return self.report, *(day and day.isoformat() for day in (self.period.start, self.period.end)), self.undated
+        days = (self.period.start, self.period.end) if self.period else ()
+        return self.report, *(day and day.isoformat() for day in days), self.undated
 
     @classmethod
     def from_labels(cls, labels: tuple) -> Months:
         report, *days, undated = labels
-        return cls(report, Period(*(day and date.fromisoformat(day) for day in days)), undated)
+        return cls(report, Period(*(day and date.fromisoformat(day) for day in days)) if days else None, undated)
 
 
 @dataclass(frozen=True)
@@ -61,30 +78,31 @@ class MartTable(Table):
 
     time_column: str = "create_timestamp"
 
-    def writer(self, report: str) -> str:
-        """The name under which every job commits that changes the report, so that no two of them interleave."""
-        return f"{self.name}/{report}"
-
-    def read(self, snapshot: Snapshot, months: Months | None = None) -> DataFrame:
+    def read(self, snapshot: Snapshot, months: Sequence[Months] | None = None) -> DataFrame:
         """The whole mart, or some months of one report."""
         rows = read_parts(snapshot.spark, self.schema, self._folders(snapshot, months))
         if not (adopted := snapshot.parts_of(self.name, ADOPTED)):
             return rows
-        inherited = read_parts(snapshot.spark, self.schema, adopted)
-        for superseded in self._superseded(snapshot):
-            inherited = inherited.where(~is_true(superseded.holds(self.time_column)))
-        return rows.unionByName(inherited.where(months.holds(self.time_column)) if months else inherited)
+        inherited = read_parts(snapshot.spark, self.schema, adopted).where(self._is_current(snapshot))
+        return rows.unionByName(inherited if months is None else inherited.where(self._is_in(months)))
 
     def read_report(self, snapshot: Snapshot, report: str) -> DataFrame:
         """All rows of one report, the undated ones included."""
-        return self.read(snapshot, Months(report, undated=True))
+        return self.read(snapshot, [Months(report, undated=True)])
+
+    def sql(self, snapshot: Snapshot) -> str:
+        """A statement that reads the whole mart without this library."""
+        written, adopted = (
+            select_parts(snapshot.spark, self.schema, snapshot.parts_of(self.name, kind)) for kind in (WRITTEN, ADOPTED)
+        )
+        return f"{written} UNION ALL SELECT * FROM ({adopted}) WHERE {self._is_current(snapshot)}"
 
     def replace(self, transaction: Transaction, report: str, period: Period, fresh: DataFrame) -> int:
         """Swap a report's rows of a period for ``fresh`` and return the number inserted.
 
         Fresh rows outside the period are refused, as every repeat of the run would add them again.
         """
-        months = Months(report, period)
+        months = [Months(report, period)]
         stored = self.read(transaction.staged(), months).withColumn("_fresh", F.lit(False))
         marked = conform(fresh, self.schema).withColumn("_fresh", F.lit(True))
         rows = window_replace(stored, marked, report, period, self.time_column)
@@ -94,8 +112,11 @@ class MartTable(Table):
             raise ValueError(f"{written['strays']} fresh rows of {report} are dated outside {period}")
         return written["inserted"]
 
-    def rewrite(self, transaction: Transaction, months: Months, rows: DataFrame, **measures: Column) -> dict[str, Any]:
-        """Make ``rows`` the content of ``months`` and return aggregates of them, taken during the write."""
+    def rewrite(
+        self, transaction: Transaction, months: Sequence[Months], rows: DataFrame, **measures: Column
+    ) -> dict[str, Any]:
+        """Make ``rows`` the content of one report's ``months`` and return aggregates of them, taken on the way."""
+        [report] = {each.report for each in months}
         folder = transaction.new_folder(self.name)
         measured, observation = observed(rows, **measures)
         (
@@ -108,17 +129,28 @@ class MartTable(Table):
         before = transaction.staged()
         transaction.drop(self._folders(before, months))
         transaction.add(
-            Part(self.name, folder.path_of(name), WRITTEN, (months.report, name.removeprefix("month=")))
+            Part(self.name, folder.path_of(name), WRITTEN, (report, name.removeprefix("month=")))
             for name in folder.names()
             if name.startswith("month=")
         )
-        if not any(superseded.covers(months) for superseded in self._superseded(before)):
-            adopted = before.parts_of(self.name, ADOPTED)
-            transaction.add(Part(self.name, part.path, SUPERSEDED, months.to_labels()) for part in adopted)
+        transaction.add(
+            Part(self.name, part.path, SUPERSEDED, each.to_labels())
+            for each in months
+            if not any(superseded.covers(each) for superseded in self._superseded(before))
+            for part in before.parts_of(self.name, ADOPTED)
+        )
         return observation.get
 
-    def _folders(self, snapshot: Snapshot, months: Months | None) -> list[Part]:
-        return [part for part in snapshot.parts_of(self.name, WRITTEN) if not months or months.has_folder(*part.labels)]
+    def _folders(self, snapshot: Snapshot, months: Sequence[Months] | None) -> list[Part]:
+        written = snapshot.parts_of(self.name, WRITTEN)
+        return [part for part in written if months is None or any(each.has_folder(*part.labels) for each in months)]
+
+    def _is_in(self, months: Sequence[Months]) -> str:
+        return " OR ".join(each.holds(self.time_column) for each in months) or "false"
+
+    def _is_current(self, snapshot: Snapshot) -> str:
+        """Whether an adopted row has not been replaced since."""
+        return f"NOT ({self._is_in(self._superseded(snapshot))})"
 
     def _superseded(self, snapshot: Snapshot) -> list[Months]:
         return [Months.from_labels(part.labels) for part in snapshot.parts_of(self.name, SUPERSEDED)]

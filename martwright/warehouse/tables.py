@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from math import ceil
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from martwright.operators.joins import matching
 from martwright.operators.latest import latest_per_key
 from martwright.sources.files import Folder
 from martwright.sources.schemas import FLAG, LONG, schema_of
@@ -22,13 +24,25 @@ ROWS_PER_MERGED_FILE = 2_000_000
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The schema's columns in its order and types, matched by name; absent ones are null."""
-    present = set(rows.columns)
+    return rows.selectExpr(*_conforming(rows.columns, schema))
 
+
+def _conforming(present: Sequence[str], schema: StructType) -> list[str]:
     def column(field: StructField) -> str:
         value = f"`{field.name}`" if field.name in present else "NULL"
         return f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`"
 
-    return rows.selectExpr(*map(column, schema))
+    return [column(field) for field in schema]
+
+
+def select_parts(spark: SparkSession, schema: StructType, parts: Sequence[Part]) -> str:
+    """A SQL statement for what ``read_parts`` reads from parts that have the same columns."""
+    if not parts:
+        return f"SELECT {', '.join(_conforming([], schema))} WHERE false"
+    parent = commonprefix([part.path for part in parts]).rpartition("/")[0]
+    pattern = f"{parent}/{{{','.join(part.path.removeprefix(f'{parent}/') for part in parts)}}}".replace("`", "``")
+    present = spark.read.parquet(parts[0].path).columns if parts[0].kind == ADOPTED else schema.names
+    return f"SELECT {', '.join(_conforming(present, schema))} FROM parquet.`{pattern}`"
 
 
 def read_parts(spark: SparkSession, schema: StructType, parts: Sequence[Part]) -> DataFrame:
@@ -50,6 +64,10 @@ class Table:
             raise ValueError(f"{self.name} already has rows")
         transaction.add([Part(self.name, Folder(transaction.spark, path).path, ADOPTED)])
 
+    def adopt_copy(self, transaction: Transaction, rows: DataFrame) -> None:
+        """As ``adopt``, for rows that are not plain files."""
+        self.adopt(transaction, write_parquet(rows, transaction.new_folder(self.name)).folder.path)
+
 
 @dataclass(frozen=True)
 class AppendTable(Table):
@@ -62,6 +80,11 @@ class AppendTable(Table):
     def read(self, snapshot: Snapshot) -> DataFrame:
         return read_parts(snapshot.spark, self.file_schema, snapshot.parts_of(self.name))
 
+    def sql(self, snapshot: Snapshot) -> str:
+        """A statement that reads the stored rows without this library."""
+        kinds = (snapshot.parts_of(self.name, kind) for kind in (WRITTEN, ADOPTED))
+        return " UNION ALL ".join(select_parts(snapshot.spark, self.file_schema, parts) for parts in kinds)
+
     def append(self, transaction: Transaction, rows: DataFrame, **measures: Column) -> Written:
         """Add the rows, in the table's columns, and return them with aggregates taken during the write."""
         written = write_parquet(conform(rows, self.file_schema), transaction.new_folder(self.name), **measures)
@@ -108,8 +131,17 @@ class KeyedTable(AppendTable):
     def file_schema(self) -> StructType:
         return schema_of(self.schema, _version=LONG, _live=FLAG)
 
-    def read(self, snapshot: Snapshot) -> DataFrame:
-        changes = super().read(snapshot)
+    def changes(self, snapshot: Snapshot) -> DataFrame:
+        """All stored changes, the outdated ones included. Of a removal only the key is set."""
+        return super().read(snapshot)
+
+    def read_keys(self, snapshot: Snapshot, wanted: DataFrame) -> DataFrame:
+        """The rows with the keys of ``wanted``, in which null equals null."""
+        return self.read(snapshot, lambda changes: matching(changes, wanted, self.keys, nulls_match=True))
+
+    def read(self, snapshot: Snapshot, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows. ``narrow`` drops changes before they are ranked; of any key it keeps none or the newest."""
+        changes = narrow(self.changes(snapshot)) if narrow else self.changes(snapshot)
         newest = self._newest(changes) if len(snapshot.parts_of(self.name)) > 1 else changes
         return newest.where("_live").drop("_version", "_live")
 

@@ -13,6 +13,7 @@ from martwright.jobs.definitions import (
     RULE_MART,
     SUMMED_REPORT,
     WIDE_REPORT,
+    ClockBehind,
     MissingWatermark,
     Report,
     UnknownReport,
@@ -28,6 +29,7 @@ from martwright.jobs.rebuild import (
     run_reports,
     stage_window,
 )
+from martwright.plans.control import ForeignWatermark
 from martwright.plans.steps import EVERY_CHANNEL, Derive, DuplicateLookupKey, Keep
 from martwright.warehouse.commits import CommitConflict, Warehouse
 from tests.support.compare import assert_same_rows
@@ -134,6 +136,31 @@ def test_two_runs_from_one_watermark_do_not_both_commit(inputs, warehouse):
     assert CONTROL.read(warehouse.snapshot()).count() == 2
 
 
+@pytest.mark.parametrize("clock", ["2024-01-15", "2024-06-27 23:59"])
+def test_a_clock_before_the_watermark_changes_nothing(inputs, warehouse, clock):
+    before = warehouse.snapshot()
+    with pytest.raises(ClockBehind):
+        run_report(inputs, warehouse, DAILY_REPORT, at(clock))
+    with pytest.raises(ClockBehind):
+        run_report(inputs, warehouse, Report("New_Report", first_day=date(2024, 6, 28)), at(clock))
+    assert warehouse.snapshot() == before
+
+
+def test_two_shapes_of_one_report_neither_both_commit_nor_share_a_watermark(inputs_of, warehouse):
+    inputs = inputs_of(event_store=[event(1, "2024-03-01")])
+    standard = replace(DAILY_REPORT, first_day=date(2024, 1, 1), steps=())
+
+    def overtaken(rows, run):
+        run_report(inputs, warehouse, standard, CLOCK)
+        return rows
+
+    summed = replace(standard, mart=SUMMED_REPORT.mart, steps=(overtaken,))
+    for refusal in (CommitConflict, ForeignWatermark):
+        with pytest.raises(refusal):
+            run_report(inputs, warehouse, summed, CLOCK)
+    assert [row.target_table for row in CONTROL.read(warehouse.snapshot()).collect()] == [RULE_MART.name]
+
+
 def test_a_failing_report_leaves_the_others_committed(inputs_of, warehouse):
     offices = [{"lookup_key": "A", "channel": "app"}] * 2
     inputs = inputs_of(event_store=[event(1, "2024-03-01", office_id="A")], office_channels=offices)

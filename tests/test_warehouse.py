@@ -151,7 +151,7 @@ def test_replacing_periods_behaves_like_delete_and_insert(spark, warehouse, tmp_
         period = dice.choice([Period(start, end), Period(start, end), Period(start), Period(end=end)])
         fresh = [(report, day, run) for day in dice.sample(days, dice.choice([0, 20])) if day in period]
         expected = [row for row in expected if row[0] != report or row[1] is None or row[1] not in period] + fresh
-        with warehouse.transaction(MART.writer(report)) as transaction:
+        with warehouse.transaction(report) as transaction:
             assert MART.replace(transaction, report, period, frame(spark, schema, fresh)) == len(fresh)
         assert_same_rows(MART.read(warehouse.snapshot()).collect(), expected)
 
@@ -164,6 +164,12 @@ def test_intermediate_results_lie_in_the_shared_folder_until_their_scope_ends(sp
     assert not local(written.folder.path).exists()
 
 
+@pytest.mark.parametrize("scheme", ["s3a", "gs"])
+def test_a_root_without_atomic_renaming_is_refused(spark, scheme):
+    with pytest.raises(ValueError, match="atomic"):
+        Warehouse(spark, f"{scheme}://example/marts")
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_folder(SimpleNamespace(sparkContext=cluster, conf={CHECKPOINT_SETTING: "hdfs:/x"})) == "hdfs:/x"
