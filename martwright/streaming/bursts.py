@@ -13,7 +13,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.predicates import all_present
+from martwright.functions.predicates import all_present, is_true
 from martwright.operators.joins import lookup_join, matching
 from martwright.plans.events import INITIATION, has_type
 from martwright.sources.inputs import Inputs, Source
@@ -58,11 +58,23 @@ def _update_bursts(attempts: DataFrame, transaction: Transaction, inputs: Inputs
     before = transaction.snapshot
     new = ATTEMPTS.record(transaction, attempts.distinct(), "event_occurred_at")
     nearby = ATTEMPTS.slots_around(new)
-    touched = matching(_with_each_slot(BURSTS.read(before)), nearby, nearby.columns).drop("slot").distinct()
+    in_reach = BURSTS.read(before, lambda changes: _within_reach(changes, new))
+    touched = matching(_with_each_slot(in_reach), nearby, nearby.columns).drop("slot").distinct()
     earlier = ATTEMPTS.read_slots(before, nearby.unionByName(_with_each_slot(touched).select(nearby.columns)))
     BURSTS.upsert(transaction, _runs(new.unionByName(earlier)), deleted=touched)
 
 
+def _within_reach(runs: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The stored changes of the attempts' customers, between each one's first and last attempt or next to them.
+
+    A run only grows and a removal has no end, so the newest change of a run is in reach if any of them is.
+    """
+    spans = attempts.groupBy("customer_id").agg(F.min("slot").alias("first"), F.max("slot").alias("last"))
+    is_over = is_true(ATTEMPTS.slot_of("burst_end") < F.col("first") - 1)
+    overlaps = (ATTEMPTS.slot_of("burst_start") <= F.col("last") + 1) & ~is_over
+    return lookup_join(runs, spans, ["customer_id"], "left_semi", condition=overlaps)
+
+
 def _with_each_slot(runs: DataFrame) -> DataFrame:
     slots = F.sequence(ATTEMPTS.slot_of("burst_start"), ATTEMPTS.slot_of("burst_end"))
     return runs.withColumn("slot", F.explode(slots))

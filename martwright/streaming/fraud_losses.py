@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 
 from martwright.functions.measures import MONEY, total
 from martwright.functions.times import day_of_ms
-from martwright.operators.joins import absent_from, matching
-from martwright.plans.events import RECEIVED, payments
+from martwright.operators.joins import absent_from
+from martwright.plans.events import RECEIVED
 from martwright.sources.inputs import Inputs, Source
 from martwright.sources.schemas import DAY, LONG, TEXT, TIME, schema_of
 from martwright.sources.scratch import materialise
 from martwright.streaming.increments import accumulate
 from martwright.streaming.job import StreamJob
+from martwright.streaming.payment_index import PaymentIndex
 from martwright.warehouse.commits import Transaction, Warehouse
 from martwright.warehouse.tables import AppendTable, KeyedTable
 
 CLAIMED_LIFECYCLES = AppendTable("Claimed_Lifecycles", schema_of(lifecycle_id=LONG))
+PAYMENT_INDEX = PaymentIndex.of("Claimable_Payments", RECEIVED, "entity")
 FRAUD_BY_DAY = KeyedTable(
     "Fraud_By_Day",
     schema_of(create_date=DAY, entity=TEXT, claims=LONG, frauds=LONG, loss_usd=MONEY, last_claim_ts=TIME),
@@ -30,7 +32,7 @@ def _confirmed_claims(inputs: Inputs) -> DataFrame:
 
 
 def _restate_days(claims: DataFrame, transaction: Transaction, inputs: Inputs) -> None:
-    """Only the events of the claimed lifecycles are ranked, and a lifecycle counts as a fraud with its first claim."""
+    """A lifecycle counts as a fraud with its first claim."""
     claimed = materialise(
         claims.groupBy("lifecycle_id").agg(
             F.count("*").alias("claims"), F.sum("loss_usd").alias("loss_usd"), F.max("ingest_ts").alias("last_claim_ts")
@@ -39,13 +41,13 @@ def _restate_days(claims: DataFrame, transaction: Transaction, inputs: Inputs) -
     key = ["lifecycle_id"]
     unclaimed = absent_from(claimed.dropna(subset=key), CLAIMED_LIFECYCLES.read(transaction.snapshot), key)
     new_frauds = CLAIMED_LIFECYCLES.append(transaction, unclaimed).rows.withColumn("frauds", F.lit(1))
-    paid = payments(matching(inputs.read("event_store"), claimed, key))
+    paid = PAYMENT_INDEX.look_up(transaction, inputs, claimed)
     dated = claimed.join(paid.select(*key, day_of_ms(RECEIVED).alias("create_date"), "entity"), key, "left")
     increments = dated.join(new_frauds, key, "left").drop(*key)
     accumulate(transaction, FRAUD_BY_DAY, increments, claims=total, frauds=total, loss_usd=total, last_claim_ts=F.max)
 
 
-FRAUD_LOSSES = StreamJob(_confirmed_claims, _restate_days, FRAUD_BY_DAY, (CLAIMED_LIFECYCLES,))
+FRAUD_LOSSES = StreamJob(_confirmed_claims, _restate_days, FRAUD_BY_DAY, (CLAIMED_LIFECYCLES, PAYMENT_INDEX))
 
 
 def stream_fraud_loss_totals(spark: SparkSession, source: Source) -> DataFrame:

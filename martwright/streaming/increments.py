@@ -7,7 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import matching
 from martwright.warehouse.commits import Transaction
 from martwright.warehouse.tables import KeyedTable
 
@@ -26,6 +25,6 @@ def accumulate(
     transaction: Transaction, table: KeyedTable, increments: DataFrame, **merges: Callable[[str], Column]
 ) -> None:
     """Merge increments into the stored rows of their keys, each column by an aggregate such as ``sum`` or ``max``."""
-    affected = matching(table.read(transaction.snapshot), increments, table.keys, nulls_match=True)
+    affected = table.read_keys(transaction.snapshot, increments)
     merged = affected.unionByName(increments).groupBy(*table.keys)
     table.upsert(transaction, merged.agg(*(merge(name).alias(name) for name, merge in merges.items())))

@@ -67,4 +67,4 @@ class StreamJob:
             self.apply(batch, transaction, inputs)
             for table in (self.result, *self.side_tables):
                 table.compact(transaction)
-            transaction.note = {"query": query_id, "batch": number}
+            transaction.note |= {"query": query_id, "batch": number}

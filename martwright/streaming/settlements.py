@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from martwright import defaults
 from martwright.functions.predicates import all_present, is_true
 from martwright.functions.times import instant
-from martwright.operators.joins import matching
 from martwright.plans.events import CANCELLATION, INITIATION, REVIEW, SETTLEMENT, has_outcome, has_type
 from martwright.sources.inputs import Inputs, Source
 from martwright.sources.schemas import LONG, TEXT, TIME, schema_of
@@ -47,7 +46,7 @@ def _update_findings(milestones: DataFrame, transaction: Transaction, inputs: In
         .where(~is_true(F.col("ended_at") <= F.col("deadline")))
         .withColumn("finding", F.when(F.isnull("ended_at"), "still_open").otherwise("ended_late"))
     )
-    outdated = matching(SETTLEMENT_FINDINGS.read(transaction.snapshot), milestones, ["lifecycle_id"])
+    outdated = SETTLEMENT_FINDINGS.read_keys(transaction.snapshot, milestones)
     SETTLEMENT_FINDINGS.upsert(transaction, findings, deleted=outdated)
 
 
