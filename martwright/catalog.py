@@ -9,10 +9,10 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from martwright.audits import feed, lookups, mart, run_log
-from martwright.investigations import behaviour, networks
-from martwright.jobs import event_store, export, inbox, mart_trials, previews, profile_history
+from martwright.investigations import behaviour, networks, takeovers
+from martwright.jobs import erasure, event_store, export, inbox, mart_trials, masking, previews, profile_history
 from martwright.models import challenger, forecast, segments, unusual
-from martwright.reports import alerts, checks, estimates, fraud, kpis, lifecycles, payments, rules, scores
+from martwright.reports import alerts, changes, checks, estimates, fraud, kpis, lifecycles, payments, rules, scores
 from martwright.streaming import alert_match, bursts, current_payments, event_feed, fraud_losses, hourly, settlements
 
 Query = Callable[..., DataFrame]
@@ -27,6 +27,7 @@ QUERIES: dict[str, Query] = {
         mart_trials.daily_kpi_report_first_run,
         mart_trials.daily_kpi_report_successive_runs,
         mart_trials.shared_mart_all_reports,
+        mart_trials.mart_catalog_publish,
         mart_trials.mart_backfill_month,
         mart_trials.mart_upsert_by_lifecycle,
         mart_trials.mart_loss_refresh,
@@ -45,6 +46,8 @@ QUERIES: dict[str, Query] = {
         event_store.event_store_validation,
         profile_history.customer_profile_history,
         export.kpi_monthly_export,
+        masking.dev_masked_refresh,
+        erasure.customer_erasure,
         run_log.report_run_plan,
         run_log.control_run_health,
         feed.extract_drop_reasons,
@@ -71,6 +74,7 @@ QUERIES: dict[str, Query] = {
         kpis.kpi_subtotals,
         kpis.kpi_rolling_trends,
         kpis.kpi_anomaly_days,
+        changes.kpi_change_drivers,
         kpis.currency_corridors,
         fraud.monthly_fraud_rate,
         fraud.detection_effectiveness,
@@ -92,6 +96,7 @@ QUERIES: dict[str, Query] = {
         behaviour.customer_velocity,
         behaviour.pass_through_accounts,
         behaviour.duplicate_payments,
+        takeovers.takeover_sequences,
         networks.resubmission_chains,
         networks.shared_device_rings,
         networks.fraud_money_hops,

@@ -5,25 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright import defaults
 from martwright.functions.measures import money_total, ratio
-from martwright.functions.times import Period, month_of_ms
+from martwright.functions.times import month_of_ms
 from martwright.operators.joins import lookup_join
-from martwright.plans.events import CHALLENGE, INITIATION, RECEIVED, payments
+from martwright.plans.events import CHALLENGE, RECEIVED, payments
 from martwright.plans.outcomes import confirmed_frauds, with_fraud
-from martwright.plans.steps import Extracts, Run
+from martwright.plans.steps import Extracts
 from martwright.sources.inputs import Inputs, Source
 
 LAST_CHALLENGE = Extracts({CHALLENGE: {"is_challenged": "true", "has_passed": "lower(outcome_decision) <=> 'pass'"}})
 
 
-def challenge_effectiveness(spark: SparkSession, source: Source, window: Period = defaults.REBUILD_WINDOW) -> DataFrame:
+def challenge_effectiveness(spark: SparkSession, source: Source) -> DataFrame:
     """Per month and channel, the payments that were challenged, how many passed, and the frauds that got through.
 
-    A payment's last challenge within the window decides. Claims count however late they came.
+    Every payment counts, and its last challenge decides. Challenges and claims count however late they came.
     """
-    run = Run.of_window(Inputs.of(spark, source), window)
-    judged = with_fraud(LAST_CHALLENGE(payments(run.events([INITIATION])), run), run.inputs.read("fraud_claims"))
+    inputs = Inputs.of(spark, source)
+    events = inputs.read("event_store")
+    judged = with_fraud(LAST_CHALLENGE.added_to(payments(events), events), inputs.read("fraud_claims"))
     challenged, passed = F.count_if("is_challenged"), F.count_if("has_passed")
     return judged.groupBy(month_of_ms(RECEIVED).alias("create_month"), "channel_type").agg(
         F.count("*").alias("payments"),

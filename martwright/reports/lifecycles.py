@@ -102,14 +102,14 @@ def payment_amendments(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def settlement_times(spark: SparkSession, source: Source, window: Period = defaults.REBUILD_WINDOW) -> DataFrame:
+def settlement_times(spark: SparkSession, source: Source) -> DataFrame:
     """Per month and payment source, how many whole seconds payments take to settle, with exact percentiles.
 
-    A payment counts as settled if the times of both its initiation and its settlement are known.
+    Every payment counts, and as settled if the times of both its initiation and its last settlement are known.
     """
-    run = Run.of_window(Inputs.of(spark, source), window)
+    events = Inputs.of(spark, source).read("event_store")
     settlement = Extracts({SETTLEMENT: {"settled_at": "event_occurred_at"}})
-    timed = settlement(payments(run.events([INITIATION])), run).select(
+    timed = settlement.added_to(payments(events), events).select(
         month_of_ms(RECEIVED).alias("create_month"),
         "payment_source",
         (F.col("settled_at") - F.col("event_occurred_at")).cast("bigint").alias("seconds"),

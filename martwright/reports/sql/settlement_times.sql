@@ -3,8 +3,7 @@ SELECT create_month, payment_source, count(*) AS payments, count(seconds) AS set
 FROM (
     SELECT i.received_month AS create_month, i.payment_source,
            (epoch_us(s.event_occurred_at) - epoch_us(i.event_occurred_at)) // 1000000 AS seconds
-    FROM spring_extracts i
-    LEFT JOIN spring_extracts s ON s.lifecycle_id = i.lifecycle_id AND s.type = 'transfer_settlement'
-    WHERE i.type = 'transfer_initiation' AND i.lifecycle_id IS NOT NULL
+    FROM payments i
+    LEFT JOIN last_of_types s ON s.lifecycle_id = i.lifecycle_id AND s.type = 'transfer_settlement'
 )
 GROUP BY create_month, payment_source
