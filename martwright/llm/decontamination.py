@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.llm.frames import document_key, keyed, spare_name, whole_text, with_findings
@@ -67,12 +67,8 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, tiling: Tiling
 
 
 def _matches(documents: DataFrame, benchmark: DataFrame, tiling: Tiling) -> DataFrame:
-    key, text = list(document_key()), whole_text().alias("text")
-    items = benchmark.select("item_id", text).distinct().withColumn("item_hash", F.xxhash64("text"))
-    item_seeds = materialise(_seeds(items, tiling.min_match).withColumnRenamed("places", "item_places")).rows
-    seeds = _seeds(keyed(documents, text), tiling.min_match, _seed_filter(item_seeds)).drop("n_tokens")
-    shared = lookup_join(seeds, item_seeds, ["seed"], "inner")
-    pairs = shared.groupBy(*key, "item_id", "item_hash", "n_tokens").agg(
+    key = list(document_key())
+    pairs = _shared_seeds(documents, benchmark, tiling).groupBy(*key, "item_id", "item_hash", "n_tokens").agg(
         F.collect_set(F.struct("seed", "item_places", "places")).alias("seeds")
     )
 
@@ -82,14 +78,47 @@ def _matches(documents: DataFrame, benchmark: DataFrame, tiling: Tiling) -> Data
         return pa.array([_tile(seeds.as_py(), tiling.min_match) for seeds in pairs], pa.list_(tile))
 
     # Tiles cannot cover a token that no shared seed covers.
-    seeded = F.transform(F.flatten("seeds.item_places"), lambda first: F.sequence(first, first + tiling.min_match - 1))
-    promising = pairs.where(F.size(F.array_distinct(F.flatten(seeded))) / F.col("n_tokens") >= tiling.min_coverage)
+    seeded = _tokens_under(F.flatten("seeds.item_places"), tiling)
+    promising = pairs.where(F.size(seeded) / F.col("n_tokens") >= tiling.min_coverage)
     tiled = promising.withColumn("tiles", tiles.asNondeterministic()("seeds"))
     coverage = F.aggregate("tiles.length", F.lit(0), lambda total, length: total + length) / F.col("n_tokens")
     covered = tiled.select(*key, coverage.alias("coverage"), "item_id", "tiles")
     return materialise(covered.where(F.col("coverage") >= tiling.min_coverage)).rows
 
 
+def _shared_seeds(documents: DataFrame, benchmark: DataFrame, tiling: Tiling) -> DataFrame:
+    """All seeds that a document and an item share, with their places in both, unless all of them are stock phrases."""
+    key, text = list(document_key()), whole_text().alias("text")
+    items = benchmark.select("item_id", text).distinct().withColumn("item_hash", F.xxhash64("item_id", "text"))
+    listed = materialise(_seeds(items, tiling.min_match).withColumnRenamed("places", "item_places")).rows
+    item_seeds = materialise(_with_stock_phrases(listed, tiling)).rows
+    seeds = materialise(_seeds(keyed(documents, text), tiling.min_match, _seed_filter(listed)).drop("n_tokens")).rows
+    telling = lookup_join(seeds, item_seeds.where("NOT is_stock"), ["seed"], "inner")
+    candidates = telling.select(*key, "item_hash").distinct()
+    asked = lookup_join(candidates, item_seeds.where("is_stock"), ["item_hash"], "inner")
+    return telling.unionByName(lookup_join(seeds, asked, [*key, "seed"], "inner", nulls_match=True))
+
+
+def _with_stock_phrases(item_seeds: DataFrame, tiling: Tiling) -> DataFrame:
+    """Mark as ``is_stock`` each item's most widely shared seeds, as many as together cover too little for a match.
+
+    Every match has a seed besides these. So a phrase that many items share need not pair them all with every document
+    that has it.
+    """
+    counted = lookup_join(item_seeds, item_seeds.groupBy("seed").agg(F.count("*").alias("n_items")), ["seed"])
+    tokens = counted.withColumn("token", F.explode(_tokens_under(F.col("item_places"), tiling)))
+    shared = tokens.groupBy("item_hash", "n_tokens", "token").agg(F.max("n_items").alias("n_items"))
+    covered = F.row_number().over(Window.partitionBy("item_hash").orderBy(F.desc("n_items"))) / F.col("n_tokens")
+    needed = shared.withColumn("covered", covered).where(F.col("covered") >= tiling.min_coverage)
+    limits = needed.groupBy("item_hash").agg(F.max("n_items").alias("limit"))
+    return counted.join(limits, "item_hash").withColumn("is_stock", F.expr("n_items > limit")).drop("n_items", "limit")
+
+
+def _tokens_under(places: Column, tiling: Tiling) -> Column:
+    windows = F.transform(places, lambda first: F.sequence(first, first + tiling.min_match - 1))
+    return F.array_distinct(F.flatten(windows))
+
+
 def _seeds(rows: DataFrame, width: int, wanted: Broadcast | None = None) -> DataFrame:
     """A row for each distinct ``seed`` of each ``text``, with its ``places`` and the text's other columns."""
     carried = rows.drop("text")

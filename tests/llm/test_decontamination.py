@@ -1,7 +1,7 @@
 from itertools import product
 from random import Random
 
-from martwright.llm.decontamination import Tiling, find_contamination
+from martwright.llm.decontamination import Tiling, _shared_seeds, find_contamination
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.support.tables import frame
 
@@ -56,6 +56,16 @@ def test_one_word_repeated_on_both_sides_is_tiled_without_pairing_its_places(spa
     assert row.matches[0].tiles == [(0, 0, 5_000)]
 
 
+def test_a_phrase_that_all_items_share_pairs_nothing_but_still_counts_as_coverage(spark):
+    stock = "which of the following statements is true"
+    benchmark = frame(spark, BENCHMARK, [(number, f"{stock} {prose(number, 13)}") for number in range(100)])
+    held = f"{' '.join(prose(7, 13).split()[5:9])} and {stock}"
+    rows = documents(spark, [held, *(f"{stock} {number}" for number in range(100))])
+    assert {(row.doc_id, row.item_id) for row in _shared_seeds(rows, benchmark, Tiling()).collect()} == {(0, 7)}
+    [row] = find_contamination(rows, benchmark).where("contaminated").collect()
+    assert row.matches == [(0.55, 7, [(0, 5, 7), (12, 0, 4)])]
+
+
 def test_an_empty_benchmark_leaves_all_clean(spark):
     [row] = find_contamination(documents(spark, [prose(1)]), frame(spark, BENCHMARK, [])).collect()
     assert (row.contaminated, row.matches) == (False, [])
