@@ -19,6 +19,7 @@ from martwright.sources.scratch import materialise
 
 # Counts further from the mean than this many standard deviations, plus the margin, are less likely than any draw.
 TAIL_DEVIATIONS, TAIL_MARGIN = 9, 12
+COPIES_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
@@ -80,24 +81,39 @@ def repetition_rates(documents: DataFrame, mixture: Mixture = Mixture()) -> Data
 
 
 def _drawn(documents: DataFrame, mixture: Mixture, into: str) -> DataFrame:
-    found, identity, copy, filler = (spare_name(documents, name) for name in ("source", "identity", "copy", "filler"))
-    table = materialise(_with_distribution(repetition_rates(documents, mixture))).rows
-    rated = join_results(documents, table, {"source": F.col("source")}, found)
+    found, identity, copies, copy = (spare_name(documents, name) for name in ("source", "identity", "copies", "copy"))
+    table = materialise(_with_distribution(repetition_rates(documents, mixture)), highest=F.max("rate"))
+    rated = join_results(documents, table.rows, {"source": F.col("source")}, found)
     rated = rated.withColumn(identity, F.xxhash64(F.lit(mixture.seed), "doc_id", "source", "text"))
     source = F.col(found)
     # Binding the draw to a lambda variable has the text hashed once, not once for every step of the distribution.
     passed = F.transform(
         F.array(_uniform(F.col(identity))), lambda draw: F.size(F.filter(source["cumulative"], lambda p: p <= draw))
     )
-    copies = F.array_repeat(F.lit(True), (source["least"] + passed[0]).cast("int"))
+    counted = rated.withColumn(copies, source["least"] + passed[0])
+    repeated = _numbered(counted.where(source["rate"] <= COPIES_AT_ONCE), copy, F.lit(0), F.col(copies))
+    if (table.measures["highest"] or 0) > COPIES_AT_ONCE:
+        repeated = repeated.unionByName(_in_pieces(counted.where(source["rate"] > COPIES_AT_ONCE), copy, copies))
     details = F.struct(
         source["target_weight"].alias("target_weight"),
         source["rate"].alias("rate"),
         F.col(copy).alias("copy"),
         _uniform(F.xxhash64(identity, copy)).alias("shuffle_key"),
     )
-    repeated = rated.select("*", F.posexplode(copies).alias(copy, filler)).withColumn(into, details)
-    return _in_order(repeated.drop(found, identity, copy, filler), F.col(into)["shuffle_key"])
+    return _in_order(repeated.withColumn(into, details).drop(found, identity, copies, copy), F.col(into)["shuffle_key"])
+
+
+def _numbered(rows: DataFrame, number: str, start: Column, end: Column, step: int = 1) -> DataFrame:
+    """Each row once for every step from the start until the end, which is excluded."""
+    return rows.withColumn(number, F.explode(F.when(start < end, F.sequence(start, end - 1, F.lit(step)))))
+
+
+def _in_pieces(rows: DataFrame, copy: str, copies: str) -> DataFrame:
+    """A tiny source with a large weight makes much of the mixture, so its copies are shared out among tasks."""
+    first = spare_name(rows, "first")
+    pieces = _numbered(rows, first, F.lit(0), F.col(copies), COPIES_AT_ONCE)
+    dealt = pieces.repartition(_partitions(rows), "doc_id", first)
+    return _numbered(dealt, copy, F.col(first), F.least(F.col(first) + COPIES_AT_ONCE, F.col(copies))).drop(first)
 
 
 def _with_distribution(rates: DataFrame) -> DataFrame:
@@ -124,5 +140,9 @@ def _uniform(hashed: Column) -> Column:
 
 def _in_order(rows: DataFrame, key: Column) -> DataFrame:
     """The keys are uniform, so equal ranges of them are equal partitions and no pass is needed to sample them."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = _partitions(rows)
     return rows.repartitionById(partitions, (key * partitions).cast("int")).sortWithinPartitions(key)
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -60,6 +60,14 @@ def test_no_row_passes_through_python_and_the_texts_are_shuffled_once(spark, sca
     assert plan_of(mixed).count("- Exchange") == 1
 
 
+def test_the_copies_of_a_tiny_source_are_made_in_pieces_and_numbered_through(spark):
+    rows = frame(spark, DOCUMENTS, [(number, "x", "large" if number else "tiny") for number in range(3_000)])
+    mixed = mix_sources(rows, Mixture({"large": 2, "tiny": 1}))
+    copies = sorted(row.copy for row in mixed.collect() if row.source == "tiny")
+    assert copies == list(range(len(copies))) and len(copies) == pytest.approx(1_000, rel=0.1)
+    assert "hashpartitioning(doc_id" in plan_of(mixed)
+
+
 def test_negative_weights_are_refused():
     with pytest.raises(ValueError, match="invalid"):
         Mixture({"web": -1})
