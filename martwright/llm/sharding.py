@@ -9,6 +9,7 @@ share of the room that is left.
 from __future__ import annotations
 
 import math
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,9 @@ from martwright.operators.running import Sum, with_preceding
 from martwright.sources.scratch import Written, materialise
 
 NEEDS = ("size", "n_tokens", "n_rows")
+# Where the needs cannot all be balanced, equal bytes matter most.
+IMPORTANCE = (4, 1, 1)
+SWEEPS = 3
 HEAVY_SHARE = 0.002
 BATCH_GROUPS = 1_000
 PIECE_ROWS = 256
@@ -81,10 +85,15 @@ def write_shards(packed: DataFrame, folder: str) -> None:
 
 
 def fill(needs: np.ndarray, room: np.ndarray) -> np.ndarray:
-    """Choose a bin for each row of ``needs``, largest first, and take its needs from that row of ``room``."""
-    chosen = np.empty(len(needs), np.int32)
-    for item in np.argsort(-needs.sum(axis=1), kind="stable"):
-        chosen[item] = best = (room @ needs[item]).argmax()
+    """Choose a bin for each row of ``needs``, largest first, and take its needs from that row of ``room``.
+
+    The first choices are made without knowing what is to come, so later sweeps lift each item and place it again.
+    """
+    chosen, weighted = np.empty(len(needs), np.int32), needs * IMPORTANCE
+    for sweep, item in product(range(SWEEPS), np.argsort(-needs.sum(axis=1), kind="stable")):
+        if sweep:
+            room[chosen[item]] += needs[item]
+        chosen[item] = best = (room @ weighted[item]).argmax()
         room[best] -= needs[item]
     return chosen
 

@@ -24,9 +24,9 @@ def spread(shards: dict, need) -> float:
 
 
 def test_an_item_goes_where_its_dot_product_with_the_room_is_highest():
-    room = np.array([[10.0, 2.0], [4.0, 9.0]])
-    assert fill(np.array([[1.0, 4.0], [6.0, 1.0], [3.0, 0.0]]), room).tolist() == [1, 0, 0]
-    assert room.tolist() == [[1, 1], [3, 5]]
+    room = np.array([[10, 2, 3], [8, 9, 3]])
+    assert fill(np.array([[1, 6, 1], [5, 1, 1], [3, 0, 1]]), room).tolist() == [1, 0, 1]
+    assert room.tolist() == [[5, 1, 2], [4, 3, 1]]
 
 
 def test_bytes_tokens_and_rows_are_balanced_together_and_groups_stay_whole(spark, as_if_large):
