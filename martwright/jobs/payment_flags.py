@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.times import Period
-from martwright.operators.joins import matching
+from martwright.operators.joins import lookup_join, matching
 from martwright.plans.beneficiaries import NEW_BENEFICIARY, PAIR, with_new_beneficiary_flag
 from martwright.plans.control import LOOKBACK_DAYS
 from martwright.plans.events import RECEIVED, VERSION_ORDER, initiations
@@ -81,14 +81,14 @@ def _merge(inputs: Inputs, transaction: Transaction, ingested: Period) -> None:
     if not news.count:
         return
     former_pairs = matching(changes, news.rows, ["lifecycle_id"]).select(*PAIR)
-    pairs = materialise(former_pairs.union(news.rows.select(*PAIR))).rows
-    involved = matching(changes, pairs, PAIR).select("lifecycle_id").union(news.rows.select("lifecycle_id"))
-    stored = PAYMENT_FLAGS.read_keys(before, involved)
+    pairs = materialise(former_pairs.union(news.rows.select(*PAIR)).distinct()).rows
+    rivals = lookup_join(changes, pairs, PAIR, "left_semi").select("lifecycle_id")
+    stored = PAYMENT_FLAGS.read_keys(before, rivals.union(news.rows.select("lifecycle_id")))
     merged = _latest(stored.unionByName(news.rows.withColumn("is_news", F.lit(True)), allowMissingColumns=True))
     flagged = with_new_beneficiary_flag(merged.withColumnRenamed(NEW_BENEFICIARY, "stored_flag"))
     # A payment that once had one of the pairs may since have moved to another, whose other payments are not here.
-    restated = matching(flagged.where(f"is_news IS NULL AND NOT stored_flag <=> {NEW_BENEFICIARY}"), pairs, PAIR)
-    PAYMENT_FLAGS.upsert(transaction, flagged.where("is_news").unionByName(restated))
+    marked = lookup_join(flagged, pairs.withColumn("is_touched", F.lit(True)), PAIR)
+    PAYMENT_FLAGS.upsert(transaction, marked.where(f"is_news OR is_touched AND NOT stored_flag <=> {NEW_BENEFICIARY}"))
     PAYMENT_FLAGS.compact(transaction)
 
 

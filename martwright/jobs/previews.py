@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from martwright.sources.inputs import Inputs, Source
 
 EVENT_COLUMNS = ("lifecycle_id", "event_type", *VERSION_ORDER, RECEIVED, "office_id", "outcome_decision", "amount")
 MEASURES = ("count_of_payments", "transaction_amount_usd", "mnly_auth_loss_amt", "mnly_auth_loss_cnt")
+# The daily report without the steps that change neither a measure nor the number of rows.
+FIGURES_ONLY = replace(DAILY_REPORT, steps=(add_losses, add_usd_amount, EVERY_CHANNEL))
 
 
 def window_events(spark: SparkSession, source: Source, clock: datetime = defaults.CLOCK) -> DataFrame:
@@ -59,7 +62,7 @@ def window_mart_rows(spark: SparkSession, source: Source, clock: datetime = defa
 def window_totals(spark: SparkSession, source: Source, clock: datetime = defaults.CLOCK) -> DataFrame:
     """The measures that the next run will insert, summed per day, payment dimensions and sub-channel."""
     run = _next_run(spark, source, clock)
-    dated = DAILY_REPORT.mart_rows(run).withColumn("create_date", day_of("create_timestamp"))
+    dated = FIGURES_ONLY.mart_rows(run).withColumn("create_date", day_of("create_timestamp"))
     return RollUp(("create_date", *PAYMENT_DIMENSIONS, "channel_subtype"), MEASURES)(dated, run)
 
 
@@ -75,7 +78,7 @@ def next_run_changes(spark: SparkSession, source: Source, clock: datetime = defa
     run = _next_run(spark, source, clock)
     stored = of_report(run.inputs.read("rule_mart"), DAILY_REPORT.name)
     replaced = stored.where(Period(run.received.start).holds("create_timestamp")).withColumn("is_fresh", F.lit(False))
-    fresh = DAILY_REPORT.mart_rows(run).select(*CORE_COLUMNS).withColumn("is_fresh", F.lit(True))
+    fresh = FIGURES_ONLY.mart_rows(run).select(*CORE_COLUMNS).withColumn("is_fresh", F.lit(True))
     is_fresh, amount = F.col("is_fresh"), F.col("transaction_amount_usd")
     return (
         replaced.unionByName(fresh)

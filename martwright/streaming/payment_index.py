@@ -40,7 +40,8 @@ class PaymentIndex(AppendTable):
         """Read the event store only if its files have changed, and then from the newest indexed event on."""
         files = sorted(inputs.read("event_store").inputFiles())
         listing = sha256("\n".join(files).encode()).hexdigest()
-        known_listing, newest = transaction.last_note.get(self.name, (None, datetime.min.isoformat()))
+        is_stored = transaction.snapshot.parts_of(self.name)
+        known_listing, newest = transaction.last_note[self.name] if is_stored else (None, datetime.min.isoformat())
         if files and listing == known_listing:
             return
         since = datetime.fromisoformat(newest)

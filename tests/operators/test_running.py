@@ -5,6 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.operators import as_of
 from martwright.operators.as_of import as_of_join
 from martwright.operators.percentiles import exact_percentile, ranked_histogram
 from martwright.operators.running import Last, Min, Sum, with_preceding
@@ -76,6 +77,22 @@ def test_as_of_join_takes_the_last_version_that_is_not_later(spark, slicing, cro
     assert_same_rows(joined.select("id", "version.id").collect(), expected)
 
 
+def test_one_crowded_key_leaves_the_others_on_the_lookup_path(spark, monkeypatch):
+    by_timeline, merged_keys = as_of._by_timeline, set()
+
+    def record_and_merge(rows, versions, on):
+        merged_keys.update(row.key for row in rows.collect())
+        return by_timeline(rows, versions, on)
+
+    monkeypatch.setattr(as_of, "_by_timeline", record_and_merge)
+    rows = frame(spark, SCHEMA, [("hot", 7, 1, 0), ("calm", 7, 2, 0), (None, 7, 3, 0)])
+    versions = frame(spark, SCHEMA, [*(("hot", time, time, 0) for time in range(101)), ("calm", 1, 200, 0)])
+    order = (F.col("time"), F.col("id"))
+    joined = as_of_join(rows, versions, ["key"], order, order, "version")
+    assert_same_rows(joined.select("id", "version.id").collect(), [(1, 7), (2, 200), (3, None)])
+    assert merged_keys == {"hot"}
+
+
 def test_trailing_sums_include_their_end_and_exclude_their_start(spark, slicing):
     rows = random_rows(4, list(range(0, 60, 2)) + [1, 3])
     expected = []

@@ -21,10 +21,11 @@ def command(spark, inputs_of, warehouse, tmp_path, capsys):
         report_specs=[spec(DAILY_KPI)],
         report_control=[control_row("2024-06-28")],
         rule_mart=[mart_row(1, "2023-11-01")],
-        event_store=[event(2, "2024-03-01")],
+        event_store=[event(2, "2024-03-01", payment_note="made up")],
         event_inbox=[{"message_id": 1, "ingest_ts": sent, "body": json.dumps(body)}],
     )
-    dev, prod = {"inputs": inputs.folder, "warehouse": warehouse.folder.path}, {"inputs": "", "warehouse": ""}
+    dev = {"inputs": inputs.folder, "warehouse": warehouse.folder.path, "namespace": "marts_dev"}
+    prod = {"inputs": inputs.folder, "warehouse": str(tmp_path / "prod")}
     deployment = tmp_path / "deployment.json"
     deployment.write_text(json.dumps({"dev": dev, "prod": prod}))
 
@@ -79,6 +80,16 @@ def test_event_store_maintenance(command):
     assert "unknown_currency" in command("table Faulty_Events")
 
 
+def test_a_masked_copy_is_published_and_can_be_erased_from(spark, command):
+    command(f"refresh-dev --secret-file {__file__}")
+    command("publish")
+    command("erase")
+    assert "redacted" in command("sql 'SELECT payment_note FROM event_store'")
+    assert "fraud_claims" in command("table Erasure_Log")
+    assert [row.lifecycle_id for row in spark.table("marts_dev.Rule_Mart").collect()] == [1]
+    spark.sql("DROP DATABASE marts_dev CASCADE")
+
+
 def test_a_query_takes_its_settings_and_insists_on_its_dates(command):
     assert "|kept " in command("query extract_drop_reasons --window 2024-03-01..2024-03-02")
     assert "ingested_before" in command("query extract_drop_reasons --window 2024-03-02..2024-03-03")
