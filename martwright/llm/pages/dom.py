@@ -41,7 +41,7 @@ ROLES = (
     "div section address center " + " ".join(TAG_HINTS),
 )
 TAG_ROLES = {tag: role for role, tags in enumerate(ROLES) for tag in tags.split()}
-TEXT, HEADLINE, CELL, BOX = (TAG_ROLES[tag] for tag in ("#text", "h1", "td", "div"))
+TEXT, PARAGRAPH, HEADLINE, CELL, BOX = (TAG_ROLES[tag] for tag in ("#text", "p", "h1", "td", "div"))
 NEVER_OPEN = {*"html head body area base br col embed hr img input link meta source track wbr".split()}
 # The open elements that a start tag ends. Every block ends a paragraph.
 ENDED_BY = {

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from martwright.llm.pages.dom import CELL, FOR_MAIN, HEADLINE, HINTS, ROLES, TAG_HINTS, TEXT, Forest
+from martwright.llm.pages.dom import CELL, FOR_MAIN, HEADLINE, HINTS, PARAGRAPH, ROLES, TAG_HINTS, TEXT, Forest
 
 
 class Nodes:
@@ -105,4 +105,7 @@ class Nodes:
         for anchor in (densest, self.parent[densest], headline, box[headline], headed):
             after = (self.number >= self.end[anchor]).astype(int) - (self.end <= anchor)
             yield from (after, after == 0)
-        yield box == densest
+        opening = self.role[np.minimum(self.number + 1, self.end - 1)]
+        paragraphs = np.bincount(box, self.role == PARAGRAPH, len(box))
+        for node in (box, self.parent[box], box[headline]):
+            yield from (in_boxes[node] / np.maximum(in_boxes[densest], 1), paragraphs[node], opening[node])

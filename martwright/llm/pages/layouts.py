@@ -19,7 +19,8 @@ class Layout(Random):
 
     def __init__(self, seed: int):
         super().__init__(seed)
-        self.semantic, self.named = self.choice((0, 0.5, 1, 1)), self.choice((0, 0.3, 0.8, 1))
+        telling = self.choice((0, 0.5, 1, 1)), self.choice((0, 0.3, 0.8, 1))
+        self.semantic, self.named = telling if self.random() < 0.75 else (0, 0)
 
     def page(self) -> str:
         if self.random() < 0.12:
@@ -46,7 +47,7 @@ class Layout(Random):
         return f"<body{MAIN}>{top}{main}{bottom}</body>"
 
     def article(self) -> str:
-        headline = f"<h1{MAIN}>{self.words(50)}</h1>" if self.random() < 0.8 else self.some(0.5, self.heading)
+        headline = f"<h1{MAIN}>{self.words(50)}</h1>" if self.random() < 0.65 else self.some(0.4, self.heading)
         if self.random() < 0.15:
             headline = self.region("header", headline + self.some(0.5, self.tools), told=True)
         if self.random() < 0.15:
@@ -82,7 +83,8 @@ class Layout(Random):
         return self.foreign("menu", self.links() if self.random() < 0.9 else self.blurb(30), told)
 
     def header(self, told: bool = False) -> str:
-        title = self.choice(("<h1>{}</h1>", "<div>{}</div>", "{}")).format(self.choice((self.link, self.words))(15))
+        site = self.choice((self.link, self.words))(self.choice((15, 40)))
+        title = self.choice(("<h1>{}</h1>", "<h1>{}</h1>", "<div>{}</div>", "{}")).format(site)
         return self.foreign("header", title + self.some(0.4, self.blurb, self.menu, self.form), told)
 
     def footer(self, told: bool = False) -> str:
