@@ -9,5 +9,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Tasks carry this package's code with them, so executors need numpy, pyarrow and xxhash but not the library.
+# Tasks carry this package's code with them, so executors need its dependencies but not the library itself.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -46,8 +46,9 @@ def mix_sources(documents: DataFrame, mixture: Mixture = Mixture()) -> DataFrame
 
     Also added are the source's ``target_weight`` and ``rate``, and ``copy``, which numbers a document's repeats from 0;
     they replace input columns of those names. A null ``source`` is a source like any other. Null and empty texts have
-    no bytes but are drawn like the rest, as are very long ones. The draw depends on ``doc_id``, ``source`` and
-    ``text``, any of which may be null; rows that agree in all three are each drawn equally often. No rows give no rows.
+    no bytes but are drawn like the rest of their source, as are very long ones; a source without any size is left out.
+    The draw depends on ``doc_id``, ``source`` and ``text``, any of which may be null; rows that agree in all three are
+    each drawn equally often. No rows give no rows.
     """
     drawn = spare_name(documents, "drawn")
     return with_fields(_drawn(documents, mixture, drawn), F.col(drawn)).drop(drawn)

@@ -38,7 +38,7 @@ def log_odds(trees: list[Tree], features: np.ndarray) -> np.ndarray:
 
 
 def fit(
-    features: np.ndarray, labels: np.ndarray, rounds: int = 150, depth: int = 6, rate: float = 0.3, penalty: float = 5.0
+    features: np.ndarray, labels: np.ndarray, count: int = 150, depth: int = 6, rate: float = 0.3, penalty: float = 5.0
 ) -> list[Tree]:
     """Minimise the logistic loss by Newton steps.
 
@@ -48,7 +48,7 @@ def fit(
     cuts = [_cuts(values) for values in features]
     bins = np.array([np.searchsorted(own, values).astype(np.uint8) for own, values in zip(cuts, features)])
     trees, scores = [], np.zeros(len(labels))
-    for _ in range(rounds):
+    for _ in range(count):
         chance = 1 / (1 + np.exp(-scores))
         errors, curvatures = labels - chance, chance * (1 - chance)
         drawn_with = np.minimum(ROWS_PER_TREE * (np.abs(errors) + 1e-9) / (np.abs(errors) + 1e-9).sum(), 1)

@@ -2,7 +2,7 @@
 
 Identifiers that prove themselves by their form are the seeds. The words around any mention form patterns, and patterns
 and identifiers form a graph over the whole corpus. A pattern is trusted as far as the identifiers in it are of one
-kind. Unknown identifiers in trusted patterns are accepted, and vouch for further patterns in the next round.
+kind. Unknown identifiers in trusted patterns are accepted, and vouch for further patterns in the next pass.
 
 The graph has each edge once, so a text that is copied a million times weighs no more than any other.
 """
@@ -35,8 +35,8 @@ class Bootstrap:
     """A pattern's confidence is the summed confidence of its leading kind over the weight of all its identifiers.
 
     An unknown identifier weighs ``unknown_weight`` and any other 1, and ``doubt`` is added, so a few lucky hits prove
-    nothing. A discovery is as certain as its best pattern. Confidence therefore falls from round to round, and the
-    rounds end when no pattern with ``min_confidence`` finds anything new.
+    nothing. A discovery is as certain as its best pattern. Confidence therefore falls from pass to pass, and the
+    passes end when no pattern with ``min_confidence`` finds anything new.
     """
 
     min_confidence: float = 0.7
@@ -83,15 +83,15 @@ def score_patterns(edges: DataFrame, known: DataFrame, bootstrap: Bootstrap) ->
 def _grow(edges: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """The ``kind`` and ``confidence`` of every ``instance`` that is a seed or can be reached from the seeds."""
     certain = (F.col("kind") != REFUTED).cast("double")
-    rounds = [materialise(seeds.groupBy("instance").agg(F.min("kind").alias("kind")).withColumn("confidence", certain))]
-    while rounds[-1].count:
-        known = read_together(rounds)
+    passes = [materialise(seeds.groupBy("instance").agg(F.min("kind").alias("kind")).withColumn("confidence", certain))]
+    while passes[-1].count:
+        known = read_together(passes)
         trusted = score_patterns(edges, known, bootstrap).where(F.col("confidence") >= bootstrap.min_confidence)
         offers = lookup_join(edges, trusted, ["pattern"], "inner")
         best = offers.groupBy("instance").agg(F.max(F.struct("confidence", "kind")).alias("best"))
         new = best.join(known, "instance", "left_anti")
-        rounds.append(materialise(new.select("instance", "best.kind", "best.confidence")))
-    return read_together(rounds)
+        passes.append(materialise(new.select("instance", "best.kind", "best.confidence")))
+    return read_together(passes)
 
 
 def _edges(found: DataFrame) -> DataFrame:

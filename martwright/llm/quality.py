@@ -85,14 +85,14 @@ def keep_clean(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 def _verdict(rules: Rules) -> Column:
     @F.arrow_udf(VERDICT)
-    def judge(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_judge(chunk, rules) for chunk in chunks(texts)])
+    def assess(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_assess(chunk, rules) for chunk in chunks(texts)])
 
     # Declared so only to keep the optimiser from running it once for a filter and again for the columns.
-    return judge.asNondeterministic()(whole_text())
+    return assess.asNondeterministic()(whole_text())
 
 
-def _judge(texts: pa.Array, rules: Rules) -> pa.StructArray:
+def _assess(texts: pa.Array, rules: Rules) -> pa.StructArray:
     split = pc.split_pattern(texts, "\n")
     lines, offsets = split.flatten(), split.offsets.to_numpy()
     words = Words(lines)

@@ -1,6 +1,6 @@
-"""The best root-to-leaf paths of reply trees, by self-joins that double their reach each round.
+"""The best root-to-leaf paths of reply trees, by self-joins that double their reach each pass.
 
-A tree of depth d takes about log2(d) rounds, however wide it is. The rounds carry only ids and sums, and paths are
+A tree of depth d takes about log2(d) passes, however wide it is. The passes carry only ids and sums, and paths are
 spelled out only after they have been ranked, so the work does not grow with the number of leaves times the depth.
 """
 
@@ -34,23 +34,23 @@ def best_paths(replies: DataFrame, branches: int = 1) -> DataFrame:
     """
     parent = F.when(F.col("parent_id").isNotNull(), node("parent_id"))
     links = replies.select(node().alias("node"), parent.alias("above"), F.lit(1).alias("depth"), score().alias("total"))
-    rounds = _climb(latest_per_key(links, ["node"], ["total", "above"]))
-    answered = rounds[0].rows.select(F.col("above").alias("node")).distinct()
-    leaves = read_together(rounds).where("above IS NULL").join(answered, "node", "left_anti")
+    passes = _climb(latest_per_key(links, ["node"], ["total", "above"]))
+    answered = passes[0].rows.select(F.col("above").alias("node")).distinct()
+    leaves = read_together(passes).where("above IS NULL").join(answered, "node", "left_anti")
     scored = leaves.withColumn("path_score", F.col("total") / F.col("depth"))
     chosen = top_per_key(scored, ["node.tree_id"], [F.desc("path_score"), F.desc("depth"), "node"], branches, "branch")
-    return _spell_out(chosen.select("branch", "path_score", "node", (F.col("depth") - 1).alias("position")), rounds)
+    return _spell_out(chosen.select("branch", "path_score", "node", (F.col("depth") - 1).alias("position")), passes)
 
 
 def _climb(links: DataFrame) -> list[Written]:
-    """After round k a message knows the one 2**k steps ``above`` it, and the ``depth`` and ``total`` up to there.
+    """After pass k a message knows the one 2**k steps ``above`` it, and the ``depth`` and ``total`` up to there.
 
     It takes part until ``above`` is null, which means that it has passed its root.
     """
-    rounds = [materialise(links, climbing=F.count("above"))]
-    while climbing := rounds[-1].measures["climbing"]:
-        under_way = rounds[-1].rows.where("above IS NOT NULL")
-        known = read_together(rounds).where("above IS NULL").unionByName(under_way)
+    passes = [materialise(links, climbing=F.count("above"))]
+    while climbing := passes[-1].measures["climbing"]:
+        under_way = passes[-1].rows.where("above IS NOT NULL")
+        known = read_together(passes).where("above IS NULL").unionByName(under_way)
         ahead = known.select(F.struct("above", "depth", "total").alias("ahead"), F.col("node").alias("above"))
         doubled = lookup_join(under_way, ahead, ["above"]).selectExpr(
             "node",
@@ -61,14 +61,14 @@ def _climb(links: DataFrame) -> list[Written]:
         latest = materialise(doubled, climbing=F.count("above"))
         if latest.measures["climbing"] == climbing:
             break
-        rounds.append(latest)
-    return rounds
+        passes.append(latest)
+    return passes
 
 
-def _spell_out(leaves: DataFrame, rounds: list[Written]) -> DataFrame:
+def _spell_out(leaves: DataFrame, passes: list[Written]) -> DataFrame:
     """Add every ancestor of the leaves, by halving jumps: each distance is one sum of distinct powers of two."""
     members = leaves
-    for power, stored in reversed(list(enumerate(rounds[:-1]))):
+    for power, stored in reversed(list(enumerate(passes[:-1]))):
         jumps = stored.rows.where("above IS NOT NULL").select("node", "above")
         here = F.struct("node", "position")
         there = F.struct(F.col("above").alias("node"), (F.col("position") - 2**power).alias("position"))

@@ -86,7 +86,7 @@ def test_no_node_is_chosen_without_its_ancestors():
 def test_boosting_learns_a_rule_that_no_single_feature_tells():
     features = np.random.default_rng(1).random((5, 6_000), np.float32)
     labels = (features[0] > 0.3) ^ (features[1] > 0.6)
-    trees = boosting.fit(features[:, :4_000], labels[:4_000], rounds=30, depth=3)
+    trees = boosting.fit(features[:, :4_000], labels[:4_000], count=30, depth=3)
     assert np.mean((boosting.log_odds(trees, features[:, 4_000:]) > 0) == labels[4_000:]) > 0.96
 
 
