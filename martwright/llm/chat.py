@@ -31,7 +31,7 @@ def format_reply_trees(messages: DataFrame, branches: int = 1, learned: Sequence
     """
     contents = messages.select(node().alias("node"), score().alias("score"), "parent_id", "role", "text")
     once = latest_per_key(contents, ["node"], ["score", "parent_id", "role", "text"])
-    return _render(best_paths(messages, branches).join(once, "node"), learned)
+    return _render(best_paths(messages, branches).join(once, "node").select("*", "node.*"), learned)
 
 
 def format_conversations(turns: DataFrame, learned: Sequence[str] = LEARNED_ROLES) -> DataFrame:
@@ -39,14 +39,19 @@ def format_conversations(turns: DataFrame, learned: Sequence[str] = LEARNED_ROLE
 
     Every row is a turn, also a repeated one. They are ordered by turn, then role, then text, with nulls last.
     """
-    rows = turns.select(F.col("conv_id").alias("tree_id"), "turn", "role", "text")
-    in_order = Window.partitionBy("tree_id").orderBy(*map(F.asc_nulls_last, ("turn", "role", "text")))
-    messages = rows.withColumn("message_id", F.row_number().over(in_order)).select(node().alias("node"), "role", "text")
-    # The links follow from the number of turns alone, which spares a shuffle of the texts.
-    ids = F.explode(F.sequence(F.lit(1), F.col("count").cast("int")))
-    chains = rows.groupBy("tree_id").count().withColumn("message_id", ids)
+    # Inside the struct a null id joins like any other.
+    conversations = turns.select(F.struct("conv_id").alias("tree_id"), "turn", "role", "text").groupBy("tree_id")
+    chains = conversations.count().withColumn("message_id", F.expr("explode(sequence(1, int(count)))"))
     replies = chains.withColumns({"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0)})
-    return _render(best_paths(replies).join(messages, "node"), learned).withColumnRenamed("tree_id", "conv_id")
+    member = F.struct("branch", "path_score", "position", "message_id")
+    paths = best_paths(replies).select("*", "node.*").groupBy("tree_id").agg(F.collect_list(member).alias("path"))
+
+    # Here a tree is no larger than its one result, so the path travels to the texts and those are shuffled only once.
+    ordered = F.expr("struct(isnull(turn), turn, isnull(role), role, isnull(text), text)")
+    bundles = conversations.agg(F.sort_array(F.collect_list(ordered)).alias("messages"))
+    said = F.transform("path", lambda step: step.withField("said", F.element_at("messages", step["message_id"])))
+    members = bundles.join(paths, "tree_id").select("tree_id", F.inline(said)).select("*", "said.role", "said.text")
+    return _render(members, learned).select("tree_id.conv_id", "*").drop("tree_id")
 
 
 def parse_turns(formatted: Column | str) -> Column:
@@ -81,7 +86,7 @@ def _render(members: DataFrame, learned: Sequence[str]) -> DataFrame:
     path = ["tree_id", "branch"]
     header = F.concat(F.lit(TURN_START), F.url_encode(whole_text("role")), F.lit("\n"))
     turns = members.select(
-        *("node.*", "branch", "path_score", "position"),
+        *(*path, "path_score", "position", "message_id"),
         F.when(F.col("role").isin(*learned), F.length(header)).alias("unlearned"),
         F.concat(header, escape(whole_text()), F.lit(TURN_END)).alias("turn"),
     )

@@ -9,6 +9,7 @@ from martwright.llm import chat
 from martwright.llm.queries import conversation_digests
 from tests.llm.corpus import by_id
 from tests.support.compare import assert_same_rows
+from tests.support.plans import plan_of
 from tests.support.tables import frame
 
 MESSAGES = "tree_id long, message_id long, parent_id long, score double, role string, text string"
@@ -42,6 +43,13 @@ def test_any_texts_and_roles_come_back_exactly(spark, as_if_large):
         assert found[conv_id][1:5] == (len(turns), *digests)
 
 
+def test_the_texts_of_plain_conversations_are_shuffled_once(spark, as_if_large, tmp_path):
+    frame(spark, TURNS, [(1, 0, "user", "a"), (1, 1, "assistant", "b")]).write.parquet(str(tmp_path / "turns"))
+    plan = plan_of(chat.format_conversations(spark.read.parquet(str(tmp_path / "turns"))))
+    down_to_the_texts = plan.partition("FileScan")[0]
+    assert down_to_the_texts.count("Exchange") == 1
+
+
 def test_tied_repeated_and_unnumbered_turns_all_stay(spark):
     turns = [(1, None, "user", "d"), (1, 0, "user", "c"), *[(1, 0, "user", "b")] * 2, (1, 0, "system", "z")]
     [(parsed,)] = chat.format_conversations(frame(spark, TURNS, turns)).select(chat.parse_turns("formatted")).collect()
