@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm import chat, credentials, decontamination, mentions, mixing, quality, sharding, simhash
 from martwright.llm.frames import whole_text
-from martwright.llm.language_model import MixingModel, WordModel, is_held_out
+from martwright.llm.language_model import MixingModel, is_held_out
 from martwright.llm.pages.extraction import Extractor, composed_pages
 from martwright.llm.personal_data import find_personal_data
 
@@ -44,12 +44,10 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability under a context-mixing model and a word model, both learned from nine in ten."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text", is_held_out().alias("held_out"))
-    training = documents.where(~F.col("held_out"))
-    words = WordModel.train(training)
-    scored = MixingModel.train(training).score(documents)
-    return words.score(scored).select(
+    model = MixingModel.train(documents.where(~F.col("held_out")))
+    return model.score(documents).select(
         *("doc_id", "held_out", "n_tokens", "n_known"),
-        F.lit(words.n_tokens).cast("long").alias("train_tokens"),
+        F.lit(model.lexicon.n_tokens).cast("long").alias("train_tokens"),
         *("base_score", "score", "bits_per_byte"),
     )
 

@@ -33,6 +33,12 @@ def joined_bytes(texts: pa.Array, before: bytes, after: bytes) -> tuple[np.ndarr
     return np.frombuffer(data, np.uint8, offsets[-1]), offsets
 
 
+def binaries(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """The bytes of an array, cut into values of the given lengths."""
+    offsets = np.cumulative_sum(lengths, include_initial=True, dtype=np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(data.ravel())])
+
+
 def eight_bytes(data: np.ndarray) -> np.ndarray:
     """A view whose element i is the eight bytes from i on, the first of them lowest."""
     return np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=(1,))
@@ -82,6 +88,11 @@ class Words:
         """The number of each word's text."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
+    def spelled(self, chosen: np.ndarray) -> pa.Array:
+        """The chosen words themselves."""
+        lengths = self.lengths[chosen]
+        return binaries(self._data[ranges(self._starts[chosen], lengths)], lengths).view(pa.string())
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word."""
         eight = eight_bytes(self._data)

@@ -8,10 +8,14 @@ import pyarrow as pa
 import pytest
 
 from martwright.llm import context_mixing
-from martwright.llm.context_mixing import Contexts, Mixer, Stream
-from martwright.llm.language_model import MixingModel, WordModel
+from martwright.llm.context_mixing import STEM_BYTES, Contexts, Mixer, Pace, Stream
+from martwright.llm.language_model import MixingModel
+from martwright.llm.lexicon import Lexicon
 from martwright.llm.queries import language_model_scores
+from martwright.llm.spelling import with_spelling_odds, word_keys
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower_ascii, prose, split
+from tests.support.settings import spark_settings
+from tests.support.tables import frame
 
 SMALL = Contexts(slot_bits=16)
 
@@ -26,31 +30,84 @@ def odds_of(texts: list[str], contexts: Contexts = SMALL) -> np.ndarray:
     return context_mixing.log_odds(counts)
 
 
-def bits_of(texts: list[str], odds: np.ndarray, rate: float, contexts: Contexts = SMALL) -> np.ndarray:
-    return context_mixing.read(Stream(pa.array(texts)), contexts, odds, Mixer.untrained(contexts), 64, rate)[0]
+def bit_strings(word: str) -> list[str]:
+    """The beginnings of a word and its space that end in a bit after the stem."""
+    bits = "".join(f"{byte:08b}" for byte in f"{word} ".encode())
+    return [bits[:end] for end in range(8 * STEM_BYTES + 1, len(bits) + 1)]
 
 
-@pytest.mark.parametrize("max_broadcast_words", [1, 100, 10**6], ids=["all joined", "some", "none"])
-def test_word_scores_equal_a_plain_count(spark, as_if_large, max_broadcast_words):
+def plain_speller(counts: dict[str, int]):
+    seen = Counter()
+    for word, count in counts.items():
+        seen.update(dict.fromkeys(bit_strings(word), count))
+
+    def odds(bits: str) -> int:
+        own, other = (max(seen[bits[:-1] + last] - 1, 0) + 0.3 for last in (bits[-1], "10"[int(bits[-1])]))
+        return round(math.log(own / other) / context_mixing.ODDS_UNIT)
+
+    return lambda word: np.array([*map(odds, bit_strings(word))], np.int8).tobytes()
+
+
+def read_stream(stream: Stream, odds: np.ndarray, rate: float, contexts: Contexts = SMALL, spelling=None) -> np.ndarray:
+    if spelling is None:
+        spelling = np.zeros((stream.depths >= STEM_BYTES).sum(), np.int64)
+    return context_mixing.read(stream, spelling, contexts, odds, Mixer.untrained(contexts), Pace(64, rate))[0]
+
+
+def bits_of(texts: list[str], *settings) -> np.ndarray:
+    return read_stream(Stream(pa.array(texts)), *settings)
+
+
+@pytest.mark.parametrize("block_words", [1, 7, 10_000])
+def test_spelling_odds_equal_a_plain_count_however_the_words_are_cut_into_blocks(spark, block_words):
+    counts = Counter(tokens(prose(1, 300) + " a ab abc abc abc\0 abcd abcd abcd")[:-1])
+    counts.update({f"http://host/{number}": number % 4 for number in range(60)})
+    with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(block_words)}):
+        found = by_id(with_spelling_odds(frame(spark, "word string, count long", list(counts.items()))), "key")
+    spell, keys = plain_speller(counts), word_keys(pa.array(list(counts)))
+    assert [found[key][1:] for key in keys] == [(count, spell(word)) for word, count in counts.items()]
+
+
+def test_the_broadcast_keeps_to_its_size_and_does_not_change_a_score(spark):
+    model = MixingModel.train(documents(spark, map(prose, range(30))), SMALL, priming_texts=5)
+    texts = documents(spark, [None, *map(prose, range(25, 35))])
+    assert 0 < model.lexicon.consult(texts, "rare", 3_000).frequent.value.nbytes <= 3_000
+    assert by_id(model.score(texts, 0)) == by_id(model.score(texts, 3_000)) == by_id(model.score(texts))
+
+
+def test_words_are_still_learned_when_the_table_of_contexts_is_full(spark):
+    dice = Random(3)
+    names = ["".join(dice.choices("abcdefghijklmnopqrstuvwxyz", k=14)) for _ in range(20_100)]
+    known, unknown = names[:20_000], names[20_000:]
+    shuffled = dice.sample(known * 4, 80_000)
+    training = documents(spark, [" ".join(shuffled[start : start + 200]) for start in range(0, 80_000, 200)])
+    assert Lexicon.train(training).counts.count() == len(known)
+    model = MixingModel.train(training, Contexts(slot_bits=12), priming_texts=20)
+    found = by_id(model.score(documents(spark, [" ".join(known[:100]), " ".join(unknown)]), max_broadcast_bytes=0))
+    assert found[0].bits_per_byte < 2.5 and found[1].bits_per_byte > 5
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 2_000, 10**8], ids=["all joined", "some", "none"])
+def test_word_scores_equal_a_plain_count(spark, as_if_large, max_broadcast_bytes):
     training = [*ODD_TEXTS[::2], *map(prose, range(30))]
     texts = [*ODD_TEXTS, *map(prose, range(25, 35))]
     counts = Counter(token for text in training for token in tokens(text))
     total = counts.total() + 0.1 * (len(counts) + 1)
-    model = WordModel.train(documents(spark, training))
-    found = by_id(model.score(documents(spark, texts), max_broadcast_words))
-    assert model.n_tokens == counts.total()
+    model = MixingModel.train(documents(spark, training), SMALL)
+    found = by_id(model.score(documents(spark, texts), max_broadcast_bytes))
+    assert model.lexicon.n_tokens == counts.total()
     for number, own in enumerate(map(tokens, texts)):
         score = sum(math.log10((counts[token] + 0.1) / total) for token in own)
-        assert found[number][-3:] == (len(own), sum(token in counts for token in own), pytest.approx(score, rel=1e-10))
+        assert found[number][3:6] == (len(own), sum(token in counts for token in own), pytest.approx(score, rel=1e-10))
 
 
 def test_the_bits_equal_those_of_a_bit_by_bit_model():
     def bits_with_contexts(text: str):
         data = b" " * 8 + " ".join(tokens(text)).encode()
         for place in range(8, len(data)):
-            word = data[place - 8 : place].split(b" ")[-1]
+            word = data[:place].split(b" ")[-1]
             for bit in range(8):
-                contexts = enumerate((data[place - 3 : place], data[place - 6 : place], word))
+                contexts = enumerate((data[place - 3 : place], data[place - 6 : place], (word[-2:], len(word) > 2)))
                 yield [(*context, (data[place] | 256) >> 8 - bit) for context in contexts], data[place] >> 7 - bit & 1
 
     training, text = "The cat sat on the mat,\n the  café's caterpillars sat.", "THE caterpillars ate the café"
@@ -58,19 +115,22 @@ def test_the_bits_equal_those_of_a_bit_by_bit_model():
     for contexts, bit in bits_with_contexts(training):
         for context in contexts:
             counts[context][bit] += 1
+    spell, words = plain_speller(Counter(tokens(training) * 3)), tokens(text)
+    spelled = b"".join(spell(word).rjust(8 * len(word.encode()) + 8, b"\0") for word in words)
     expected = 0
-    for contexts, bit in bits_with_contexts(text):
+    for (contexts, bit), by_spelling in zip(bits_with_contexts(text), np.frombuffer(spelled, np.int8).tolist()):
         stored = [round(math.log(counts[c][bit] / counts[c][1 - bit]) / context_mixing.ODDS_UNIT) for c in contexts]
+        stored[-1] = by_spelling or stored[-1]
         expected += math.log2(1 + math.exp(-np.mean(stored) * context_mixing.ODDS_UNIT))
-    roomy = Contexts(slot_bits=20)
-    assert bits_of([text], odds_of([training], roomy), 0, roomy) == pytest.approx([expected], rel=1e-5)
+    roomy, spelling = Contexts(slot_bits=20), np.frombuffer(b"".join(map(spell, words)), np.int64)
+    assert bits_of([text], odds_of([training], roomy), 0, roomy, spelling) == pytest.approx([expected], rel=1e-5)
 
 
 def test_the_probabilities_of_all_next_bytes_add_up_to_one():
     odds, stream = odds_of([prose(1, 2_000)]), Stream(pa.array([prose(2)] * 257))
     stream.data[stream.starts[:256] + stream.lengths[:256] - 1] = np.arange(256)
     stream.lengths[256] -= 1
-    bits, _ = context_mixing.read(stream, SMALL, odds, Mixer.untrained(SMALL), 64, 0.002)
+    bits = read_stream(stream, odds, 0.002)
     assert np.exp2(bits[256] - bits[:256]).sum() == pytest.approx(1, rel=1e-4)
 
 
