@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm import chat, credentials, decontamination, mentions, mixing, quality, sharding, simhash
+from martwright.llm.footprint import lean_execution
 from martwright.llm.frames import whole_text
 from martwright.llm.language_model import MixingModel, is_held_out
 from martwright.llm.pages.extraction import Extractor, composed_pages
 from martwright.llm.personal_data import find_personal_data
+from martwright.sources.scratch import scratch_folder, scratch_scope, write_parquet
 
 SHARDS = 8
 
@@ -44,12 +46,15 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability under a context-mixing model and a word model, both learned from nine in ten."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text", is_held_out().alias("held_out"))
-    model = MixingModel.train(documents.where(~F.col("held_out")))
-    return model.score(documents).select(
-        *("doc_id", "held_out", "n_tokens", "n_known"),
-        F.lit(model.lexicon.n_tokens).cast("long").alias("train_tokens"),
-        *("base_score", "score", "bits_per_byte"),
-    )
+    result = scratch_folder(spark, "scores")
+    with lean_execution(spark), scratch_scope(spark):
+        model = MixingModel.train(documents.where(~F.col("held_out")))
+        scores = model.score(documents).select(
+            *("doc_id", "held_out", "n_tokens", "n_known"),
+            F.lit(model.lexicon.n_tokens).cast("long").alias("train_tokens"),
+            *("base_score", "score", "bits_per_byte"),
+        )
+        return write_parquet(scores, result).rows
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
