@@ -46,10 +46,10 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability under a context-mixing model and a word model, both learned from nine in ten."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text", is_held_out().alias("held_out"))
-    result = scratch_folder(spark, "scores")
+    learned, result = ~F.col("held_out"), scratch_folder(spark, "scores")
     with lean_execution(spark), scratch_scope(spark):
-        model = MixingModel.train(documents.where(~F.col("held_out")))
-        scores = model.score(documents).select(
+        model = MixingModel.train(documents.where(learned))
+        scores = model.score(documents, learned=learned).select(
             *("doc_id", "held_out", "n_tokens", "n_known"),
             F.lit(model.lexicon.n_tokens).cast("long").alias("train_tokens"),
             *("base_score", "score", "bits_per_byte"),

@@ -78,7 +78,7 @@ class Words:
 
     def __init__(self, texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE):
         self._data, text_offsets = joined_bytes(texts, b" ", b" " * 8)
-        edges = np.flatnonzero(np.diff(word_bytes[self._data])) + 1
+        edges = np.flatnonzero(np.diff(word_bytes.take(self._data))) + 1
         self._starts = edges[::2].copy()
         self.lengths = edges[1::2] - self._starts
         self.offsets = np.searchsorted(self._starts, text_offsets)
