@@ -6,6 +6,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from martwright.llm import context_mixing
 from martwright.llm.context_mixing import STEM_BYTES, Contexts, Mixer, Pace, Stream
@@ -75,6 +76,21 @@ def test_the_broadcast_keeps_to_its_size_and_does_not_change_a_score(spark):
     assert by_id(model.score(texts, 0)) == by_id(model.score(texts, 3_000)) == by_id(model.score(texts))
 
 
+def test_marking_the_learned_texts_does_not_change_a_score(spark):
+    texts, learned = documents(spark, [*map(prose, range(12)), "unheardof words", None]), F.col("doc_id") < 8
+    model = MixingModel.train(texts.where(learned), SMALL, priming_texts=5)
+    assert model.sample.to_pylist() == [row.text for row in texts.where(learned).orderBy(F.xxhash64("text")).take(5)]
+    assert by_id(model.score(texts, 0, F.when(learned, True))) == by_id(model.score(texts, 0))
+
+
+def test_counting_covers_every_byte_of_the_texts_and_none_between_them():
+    stream = Stream(pa.array(["", prose(1, 5_000), "a", "", prose(2)]))
+    places = np.concatenate([start + np.arange(length) for start, length in zip(stream.starts, stream.lengths)])
+    counts = np.zeros(SMALL.n_cells, np.uint32)
+    context_mixing.count_cells(stream, SMALL, counts)
+    assert np.array_equal(counts, np.bincount(stream.cells(places, SMALL).ravel(), minlength=SMALL.n_cells))
+
+
 def test_words_are_still_learned_when_the_table_of_contexts_is_full(spark):
     dice = Random(3)
     names = ["".join(dice.choices("abcdefghijklmnopqrstuvwxyz", k=14)) for _ in range(20_100)]
