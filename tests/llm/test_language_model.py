@@ -8,27 +8,34 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.llm import context_mixing
-from martwright.llm.context_mixing import STEM_BYTES, Contexts, Mixer, Pace, Stream
+from martwright.llm import context_counts, context_mixing
+from martwright.llm.context_counts import ContextCounts
+from martwright.llm.context_mixing import STEM_BYTES, Contexts, Mixer, Pace, Stream, Tally
 from martwright.llm.language_model import MixingModel
 from martwright.llm.lexicon import Lexicon
+from martwright.llm.odds_table import OddsTable
 from martwright.llm.queries import language_model_scores
 from martwright.llm.spelling import with_spelling_odds, word_keys
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower_ascii, prose, split
 from tests.support.settings import spark_settings
 from tests.support.tables import frame
 
-SMALL = Contexts(slot_bits=16)
+USUAL = Contexts()
 
 
 def tokens(text: str | None) -> list[str]:
     return [*split(lower_ascii(text)), "\n"]
 
 
-def odds_of(texts: list[str], contexts: Contexts = SMALL) -> np.ndarray:
-    counts = np.zeros(contexts.n_cells, np.int64)
-    context_mixing.count_cells(Stream(pa.array(texts)), contexts, counts)
-    return context_mixing.log_odds(counts)
+class PlainOdds:
+    """The odds of any cell, worked out from the counts of all texts whenever it is asked for."""
+
+    def __init__(self, texts: list[str], contexts: Contexts = USUAL):
+        self.tally = context_mixing.count_cells(Stream(pa.array(texts)), contexts)
+
+    def take(self, wanted: np.ndarray) -> np.ndarray:
+        cells, counts = context_mixing.add_up([self.tally, Tally(wanted.ravel(), np.zeros(wanted.size, np.int64))])
+        return context_mixing.log_odds(cells, counts)[np.searchsorted(cells, wanted)]
 
 
 def bit_strings(word: str) -> list[str]:
@@ -49,7 +56,7 @@ def plain_speller(counts: dict[str, int]):
     return lambda word: np.array([*map(odds, bit_strings(word))], np.int8).tobytes()
 
 
-def read_stream(stream: Stream, odds: np.ndarray, rate: float, contexts: Contexts = SMALL, spelling=None) -> np.ndarray:
+def read_stream(stream: Stream, odds: PlainOdds, rate: float, contexts: Contexts = USUAL, spelling=None) -> np.ndarray:
     if spelling is None:
         spelling = np.zeros((stream.depths >= STEM_BYTES).sum(), np.int64)
     return context_mixing.read(stream, spelling, contexts, odds, Mixer.untrained(contexts), Pace(64, rate))[0]
@@ -70,15 +77,17 @@ def test_spelling_odds_equal_a_plain_count_however_the_words_are_cut_into_blocks
 
 
 def test_the_broadcast_keeps_to_its_size_and_does_not_change_a_score(spark):
-    model = MixingModel.train(documents(spark, map(prose, range(30))), SMALL, priming_texts=5)
+    model = MixingModel.train(documents(spark, map(prose, range(30))), USUAL, priming_texts=5)
     texts = documents(spark, [None, *map(prose, range(25, 35))])
     assert 0 < model.lexicon.consult(texts, "rare", 3_000).frequent.value.nbytes <= 3_000
+    cells = model.counts.cells.toArrow()["cell"].to_numpy()
+    assert 0 < 16 * (len(cells) - len(model.counts.consult(texts, 3_000)[0].value.lacking(cells))) <= 3_000
     assert by_id(model.score(texts, 0)) == by_id(model.score(texts, 3_000)) == by_id(model.score(texts))
 
 
 def test_marking_the_learned_texts_does_not_change_a_score(spark):
     texts, learned = documents(spark, [*map(prose, range(12)), "unheardof words", None]), F.col("doc_id") < 8
-    model = MixingModel.train(texts.where(learned), SMALL, priming_texts=5)
+    model = MixingModel.train(texts.where(learned), USUAL, priming_texts=5)
     assert model.sample.to_pylist() == [row.text for row in texts.where(learned).orderBy(F.xxhash64("text")).take(5)]
     assert by_id(model.score(texts, 0, F.when(learned, True))) == by_id(model.score(texts, 0))
 
@@ -86,19 +95,53 @@ def test_marking_the_learned_texts_does_not_change_a_score(spark):
 def test_counting_covers_every_byte_of_the_texts_and_none_between_them():
     stream = Stream(pa.array(["", prose(1, 5_000), "a", "", prose(2)]))
     places = np.concatenate([start + np.arange(length) for start, length in zip(stream.starts, stream.lengths)])
-    counts = np.zeros(SMALL.n_cells, np.uint32)
-    context_mixing.count_cells(stream, SMALL, counts)
-    assert np.array_equal(counts, np.bincount(stream.cells(places, SMALL).ravel(), minlength=SMALL.n_cells))
+    expected = np.unique(stream.cells(places, USUAL), return_counts=True)
+    assert np.array_equal(context_mixing.count_cells(stream, USUAL), expected)
+
+
+def test_unrelated_contexts_never_share_a_cell():
+    # Made-up letters, which have many different contexts.
+    text = "".join(Random(5).choices("abcdefghijklmnopqrstuvwxyz", k=600_000))
+    stream = Stream(pa.array([text]))
+    cells = stream.cells(stream.starts[0] + np.arange(6, len(text)), USUAL)
+    windows = {text[end - order : end + 1] for order in USUAL.orders for end in range(6, len(text))}
+    assert len(np.unique(cells[:2])) == len(windows)
+
+
+def test_a_task_that_sends_its_counts_in_several_tallies_loses_none(monkeypatch):
+    monkeypatch.setattr(context_counts, "HELD_CELLS", 900)
+    monkeypatch.setattr(context_counts, "SENT_CELLS", 600)
+    texts = [prose(seed) for seed in range(20)]
+    tallies = list(context_counts._tallies((pa.record_batch({"text": [text]}) for text in texts), USUAL))
+    assert len(tallies) > 1 and np.array_equal(context_mixing.add_up(tallies), PlainOdds(texts).tally)
 
 
-def test_words_are_still_learned_when_the_table_of_contexts_is_full(spark):
+def test_the_table_of_odds_finds_all_its_cells_and_no_others():
+    entries = np.random.default_rng(1).integers(-(2**63), 2**63, (20_000, 2))
+    table = OddsTable.of(entries[:8_000]) | OddsTable.of(entries[:0]) | OddsTable.of(entries[7_000:16_000])
+    assert np.array_equal(table.take(entries[:16_000, 0]), entries[:16_000, 1])
+    assert np.array_equal(table.lacking(np.append(entries[:, 0], 0)), np.arange(16_000, 20_001))
+    with pytest.raises(KeyError):
+        table.take(entries[:, 0])
+
+
+def test_a_sample_gets_the_odds_of_the_other_texts_though_contexts_span_batches(spark):
+    texts = [prose(seed) for seed in range(10)]
+    cells = PlainOdds(texts[:3]).tally.cells
+    with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        table = ContextCounts.train(documents(spark, texts), USUAL).without(pa.array(texts[:3]))
+    assert np.array_equal(table.take(cells), PlainOdds(texts[3:]).take(cells))
+
+
+@pytest.mark.parametrize("contexts", [USUAL, Contexts(orders=(0, 1))], ids=["usual", "too short to tell"])
+def test_words_are_learned_whatever_the_contexts(spark, contexts):
     dice = Random(3)
     names = ["".join(dice.choices("abcdefghijklmnopqrstuvwxyz", k=14)) for _ in range(20_100)]
     known, unknown = names[:20_000], names[20_000:]
     shuffled = dice.sample(known * 4, 80_000)
     training = documents(spark, [" ".join(shuffled[start : start + 200]) for start in range(0, 80_000, 200)])
     assert Lexicon.train(training).counts.count() == len(known)
-    model = MixingModel.train(training, Contexts(slot_bits=12), priming_texts=20)
+    model = MixingModel.train(training, contexts, priming_texts=20)
     found = by_id(model.score(documents(spark, [" ".join(known[:100]), " ".join(unknown)]), max_broadcast_bytes=0))
     assert found[0].bits_per_byte < 2.5 and found[1].bits_per_byte > 5
 
@@ -109,7 +152,7 @@ def test_word_scores_equal_a_plain_count(spark, as_if_large, max_broadcast_bytes
     texts = [*ODD_TEXTS, *map(prose, range(25, 35))]
     counts = Counter(token for text in training for token in tokens(text))
     total = counts.total() + 0.1 * (len(counts) + 1)
-    model = MixingModel.train(documents(spark, training), SMALL)
+    model = MixingModel.train(documents(spark, training), USUAL)
     found = by_id(model.score(documents(spark, texts), max_broadcast_bytes))
     assert model.lexicon.n_tokens == counts.total()
     for number, own in enumerate(map(tokens, texts)):
@@ -138,20 +181,26 @@ def test_the_bits_equal_those_of_a_bit_by_bit_model():
         stored = [round(math.log(counts[c][bit] / counts[c][1 - bit]) / context_mixing.ODDS_UNIT) for c in contexts]
         stored[-1] = by_spelling or stored[-1]
         expected += math.log2(1 + math.exp(-np.mean(stored) * context_mixing.ODDS_UNIT))
-    roomy, spelling = Contexts(slot_bits=20), np.frombuffer(b"".join(map(spell, words)), np.int64)
-    assert bits_of([text], odds_of([training], roomy), 0, roomy, spelling) == pytest.approx([expected], rel=1e-5)
+    spelling = np.frombuffer(b"".join(map(spell, words)), np.int64)
+    assert bits_of([text], PlainOdds([training]), 0, USUAL, spelling) == pytest.approx([expected], rel=1e-5)
 
 
 def test_the_probabilities_of_all_next_bytes_add_up_to_one():
-    odds, stream = odds_of([prose(1, 2_000)]), Stream(pa.array([prose(2)] * 257))
+    odds, stream = PlainOdds([prose(1, 2_000)]), Stream(pa.array([prose(2)] * 257))
     stream.data[stream.starts[:256] + stream.lengths[:256] - 1] = np.arange(256)
     stream.lengths[256] -= 1
     bits = read_stream(stream, odds, 0.002)
     assert np.exp2(bits[256] - bits[:256]).sum() == pytest.approx(1, rel=1e-4)
 
 
+def test_a_text_whose_contexts_are_all_unknown_is_learned_from_its_own_bytes():
+    # Made-up text in an alphabet that the training text lacks.
+    greek = "".join(Random(2).choices("αβγδεζηθ", k=3_000))
+    assert bits_of([greek], PlainOdds(["plain words"]), 0.002) < 6 * len(greek.encode())
+
+
 def test_learning_while_reading_helps_and_does_not_leak_between_texts():
-    odds, foreign = odds_of([prose(1, 5_000)]), "".join(Random(1).choices("abcdefghijklmnoprstu ", k=20_000))
+    odds, foreign = PlainOdds([prose(1, 5_000)]), "".join(Random(1).choices("abcdefghijklmnoprstu ", k=20_000))
     fixed, adaptive = (bits_of([foreign, prose(2, 3_000)], odds, rate) for rate in (0, 0.002))
     assert (adaptive < 0.97 * fixed).all()
     assert bits_of([prose(2, 3_000)], odds, 0.002) == pytest.approx(adaptive[1:], rel=1e-6)
@@ -159,8 +208,9 @@ def test_learning_while_reading_helps_and_does_not_leak_between_texts():
 
 def test_spark_counts_all_texts_and_held_out_prose_beats_its_reverse(spark):
     training = [prose(seed, 200) for seed in range(100)]
-    model = MixingModel.train(documents(spark, training), SMALL, priming_texts=20)
-    assert np.array_equal(model.odds.value, odds_of(training))
+    model = MixingModel.train(documents(spark, training), USUAL, priming_texts=20)
+    stored, plain = model.counts.cells.toArrow().sort_by("cell"), PlainOdds(training)
+    assert np.array_equal([column.to_numpy() for column in stored], [*plain.tally, plain.take(plain.tally.cells)])
     found = by_id(model.score(documents(spark, [prose(500), prose(500)[::-1], *ODD_TEXTS])))
     assert found[0].bits_per_byte < 2.5 and found[1].bits_per_byte > 5
     assert found[2].score == found[3].score == found[4].score

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.llm import credentials, decontamination, mixing, quality, sharding, simhash
-from martwright.llm.context_mixing import Contexts
 from martwright.llm.language_model import MixingModel
 from martwright.llm.personal_data import find_personal_data
 from tests.llm.corpus import DOCUMENTS, prose
@@ -41,8 +40,8 @@ ANNOTATING = {
     "personal_data": find_personal_data,
     "secrets": lambda rows: credentials.scan_secrets(rows, credentials.Ownership("doc_id", "source")),
     "matches": lambda rows: decontamination.find_contamination(rows, benchmark(rows)),
-    "base_score": lambda rows: MixingModel.train(rows, Contexts(slot_bits=12)).score(rows, max_broadcast_bytes=0),
-    "score": lambda rows: MixingModel.train(rows, Contexts(slot_bits=12)).score(rows),
+    "base_score": lambda rows: MixingModel.train(rows).score(rows, max_broadcast_bytes=0),
+    "score": lambda rows: MixingModel.train(rows).score(rows),
 }
 SELECTING = {
     "quality": (quality.keep_clean, [1, 1, 1, None, -(2**63)]),
