@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from martwright.llm import context_counts, context_mixing
 from martwright.llm.context_counts import ContextCounts
 from martwright.llm.context_mixing import STEM_BYTES, Contexts, Mixer, Pace, Stream, Tally
-from martwright.llm.language_model import MixingModel
+from martwright.llm.language_model import PACE, MixingModel
 from martwright.llm.lexicon import Lexicon
 from martwright.llm.odds_table import OddsTable
 from martwright.llm.queries import language_model_scores
@@ -206,6 +206,17 @@ def test_learning_while_reading_helps_and_does_not_leak_between_texts():
     assert bits_of([prose(2, 3_000)], odds, 0.002) == pytest.approx(adaptive[1:], rel=1e-6)
 
 
+def test_the_mixer_adapts_within_texts_shorter_than_its_longest_step():
+    text = prose(1, 2_000)
+    odds, stream = PlainOdds([text]), Stream(pa.array([text[:8], text[:60], text[:500]]))
+    spelling, mixer = np.zeros((stream.depths >= STEM_BYTES).sum(), np.int64), Mixer.untrained(USUAL)
+    paces = (PACE._replace(rate=0), PACE)
+    fixed, adaptive = (context_mixing.read(stream, spelling, USUAL, odds, mixer, pace)[0] for pace in paces)
+    assert (adaptive != fixed).all()
+    # Eight bytes are too few to be sure of a gain.
+    assert (adaptive < fixed)[1:].all()
+
+
 def test_spark_counts_all_texts_and_held_out_prose_beats_its_reverse(spark):
     training = [prose(seed, 200) for seed in range(100)]
     model = MixingModel.train(documents(spark, training), USUAL, priming_texts=20)
