@@ -47,7 +47,6 @@ OPTIONS = {
     "--secret-file": {"type": Path, "required": True, "help": "a file with the secret that keys the pseudonyms"},
     "--every": {"help": "an interval such as '1 minute' (default: work off what has arrived and stop)"},
     "--files-per-batch": {"type": int, "help": "the most input files in one micro-batch"},
-    "--version": {"type": int, "help": "read the warehouse as it was after this commit (default: the newest)"},
     "--output": {"help": "a new folder for the whole result as Parquet (default: print its first rows)"},
     "stream": {"choices": commands.STREAMS},
     "table": {"choices": commands.TABLES},
@@ -70,9 +69,8 @@ COMMANDS = {
     commands.erase: ("--clock",),
     commands.refresh_dev: ("--secret-file",),
     commands.stream: ("stream", "--every", "--files-per-batch"),
-    commands.table: ("table", "--version", "--output"),
-    commands.sql: ("statement", "--version", "--output"),
-    commands.history: (),
+    commands.table: ("table", "--output"),
+    commands.sql: ("statement", "--output"),
     commands.unreferenced: ("--since",),
 }
 # How a query's setting is given, by the type of its default. Dates are required: a built-in one would go stale.
@@ -107,7 +105,7 @@ def _add_options(parser: ArgumentParser, command: Callable, options: Sequence[st
 
 
 def _add_settings(parser: ArgumentParser, query: Query) -> None:
-    _add_options(parser, commands.query, ("--version", "--output"))
+    _add_options(parser, commands.query, ("--output",))
     for name, default in settings_of(query).items():
         if name != "project_id":
             parser.add_argument(f"--{name.replace('_', '-')}", **_setting(default))

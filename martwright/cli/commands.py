@@ -68,7 +68,7 @@ class Call:
     def of(cls, arguments: Namespace) -> Call:
         deployment = Deployment.from_json(arguments.deployment.read_text())
         files, warehouse = deployment.locations(arguments.project_id).open(build_session())
-        return cls(arguments, deployment, files, warehouse, warehouse.snapshot(vars(arguments).get("version")))
+        return cls(arguments, deployment, files, warehouse, warehouse.snapshot())
 
     @property
     def inputs(self) -> Inputs:
@@ -204,12 +204,6 @@ def sql(call: Call) -> None:
     _deliver(call.warehouse.spark.sql(statement), call.arguments.output)
 
 
-def history(call: Call) -> None:
-    """List the warehouse's commits with their version, time and writer, the newest first."""
-    for committed_at, snapshot in call.warehouse.history():
-        print(snapshot.version, committed_at.isoformat(timespec="seconds"), snapshot.writer)
-
-
 def unreferenced(call: Call) -> None:
     """List the warehouse's folders that no table has used since a time, so that they can be removed."""
     for folder in call.warehouse.unreferenced_folders(call.arguments.since):

@@ -69,7 +69,7 @@ def test_mart_maintenance_is_logged(command, warehouse):
     assert "2023-11-01" in command("table Rule_Mart_Archive")
     assert "Monthly_Export" in command("export")
     assert "Rule_Mart" in command("unreferenced --since 9999-01-01")
-    assert command("history").split()[-1] == "adoption"
+    assert [snapshot.writer for _, snapshot in warehouse.history()][-1] == "adoption"
 
 
 def test_event_store_maintenance(command):
@@ -98,12 +98,22 @@ def test_a_query_takes_its_settings_and_insists_on_its_dates(command):
         command("query extract_drop_reasons")
 
 
-def test_sql_reads_inputs_and_earlier_versions_of_the_warehouse(command):
+def test_sql_reads_inputs_and_the_newest_commit_of_the_warehouse(command):
+    statement = "'SELECT event_type FROM Rule_Mart JOIN event_store USING (lifecycle_id)'"
     command("adopt")
+    assert "transfer_initiation" not in command(f"sql {statement}")
     command("run --clock 2024-07-01")
-    statement = "'SELECT event_type FROM Rule_Mart JOIN event_store USING (lifecycle_id)'"
     assert "transfer_initiation" in command(f"sql {statement}")
-    assert "transfer_initiation" not in command(f"sql {statement} --version 1")
+
+
+@pytest.mark.parametrize(
+    "line", ["history", "table Rule_Mart --version 1", "sql x --version 1", "query lookback_coverage --version 1"]
+)
+def test_earlier_commits_are_not_offered(line, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        build_parser().parse_args([*line.split(), "--deployment", "deployment.json", "--project-id", "org-1-marts-dev"])
+    refusal = capsys.readouterr().err
+    assert "unrecognized arguments: --version" in refusal or "invalid choice: 'history'" in refusal
 
 
 def test_every_query_has_help(capsys):
