@@ -97,7 +97,8 @@ def close_pairs(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:
     first, second = F.col("one.fingerprint"), F.col("other.fingerprint")
     in_order = (first < second) & (F.col("one.axis") >= F.col("other.axis"))
     detour = (_point(first, simhash.segment_bits) == _point(second, simhash.segment_bits)) & (F.col("one.axis") >= 0)
-    candidates = one.join(other, (F.col("one.cell") == F.col("other.cell")) & in_order & ~detour)
+    # The planner takes the cells to be as few as the fingerprints, and would gather them all for a broadcast.
+    candidates = one.join(other.hint("merge"), (F.col("one.cell") == F.col("other.cell")) & in_order & ~detour)
     verified = candidates.where(F.bit_count(first.bitwiseXOR(second)) <= simhash.max_distance)
     return verified.select(first.alias("one"), second.alias("other"))
 

@@ -8,6 +8,7 @@ from xxhash import xxh64_intdigest
 from martwright.llm.simhash import SimHash, close_pairs, drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import ODD_TEXTS, documents, lower_ascii, prose, split
 from tests.support.compare import assert_same_rows
+from tests.support.plans import joins_on
 from tests.support.tables import frame
 
 
@@ -47,6 +48,11 @@ def test_groups_equal_those_of_a_search_over_all_pairs(spark):
     assert sorted(row.doc_id for row in drop_near_duplicates(rows).collect()) == sorted(set(least))
 
 
+def test_the_cells_are_not_broadcast_though_their_fingerprints_would_fit(spark, written_plans):
+    near_duplicate_groups(documents(spark, map(prose, range(20))))
+    assert joins_on("cell", *written_plans) == {"SortMergeJoin"}
+
+
 def test_settings_are_checked():
     with pytest.raises(ValueError, match="segment_bits=3"):
         SimHash(segment_bits=3)

@@ -23,6 +23,11 @@ def scans_of(table: str, *plans: str) -> list[str]:
     return [line for plan in plans for line in plan.splitlines() if "FileScan" in line and table in line]
 
 
+def joins_on(key: str, *plans: str) -> set[str]:
+    """The kinds of join whose first key is the given column."""
+    return {kind for plan in plans for kind in re.findall(rf"(\w+Join) \[{key}#", plan)}
+
+
 def assert_scalable(rows: DataFrame) -> None:
     """No join compares all pairs, and no row passes through Python."""
     plan = plan_of(rows)
