@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import prose
+from tests.support.plans import joins_on
 from tests.support.tables import frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -45,6 +46,13 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert all(row.n_chars == len(row.text) and row.rate == row.kept == "mine" for row in found)
 
 
+def test_deduplicating_a_stored_corpus_does_not_broadcast_its_search_cells(spark, tmp_path, written_plans):
+    folder = write_inputs(spark, tmp_path, CLEAN + ODD[:2])
+    kept = corpus_pipeline.deduplicate(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(100))
+    assert joins_on("cell", *written_plans) == {"SortMergeJoin"}
+
+
 @pytest.mark.parametrize("rows", [[], ODD[4:7]], ids=["no documents", "none clean"])
 def test_nothing_to_keep_gives_no_rows(spark, tmp_path, rows):
     assert corpus_pipeline.run(spark, write_inputs(spark, tmp_path, rows)).collect() == []
