@@ -5,9 +5,11 @@ Only the most frequent cells are broadcast, as many as fit a measured size. All
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.context_mixing import STEM_BYTES, Contexts, Stream, Tally, add_up, count_cells, log_odds
 from martwright.llm.footprint import broadcast_packed
-from martwright.llm.frames import spare_name, whole_text
+from martwright.llm.frames import document_hash, spare_name, whole_text
 from martwright.llm.odds_table import ENTRY_BYTES, OddsTable
 from martwright.llm.words import chunks
 from martwright.operators.joins import lookup_join
@@ -33,12 +35,27 @@ MERGED_AT_ONCE = 1024
 PACKED = "block long, size long, tally binary"
 
 
+class CellOdds(NamedTuple):
+    """A table of the ``frequent`` cells' odds and ``lists`` of some documents' others; then both with left-out odds."""
+
+    frequent: Broadcast
+    lists: DataFrame
+    frequent_left_out: Broadcast
+    left_out_lists: DataFrame
+
+
 @dataclass(frozen=True)
 class ContextCounts:
-    """Each ``cell`` of the training texts, with its ``count`` and its packed ``odds``."""
+    """The ``entries`` of ``n_bytes`` of training texts: the ``cells``, and their odds with one count ``left_out``."""
 
     contexts: Contexts
-    cells: DataFrame
+    entries: DataFrame
+    n_bytes: int
+
+    @property
+    def cells(self) -> DataFrame:
+        """Each ``cell`` of the training texts, with its ``count`` and its packed ``odds``."""
+        return self.entries.drop("left_out")
 
     @classmethod
     def train(cls, documents: DataFrame, contexts: Contexts) -> ContextCounts:
@@ -47,8 +64,8 @@ class ContextCounts:
         The tasks' tallies are added up by blocks of whole contexts, in two steps to bound each sum's terms.
         """
         texts = documents.select(whole_text().alias("text"))
-        (n_bytes,) = texts.agg(F.sum(F.octet_length("text"))).first()
-        block_bits = (max((n_bytes or 0) // TEXT_BYTES_PER_BLOCK, MIN_BLOCKS) - 1).bit_length()
+        n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        block_bits = (max(n_bytes // TEXT_BYTES_PER_BLOCK, MIN_BLOCKS) - 1).bit_length()
 
         def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for tally in _tallies(batches, contexts):
@@ -59,27 +76,27 @@ class ContextCounts:
 
         def total(parts: pa.Table) -> pa.Table:
             cells, counts = _unpack(parts)
-            return pa.table({"cell": cells, "count": counts, "odds": log_odds(cells, counts)})
+            return pa.table({"cell": cells, "count": counts, **_both_odds(cells, counts)})
 
         parts = texts.mapInArrow(count_partition, PACKED)
         neighbours = parts.withColumn("tasks", F.floor(F.spark_partition_id() / MERGED_AT_ONCE))
         blocks = neighbours.groupBy("block", "tasks").applyInArrow(subtotal, PACKED).groupBy("block")
-        return cls(contexts, materialise(blocks.applyInArrow(total, "cell long, count long, odds long")).rows)
+        entries = materialise(blocks.applyInArrow(total, "cell long, count long, odds long, left_out long"))
+        return cls(contexts, entries.rows, n_bytes)
 
-    def consult(
-        self, documents: DataFrame, max_broadcast_bytes: int, learned: Column | None = None
-    ) -> tuple[Broadcast, DataFrame]:
+    def consult(self, documents: DataFrame, max_broadcast_bytes: int, learned: Column | None = None) -> CellOdds:
         """A table of the frequent cells, and for ``with_rare_cells`` the odds of the documents' others, known or not.
 
         ``learned`` may mark rows whose texts were counted in training. They can bring no new cell.
         """
         is_frequent = F.col("count") >= self._least_broadcast_count(max_broadcast_bytes)
-        by_count = self.cells.where(is_frequent).orderBy("count", "cell")
-        frequent = broadcast_packed(documents.sparkSession, _packed_entries(by_count), _odds_table)
+        by_count = self.entries.where(is_frequent).orderBy("count", "cell")
+        frequent = broadcast_packed(documents.sparkSession, _packed_entries(by_count, "odds"), _odds_table)
+        left_out = broadcast_packed(documents.sparkSession, _packed_entries(by_count, "left_out"), _odds_table)
 
         is_learned = F.lit(False) if learned is None else learned.eqNullSafe(True)
         rare = F.array_distinct(_rare_cells(frequent, self.contexts))
-        listed = documents.select(_identity().alias("asker"), rare.alias("cells"), is_learned.alias("learned"))
+        listed = documents.select(document_hash().alias("asker"), rare.alias("cells"), is_learned.alias("learned"))
         questions = materialise(listed)
         asked, cell = questions.rows, F.explode("cells").alias("cell")
 
@@ -87,10 +104,15 @@ class ContextCounts:
         entries = _wanted_odds(self.cells.select("cell", "count", (~is_frequent).alias("wanted")).union(new.distinct()))
         once = asked.groupBy("asker").agg(F.first("cells").alias("cells"))
         answers = lookup_join(once.select("asker", cell), entries, ["cell"], "inner").repartition("asker")
-        lists = answers.groupBy("asker").agg(F.collect_list(F.struct("cell", "odds")).alias("entries"))
-        answered = materialise(lists)
+        lists = answers.groupBy("asker").agg(F.collect_list(F.struct("cell", "odds", "left_out")).alias("entries"))
+        # Arrays of numbers take half the room of an array of structs.
+        answered = materialise(lists.select("asker", "entries.cell", "entries.odds", "entries.left_out")).rows
         questions.folder.remove()
-        return frequent, answered.rows
+
+        def lists_of(odds: str) -> DataFrame:
+            return answered.select("asker", F.struct("cell", odds).alias("entries"))
+
+        return CellOdds(frequent, lists_of("odds"), left_out, lists_of("left_out"))
 
     def without(self, sample: pa.Array) -> OddsTable:
         """The odds of the cells of a bounded sample of the training texts, by the counts of all other texts."""
@@ -100,7 +122,8 @@ class ContextCounts:
         contexts = spark.createDataFrame(pa.table({"context": np.unique(cells >> 8)}))
         near = self.cells.join(F.broadcast(contexts), context == F.col("context"), "left_semi")
         terms = near.select("cell", "count", F.lit(False).alias("wanted")).union(own)
-        return _odds_table(_packed_entries(_wanted_odds(terms)))
+        # Two Python steps in one stage would double the executors' workers, each of which keeps its own tables.
+        return _odds_table(_packed_entries(materialise(_wanted_odds(terms)).rows, "odds"))
 
     def _least_broadcast_count(self, max_bytes: int) -> int:
         """The count from which on the cells' entries fit the size together. There are at most 256 bands of counts."""
@@ -114,17 +137,16 @@ class ContextCounts:
 def with_rare_cells(documents: DataFrame, lists: DataFrame, into: str) -> DataFrame:
     """Add each document's entries from ``ContextCounts.consult``, null if all its cells are frequent."""
     asker = spare_name(documents, "asker")
-    return documents.join(lists.toDF(asker, into).hint("merge"), _identity() == F.col(asker), "left").drop(asker)
+    return documents.join(lists.toDF(asker, into).hint("merge"), document_hash() == F.col(asker), "left").drop(asker)
 
 
 def table_of_lists(lists: pa.Array) -> OddsTable:
     """The entries that ``with_rare_cells`` has given to some documents."""
-    return OddsTable.of(np.column_stack([field.to_numpy() for field in lists.flatten().flatten()]))
+    return OddsTable.of(np.column_stack([field.flatten().to_numpy() for field in lists.flatten()]))
 
 
-def _identity() -> Column:
-    """The lexicon joins by the same value, so the texts are shuffled once for both."""
-    return F.xxhash64("doc_id", whole_text())
+def _both_odds(cells: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+    return {"odds": log_odds(cells, counts), "left_out": log_odds(cells, counts, left_out=1)}
 
 
 def _tallies(batches: Iterator[pa.RecordBatch], contexts: Contexts) -> Iterator[Tally]:
@@ -163,14 +185,14 @@ def _unpack(parts: pa.Table) -> Tally:
 
 
 def _wanted_odds(terms: DataFrame) -> DataFrame:
-    """Sum the ``count`` of each ``cell``, and give the ``odds`` of those that some row marks as ``wanted``."""
+    """Sum the ``count`` of each ``cell``, and give both kinds of odds of those that some row marks as ``wanted``."""
 
     def of_whole_contexts(rows: pa.RecordBatch) -> pa.RecordBatch:
         listed = rows["cell"].to_numpy()
         cells, counts = add_up([Tally(listed, rows["count"].to_numpy())])
         wanted = np.zeros(len(cells), bool)
         wanted[np.searchsorted(cells, listed[rows["wanted"].to_numpy(zero_copy_only=False)])] = True
-        return pa.record_batch({"cell": cells[wanted], "odds": log_odds(cells, counts)[wanted]})
+        return pa.record_batch({"cell": cells, **_both_odds(cells, counts)}).filter(wanted)
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The last context of a batch may go on in the next.
@@ -185,21 +207,28 @@ def _wanted_odds(terms: DataFrame) -> DataFrame:
         yield from map(of_whole_contexts, unfinished)
 
     ordered = terms.repartition(F.shiftright("cell", 8)).sortWithinPartitions("cell")
-    return ordered.mapInArrow(of_partition, "cell long, odds long")
+    return ordered.mapInArrow(of_partition, "cell long, odds long, left_out long")
 
 
-def _packed_entries(entries: DataFrame) -> list[bytes]:
-    """Fetch a bounded number of cells with their odds, in order."""
+def _packed_entries(entries: DataFrame, odds: str) -> list[bytes]:
+    """Fetch a bounded number of cells with the odds in the named column, in order and compressed."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"piece": [np.column_stack([batch["cell"], batch["odds"]]).tobytes()]})
+            rows = np.column_stack([np.diff(batch["cell"], prepend=0), batch[odds]])
+            # Bytes of the same place in their rows are alike, so they are stored together.
+            yield pa.record_batch({"piece": [zlib.compress(rows.view(np.uint8).T.tobytes(), 1)]})
 
-    return [row.piece for row in entries.select("cell", "odds").mapInArrow(pack, "piece binary").collect()]
+    return [row.piece for row in entries.select("cell", odds).mapInArrow(pack, "piece binary").collect()]
 
 
 def _odds_table(pieces: list[bytes]) -> OddsTable:
-    return OddsTable.of(*(np.frombuffer(piece, np.int64).reshape(-1, 2) for piece in pieces))
+    def unpacked(piece: bytes) -> np.ndarray:
+        rows = np.frombuffer(zlib.decompress(piece), np.uint8).reshape(ENTRY_BYTES, -1).T.copy().view(np.int64)
+        rows[:, 0] = rows[:, 0].cumsum()
+        return rows
+
+    return OddsTable.of(*map(unpacked, pieces))
 
 
 def _rare_cells(frequent: Broadcast, contexts: Contexts) -> Column:

@@ -10,7 +10,7 @@ three go on learning as they read a text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -33,6 +33,10 @@ ODDS_UNIT = 1 / 12
 MAX_LOG_ODDS = 11
 MAX_STEP = 0.1
 COUNTED_AT_ONCE = 1 << 14
+# A fit takes at least so many steps, of at most so many bytes, drawn in runs from all over its texts.
+FIT_STEPS, FIT_STEP_BYTES, FIT_RUN_BYTES = 48, 1 << 14, 32
+# A step's rate is the first number, or the second over its bytes if that is less.
+FIT_RATE, FIT_RATE_OF_MEAN = 0.002, 4
 
 
 @dataclass(frozen=True)
@@ -69,6 +73,16 @@ class Mixer:
         weights = np.full((len(contexts), 1, GATES), 1 / len(contexts), np.float32)
         return cls(weights, np.ones((1, 256), np.float32), np.zeros((1, 256), np.float32))
 
+    def values(self) -> np.ndarray:
+        """The weights, gains and leanings in a row."""
+        return np.concatenate([self.weights, self.gains, self.leanings], axis=None)
+
+    def with_values(self, values: Sequence[float]) -> Mixer:
+        """A mixer of this shape with the given ``values``."""
+        parts = (self.weights, self.gains, self.leanings)
+        pieces = np.split(np.array(values, np.float32), np.cumsum([part.size for part in parts]))
+        return Mixer(*(piece.reshape(part.shape) for piece, part in zip(pieces, parts)))
+
 
 class Pace(NamedTuple):
     """The mixer takes a gradient step of size ``rate`` after 1, 2, 4... bytes of a text, then each ``step_bytes``."""
@@ -166,8 +180,11 @@ def in_units(odds: np.ndarray) -> np.ndarray:
     return np.rint(odds / ODDS_UNIT).clip(-127, 127).astype(np.int8)
 
 
-def log_odds(cells: np.ndarray, counts: np.ndarray, discount: int = 0) -> np.ndarray:
-    """For the sorted cells of whole contexts, eight packed bytes: the log odds of each bit, given those before."""
+def log_odds(cells: np.ndarray, counts: np.ndarray, discount: int = 0, left_out: int = 0) -> np.ndarray:
+    """For the sorted cells of whole contexts, eight packed bytes: the log odds of each bit, given those before.
+
+    Each cell's odds are as if ``left_out`` of its own occurrences had not been counted.
+    """
 
     def agreeing(bits: int) -> np.ndarray:
         beginnings = cells >> 8 - bits
@@ -178,7 +195,7 @@ def log_odds(cells: np.ndarray, counts: np.ndarray, discount: int = 0) -> np.nda
         return np.maximum(count - discount, 0) + PRIOR_COUNT
 
     steps = pairwise(map(agreeing, range(9)))
-    odds = np.column_stack([in_units(np.log(evidence(own) / evidence(both - own))) for both, own in steps])
+    odds = np.column_stack([in_units(np.log(evidence(own - left_out) / evidence(both - own))) for both, own in steps])
     return odds.view(np.int64).ravel()
 
 
@@ -190,15 +207,55 @@ def read(
     ``spelling`` has the eight packed odds of every byte that follows a word's stem. Every text starts from the given
     mixer, so a prediction depends only on the bytes before it in its own text, and all texts advance together.
     """
-    texts, rate = len(stream.lengths), pace.rate
+
+    def steps() -> Iterator[_Step]:
+        for done, step_bytes in pace.steps(stream.lengths.max()):
+            active = np.flatnonzero(stream.lengths > done)
+            lengths = np.minimum(stream.lengths[active] - done, step_bytes)
+            yield _Step(active, lengths, ranges(stream.starts[active] + done, lengths), pace.rate)
+
+    return _learn(stream, spelling, contexts, odds, mixer, len(stream.lengths), steps())
+
+
+def fit(stream: Stream, spelling: np.ndarray, contexts: Contexts, odds: OddsTable, mixer: Mixer) -> Mixer:
+    """The mixer after it has learned once from every byte of all texts. The arguments are those of ``read``."""
+    places = ranges(stream.starts, stream.lengths)
+    runs = np.arange(0, len(places), FIT_RUN_BYTES)
+    n_steps = min(max(FIT_STEPS, len(places) // FIT_STEP_BYTES + 1), len(runs))
+
+    def steps() -> Iterator[_Step]:
+        for starts in (runs[first::n_steps] for first in range(n_steps)):
+            drawn = places[ranges(starts, np.minimum(len(places) - starts, FIT_RUN_BYTES))]
+            yield _Step(np.array([0]), np.array([len(drawn)]), drawn, min(FIT_RATE, FIT_RATE_OF_MEAN / len(drawn)))
+
+    return _learn(stream, spelling, contexts, odds, mixer, 1, steps())[1]
+
+
+class _Step(NamedTuple):
+    """The ``active`` copies of a mixer read so many ``lengths`` of the ``places`` each, and learn at the ``rate``."""
+
+    active: np.ndarray
+    lengths: np.ndarray
+    places: np.ndarray
+    rate: float
+
+
+def _learn(
+    stream: Stream,
+    spelling: np.ndarray,
+    contexts: Contexts,
+    odds: OddsTable,
+    mixer: Mixer,
+    copies: int,
+    steps: Iterable[_Step],
+) -> tuple[np.ndarray, Mixer]:
+    """The bits that each copy of the mixer takes over the steps, and what becomes of the copies."""
     spelled = np.zeros(len(stream.data), np.int64)
     spelled[stream.depths >= STEM_BYTES] = spelling
-    weights, gains = np.repeat(mixer.weights, texts, axis=1), np.repeat(mixer.gains, texts, axis=0)
-    leanings, bits = np.repeat(mixer.leanings, texts, axis=0), np.zeros(texts)
-    for done, step_bytes in pace.steps(stream.lengths.max()):
-        active = np.flatnonzero(stream.lengths > done)
-        lengths = np.minimum(stream.lengths[active] - done, step_bytes)
-        places, text = ranges(stream.starts[active] + done, lengths), np.repeat(np.arange(len(active)), lengths)
+    weights, gains = np.repeat(mixer.weights, copies, axis=1), np.repeat(mixer.gains, copies, axis=0)
+    leanings, bits = np.repeat(mixer.leanings, copies, axis=0), np.zeros(copies)
+    for active, lengths, places, rate in steps:
+        text = np.repeat(np.arange(len(active)), lengths)
         gate = (text * GATES + 2 * stream.depths[places] + np.arange(2)[:, None]).ravel()
         after = text * 256 + stream.data[places - 1]
 

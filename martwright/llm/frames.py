@@ -16,6 +16,11 @@ def document_key() -> dict[str, Column]:
     return {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64(whole_text())}
 
 
+def document_hash() -> Column:
+    """One number for a document's id and text. Tables that are joined by it share one shuffle of the texts."""
+    return F.xxhash64("doc_id", whole_text())
+
+
 def keyed(documents: DataFrame, *columns: Column) -> DataFrame:
     """The ``document_key`` of each row, followed by the given columns."""
     return documents.select(*(key.alias(name) for name, key in document_key().items()), *columns)

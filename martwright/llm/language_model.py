@@ -1,7 +1,7 @@
 """Scoring texts with a context-mixing language model and, as a yardstick, with a model of single words.
 
 Spark counts short contexts and whole words over all training texts. Neither table has a limit: a larger corpus
-teaches the model more contexts and more spellings.
+teaches the model more contexts and more spellings. The mixer that weighs them is fitted on all training texts too.
 """
 
 from __future__ import annotations
@@ -17,41 +17,45 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.context_counts import ContextCounts, table_of_lists, with_rare_cells
+from martwright.llm.context_counts import CellOdds, ContextCounts, table_of_lists, with_rare_cells
 from martwright.llm.context_mixing import Contexts, Mixer, Pace, Stream, read
 from martwright.llm.frames import spare_name, whole_text, with_fields
-from martwright.llm.lexicon import Lexicon, look_up, words_of
-from martwright.llm.words import chunks, sums_between
+from martwright.llm.lexicon import Consultation, Lexicon, look_up, words_of
+from martwright.llm.priming import Primed, prime
+from martwright.llm.words import sums_between
+from martwright.sources.scratch import scratch_scope
 
 TEXTS_AT_ONCE, BYTES_AT_ONCE = 64, 1 << 21
-PACE, PRIMING_PACE = Pace(512, 0.001), Pace(128, 0.002)
-PRIMING_TEXT_BYTES = 8192
+PACE = Pace(512, 0.001)
+BROADCAST_BYTES = 1 << 25
 SMOOTHING = 0.1
 
 
 @dataclass(frozen=True)
 class MixingModel:
-    """The short contexts' ``counts``, the ``lexicon``, and a ``sample`` of the texts."""
+    """The short contexts' ``counts``, the ``lexicon``, and the training ``texts``."""
 
     contexts: Contexts
     counts: ContextCounts
     lexicon: Lexicon
-    sample: pa.Array
+    texts: DataFrame
+    priming_texts: int
 
     @classmethod
     def train(cls, documents: DataFrame, contexts: Contexts = Contexts(), priming_texts: int = 200) -> MixingModel:
         """Count the contexts and words of every whole ``text``, a null one as empty and a repeated one again.
 
-        The mixer's first weights are fitted on up to ``priming_texts`` texts of at most ``PRIMING_TEXT_BYTES``, with
-        their own contexts taken out so that it does not overrate long ones. Without texts, all bytes are equally
-        likely.
+        The mixer's first weights are fitted on all texts, in batches of about ``priming_texts``, or fewer if they are
+        long. That reads ``documents`` again when scoring. Without texts, all bytes are equally likely.
         """
-        texts = documents.select(whole_text().alias("text"))
-        counts = ContextCounts.train(texts, contexts)
-        return cls(contexts, counts, Lexicon.train(texts), _priming_sample(texts, priming_texts))
+        if priming_texts < 1:
+            raise ValueError("a batch must have at least one text")
+        doc_id = F.col("doc_id") if "doc_id" in map(str.lower, documents.columns) else F.lit(0)
+        texts = _texts(documents, doc_id)
+        return cls(contexts, ContextCounts.train(texts, contexts), Lexicon.train(texts), texts, priming_texts)
 
     def score(
-        self, documents: DataFrame, max_broadcast_bytes: int = 1 << 25, learned: Column | None = None
+        self, documents: DataFrame, max_broadcast_bytes: int = BROADCAST_BYTES, learned: Column | None = None
     ) -> DataFrame:
         """Add ``score``, the log10 probability of each whole ``text`` with its end, and its ``bits_per_byte``.
 
@@ -64,19 +68,27 @@ class MixingModel:
         null or repeated. No other column is read, those named like a result are replaced, and no rows give no rows.
         """
         words, cells = spare_name(documents, "rare_words"), spare_name(documents, "rare_cells")
-        odds, lists = self.counts.consult(documents, max_broadcast_bytes, learned)
+        odds = self.counts.consult(documents, max_broadcast_bytes, learned)
         consulted = self.lexicon.consult(documents, words, max_broadcast_bytes, learned)
-        mixer = self._primed(consulted.entries_for(self.sample))
-        scores = self._scores(consulted.frequent, F.col(words), odds, F.col(cells), mixer)
-        return with_fields(with_rare_cells(consulted.documents, lists, cells), scores).drop(words, cells)
-
-    def _primed(self, entries: pa.RecordBatch) -> Mixer:
-        """The mixer that every text starts from: one that has read the sample."""
-        mixer, odds = Mixer.untrained(self.contexts), self.counts.without(self.sample)
-        for text in (self.sample.slice(number, 1) for number in range(len(self.sample))):
-            _, spelling = look_up(words_of(text)[1], entries)
-            _, mixer = read(Stream(text), spelling, self.contexts, odds, mixer, PRIMING_PACE)
-        return mixer
+        is_shared = learned is not None and self._are_mostly_the_training_texts(documents, learned)
+        mixer, _ = self._primed(consulted, odds) if is_shared else self.primed(max_broadcast_bytes)
+        scores = self._scores(consulted.frequent, F.col(words), odds.frequent, F.col(cells), mixer)
+        return with_fields(with_rare_cells(consulted.documents, odds.lists, cells), scores).drop(words, cells)
+
+    def primed(self, max_broadcast_bytes: int = BROADCAST_BYTES) -> Primed:
+        """The mixer that every text starts from: one that has read all training texts."""
+        with scratch_scope(self.texts.sparkSession):
+            odds = self.counts.consult(self.texts, max_broadcast_bytes, F.lit(True))
+            return self._primed(self.lexicon.consult(self.texts, "words", max_broadcast_bytes, F.lit(True)), odds)
+
+    def _primed(self, words: Consultation, cells: CellOdds) -> Primed:
+        n_batches = max(self.lexicon.n_texts // self.priming_texts, self.counts.n_bytes // BYTES_AT_ONCE, 1)
+        return prime(self.texts, self.contexts, words, cells, n_batches)
+
+    def _are_mostly_the_training_texts(self, documents: DataFrame, learned: Column) -> bool:
+        """Whether the documents' entries include those of all training texts, and too few others to swell a batch."""
+        marked = _texts(documents.where(learned), F.col("doc_id"))
+        return marked.sameSemantics(self.texts) and documents.count() <= 2 * self.lexicon.n_texts
 
     def _scores(self, frequent: Broadcast, words: Column, odds: Broadcast, cells: Column, mixer: Mixer) -> Column:
         contexts, n_texts = self.contexts, self.lexicon.n_texts
@@ -120,9 +132,6 @@ def _of_like_length(texts: pa.Array) -> Iterator[np.ndarray]:
         yield group
 
 
-def _priming_sample(texts: DataFrame, size: int) -> pa.Array:
-    """The short texts with the least hashes. The hashes are ranked first, so that no task sends texts in vain."""
-    short = texts.where(F.octet_length("text") <= PRIMING_TEXT_BYTES).withColumn("draw", F.xxhash64("text"))
-    (last,) = short.select("draw").orderBy("draw").limit(size).agg(F.max("draw")).first()
-    drawn = short.where(F.col("draw") <= last).orderBy("draw").take(size)
-    return pa.array([row.text for row in drawn], pa.string())
+def _texts(documents: DataFrame, doc_id: Column) -> DataFrame:
+    """The whole texts, with an id that spreads equal ones over the batches."""
+    return documents.select(doc_id.alias("doc_id"), whole_text().alias("text"))

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from martwright.llm.context_mixing import STEM_BYTES
 from martwright.llm.footprint import broadcast_packed
-from martwright.llm.frames import spare_name, whole_text
+from martwright.llm.frames import document_hash, spare_name, whole_text
 from martwright.llm.spelling import with_spelling_odds, word_keys
 from martwright.llm.words import Words, chunks, sums_between
 from martwright.operators.joins import lookup_join
-from martwright.sources.scratch import materialise
+from martwright.sources.scratch import materialise, scratch_folder, scratch_scope, write_parquet
 
 ENTRY = pa.schema({"key": pa.int64(), "count": pa.int64(), "odds": pa.large_binary()})
 BYTES_BESIDE_ODDS = 24
@@ -31,17 +31,12 @@ COUNTED_AT_ONCE = 1 << 24
 
 @dataclass(frozen=True)
 class Consultation:
-    """What a lexicon says on some ``documents``, which have gained a column with the entries of their rare words."""
+    """What a lexicon says on some ``documents``, which have gained a column with the ``lists`` of their rare words."""
 
     documents: DataFrame
-    entries: DataFrame
+    lists: DataFrame
     frequent: Broadcast
 
-    def entries_for(self, texts: pa.Array) -> pa.RecordBatch:
-        """The entries of all words of a bounded sample of the training texts, whose keys are broadcast."""
-        keys = self.entries.sparkSession.createDataFrame(pa.table({"key": np.unique(words_of(texts)[1])}))
-        return _sorted_entries(_packed_entries(self.entries.join(F.broadcast(keys), "key", "left_semi")))
-
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -74,25 +69,36 @@ class Lexicon:
 
         ``learned`` may mark rows whose texts were counted in training. They can bring no new word.
         """
+        spark, asker = documents.sparkSession, spare_name(documents, "asker")
         is_frequent = F.col("count") >= self._least_broadcast_count(max_broadcast_bytes)
+        folder = scratch_folder(spark, "words")
+        with scratch_scope(spark):
+            entries, listed = self._entries_and_lists(documents, is_frequent, learned)
+            frequent = broadcast_packed(spark, _packed_entries(entries.where(is_frequent)), _sorted_entries)
+            lists = write_parquet(listed, folder).rows
+        answered = documents.join(lists.toDF(asker, into).hint("merge"), document_hash() == F.col(asker), "left")
+        return Consultation(answered.drop(asker), lists, frequent)
+
+    def _entries_and_lists(
+        self, documents: DataFrame, is_frequent: Column, learned: Column | None
+    ) -> tuple[DataFrame, DataFrame]:
+        """The entries of the known words and of the documents' new ones, and those of each document's rare words."""
         rare_words = _rare_words(_sorted_keys(self.counts.where(is_frequent)))
-        asker, identity = spare_name(documents, "asker"), F.xxhash64("doc_id", whole_text())
         is_learned = F.lit(False) if learned is None else learned.eqNullSafe(True)
-        listed = documents.select(identity.alias(asker), rare_words.alias("rare"), is_learned.alias("learned"))
+        listed = documents.select(document_hash().alias("asker"), rare_words.alias("rare"), is_learned.alias("learned"))
         keys, words = F.array_distinct("rare.key"), F.when(~F.col("learned"), F.col("rare.word"))
-        asked = materialise(listed.select(asker, keys.alias("keys"), words.alias("words"))).rows
+        asked = materialise(listed.select("asker", keys.alias("keys"), words.alias("words"))).rows
 
         wanted = asked.select(F.explode("words").alias("word"), F.lit(0).alias("count"))
         vocabulary = self.counts.unionByName(wanted).groupBy("word").agg(F.sum("count").alias("count"))
         entries = materialise(with_spelling_odds(vocabulary)).rows
 
-        once = asked.groupBy(asker).agg(F.first("keys").alias("keys"))
-        answers = lookup_join(once.select(asker, F.explode("keys").alias("key")), entries, ["key"], "inner")
-        # Lists gain nothing from being begun before the shuffle, and the join below reuses it.
-        lists = answers.repartition(asker).groupBy(asker).agg(F.collect_list(F.struct(*ENTRY.names)).alias(into))
-        answered = documents.join(lists.hint("merge"), identity == F.col(asker), "left").drop(asker)
-        frequent = _packed_entries(entries.where(is_frequent))
-        return Consultation(answered, entries, broadcast_packed(documents.sparkSession, frequent, _sorted_entries))
+        once = asked.groupBy("asker").agg(F.first("keys").alias("keys"))
+        answers = lookup_join(once.select("asker", F.explode("keys").alias("key")), entries, ["key"], "inner")
+        # Lists gain nothing from being begun before the shuffle.
+        lists = answers.repartition("asker").groupBy("asker").agg(F.collect_list(F.struct(*ENTRY.names)).alias("own"))
+        arrays = F.struct(*(F.col("own")[name].alias(name) for name in ENTRY.names))
+        return entries, lists.select("asker", arrays.alias("entries"))
 
     def _least_broadcast_count(self, max_bytes: int) -> int:
         """The count from which on the words' entries fit the size together. There are at most 256 bands of counts."""
@@ -116,7 +122,8 @@ def look_up(keys: np.ndarray, frequent: pa.RecordBatch, rare: pa.Array | None =
     places = np.searchsorted(frequent["key"].to_numpy(), distinct)
     near = frequent.take(places[places < len(frequent)])
     if rare is not None:
-        near = pa.concat_batches([near, pa.RecordBatch.from_struct_array(rare.flatten()).cast(ENTRY)])
+        listed = pa.record_batch([field.flatten() for field in rare.flatten()], ENTRY.names)
+        near = pa.concat_batches([near, listed.cast(ENTRY)])
     order = np.argsort(near["key"].to_numpy())
     entry = order[np.searchsorted(near["key"].to_numpy(), distinct, sorter=order)][of_word]
     _, offsets, odds = near["odds"].take(entry).buffers()

@@ -1,4 +1,5 @@
 import math
+import re
 from collections import Counter, defaultdict
 from random import Random
 from zlib import crc32
@@ -17,6 +18,7 @@ from martwright.llm.odds_table import OddsTable
 from martwright.llm.queries import language_model_scores
 from martwright.llm.spelling import with_spelling_odds, word_keys
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower_ascii, prose, split
+from tests.support.plans import plan_of
 from tests.support.settings import spark_settings
 from tests.support.tables import frame
 
@@ -88,10 +90,60 @@ def test_the_broadcast_keeps_to_its_size_and_does_not_change_a_score(spark):
 def test_marking_the_learned_texts_does_not_change_a_score(spark):
     texts, learned = documents(spark, [*map(prose, range(12)), "unheardof words", None]), F.col("doc_id") < 8
     model = MixingModel.train(texts.where(learned), USUAL, priming_texts=5)
-    assert model.sample.to_pylist() == [row.text for row in texts.where(learned).orderBy(F.xxhash64("text")).take(5)]
+    assert sorted(model.texts.collect()) == sorted(texts.where(learned).select("doc_id", "text").collect())
     assert by_id(model.score(texts, 0, F.when(learned, True))) == by_id(model.score(texts, 0))
 
 
+def test_the_mixer_is_fitted_on_every_byte_however_the_texts_are_partitioned(spark):
+    texts = [*(prose(seed, 10) for seed in range(450)), prose(450, 3_000), None]
+    rows = documents(spark, texts)
+    one, other = MixingModel.train(rows).primed(), MixingModel.train(rows.repartition(3)).primed(0)
+    assert one.n_bytes == other.n_bytes == sum(len(" ".join(tokens(text)).encode()) for text in texts)
+    assert np.array_equal(one.mixer.values(), other.mixer.values())
+
+
+def test_long_texts_without_ids_teach_the_mixer(spark):
+    mixer, _ = MixingModel.train(documents(spark, [prose(1, 3_000), prose(2, 3_000)]).select("text")).primed()
+    short, long, _ = mixer.weights.mean(axis=(1, 2))
+    # Syllables are drawn at random, so a long context would seem the better one only by predicting itself.
+    assert long < short
+
+
+def test_a_fit_reads_each_byte_once():
+    texts, asked = ["", prose(1, 5_000), "a", prose(2)], []
+
+    class NotedOdds(PlainOdds):
+        def take(self, wanted: np.ndarray) -> np.ndarray:
+            asked.append(wanted.ravel())
+            return super().take(wanted)
+
+    stream, odds = Stream(pa.array(texts)), NotedOdds(texts)
+    spelling = np.zeros((stream.depths >= STEM_BYTES).sum(), np.int64)
+    context_mixing.fit(stream, spelling, USUAL, odds, Mixer.untrained(USUAL))
+    assert np.array_equal(np.unique(np.concatenate(asked), return_counts=True), odds.tally)
+
+
+def test_left_out_odds_equal_those_of_a_count_without_the_byte():
+    cells, counts = PlainOdds([prose(1, 20)]).tally
+    expected = [context_mixing.log_odds(cells, counts - (cells == cell))[place] for place, cell in enumerate(cells)]
+    assert np.array_equal(context_mixing.log_odds(cells, counts, left_out=1), expected)
+
+
+def test_no_task_of_the_scorer_needs_two_python_workers(spark, tmp_path, written_plans, monkeypatch):
+    rows = documents(spark, map(prose, range(20)))
+    rows.write.parquet(str(tmp_path / "documents.parquet"))
+    collect = type(rows).collect
+
+    def record_and_collect(fetched):
+        written_plans.append(plan_of(fetched))
+        return collect(fetched)
+
+    monkeypatch.setattr(type(rows), "collect", record_and_collect)
+    language_model_scores(spark, str(tmp_path))
+    stages = [stage for plan in written_plans for stage in plan.split("Exchange")]
+    assert max(len(re.findall("InArrow|EvalPython", stage)) for stage in stages) == 1
+
+
 def test_counting_covers_every_byte_of_the_texts_and_none_between_them():
     stream = Stream(pa.array(["", prose(1, 5_000), "a", "", prose(2)]))
     places = np.concatenate([start + np.arange(length) for start, length in zip(stream.starts, stream.lengths)])
