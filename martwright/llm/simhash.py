@@ -67,7 +67,7 @@ def drop_near_duplicates(documents: DataFrame, simhash: SimHash = SimHash()) ->
     members = _grouped(documents, simhash).groupBy(*key, (F.col("leader") == _rank()).alias("leads")).count()
     surplus = materialise(members.where("NOT leads OR count > 1"), repeated_leaders=F.count_if("leads"))
     found = spare_name(documents, "surplus")
-    marked = join_results(documents, surplus.rows.drop("count"), key, found)
+    marked = join_results(documents, surplus.for_join.drop("count"), key, found)
     kept = marked.where(F.col(found).isNull())
     if surplus.measures["repeated_leaders"]:
         kept = kept.unionByName(marked.where(F.col(found)["leads"]).dropDuplicates([found]))
@@ -148,11 +148,12 @@ def _rank() -> Column:
 
 def _grouped(documents: DataFrame, simhash: SimHash) -> DataFrame:
     """Each row's key and ``fingerprint``, and the ``leader``: the least rank in its group."""
-    prints = materialise(keyed(documents, fingerprint(whole_text(), simhash.shingle_words).alias("fingerprint"))).rows
-    distinct = materialise(prints.groupBy("fingerprint").agg(F.min(_rank()).alias("first"))).rows
-    components = connected_components(close_pairs(distinct.select("fingerprint"), simhash), "one", "other")
-    linked = lookup_join(distinct, components.withColumnRenamed("node", "fingerprint"), ["fingerprint"], "inner")
+    prints = materialise(keyed(documents, fingerprint(whole_text(), simhash.shingle_words).alias("fingerprint")))
+    distinct = materialise(prints.rows.groupBy("fingerprint").agg(F.min(_rank()).alias("first")))
+    components = connected_components(close_pairs(distinct.rows.select("fingerprint"), simhash), "one", "other")
+    firsts = distinct.for_join
+    linked = lookup_join(firsts, components.withColumnRenamed("node", "fingerprint"), ["fingerprint"], "inner")
     leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
     led = lookup_join(linked, leaders, ["component"], "inner").select("fingerprint", "leader")
-    groups = distinct.join(led, "fingerprint", "left").selectExpr("fingerprint", "coalesce(leader, first) AS leader")
-    return lookup_join(prints, groups, ["fingerprint"])
+    groups = firsts.join(led, "fingerprint", "left").selectExpr("fingerprint", "coalesce(leader, first) AS leader")
+    return lookup_join(prints.for_join, groups, ["fingerprint"])

@@ -18,7 +18,7 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     edges = links.select(F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low"))
     current = materialise(edges.where("high != low").distinct(), moved=F.count("*"))
     while current.measures["moved"]:
-        stepped = _small_star(_large_star(current.rows))
+        stepped = _small_star(_large_star(current.for_join))
         merged = stepped.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
         previous, current = current, materialise(merged, moved=F.count_if("moved"))
         previous.folder.remove()

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import prose
-from tests.support.plans import joins_on
+from tests.support.plans import executed_plan_of, joins_on
 from tests.support.tables import frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -53,6 +53,14 @@ def test_deduplicating_a_stored_corpus_does_not_broadcast_its_search_cells(spark
     assert joins_on("cell", *written_plans) == {"SortMergeJoin"}
 
 
+@pytest.mark.parametrize(("n_copies", "is_broadcast"), [(100, True), (150_000, False)])
+def test_the_rows_to_drop_are_broadcast_only_if_they_are_few(spark, tmp_path, n_copies, is_broadcast):
+    copies = spark.range(n_copies).selectExpr("id AS doc_id", "concat('text number ', id % 3) AS text")
+    kept = corpus_pipeline.deduplicate(spark, copies, str(tmp_path))
+    assert ("BroadcastExchange" in executed_plan_of(kept)) == is_broadcast
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 2]
+
+
 @pytest.mark.parametrize("rows", [[], ODD[4:7]], ids=["no documents", "none clean"])
 def test_nothing_to_keep_gives_no_rows(spark, tmp_path, rows):
     assert corpus_pipeline.run(spark, write_inputs(spark, tmp_path, rows)).collect() == []
