@@ -1,6 +1,7 @@
 """How often each byte followed each context, as a table that grows with the corpus, and bringing each text its odds.
 
 Only the most frequent cells are broadcast, as many as fit a measured size. All others reach their texts by a join.
+The answer names a cell by its ``spot``, its number among the text's cells, which takes far less room than its hash.
 """
 
 from __future__ import annotations
@@ -95,22 +96,24 @@ class ContextCounts:
         left_out = broadcast_packed(documents.sparkSession, _packed_entries(by_count, "left_out"), _odds_table)
 
         is_learned = F.lit(False) if learned is None else learned.eqNullSafe(True)
-        rare = F.array_distinct(_rare_cells(frequent, self.contexts))
-        listed = documents.select(document_hash().alias("asker"), rare.alias("cells"), is_learned.alias("learned"))
-        questions = materialise(listed)
-        asked, cell = questions.rows, F.explode("cells").alias("cell")
+        rare = _rare_cells(frequent, self.contexts)
+        listed = documents.select(document_hash().alias("asker"), rare.alias("rare"), is_learned.alias("learned"))
+        # Repeated rows go before the questions are written, so that this shuffle is freed before the join's begin.
+        once = listed.groupBy("asker").agg(F.first("rare").alias("rare"), F.bool_and("learned").alias("learned"))
+        questions = materialise(once.select("asker", "rare.*", "learned"))
+        asked, cell = questions.rows, F.explode("cell").alias("cell")
 
         new = asked.where(~F.col("learned")).select(cell, F.lit(0).alias("count"), F.lit(True).alias("wanted"))
         entries = _wanted_odds(self.cells.select("cell", "count", (~is_frequent).alias("wanted")).union(new.distinct()))
-        once = asked.groupBy("asker").agg(F.first("cells").alias("cells"))
-        answers = lookup_join(once.select("asker", cell), entries, ["cell"], "inner").repartition("asker")
-        lists = answers.groupBy("asker").agg(F.collect_list(F.struct("cell", "odds", "left_out")).alias("entries"))
+        by_cell = asked.select("asker", F.inline(F.arrays_zip("cell", "spot")))
+        answers = lookup_join(by_cell, entries, ["cell"], "inner").repartition("asker")
+        lists = answers.groupBy("asker").agg(F.collect_list(F.struct("spot", "odds", "left_out")).alias("entries"))
         # Arrays of numbers take half the room of an array of structs.
-        answered = materialise(lists.select("asker", "entries.cell", "entries.odds", "entries.left_out")).rows
+        answered = materialise(lists.select("asker", "entries.spot", "entries.odds", "entries.left_out")).rows
         questions.folder.remove()
 
         def lists_of(odds: str) -> DataFrame:
-            return answered.select("asker", F.struct("cell", odds).alias("entries"))
+            return answered.select("asker", F.struct("spot", odds).alias("entries"))
 
         return CellOdds(frequent, lists_of("odds"), left_out, lists_of("left_out"))
 
@@ -140,9 +143,13 @@ def with_rare_cells(documents: DataFrame, lists: DataFrame, into: str) -> DataFr
     return documents.join(lists.toDF(asker, into).hint("merge"), document_hash() == F.col(asker), "left").drop(asker)
 
 
-def table_of_lists(lists: pa.Array) -> OddsTable:
-    """The entries that ``with_rare_cells`` has given to some documents."""
-    return OddsTable.of(np.column_stack([field.flatten().to_numpy() for field in lists.flatten()]))
+def table_of_lists(lists: pa.Array, stream: Stream, contexts: Contexts) -> OddsTable:
+    """The entries that ``with_rare_cells`` has given to the texts of a stream."""
+    spots, odds = lists.flatten()
+    places, predictors = np.divmod(spots.flatten().to_numpy(), len(contexts))
+    starts = np.repeat(stream.starts, spots.value_lengths().fill_null(0).to_numpy())
+    cells = stream.cells(starts + places, contexts)[predictors, np.arange(len(places))]
+    return OddsTable.of(np.column_stack([cells, odds.flatten().to_numpy()]))
 
 
 def _both_odds(cells: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
@@ -232,7 +239,7 @@ def _odds_table(pieces: list[bytes]) -> OddsTable:
 
 
 def _rare_cells(frequent: Broadcast, contexts: Contexts) -> Column:
-    """Each text's cells that are not among the frequent ones."""
+    """Lists of each distinct ``cell`` of a text that is not among the frequent ones, and of its first ``spot``."""
     longest = max(contexts.orders, default=0)
 
     def doubtful(cells: np.ndarray) -> np.ndarray:
@@ -242,19 +249,28 @@ def _rare_cells(frequent: Broadcast, contexts: Contexts) -> Column:
         return frequent.value.lacking(cells[contexts.orders.index(longest)])
 
     def listed(texts: pa.Array) -> pa.Array:
-        stream, done, places, rare = Stream(texts), 0, [], []
+        stream, done, spots, rare = Stream(texts), 0, [], []
         for cells in stream.all_cells(contexts):
             chosen = doubtful(cells)
             candidates = cells[:, chosen].T.ravel()
             lacking = frequent.value.lacking(candidates)
-            places.append(done + chosen[lacking // len(contexts)])
+            spots.append((done + chosen[lacking // len(contexts)]) * len(contexts) + lacking % len(contexts))
             rare.append(candidates[lacking])
             done += cells.shape[1]
-        offsets = np.searchsorted(np.concatenate(places), np.append(0, stream.lengths.cumsum()))
-        return pa.ListArray.from_arrays(offsets, np.concatenate(rare))
+        starts = np.append(0, stream.lengths.cumsum()) * len(contexts)
+        return _once_per_text(np.concatenate(rare), np.concatenate(spots), starts)
 
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf("cell array<long>, spot array<int>")
     def rare_cells(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([listed(chunk) for chunk in chunks(texts)])
 
     return rare_cells(whole_text())
+
+
+def _once_per_text(cells: np.ndarray, spots: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """Each text's distinct cells and their spots in it, from rising ``spots`` that run on through all texts."""
+    texts, order = np.searchsorted(starts, spots, "right") - 1, np.argsort(cells, kind="stable")
+    kept = np.sort(order[np.flatnonzero(np.diff(texts[order], prepend=-1) | np.diff(cells[order], prepend=0))])
+    offsets = np.searchsorted(spots[kept], starts)
+    fields = {"cell": cells[kept], "spot": pa.array((spots - starts[texts])[kept], pa.int32())}
+    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, own) for own in fields.values()], list(fields))

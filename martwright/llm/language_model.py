@@ -97,7 +97,8 @@ class MixingModel:
         def score_chunk(texts: pa.Array, rare_words: pa.Array, rare_cells: pa.Array) -> pa.RecordBatch:
             (words, keys), stream = words_of(texts), Stream(texts)
             counts, spelling = look_up(keys, frequent.value, rare_words)
-            bits, _ = read(stream, spelling, contexts, odds.value | table_of_lists(rare_cells), mixer, PACE)
+            table = odds.value | table_of_lists(rare_cells, stream, contexts)
+            bits, _ = read(stream, spelling, contexts, table, mixer, PACE)
             of_words = np.bincount(words.texts(), np.log10((counts + SMOOTHING) / total), len(texts))
             columns = {
                 "n_tokens": words.counts + 1,

@@ -38,7 +38,8 @@ def prime(texts: DataFrame, contexts: Contexts, words: Consultation, cells: Cell
 
     def fit_batch(batch: pa.Table) -> pa.Table:
         own = batch["text"].take(pc.sort_indices(batch["asker"])).combine_chunks()
-        stream, odds = Stream(own), frequent_cells.value | table_of_lists(batch["cells"].combine_chunks())
+        stream = Stream(own)
+        odds = frequent_cells.value | table_of_lists(batch["cells"].combine_chunks(), stream, contexts)
         _, spelling = look_up(words_of(own)[1], frequent_words.value, batch["words"].combine_chunks())
         values = fit(stream, spelling, contexts, odds, untrained).values()
         places = np.arange(len(values))

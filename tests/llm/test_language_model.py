@@ -87,6 +87,18 @@ def test_the_broadcast_keeps_to_its_size_and_does_not_change_a_score(spark):
     assert by_id(model.score(texts, 0)) == by_id(model.score(texts, 3_000)) == by_id(model.score(texts))
 
 
+def test_rare_cells_are_answered_once_per_text_and_without_their_hashes(spark):
+    training, texts = [prose(1), prose(2)], [prose(1), "", prose(3, 4_000), prose(1), "ab " * 50]
+    rows, stream = documents(spark, texts).coalesce(1), Stream(pa.array(texts))
+    lists = ContextCounts.train(documents(spark, training), USUAL).consult(rows.union(rows), 0).lists
+    answers = context_counts.with_rare_cells(rows, lists, "own").toArrow().sort_by("doc_id")["own"].combine_chunks()
+    sizes = [len(PlainOdds([text]).tally.cells) for text in texts]
+    assert answers.field("odds").value_lengths().to_pylist() == sizes
+    assert answers.nbytes < 13 * sum(sizes)
+    table, cells = context_counts.table_of_lists(answers, stream, USUAL), PlainOdds(texts).tally.cells
+    assert np.array_equal(table.take(cells), PlainOdds(training).take(cells))
+
+
 def test_marking_the_learned_texts_does_not_change_a_score(spark):
     texts, learned = documents(spark, [*map(prose, range(12)), "unheardof words", None]), F.col("doc_id") < 8
     model = MixingModel.train(texts.where(learned), USUAL, priming_texts=5)
