@@ -7,33 +7,35 @@ The answer names a cell by its ``spot``, its number among the text's cells, whic
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate, batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.context_mixing import STEM_BYTES, Contexts, Stream, Tally, add_up, count_cells, log_odds
+from martwright.llm.bundles import Questions, bits_for, blocks_of
+from martwright.llm.context_mixing import Contexts, Stream, Tally, add_up, count_cells, covered_cells, log_odds
 from martwright.llm.footprint import broadcast_packed
-from martwright.llm.frames import document_hash, spare_name, whole_text
+from martwright.llm.frames import document_hash, spare_name, text_bytes, whole_text
 from martwright.llm.odds_table import ENTRY_BYTES, OddsTable
-from martwright.llm.words import chunks
-from martwright.operators.joins import lookup_join
+from martwright.llm.words import binaries, chunks
 from martwright.sources.scratch import materialise
 
-COUNTED_AT_ONCE = 1 << 20
+CELLS_AT_ONCE = 3 << 20
 # A task tallies each range of cells by itself, so that adding up needs little memory beyond the tallies.
 RANGE_STARTS = np.arange(-7, 8) << 60
 # A range's tallies are added up once they hold the first number of cells, and sent on if the second number remains.
 HELD_CELLS, SENT_CELLS = 3 << 16, 2 << 16
-MIN_BLOCKS, TEXT_BYTES_PER_BLOCK = 128, 1 << 20
+TEXT_BYTES_PER_BLOCK = 1 << 20
 MERGED_AT_ONCE = 1024
+RUNS_AT_ONCE = 4
 PACKED = "block long, size long, tally binary"
+ENTRIES = "cell long, count long, odds long, left_out long"
 
 
 class CellOdds(NamedTuple):
@@ -52,6 +54,7 @@ class ContextCounts:
     contexts: Contexts
     entries: DataFrame
     n_bytes: int
+    n_entries: int
 
     @property
     def cells(self) -> DataFrame:
@@ -65,8 +68,8 @@ class ContextCounts:
         The tasks' tallies are added up by blocks of whole contexts, in two steps to bound each sum's terms.
         """
         texts = documents.select(whole_text().alias("text"))
-        n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        block_bits = (max(n_bytes // TEXT_BYTES_PER_BLOCK, MIN_BLOCKS) - 1).bit_length()
+        n_bytes = text_bytes(texts)
+        block_bits = bits_for(n_bytes // TEXT_BYTES_PER_BLOCK)
 
         def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for tally in _tallies(batches, contexts):
@@ -82,35 +85,25 @@ class ContextCounts:
         parts = texts.mapInArrow(count_partition, PACKED)
         neighbours = parts.withColumn("tasks", F.floor(F.spark_partition_id() / MERGED_AT_ONCE))
         blocks = neighbours.groupBy("block", "tasks").applyInArrow(subtotal, PACKED).groupBy("block")
-        entries = materialise(blocks.applyInArrow(total, "cell long, count long, odds long, left_out long"))
-        return cls(contexts, entries.rows, n_bytes)
-
-    def consult(self, documents: DataFrame, max_broadcast_bytes: int, learned: Column | None = None) -> CellOdds:
-        """A table of the frequent cells, and for ``with_rare_cells`` the odds of the documents' others, known or not.
-
-        ``learned`` may mark rows whose texts were counted in training. They can bring no new cell.
-        """
-        is_frequent = F.col("count") >= self._least_broadcast_count(max_broadcast_bytes)
-        by_count = self.entries.where(is_frequent).orderBy("count", "cell")
-        frequent = broadcast_packed(documents.sparkSession, _packed_entries(by_count, "odds"), _odds_table)
-        left_out = broadcast_packed(documents.sparkSession, _packed_entries(by_count, "left_out"), _odds_table)
-
-        is_learned = F.lit(False) if learned is None else learned.eqNullSafe(True)
-        rare = _rare_cells(frequent, self.contexts)
-        listed = documents.select(document_hash().alias("asker"), rare.alias("rare"), is_learned.alias("learned"))
-        # Repeated rows go before the questions are written, so that this shuffle is freed before the join's begin.
-        once = listed.groupBy("asker").agg(F.first("rare").alias("rare"), F.bool_and("learned").alias("learned"))
-        questions = materialise(once.select("asker", "rare.*", "learned"))
-        asked, cell = questions.rows, F.explode("cell").alias("cell")
-
-        new = asked.where(~F.col("learned")).select(cell, F.lit(0).alias("count"), F.lit(True).alias("wanted"))
-        entries = _wanted_odds(self.cells.select("cell", "count", (~is_frequent).alias("wanted")).union(new.distinct()))
-        by_cell = asked.select("asker", F.inline(F.arrays_zip("cell", "spot")))
-        answers = lookup_join(by_cell, entries, ["cell"], "inner").repartition("asker")
-        lists = answers.groupBy("asker").agg(F.collect_list(F.struct("spot", "odds", "left_out")).alias("entries"))
-        # Arrays of numbers take half the room of an array of structs.
-        answered = materialise(lists.select("asker", "entries.spot", "entries.odds", "entries.left_out")).rows
-        questions.folder.remove()
+        entries = materialise(blocks.applyInArrow(total, ENTRIES))
+        return cls(contexts, entries.rows, n_bytes, entries.count)
+
+    def consult(self, documents: DataFrame, max_broadcast_bytes: int) -> CellOdds:
+        """The frequent cells' table, and for ``with_rare_cells`` the odds of the documents' others, known or not."""
+        spark, contexts = documents.sparkSession, self.contexts
+        common = self.entries.where(F.col("count") >= self._least_broadcast_count(max_broadcast_bytes))
+        frequent = broadcast_packed(spark, _packed_entries(common, "odds"), _odds_table)
+        left_out = broadcast_packed(spark, _packed_entries(common, "left_out"), _odds_table)
+
+        def listed(batch: pa.RecordBatch) -> pa.RecordBatch:
+            rare = pa.concat_batches([_rare_cells(texts, frequent.value, contexts) for texts in chunks(batch["text"])])
+            return rare.add_column(0, "asker", batch["asker"])
+
+        askers = documents.select(document_hash().alias("asker"), whole_text().alias("text"))
+        questions = Questions.ask(askers, listed, "spot binary", self.n_entries)
+        counts, fields = self.entries.select(F.col("cell").alias("key"), "count"), {"odds": "long", "left_out": "long"}
+        answered = materialise(questions.answers(counts, _odds_by_counts, fields, beside="spot")).rows
+        questions.written.folder.remove()
 
         def lists_of(odds: str) -> DataFrame:
             return answered.select("asker", F.struct("spot", odds).alias("entries"))
@@ -156,11 +149,36 @@ def _both_odds(cells: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
     return {"odds": log_odds(cells, counts), "left_out": log_odds(cells, counts, left_out=1)}
 
 
+def _odds_by_counts(wanted: np.ndarray, counted: pa.Table) -> pa.RecordBatch:
+    """Both kinds of odds of any cells, from the ``count`` of each ``key`` that has one of their contexts."""
+    cells, of_cell = np.unique(np.concatenate([wanted, counted["key"].to_numpy()]), return_inverse=True)
+    counts = np.zeros(len(cells), np.int64)
+    counts[of_cell[len(wanted) :]] = counted["count"].to_numpy()
+    return pa.record_batch(_both_odds(cells, counts)).take(of_cell[: len(wanted)])
+
+
 def _tallies(batches: Iterator[pa.RecordBatch], contexts: Contexts) -> Iterator[Tally]:
-    """Tallies of a bounded size that together count all texts."""
+    """Tallies of a bounded size that together count all texts.
+
+    Where one predictor covers the others, only its cells are counted byte by byte. Theirs follow from its sums.
+    """
+    covering = contexts.covering
+    n_bytes = CELLS_AT_ONCE // (len(contexts) if covering is None else 1)
+    streams = (Stream(chunk) for batch in batches for chunk in chunks(batch["text"], n_bytes))
+    covered = []
+    for tally in _added_up(count_cells(stream, contexts, covering) for stream in streams):
+        yield tally
+        if covering is not None:
+            covered = [add_up([*covered, covered_cells(tally, contexts)])]
+            if len(covered[0].cells) >= SENT_CELLS:
+                yield covered.pop()
+    yield from covered
+
+
+def _added_up(tallies: Iterable[Tally]) -> Iterator[Tally]:
+    """The same counts in fewer cells, as far as they can be added up in bounded memory."""
     by_range = [[] for _ in range(len(RANGE_STARTS) + 1)]
-    for texts in (chunk for batch in batches for chunk in chunks(batch["text"], COUNTED_AT_ONCE)):
-        cells, counts = count_cells(Stream(texts), contexts)
+    for cells, counts in tallies:
         for held, (start, end) in zip(by_range, pairwise([0, *np.searchsorted(cells, RANGE_STARTS), len(cells)])):
             if start < end:
                 held.append(Tally(cells[start:end].copy(), counts[start:end].copy()))
@@ -174,11 +192,10 @@ def _tallies(batches: Iterator[pa.RecordBatch], contexts: Contexts) -> Iterator[
 def _pack(tally: Tally, block_bits: int) -> pa.RecordBatch:
     """A compressed row for each block. The cells are stored as differences, which are small within a context."""
     cells, counts = tally
-    blocks = cells >> 64 - block_bits
-    edges = np.concatenate([[0], np.flatnonzero(blocks[1:] != blocks[:-1]) + 1, [len(cells)]])
+    blocks, edges = blocks_of(cells, block_bits)
     pieces = (np.append(np.diff(cells[start:end], prepend=0), counts[start:end]) for start, end in pairwise(edges))
     packed = [pa.compress(piece.tobytes(), "zstd", asbytes=True) for piece in pieces]
-    return pa.record_batch({"block": blocks[edges[:-1]], "size": np.diff(edges), "tally": packed})
+    return pa.record_batch({"block": blocks, "size": np.diff(edges), "tally": packed})
 
 
 def _unpack(parts: pa.Table) -> Tally:
@@ -199,7 +216,7 @@ def _wanted_odds(terms: DataFrame) -> DataFrame:
         cells, counts = add_up([Tally(listed, rows["count"].to_numpy())])
         wanted = np.zeros(len(cells), bool)
         wanted[np.searchsorted(cells, listed[rows["wanted"].to_numpy(zero_copy_only=False)])] = True
-        return pa.record_batch({"cell": cells, **_both_odds(cells, counts)}).filter(wanted)
+        return pa.record_batch({"cell": cells, "count": counts, **_both_odds(cells, counts)}).filter(wanted)
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The last context of a batch may go on in the next.
@@ -214,19 +231,27 @@ def _wanted_odds(terms: DataFrame) -> DataFrame:
         yield from map(of_whole_contexts, unfinished)
 
     ordered = terms.repartition(F.shiftright("cell", 8)).sortWithinPartitions("cell")
-    return ordered.mapInArrow(of_partition, "cell long, odds long, left_out long")
+    return ordered.mapInArrow(of_partition, ENTRIES)
 
 
 def _packed_entries(entries: DataFrame, odds: str) -> list[bytes]:
-    """Fetch a bounded number of cells with the odds in the named column, in order and compressed."""
+    """Fetch a bounded number of cells with the odds in the named column, compressed and in rising bands of counts."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = np.column_stack([np.diff(batch["cell"], prepend=0), batch[odds]])
-            # Bytes of the same place in their rows are alike, so they are stored together.
-            yield pa.record_batch({"piece": [zlib.compress(rows.view(np.uint8).T.tobytes(), 1)]})
+            cells, counts, values = (column.to_numpy() for column in batch.columns)
+            _, bands = np.frexp(counts)
+            distinct = np.unique(bands)
+            pieces = [packed(cells[bands == band], values[bands == band]) for band in distinct]
+            yield pa.record_batch({"band": distinct, "piece": pieces})
+
+    def packed(cells: np.ndarray, values: np.ndarray) -> bytes:
+        rows = np.column_stack([np.diff(cells, prepend=0), values])
+        # Bytes of the same place in their rows are alike, so they are stored together.
+        return zlib.compress(rows.view(np.uint8).T.tobytes(), 1)
 
-    return [row.piece for row in entries.select("cell", odds).mapInArrow(pack, "piece binary").collect()]
+    fetched = entries.select("cell", "count", odds).mapInArrow(pack, "band int, piece binary").collect()
+    return [row.piece for row in sorted(fetched)]
 
 
 def _odds_table(pieces: list[bytes]) -> OddsTable:
@@ -238,39 +263,33 @@ def _odds_table(pieces: list[bytes]) -> OddsTable:
     return OddsTable.of(*map(unpacked, pieces))
 
 
-def _rare_cells(frequent: Broadcast, contexts: Contexts) -> Column:
-    """Lists of each distinct ``cell`` of a text that is not among the frequent ones, and of its first ``spot``."""
-    longest = max(contexts.orders, default=0)
-
-    def doubtful(cells: np.ndarray) -> np.ndarray:
-        """A context that takes in all others is the rarest, so where its cell is frequent theirs are too."""
-        if longest < STEM_BYTES:
-            return np.arange(cells.shape[1])
-        return frequent.value.lacking(cells[contexts.orders.index(longest)])
-
-    def listed(texts: pa.Array) -> pa.Array:
-        stream, done, spots, rare = Stream(texts), 0, [], []
-        for cells in stream.all_cells(contexts):
-            chosen = doubtful(cells)
-            candidates = cells[:, chosen].T.ravel()
-            lacking = frequent.value.lacking(candidates)
-            spots.append((done + chosen[lacking // len(contexts)]) * len(contexts) + lacking % len(contexts))
-            rare.append(candidates[lacking])
-            done += cells.shape[1]
-        starts = np.append(0, stream.lengths.cumsum()) * len(contexts)
-        return _once_per_text(np.concatenate(rare), np.concatenate(spots), starts)
+def _rare_cells(texts: pa.Array, frequent: OddsTable, contexts: Contexts) -> pa.RecordBatch:
+    """Each text's distinct cells that are not among the frequent ones, as ``keys``, and the first ``spot`` of each."""
+    stream, spots, rare = Stream(texts), [], []
+    starts = np.append(0, stream.lengths.cumsum())
+    for chosen in _doubtful(stream, frequent, contexts):
+        text = np.searchsorted(starts, chosen, "right") - 1
+        candidates = stream.cells(stream.starts[text] + chosen - starts[text], contexts).T.ravel()
+        lacking = frequent.lacking(candidates)
+        spots.append(chosen[lacking // len(contexts)] * len(contexts) + lacking % len(contexts))
+        rare.append(candidates[lacking])
+    return _once_per_text(np.concatenate(rare), np.concatenate(spots), starts * len(contexts))
 
-    @F.arrow_udf("cell array<long>, spot array<int>")
-    def rare_cells(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([listed(chunk) for chunk in chunks(texts)])
 
-    return rare_cells(whole_text())
+def _doubtful(stream: Stream, frequent: OddsTable, contexts: Contexts) -> Iterator[np.ndarray]:
+    """The bytes that may have a rare cell. Where the covering predictor's cell is frequent, all others are too."""
+    predictors, done = range(len(contexts)) if contexts.covering is None else [contexts.covering], 0
+    for runs in batched(stream.all_cells(contexts, predictors), RUNS_AT_ONCE):
+        cells = np.concatenate(runs, axis=1)
+        lacking = frequent.lacking(cells.T.ravel()) // len(predictors)
+        yield done + lacking[np.diff(lacking, prepend=-1) > 0]
+        done += cells.shape[1]
 
 
-def _once_per_text(cells: np.ndarray, spots: np.ndarray, starts: np.ndarray) -> pa.Array:
-    """Each text's distinct cells and their spots in it, from rising ``spots`` that run on through all texts."""
+def _once_per_text(cells: np.ndarray, spots: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
+    """Each text's distinct cells and their packed spots in it, from rising ``spots`` that run on through all texts."""
     texts, order = np.searchsorted(starts, spots, "right") - 1, np.argsort(cells, kind="stable")
     kept = np.sort(order[np.flatnonzero(np.diff(texts[order], prepend=-1) | np.diff(cells[order], prepend=0))])
-    offsets = np.searchsorted(spots[kept], starts)
-    fields = {"cell": cells[kept], "spot": pa.array((spots - starts[texts])[kept], pa.int32())}
-    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, own) for own in fields.values()], list(fields))
+    offsets, own = np.searchsorted(spots[kept], starts), pa.array((spots - starts[texts])[kept], pa.int32()).to_numpy()
+    keys = pa.ListArray.from_arrays(offsets, cells[kept])
+    return pa.record_batch({"keys": keys, "spot": binaries(own, 4 * np.diff(offsets))})

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -20,19 +20,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from martwright.llm.odds_table import OddsTable
-from martwright.llm.words import NOT_SPACE, ODD_MULTIPLIER, eight_bytes, joined_bytes, ranges
+from martwright.llm.words import ODD_MULTIPLIER, eight_bytes, joined_bytes, ranges, sums_between
 
 HISTORY = 8
 # The first bytes of words have so few contexts that they need no lexicon.
 STEM_BYTES = 3
-SPACE, END = b" \n"
+SPACE, END, TAB, RETURN = b" \n\t\r"
 GATES = 2 * (HISTORY + 1)
 PRIOR_COUNT = 0.3
 # Log odds are stored in one byte, in these units.
 ODDS_UNIT = 1 / 12
 MAX_LOG_ODDS = 11
 MAX_STEP = 0.1
-COUNTED_AT_ONCE = 1 << 14
+LOOKED_UP_AT_ONCE, MIXED_AT_ONCE = 1 << 15, 1 << 14
 # A fit takes at least so many steps, of at most so many bytes, drawn in runs from all over its texts.
 FIT_STEPS, FIT_STEP_BYTES, FIT_RUN_BYTES = 48, 1 << 14, 32
 # A step's rate is the first number, or the second over its bytes if that is less.
@@ -52,6 +52,12 @@ class Contexts:
     def __len__(self) -> int:
         return len(self.orders) + 1
 
+    @property
+    def covering(self) -> int | None:
+        """The predictor whose cells tell those of all others: its context takes in theirs and is whole in its hash."""
+        longest = max(self.orders, default=0)
+        return self.orders.index(longest) if STEM_BYTES <= longest < HISTORY else None
+
 
 class Tally(NamedTuple):
     """Sorted ``cells`` and their ``counts``."""
@@ -104,7 +110,7 @@ class Stream:
 
     def __init__(self, texts: pa.Array):
         data, offsets = joined_bytes(pc.ascii_lower(texts), b" " * HISTORY, b"  ")
-        in_word = NOT_SPACE.take(data)
+        in_word = (data != SPACE) & ((data < TAB) | (data > RETURN))
         kept = in_word | np.roll(in_word, 1)
         kept[offsets[:-1, None] + np.arange(-1, HISTORY)] = True
         data = (data - SPACE) * in_word + SPACE
@@ -124,48 +130,86 @@ class Stream:
     def cells(self, places: np.ndarray, contexts: Contexts) -> np.ndarray:
         """The cell ``[predictor, place]`` of each byte: a 56-bit hash of its context, times 256, plus its value."""
         history = eight_bytes(self.data)[places - HISTORY]
-        return _cells(history, self.data.take(places), self.depths.take(places), contexts)
-
-    def all_cells(self, contexts: Contexts) -> Iterator[np.ndarray]:
-        """The ``cells`` of all bytes of the texts, in order and in short runs."""
-        in_text, histories = np.ones(len(self.data), bool), eight_bytes(self.data)
-        in_text[self.starts[:, None] - np.arange(1, HISTORY + 1)] = False
-        for start, end in pairwise([*range(HISTORY, len(self.data), COUNTED_AT_ONCE), len(self.data)]):
-            history, kept = histories[start - HISTORY : end - HISTORY].copy(), in_text[start:end]
-            yield _cells(history[kept], self.data[start:end][kept], self.depths[start:end][kept], contexts)
-
-
-def _cells(history: np.ndarray, byte: np.ndarray, depths: np.ndarray, contexts: Contexts) -> np.ndarray:
-    cells, value = np.empty((len(contexts), len(byte)), np.uint64), byte.astype(np.uint64)
-    stem = (history >> 32).astype(np.uint32) >> 8 * (4 - np.minimum(depths, STEM_BYTES - 1))
-    stem |= (depths >= STEM_BYTES).astype(np.uint32) << 8 * STEM_BYTES
-    keys = (*(history >> 8 * (HISTORY - order) for order in contexts.orders), stem.astype(np.uint64))
-    for key, offset, of_predictor in zip(keys, np.arange(1, len(keys) + 1, dtype=np.uint64) * ODD_MULTIPLIER, cells):
-        key += offset
-        key *= ODD_MULTIPLIER
-        key &= ~np.uint64(255)
-        np.bitwise_or(key, value, out=of_predictor)
+        return _cells(history, self.data.take(places), self.depths.take(places), contexts, range(len(contexts)))
+
+    def in_texts(self) -> np.ndarray:
+        """Which bytes belong to the texts, and not to the blank history before each."""
+        in_texts = np.ones(len(self.data), bool)
+        in_texts[self.starts[:, None] - np.arange(1, HISTORY + 1)] = False
+        return in_texts
+
+    def all_cells(self, contexts: Contexts, predictors: Sequence[int]) -> Iterator[np.ndarray]:
+        """Some predictors' ``cells`` of all bytes of the texts, in order and in short runs."""
+        in_texts, histories = self.in_texts(), eight_bytes(self.data)
+        for start, end in pairwise([*range(HISTORY, len(self.data), LOOKED_UP_AT_ONCE), len(self.data)]):
+            parts = histories[start - HISTORY : end - HISTORY].copy(), self.data[start:end], self.depths[start:end]
+            kept = np.flatnonzero(in_texts[start:end])
+            yield _cells(*(_at(part, kept) for part in parts), contexts, predictors)
+
+
+def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values[..., places]`` for places that are known to be in range, which saves checking them."""
+    return values.take(places, axis=-1, mode="clip")
+
+
+def _cells(
+    history: np.ndarray, byte: np.ndarray, depths: np.ndarray, contexts: Contexts, predictors: Sequence[int]
+) -> np.ndarray:
+    """The hash permutes the contexts of up to seven bytes, so it can be undone."""
+    cells = np.empty((len(predictors), len(byte)), np.uint64)
+    for predictor, key in zip(predictors, cells):
+        if predictor == len(contexts.orders):
+            stem = (history >> 32).astype(np.uint32) >> 8 * (4 - np.minimum(depths, STEM_BYTES - 1))
+            key[:] = stem | (depths >= STEM_BYTES).astype(np.uint32) << 8 * STEM_BYTES
+        elif contexts.orders[predictor] == HISTORY:
+            np.right_shift(history * ODD_MULTIPLIER, 8, out=key)
+        else:
+            np.right_shift(history, 8 * (HISTORY - contexts.orders[predictor]), out=key)
+        key += _offset(predictor)
+    cells *= (ODD_MULTIPLIER << 8) % (1 << 64)
+    cells |= byte.astype(np.uint64)
     return cells.view(np.int64)
 
 
-def count_cells(stream: Stream, contexts: Contexts) -> Tally:
-    """How often each cell occurs in the stream."""
-    cells, done = np.empty(len(contexts) * stream.lengths.sum(), np.int64), 0
-    for run in stream.all_cells(contexts):
+def _offset(predictor: int) -> int:
+    """What keeps a predictor's contexts apart from those of the others."""
+    return (predictor + 1) * ODD_MULTIPLIER % (1 << 56)
+
+
+def count_cells(stream: Stream, contexts: Contexts, only: int | None = None) -> Tally:
+    """How often each cell occurs in the stream, of all predictors or of ``only`` one."""
+    predictors = range(len(contexts)) if only is None else [only]
+    cells, done = np.empty(len(predictors) * stream.lengths.sum(), np.int64), 0
+    for run in stream.all_cells(contexts, predictors):
         cells[done : done + run.size] = run.ravel()
         done += run.size
     cells.sort()
     firsts = _firsts(cells)
-    return Tally(cells[firsts], np.diff(firsts, append=len(cells)))
+    return Tally(cells.take(firsts), np.diff(firsts, append=len(cells)))
+
+
+def covered_cells(tally: Tally, contexts: Contexts) -> Tally:
+    """The tally of all other predictors, from that of the ``covering`` one."""
+    covering, cells = contexts.covering, tally.cells.view(np.uint64)
+    keys = (cells >> 8) * pow(ODD_MULTIPLIER, -1, 1 << 56) - _offset(covering)
+    history = keys << 8 * (HISTORY - contexts.orders[covering])
+    depths, unbroken = np.zeros(len(cells), np.uint8), np.ones(len(cells), bool)
+    for back in range(1, STEM_BYTES + 1):
+        unbroken &= (history >> 8 * (HISTORY - back)).astype(np.uint8) != SPACE
+        depths += unbroken.view(np.uint8)
+    others = [predictor for predictor in range(len(contexts)) if predictor != covering]
+    coded = map(pc.dictionary_encode, _cells(history, cells.astype(np.uint8), depths, contexts, others))
+    sums = ((own.dictionary.to_numpy(), np.bincount(own.indices.to_numpy(), tally.counts)) for own in coded)
+    return add_up([Tally(distinct, counts.astype(np.int64)) for distinct, counts in sums])
 
 
 def add_up(tallies: Sequence[Tally]) -> Tally:
     """Each cell once, with the sum of its counts."""
     cells = np.concatenate([tally.cells for tally in tallies])
     order = np.argsort(cells, kind="stable")
-    cells = cells[order]
-    counts, firsts = np.concatenate([tally.counts for tally in tallies])[order], _firsts(cells)
-    return Tally(cells[firsts], np.add.reduceat(counts, firsts))
+    cells, counts = cells.take(order), np.concatenate([tally.counts for tally in tallies]).take(order)
+    firsts = _firsts(cells)
+    return Tally(cells.take(firsts), sums_between(counts, np.append(firsts, len(cells))))
 
 
 def _firsts(values: np.ndarray) -> np.ndarray:
@@ -207,91 +251,139 @@ def read(
     ``spelling`` has the eight packed odds of every byte that follows a word's stem. Every text starts from the given
     mixer, so a prediction depends only on the bytes before it in its own text, and all texts advance together.
     """
+    longest_first = np.argsort(-stream.lengths, kind="stable")
+    predicted, sizes = _predict(stream, spelling, contexts, odds), stream.lengths[longest_first]
+    starts = predicted.starts[longest_first]
 
     def steps() -> Iterator[_Step]:
-        for done, step_bytes in pace.steps(stream.lengths.max()):
-            active = np.flatnonzero(stream.lengths > done)
-            lengths = np.minimum(stream.lengths[active] - done, step_bytes)
-            yield _Step(active, lengths, ranges(stream.starts[active] + done, lengths), pace.rate)
+        for done, step_bytes in pace.steps(sizes[0]):
+            n_active, at_once = np.count_nonzero(sizes > done), max(MIXED_AT_ONCE // step_bytes, 1)
+            for active in starmap(slice, pairwise([*range(0, n_active, at_once), n_active])):
+                lengths = np.minimum(sizes[active] - done, step_bytes)
+                yield _Step(active, lengths, ranges(starts[active] + done, lengths), pace.rate)
 
-    return _learn(stream, spelling, contexts, odds, mixer, len(stream.lengths), steps())
+    bits, own = np.zeros(len(sizes)), np.argsort(longest_first)
+    left = _learn(predicted, mixer, len(sizes), steps(), bits)
+    return bits[own], Mixer(left.weights[:, own], left.gains[own], left.leanings[own])
 
 
 def fit(stream: Stream, spelling: np.ndarray, contexts: Contexts, odds: OddsTable, mixer: Mixer) -> Mixer:
     """The mixer after it has learned once from every byte of all texts. The arguments are those of ``read``."""
-    places = ranges(stream.starts, stream.lengths)
-    runs = np.arange(0, len(places), FIT_RUN_BYTES)
-    n_steps = min(max(FIT_STEPS, len(places) // FIT_STEP_BYTES + 1), len(runs))
+    n_bytes = int(stream.lengths.sum())
+    runs = np.arange(0, n_bytes, FIT_RUN_BYTES)
+    n_steps = min(max(FIT_STEPS, n_bytes // FIT_STEP_BYTES + 1), len(runs))
 
     def steps() -> Iterator[_Step]:
         for starts in (runs[first::n_steps] for first in range(n_steps)):
-            drawn = places[ranges(starts, np.minimum(len(places) - starts, FIT_RUN_BYTES))]
-            yield _Step(np.array([0]), np.array([len(drawn)]), drawn, min(FIT_RATE, FIT_RATE_OF_MEAN / len(drawn)))
+            whole_runs = (starts[:, None] + np.arange(FIT_RUN_BYTES)).ravel()
+            drawn = whole_runs[: np.searchsorted(whole_runs, n_bytes)]
+            yield _Step(slice(1), np.array([len(drawn)]), drawn, min(FIT_RATE, FIT_RATE_OF_MEAN / len(drawn)))
+
+    return _learn(_predict(stream, spelling, contexts, odds), mixer, 1, steps())
 
-    return _learn(stream, spelling, contexts, odds, mixer, 1, steps())[1]
+
+class _Predicted(NamedTuple):
+    """The bytes of all texts in a row, with their packed ``odds[predictor, place]``, and where each text ``starts``."""
+
+    odds: np.ndarray
+    values: np.ndarray
+    previous: np.ndarray
+    depths: np.ndarray
+    starts: np.ndarray
+
+
+def _predict(stream: Stream, spelling: np.ndarray, contexts: Contexts, odds: OddsTable) -> _Predicted:
+    """Look up the odds of all bytes. They do not depend on the mixer, so they need not wait for its short steps."""
+    in_texts = stream.in_texts()
+    values, depths = stream.data[in_texts], stream.depths[in_texts]
+    packed, done = np.empty((len(contexts), len(values)), np.int64), 0
+    for cells in stream.all_cells(contexts, range(len(contexts))):
+        run = slice(done, done + cells.shape[1])
+        packed[:, run] = odds.take(cells)
+        by_word, spelled = packed[-1, run], np.flatnonzero(depths[run] >= STEM_BYTES)
+        by_lexicon, by_stem = spelling[: len(spelled)].view(np.int8), _at(by_word, spelled).view(np.int8)
+        by_word[spelled] = (by_lexicon | by_stem & -(by_lexicon == 0).view(np.int8)).view(np.int64)
+        done, spelling = run.stop, spelling[len(spelled) :]
+    previous, starts = np.roll(values, 1), np.cumsum(stream.lengths) - stream.lengths
+    previous[starts] = SPACE
+    return _Predicted(packed, values, previous, depths, starts)
 
 
 class _Step(NamedTuple):
     """The ``active`` copies of a mixer read so many ``lengths`` of the ``places`` each, and learn at the ``rate``."""
 
-    active: np.ndarray
+    active: slice
     lengths: np.ndarray
     places: np.ndarray
     rate: float
 
 
 def _learn(
-    stream: Stream,
-    spelling: np.ndarray,
-    contexts: Contexts,
-    odds: OddsTable,
-    mixer: Mixer,
-    copies: int,
-    steps: Iterable[_Step],
-) -> tuple[np.ndarray, Mixer]:
-    """The bits that each copy of the mixer takes over the steps, and what becomes of the copies."""
-    spelled = np.zeros(len(stream.data), np.int64)
-    spelled[stream.depths >= STEM_BYTES] = spelling
-    weights, gains = np.repeat(mixer.weights, copies, axis=1), np.repeat(mixer.gains, copies, axis=0)
-    leanings, bits = np.repeat(mixer.leanings, copies, axis=0), np.zeros(copies)
+    predicted: _Predicted, mixer: Mixer, copies: int, steps: Iterable[_Step], bits: np.ndarray | None = None
+) -> Mixer:
+    """What becomes of copies of the mixer over the steps. The bits that each takes are added to ``bits``, if given."""
+    n_predictors, n_depths = len(mixer.weights), GATES // 2
+    weights = np.repeat(mixer.weights.reshape(n_predictors, 1, n_depths, 2).transpose(0, 3, 1, 2), copies, axis=2)
+    gains, leanings = np.repeat(mixer.gains, copies, axis=0), np.repeat(mixer.leanings, copies, axis=0)
     for active, lengths, places, rate in steps:
-        text = np.repeat(np.arange(len(active)), lengths)
-        gate = (text * GATES + 2 * stream.depths[places] + np.arange(2)[:, None]).ravel()
-        after = text * 256 + stream.data[places - 1]
-
-        packed = odds.take(stream.cells(places, contexts)).view(np.int8)
-        by_lexicon = spelled[places].view(np.int8)
-        packed[-1] = by_lexicon + packed[-1] * (by_lexicon == 0)
-        by_halves = packed.reshape(len(contexts), -1, 2, 4).transpose(0, 3, 2, 1)
-        inputs = by_halves.astype(np.float32, order="C").reshape(len(contexts), 4, -1)
-        gated = weights[:, active].reshape(len(contexts), -1).take(gate, axis=1)
+        own_weights, own_gains, own_leanings = weights[:, :, active], gains[active], leanings[active]
+        gate = _by_text(_at(predicted.depths, places), lengths, n_depths)
+        after = _by_text(_at(predicted.previous, places), lengths, 256)
+
+        inputs = _by_bit(_at(predicted.odds, places))
+        gated = _at(own_weights.reshape(n_predictors, 2, -1), gate).reshape(n_predictors, -1)
         mixed = np.einsum("pbn,pn->bn", inputs, gated).reshape(8, -1)
-        refined = mixed * (gains[active] * -ODDS_UNIT).take(after)
-        undecided = np.flatnonzero(mixed == 0)
-        so_far, sign = _bits_at(undecided, stream.data[places], text)
-        refined.put(undecided, -sign * leanings[active].take(so_far))
+        refined = mixed * _at((own_gains * -ODDS_UNIT).ravel(), after)
+        row, place = _zeros(mixed)
+        so_far, sign = _bits_at(row, predicted.values[places[place]], after[place] >> 8)
+        refined[row, place] = -sign * own_leanings.take(so_far)
         against = np.exp(refined.clip(-MAX_LOG_ODDS, MAX_LOG_ODDS, out=refined), out=refined)
         total = against + 1
-        bits[active] += np.add.reduceat(np.log2(total.prod(axis=0)), np.cumsum(lengths) - lengths, dtype=np.float64)
+        if bits is not None:
+            bits[active] += np.add.reduceat(np.log2(total.prod(axis=0)), np.cumsum(lengths) - lengths, dtype=np.float64)
 
         error = np.divide(against, total, out=against)
-        for of_predictor, pull in zip(weights, np.einsum("pbn,bn->pn", inputs, error.reshape(4, -1))):
-            of_predictor[active] += _step(gate, pull, rate, (len(active), GATES))
-        pull = np.einsum("bn,bn->n", mixed, error)
-        gains[active] = np.maximum(gains[active] + _step(after, pull, rate, (len(active), 256)), MAX_STEP)
-        leanings[active] += _step(so_far, sign * error.take(undecided) / ODDS_UNIT, rate, (len(active), 256))
-    return bits, Mixer(weights, gains, leanings)
-
-
-def _bits_at(chosen: np.ndarray, data: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For positions in ``[bit of a half, half, place]``: the text times 256 plus the bits so far, and the bit as ±1."""
-    bit, half, place = np.unravel_index(chosen, (4, 2, len(data)))
-    with_bit = (data[place].astype(np.int64) | 256) >> 7 - 4 * half - bit
-    return text[place] * 256 + (with_bit >> 1), (with_bit % 2 * 2 - 1).astype(np.float32)
-
-
-def _step(chosen: np.ndarray, pull: np.ndarray, rate: float, shape: tuple[int, int]) -> np.ndarray:
-    """The change of each weight. It is limited, as a text unlike any in training would otherwise make them swing."""
-    gradient = np.zeros(shape, np.float32)
-    np.add.at(gradient.reshape(-1), chosen, pull)
-    return (gradient * (rate * ODDS_UNIT)).clip(-MAX_STEP, MAX_STEP)
+        _step(own_weights, gate, np.einsum("pbn,bn->pn", inputs, error.reshape(4, -1)).reshape(-1, len(places)), rate)
+        _step(own_gains, after, [np.einsum("bn,bn->n", mixed, error)], rate)
+        np.maximum(own_gains, MAX_STEP, out=own_gains)
+        _step(own_leanings, so_far, [sign * error[row, place] / ODDS_UNIT], rate)
+    return Mixer(weights.transpose(0, 2, 3, 1).reshape(n_predictors, copies, GATES), gains, leanings)
+
+
+def _by_text(values: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
+    """Each value plus ``width`` times the number of its text, for texts of so many ``lengths`` of the values."""
+    numbered = values.astype(np.intp)
+    if len(lengths) > 1:
+        numbered += np.repeat(np.arange(len(lengths)) * width, lengths)
+    return numbered
+
+
+def _by_bit(packed: np.ndarray) -> np.ndarray:
+    """Packed odds ``[predictor, place]`` as numbers ``[predictor, bit of a half, half and place]``."""
+    halves = packed.view(np.int32).reshape(len(packed), -1, 2).transpose(0, 2, 1).reshape(len(packed), 1, -1)
+    odds = halves << np.array([[24], [16], [8], [0]], np.int32)
+    odds >>= 24
+    return odds.astype(np.float32)
+
+
+def _zeros(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of the zeros. Few columns have one, so these are found first."""
+    is_zero = values == 0
+    columns = np.flatnonzero(is_zero.any(axis=0))
+    rows, among = np.nonzero(is_zero.take(columns, axis=1))
+    return rows, columns[among]
+
+
+def _bits_at(row: np.ndarray, byte: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For rows in ``[bit of a half, half]``: the text times 256 plus the bits so far, and the bit as ±1."""
+    with_bit = (byte.astype(np.int64) | 256) >> 7 - 4 * (row & 1) - (row >> 1)
+    return text * 256 + (with_bit >> 1), ((with_bit & 1) * 2 - 1).astype(np.float32)
+
+
+def _step(weights: np.ndarray, chosen: np.ndarray, pulls: Sequence[np.ndarray], rate: float) -> None:
+    """Move the weights, by a limited amount, as a text unlike any in training would otherwise make them swing."""
+    gradient = np.zeros(weights.shape, np.float32)
+    for own, pull in zip(gradient.reshape(len(pulls), -1), pulls):
+        np.add.at(own, chosen, pull)
+    gradient *= rate * ODDS_UNIT
+    weights += gradient.clip(-MAX_STEP, MAX_STEP, out=gradient)

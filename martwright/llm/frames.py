@@ -11,6 +11,11 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(column, F.lit(""))
 
 
+def text_bytes(documents: DataFrame) -> int:
+    """The size of all texts together."""
+    return documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
 def document_key() -> dict[str, Column]:
     """What tells documents apart even where ids are null or repeated. Rows with one key get one result."""
     return {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64(whole_text())}

@@ -25,7 +25,7 @@ from martwright.llm.priming import Primed, prime
 from martwright.llm.words import sums_between
 from martwright.sources.scratch import scratch_scope
 
-TEXTS_AT_ONCE, BYTES_AT_ONCE = 64, 1 << 21
+TEXTS_AT_ONCE, BYTES_AT_ONCE = 256, 1 << 21
 PACE = Pace(512, 0.001)
 BROADCAST_BYTES = 1 << 25
 SMOOTHING = 0.1
@@ -52,7 +52,8 @@ class MixingModel:
             raise ValueError("a batch must have at least one text")
         doc_id = F.col("doc_id") if "doc_id" in map(str.lower, documents.columns) else F.lit(0)
         texts = _texts(documents, doc_id)
-        return cls(contexts, ContextCounts.train(texts, contexts), Lexicon.train(texts), texts, priming_texts)
+        counts = ContextCounts.train(texts, contexts)
+        return cls(contexts, counts, Lexicon.train(texts, counts.n_bytes), texts, priming_texts)
 
     def score(
         self, documents: DataFrame, max_broadcast_bytes: int = BROADCAST_BYTES, learned: Column | None = None
@@ -68,7 +69,7 @@ class MixingModel:
         null or repeated. No other column is read, those named like a result are replaced, and no rows give no rows.
         """
         words, cells = spare_name(documents, "rare_words"), spare_name(documents, "rare_cells")
-        odds = self.counts.consult(documents, max_broadcast_bytes, learned)
+        odds = self.counts.consult(documents, max_broadcast_bytes)
         consulted = self.lexicon.consult(documents, words, max_broadcast_bytes, learned)
         is_shared = learned is not None and self._are_mostly_the_training_texts(documents, learned)
         mixer, _ = self._primed(consulted, odds) if is_shared else self.primed(max_broadcast_bytes)
@@ -78,7 +79,7 @@ class MixingModel:
     def primed(self, max_broadcast_bytes: int = BROADCAST_BYTES) -> Primed:
         """The mixer that every text starts from: one that has read all training texts."""
         with scratch_scope(self.texts.sparkSession):
-            odds = self.counts.consult(self.texts, max_broadcast_bytes, F.lit(True))
+            odds = self.counts.consult(self.texts, max_broadcast_bytes)
             return self._primed(self.lexicon.consult(self.texts, "words", max_broadcast_bytes, F.lit(True)), odds)
 
     def _primed(self, words: Consultation, cells: CellOdds) -> Primed:

@@ -5,9 +5,9 @@ Only the most frequent words are broadcast, as many as fit a measured size. All
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,17 +16,34 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.llm.bundles import Questions, bits_for, blocks_of, lists_between
 from martwright.llm.context_mixing import STEM_BYTES
 from martwright.llm.footprint import broadcast_packed
-from martwright.llm.frames import document_hash, spare_name, whole_text
+from martwright.llm.frames import document_hash, spare_name, text_bytes, whole_text
+from martwright.llm.odds_table import OddsTable
 from martwright.llm.spelling import with_spelling_odds, word_keys
-from martwright.llm.words import Words, chunks, sums_between
-from martwright.operators.joins import lookup_join
+from martwright.llm.words import Words, chunks, ranges
 from martwright.sources.scratch import materialise, scratch_folder, scratch_scope, write_parquet
 
 ENTRY = pa.schema({"key": pa.int64(), "count": pa.int64(), "odds": pa.large_binary()})
 BYTES_BESIDE_ODDS = 24
 COUNTED_AT_ONCE = 1 << 24
+TEXT_BYTES_PER_BLOCK = 1 << 22
+
+
+class Entries:
+    """Entries of ``nbytes``, with an ``index`` from each word's key to its row."""
+
+    def __init__(self, entries: pa.RecordBatch):
+        self.nbytes, self.counts, self.index = entries.nbytes, entries["count"].to_numpy(), _index([entries["key"]])
+        (_, offsets, odds), first = entries["odds"].buffers(), entries["odds"].offset
+        self.offsets = np.frombuffer(offsets, np.int64, len(entries) + 1, 8 * first) // 8
+        self.odds = np.frombuffer(odds, np.int64, self.offsets[-1])
+
+    def spans(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the rows' ``odds`` start, and how many they are."""
+        starts = self.offsets.take(rows)
+        return starts, self.offsets[1:].take(rows) - starts
 
 
 @dataclass(frozen=True)
@@ -48,17 +65,28 @@ class Lexicon:
     n_distinct: int
 
     @classmethod
-    def train(cls, documents: DataFrame) -> Lexicon:
-        """Count the words of every whole ``text``, a null one as empty and a repeated one again."""
+    def train(cls, documents: DataFrame, n_bytes: int | None = None) -> Lexicon:
+        """Count the words of every whole ``text``, a null one as empty and a repeated one again.
+
+        The counts are added up in blocks by the words' keys, which are more for more ``n_bytes`` of text. That size is
+        measured unless it is given.
+        """
+        n_bytes = text_bytes(documents) if n_bytes is None else n_bytes
+        block_bits = bits_for(n_bytes // TEXT_BYTES_PER_BLOCK)
 
         def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for texts in chunks(batch["text"], COUNTED_AT_ONCE):
-                    counted = pc.value_counts(pc.ascii_split_whitespace(pc.ascii_lower(texts)).flatten())
-                    yield pa.record_batch(counted.flatten(), ["word", "count"])
+                    yield _counts_by_block(texts, block_bits)
 
-        partial = documents.select(whole_text().alias("text")).mapInArrow(count_words, "word string, count long")
-        summed = partial.where("word != ''").groupBy("word").agg(F.sum("count").alias("count"))
+        def total(parts: pa.Table) -> pa.Table:
+            words, counts = (parts[name].combine_chunks().flatten() for name in ("word", "count"))
+            coded = pc.dictionary_encode(words)
+            return pa.table({"word": coded.dictionary, "count": np.bincount(coded.indices, counts).astype(np.int64)})
+
+        texts = documents.select(whole_text().alias("text"))
+        partial = texts.mapInArrow(count_words, "block long, word array<string>, count array<long>")
+        summed = partial.groupBy("block").applyInArrow(total, "word string, count long")
         words, ends = materialise(summed, total=F.sum("count")), documents.count()
         return cls(words.rows, ends, (words.measures["total"] or 0) + ends, words.count + (ends > 0))
 
@@ -74,7 +102,7 @@ class Lexicon:
         folder = scratch_folder(spark, "words")
         with scratch_scope(spark):
             entries, listed = self._entries_and_lists(documents, is_frequent, learned)
-            frequent = broadcast_packed(spark, _packed_entries(entries.where(is_frequent)), _sorted_entries)
+            frequent = broadcast_packed(spark, _packed_entries(entries.where(is_frequent)), _unpacked_entries)
             lists = write_parquet(listed, folder).rows
         answered = documents.join(lists.toDF(asker, into).hint("merge"), document_hash() == F.col(asker), "left")
         return Consultation(answered.drop(asker), lists, frequent)
@@ -83,22 +111,22 @@ class Lexicon:
         self, documents: DataFrame, is_frequent: Column, learned: Column | None
     ) -> tuple[DataFrame, DataFrame]:
         """The entries of the known words and of the documents' new ones, and those of each document's rare words."""
-        rare_words = _rare_words(_sorted_keys(self.counts.where(is_frequent)))
-        is_learned = F.lit(False) if learned is None else learned.eqNullSafe(True)
-        listed = documents.select(document_hash().alias("asker"), rare_words.alias("rare"), is_learned.alias("learned"))
-        keys, words = F.array_distinct("rare.key"), F.when(~F.col("learned"), F.col("rare.word"))
-        asked = materialise(listed.select("asker", keys.alias("keys"), words.alias("words"))).rows
+        frequent = _broadcast_index(self.counts.where(is_frequent))
+
+        def listed(batch: pa.RecordBatch) -> pa.RecordBatch:
+            edges = pairwise(accumulate(map(len, chunks(batch["text"])), initial=0))
+            return pa.concat_batches([_rare_words(batch[start:end], frequent.value) for start, end in edges])
 
-        wanted = asked.select(F.explode("words").alias("word"), F.lit(0).alias("count"))
+        is_learned = (F.lit(False) if learned is None else learned.eqNullSafe(True)).alias("learned")
+        askers = documents.select(document_hash().alias("asker"), whole_text().alias("text"), is_learned)
+        questions = Questions.ask(askers, listed, "words array<string>", self.n_distinct)
+
+        wanted = questions.askers.select(F.explode("words").alias("word"), F.lit(0).alias("count"))
         vocabulary = self.counts.unionByName(wanted).groupBy("word").agg(F.sum("count").alias("count"))
         entries = materialise(with_spelling_odds(vocabulary)).rows
 
-        once = asked.groupBy("asker").agg(F.first("keys").alias("keys"))
-        answers = lookup_join(once.select("asker", F.explode("keys").alias("key")), entries, ["key"], "inner")
-        # Lists gain nothing from being begun before the shuffle.
-        lists = answers.repartition("asker").groupBy("asker").agg(F.collect_list(F.struct(*ENTRY.names)).alias("own"))
-        arrays = F.struct(*(F.col("own")[name].alias(name) for name in ENTRY.names))
-        return entries, lists.select("asker", arrays.alias("entries"))
+        lists = questions.answers(entries, _entries_of, {"key": "long", "count": "long", "odds": "binary"})
+        return entries, lists.select("asker", F.struct(*ENTRY.names).alias("entries"))
 
     def _least_broadcast_count(self, max_bytes: int) -> int:
         """The count from which on the words' entries fit the size together. There are at most 256 bands of counts."""
@@ -116,19 +144,45 @@ def words_of(texts: pa.Array) -> tuple[Words, np.ndarray]:
     return words, words.hashes().view(np.int64)
 
 
-def look_up(keys: np.ndarray, frequent: pa.RecordBatch, rare: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's count, and the odds of all words in a row, from sorted entries and from lists of further ones."""
-    distinct, of_word = np.unique(keys, return_inverse=True)
-    places = np.searchsorted(frequent["key"].to_numpy(), distinct)
-    near = frequent.take(places[places < len(frequent)])
-    if rare is not None:
-        listed = pa.record_batch([field.flatten() for field in rare.flatten()], ENTRY.names)
-        near = pa.concat_batches([near, listed.cast(ENTRY)])
-    order = np.argsort(near["key"].to_numpy())
-    entry = order[np.searchsorted(near["key"].to_numpy(), distinct, sorter=order)][of_word]
-    _, offsets, odds = near["odds"].take(entry).buffers()
-    n_bytes = np.frombuffer(offsets, np.int64)[len(entry)]
-    return near["count"].to_numpy()[entry], np.frombuffer(odds, np.int64, n_bytes // 8)
+def look_up(keys: np.ndarray, frequent: Entries, rare: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's count, and the odds of all words in a row, from the frequent entries and lists of further ones."""
+    rows, lacking = frequent.index.search(keys)
+    if not len(lacking):
+        return frequent.counts.take(rows), frequent.odds.take(ranges(*frequent.spans(rows)))
+    if rare is None:
+        raise KeyError(f"{len(lacking)} words have no entry")
+    further = Entries(pa.record_batch([field.flatten() for field in rare.flatten()], ENTRY.names).cast(ENTRY))
+    rare_rows = further.index.take(keys[lacking])
+    counts, starts, lengths = np.zeros((3, len(keys)), np.int64)
+    if len(lacking) < len(keys):
+        counts, (starts, lengths) = frequent.counts.take(rows), frequent.spans(rows)
+    counts[lacking], (starts[lacking], lengths[lacking]) = further.counts[rare_rows], further.spans(rare_rows)
+    places = ranges(starts, lengths)
+    odds = frequent.odds.take(places, mode="clip") if len(frequent.odds) else np.empty_like(places)
+    of_rare = ranges((np.cumsum(lengths) - lengths)[lacking], lengths[lacking])
+    odds[of_rare] = further.odds[places[of_rare]]
+    return counts, odds
+
+
+def _counts_by_block(texts: pa.Array, block_bits: int) -> pa.RecordBatch:
+    """Lists of each ``word`` of the texts and of its ``count``, in a row for each ``block``."""
+    words, counts = pc.value_counts(pc.ascii_split_whitespace(pc.ascii_lower(texts)).flatten()).flatten()
+    counted = pa.record_batch({"word": words, "count": counts}).filter(pc.not_equal(words, ""))
+    keys = word_keys(counted["word"])
+    order = np.argsort(keys)
+    blocks, edges = blocks_of(keys[order], block_bits)
+    return pa.record_batch({"block": blocks, **lists_between(counted.take(order), edges)})
+
+
+def _entries_of(keys: np.ndarray, entries: pa.Table) -> pa.RecordBatch:
+    rows = _index(entries["key"].chunks).take(keys)
+    return pa.record_batch({name: entries[name].combine_chunks().take(rows) for name in ENTRY.names})
+
+
+def _index(pieces: Iterable[pa.Array | np.ndarray]) -> OddsTable:
+    """A table that gives each key of the pieces its number among all."""
+    keys = np.concatenate([np.empty(0, np.int64), *pieces])
+    return OddsTable.of(np.column_stack([keys, np.arange(len(keys))]))
 
 
 def _packed_entries(entries: DataFrame) -> list[bytes]:
@@ -144,34 +198,35 @@ def _packed_entries(entries: DataFrame) -> list[bytes]:
     return [row.piece for row in entries.mapInArrow(pack, "piece binary").collect()]
 
 
-def _sorted_entries(pieces: list[bytes]) -> pa.RecordBatch:
+def _unpacked_entries(pieces: list[bytes]) -> Entries:
+    """The most frequent words come last, where they are the fastest to find."""
     none, options = pa.RecordBatch.from_pylist([], ENTRY), pa.ipc.IpcReadOptions(use_threads=False)
     batches = (batch for piece in pieces for batch in pa.ipc.open_stream(piece, options=options))
-    entries = pa.concat_batches([none, *batches]).sort_by("key")
+    entries = pa.concat_batches([none, *batches]).sort_by("count")
     pa.default_memory_pool().release_unused()
-    return entries
-
+    return Entries(entries)
 
-def _sorted_keys(words: DataFrame) -> Broadcast:
-    """The keys of a bounded number of words."""
-    batches = words.select("word").toArrow()["word"].chunks
-    keys = np.concatenate([np.empty(0, np.int64), *map(word_keys, batches)])
-    return words.sparkSession.sparkContext.broadcast(np.sort(keys))
 
+def _broadcast_index(words: DataFrame) -> Broadcast:
+    """An index of the keys of a bounded number of words."""
+    pieces = [word_keys(batch).tobytes() for batch in words.select("word").toArrow()["word"].chunks]
+    return broadcast_packed(words.sparkSession, pieces, _unpacked_index)
 
-def _rare_words(frequent_keys: Broadcast) -> Column:
-    """Each text's words that are not among the frequent ones."""
 
-    def listed(texts: pa.Array) -> pa.Array:
-        words, keys = words_of(texts)
-        distinct, of_word = np.unique(keys, return_inverse=True)
-        before, after = (np.searchsorted(frequent_keys.value, distinct, side) for side in ("left", "right"))
-        is_rare = (before == after)[of_word]
-        rare = pa.record_batch({"key": keys[is_rare], "word": words.spelled(is_rare)}).to_struct_array()
-        return pa.ListArray.from_arrays(np.append(0, sums_between(is_rare, words.offsets).cumsum()), rare)
+def _unpacked_index(pieces: list[bytes]) -> OddsTable:
+    return _index(np.frombuffer(piece, np.int64) for piece in pieces)
 
-    @F.arrow_udf("array<struct<key: long, word: string>>")
-    def rare_words(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([listed(chunk) for chunk in chunks(texts)])
 
-    return rare_words(whole_text())
+def _rare_words(askers: pa.RecordBatch, frequent: OddsTable) -> pa.RecordBatch:
+    """The distinct ``keys`` of each text's words that are not frequent, and those ``words`` unless it was learned."""
+    words, keys = words_of(askers["text"])
+    rare, texts = frequent.lacking(keys), words.texts()
+    rare = rare[np.argsort(keys[rare], kind="stable")]
+    firsts = np.sort(rare[np.flatnonzero(np.diff(texts[rare], prepend=-1) | np.diff(keys[rare], prepend=0))])
+    new = firsts[~askers["learned"].to_numpy(zero_copy_only=False)[texts[firsts]]]
+    columns = {
+        "asker": askers["asker"],
+        "keys": pa.ListArray.from_arrays(np.searchsorted(firsts, words.offsets), keys[firsts]),
+        "words": pa.ListArray.from_arrays(np.searchsorted(new, words.offsets), words.spelled(new)),
+    }
+    return pa.record_batch(columns)

@@ -37,25 +37,29 @@ class OddsTable:
 
     def take(self, cells: np.ndarray) -> np.ndarray:
         """The odds of cells that must all be in the table."""
-        odds, lacking = self._search(cells.ravel())
+        odds, lacking = self.search(cells.ravel())
         if len(lacking):
             raise KeyError(f"{len(lacking)} cells have no odds")
         return odds.reshape(cells.shape)
 
     def lacking(self, cells: np.ndarray) -> np.ndarray:
         """The positions of the cells that are not in the table."""
-        return self._search(cells)[1]
+        return self.search(cells)[1]
 
-    def _search(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        odds, lacking = np.empty(len(cells), np.int64), np.arange(len(cells))
-        for depth, (multiplier, slots) in enumerate(self.levels):
-            found = slots.take(_homes(cells, multiplier, len(slots)), axis=0)
-            odds[lacking if depth else slice(None)] = found[:, 1]
+    def search(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cells' odds, and the positions of those that are ``lacking``, whose odds mean nothing."""
+        odds, lacking = np.zeros(0, np.int64), None
+        for multiplier, slots in self.levels:
+            found = slots.take(_homes(cells, multiplier, len(slots)), axis=0, mode="clip")
             missed = np.flatnonzero(found[:, 0] != cells)
-            cells, lacking = cells[missed], lacking[missed]
+            if lacking is None:
+                odds, lacking = found[:, 1], missed
+            else:
+                odds[lacking], lacking = found[:, 1], lacking.take(missed)
             if not len(missed):
                 break
-        return odds, lacking
+            cells = cells.take(missed)
+        return (odds, lacking) if self.levels else (np.zeros_like(cells), np.arange(len(cells)))
 
 
 def _homes(cells: np.ndarray, multiplier: int, n_slots: int) -> np.ndarray:

@@ -180,6 +180,46 @@ def test_a_task_that_sends_its_counts_in_several_tallies_loses_none(monkeypatch)
     assert len(tallies) > 1 and np.array_equal(context_mixing.add_up(tallies), PlainOdds(texts).tally)
 
 
+@pytest.mark.parametrize("orders", [(3, 6), (7, 0, 2), (3,), (3, 3), (1, 2), (4, 8), ()], ids=str)
+def test_counts_that_follow_from_the_longest_context_equal_a_count_of_every_byte(orders):
+    texts, contexts = [text or "" for text in [*ODD_TEXTS, prose(1), "a ab abc abcd\0 é"]], Contexts(orders)
+    tallies = context_counts._tallies([pa.record_batch({"text": texts})], contexts)
+    assert np.array_equal(context_mixing.add_up(list(tallies)), PlainOdds(texts, contexts).tally)
+
+
+def test_counting_sorts_one_cell_for_each_byte(monkeypatch):
+    texts, sorted_cells = pa.array([prose(1), prose(2)]), []
+
+    def count_and_note(*arguments) -> Tally:
+        tally = context_mixing.count_cells(*arguments)
+        sorted_cells.append(tally.counts.sum())
+        return tally
+
+    monkeypatch.setattr(context_counts, "count_cells", count_and_note)
+    tally = context_mixing.add_up(list(context_counts._tallies([pa.record_batch({"text": texts})], USUAL)))
+    assert sum(sorted_cells) == Stream(texts).lengths.sum() == tally.counts.sum() / len(USUAL)
+
+
+def test_odds_are_looked_up_ahead_and_not_in_each_of_the_mixers_steps():
+    texts, asked = [prose(1), prose(2)], []
+
+    class NotedOdds(PlainOdds):
+        def take(self, wanted: np.ndarray) -> np.ndarray:
+            asked.append(wanted.shape[1])
+            return super().take(wanted)
+
+    bits_of(texts, NotedOdds(texts), 0.002)
+    assert asked == [Stream(pa.array(texts)).lengths.sum()]
+
+
+def test_a_text_takes_the_same_bits_however_the_texts_beside_it_are_cut_up(monkeypatch):
+    texts, odds = [prose(1, 30), "", prose(2, 300), "a", prose(3, 100), prose(4, 300)], PlainOdds([prose(5)])
+    alone = [bits_of([text], odds, 0.002)[0] for text in texts]
+    monkeypatch.setattr(context_mixing, "LOOKED_UP_AT_ONCE", 100)
+    monkeypatch.setattr(context_mixing, "MIXED_AT_ONCE", 128)
+    assert bits_of(texts, odds, 0.002).tolist() == pytest.approx(alone, rel=1e-6)
+
+
 def test_the_table_of_odds_finds_all_its_cells_and_no_others():
     entries = np.random.default_rng(1).integers(-(2**63), 2**63, (20_000, 2))
     table = OddsTable.of(entries[:8_000]) | OddsTable.of(entries[:0]) | OddsTable.of(entries[7_000:16_000])
