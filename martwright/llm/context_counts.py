@@ -9,6 +9,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate, batched, pairwise
 from typing import NamedTuple
 
@@ -19,10 +20,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.bundles import Questions, bits_for, blocks_of
-from martwright.llm.context_mixing import Contexts, Stream, Tally, add_up, count_cells, covered_cells, log_odds
+from martwright.llm.context_mixing import (
+    Contexts,
+    Stream,
+    Tally,
+    add_up,
+    count_cells,
+    covered_cells,
+    implied_cells,
+    log_odds,
+)
 from martwright.llm.footprint import broadcast_packed
 from martwright.llm.frames import document_hash, spare_name, text_bytes, whole_text
-from martwright.llm.odds_table import ENTRY_BYTES, OddsTable
+from martwright.llm.odds_table import ENTRY_BYTES, OddsTable, Shortcuts
 from martwright.llm.words import binaries, chunks
 from martwright.sources.scratch import materialise
 
@@ -33,11 +43,20 @@ RANGE_STARTS = np.arange(-7, 8) << 60
 HELD_CELLS, SENT_CELLS = 3 << 16, 2 << 16
 TEXT_BYTES_PER_BLOCK = 1 << 20
 MERGED_AT_ONCE = 1024
-RUNS_AT_ONCE = 4
+RUNS_AT_ONCE, PIECES_AT_ONCE = 4, 16
+# With three predictors, the shortcuts take up to 32 MB in each worker. Cells without one are found in the table.
+MAX_SHORTCUT_BITS, SLOTS_PER_ENTRY = 20, 8
 PACKED = "block long, size long, tally binary"
 ENTRIES = "cell long, count long, odds long, left_out long"
 
 
+@dataclass(frozen=True)
+class FrequentOdds(OddsTable):
+    """A table with ``shortcuts``, by which most bytes get the odds of all predictors in a single lookup."""
+
+    shortcuts: Shortcuts | None = None
+
+
 class CellOdds(NamedTuple):
     """A table of the ``frequent`` cells' odds and ``lists`` of some documents' others; then both with left-out odds."""
 
@@ -92,8 +111,9 @@ class ContextCounts:
         """The frequent cells' table, and for ``with_rare_cells`` the odds of the documents' others, known or not."""
         spark, contexts = documents.sparkSession, self.contexts
         common = self.entries.where(F.col("count") >= self._least_broadcast_count(max_broadcast_bytes))
-        frequent = broadcast_packed(spark, _packed_entries(common, "odds"), _odds_table)
-        left_out = broadcast_packed(spark, _packed_entries(common, "left_out"), _odds_table)
+        unpack = partial(_frequent_odds, contexts)
+        frequent = broadcast_packed(spark, _packed_entries(common, "odds"), unpack)
+        left_out = broadcast_packed(spark, _packed_entries(common, "left_out"), unpack)
 
         def listed(batch: pa.RecordBatch) -> pa.RecordBatch:
             rare = pa.concat_batches([_rare_cells(texts, frequent.value, contexts) for texts in chunks(batch["text"])])
@@ -119,7 +139,7 @@ class ContextCounts:
         near = self.cells.join(F.broadcast(contexts), context == F.col("context"), "left_semi")
         terms = near.select("cell", "count", F.lit(False).alias("wanted")).union(own)
         # Two Python steps in one stage would double the executors' workers, each of which keeps its own tables.
-        return _odds_table(_packed_entries(materialise(_wanted_odds(terms)).rows, "odds"))
+        return OddsTable.of(*_unpacked_entries(_packed_entries(materialise(_wanted_odds(terms)).rows, "odds")))
 
     def _least_broadcast_count(self, max_bytes: int) -> int:
         """The count from which on the cells' entries fit the size together. There are at most 256 bands of counts."""
@@ -254,13 +274,33 @@ def _packed_entries(entries: DataFrame, odds: str) -> list[bytes]:
     return [row.piece for row in sorted(fetched)]
 
 
-def _odds_table(pieces: list[bytes]) -> OddsTable:
+def _unpacked_entries(pieces: list[bytes]) -> list[np.ndarray]:
     def unpacked(piece: bytes) -> np.ndarray:
         rows = np.frombuffer(zlib.decompress(piece), np.uint8).reshape(ENTRY_BYTES, -1).T.copy().view(np.int64)
         rows[:, 0] = rows[:, 0].cumsum()
         return rows
 
-    return OddsTable.of(*map(unpacked, pieces))
+    return [np.concatenate([*map(unpacked, some)]) for some in batched(pieces, PIECES_AT_ONCE)]
+
+
+def _frequent_odds(contexts: Contexts, pieces: list[bytes]) -> FrequentOdds:
+    entries = _unpacked_entries(pieces)
+    table = OddsTable.of(*entries)
+    return FrequentOdds(table.levels, None if contexts.covering is None else _shortcuts(entries, table, contexts))
+
+
+def _shortcuts(entries: list[np.ndarray], table: OddsTable, contexts: Contexts) -> Shortcuts | None:
+    """From the covering predictor's cells among the table's entries to the odds of all predictors."""
+
+    def with_all_odds(cells: np.ndarray) -> np.ndarray:
+        implied = implied_cells(cells, contexts, range(len(contexts)))
+        own = implied.T[implied[contexts.covering] == cells]
+        odds, lacking = table.search(own.ravel())
+        rows = np.column_stack([own[:, contexts.covering], odds.reshape(own.shape)])
+        return np.delete(rows, lacking // len(contexts), axis=0)
+
+    slot_bits = min((SLOTS_PER_ENTRY * sum(map(len, entries))).bit_length(), MAX_SHORTCUT_BITS)
+    return Shortcuts.of((with_all_odds(piece[:, 0]) for piece in entries), slot_bits)
 
 
 def _rare_cells(texts: pa.Array, frequent: OddsTable, contexts: Contexts) -> pa.RecordBatch:

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from martwright.llm.odds_table import OddsTable
+from martwright.llm.odds_table import OddsTable, Shortcuts
 from martwright.llm.words import ODD_MULTIPLIER, eight_bytes, joined_bytes, ranges, sums_between
 
 HISTORY = 8
@@ -138,13 +138,16 @@ class Stream:
         in_texts[self.starts[:, None] - np.arange(1, HISTORY + 1)] = False
         return in_texts
 
-    def all_cells(self, contexts: Contexts, predictors: Sequence[int]) -> Iterator[np.ndarray]:
-        """Some predictors' ``cells`` of all bytes of the texts, in order and in short runs."""
+    def runs(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The history, value and depth of all bytes of the texts, in order and in short runs."""
         in_texts, histories = self.in_texts(), eight_bytes(self.data)
         for start, end in pairwise([*range(HISTORY, len(self.data), LOOKED_UP_AT_ONCE), len(self.data)]):
-            parts = histories[start - HISTORY : end - HISTORY].copy(), self.data[start:end], self.depths[start:end]
-            kept = np.flatnonzero(in_texts[start:end])
-            yield _cells(*(_at(part, kept) for part in parts), contexts, predictors)
+            parts = histories[start - HISTORY : end - HISTORY], self.data[start:end], self.depths[start:end]
+            yield tuple(part[in_texts[start:end]] for part in parts)
+
+    def all_cells(self, contexts: Contexts, predictors: Sequence[int]) -> Iterator[np.ndarray]:
+        """Some predictors' ``cells`` of the bytes of all ``runs``."""
+        return (_cells(*run, contexts, predictors) for run in self.runs())
 
 
 def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -188,17 +191,22 @@ def count_cells(stream: Stream, contexts: Contexts, only: int | None = None) ->
     return Tally(cells.take(firsts), np.diff(firsts, append=len(cells)))
 
 
-def covered_cells(tally: Tally, contexts: Contexts) -> Tally:
-    """The tally of all other predictors, from that of the ``covering`` one."""
-    covering, cells = contexts.covering, tally.cells.view(np.uint64)
+def implied_cells(cells: np.ndarray, contexts: Contexts, predictors: Sequence[int]) -> np.ndarray:
+    """Some predictors' cells ``[predictor, place]`` of the bytes that have these cells of the ``covering`` one."""
+    covering, cells = contexts.covering, cells.view(np.uint64)
     keys = (cells >> 8) * pow(ODD_MULTIPLIER, -1, 1 << 56) - _offset(covering)
     history = keys << 8 * (HISTORY - contexts.orders[covering])
     depths, unbroken = np.zeros(len(cells), np.uint8), np.ones(len(cells), bool)
     for back in range(1, STEM_BYTES + 1):
         unbroken &= (history >> 8 * (HISTORY - back)).astype(np.uint8) != SPACE
         depths += unbroken.view(np.uint8)
-    others = [predictor for predictor in range(len(contexts)) if predictor != covering]
-    coded = map(pc.dictionary_encode, _cells(history, cells.astype(np.uint8), depths, contexts, others))
+    return _cells(history, cells.astype(np.uint8), depths, contexts, predictors)
+
+
+def covered_cells(tally: Tally, contexts: Contexts) -> Tally:
+    """The tally of all other predictors, from that of the ``covering`` one."""
+    others = [predictor for predictor in range(len(contexts)) if predictor != contexts.covering]
+    coded = map(pc.dictionary_encode, implied_cells(tally.cells, contexts, others))
     sums = ((own.dictionary.to_numpy(), np.bincount(own.indices.to_numpy(), tally.counts)) for own in coded)
     return add_up([Tally(distinct, counts.astype(np.int64)) for distinct, counts in sums])
 
@@ -244,15 +252,22 @@ def log_odds(cells: np.ndarray, counts: np.ndarray, discount: int = 0, left_out:
 
 
 def read(
-    stream: Stream, spelling: np.ndarray, contexts: Contexts, odds: OddsTable, mixer: Mixer, pace: Pace
+    stream: Stream,
+    spelling: np.ndarray,
+    contexts: Contexts,
+    odds: OddsTable,
+    mixer: Mixer,
+    pace: Pace,
+    shortcuts: Shortcuts | None = None,
 ) -> tuple[np.ndarray, Mixer]:
     """The bits that each text takes, and the mixer that it leaves behind.
 
     ``spelling`` has the eight packed odds of every byte that follows a word's stem. Every text starts from the given
     mixer, so a prediction depends only on the bytes before it in its own text, and all texts advance together.
+    ``shortcuts`` may lead from cells of the covering predictor to the ``odds`` of all, which changes only the cost.
     """
     longest_first = np.argsort(-stream.lengths, kind="stable")
-    predicted, sizes = _predict(stream, spelling, contexts, odds), stream.lengths[longest_first]
+    predicted, sizes = _predict(stream, spelling, contexts, odds, shortcuts), stream.lengths[longest_first]
     starts = predicted.starts[longest_first]
 
     def steps() -> Iterator[_Step]:
@@ -267,7 +282,14 @@ def read(
     return bits[own], Mixer(left.weights[:, own], left.gains[own], left.leanings[own])
 
 
-def fit(stream: Stream, spelling: np.ndarray, contexts: Contexts, odds: OddsTable, mixer: Mixer) -> Mixer:
+def fit(
+    stream: Stream,
+    spelling: np.ndarray,
+    contexts: Contexts,
+    odds: OddsTable,
+    mixer: Mixer,
+    shortcuts: Shortcuts | None = None,
+) -> Mixer:
     """The mixer after it has learned once from every byte of all texts. The arguments are those of ``read``."""
     n_bytes = int(stream.lengths.sum())
     runs = np.arange(0, n_bytes, FIT_RUN_BYTES)
@@ -279,34 +301,45 @@ def fit(stream: Stream, spelling: np.ndarray, contexts: Contexts, odds: OddsTabl
             drawn = whole_runs[: np.searchsorted(whole_runs, n_bytes)]
             yield _Step(slice(1), np.array([len(drawn)]), drawn, min(FIT_RATE, FIT_RATE_OF_MEAN / len(drawn)))
 
-    return _learn(_predict(stream, spelling, contexts, odds), mixer, 1, steps())
+    return _learn(_predict(stream, spelling, contexts, odds, shortcuts), mixer, 1, steps())
 
 
 class _Predicted(NamedTuple):
-    """The bytes of all texts in a row, with their packed ``odds[predictor, place]``, and where each text ``starts``."""
+    """The bytes of all texts in a row, and where each text ``starts``.
+
+    Each byte has one of the ``rows``: a spare number, which a shortcut needs, then the packed odds of each predictor.
+    """
 
-    odds: np.ndarray
+    rows: np.ndarray
     values: np.ndarray
     previous: np.ndarray
     depths: np.ndarray
     starts: np.ndarray
 
 
-def _predict(stream: Stream, spelling: np.ndarray, contexts: Contexts, odds: OddsTable) -> _Predicted:
+def _predict(
+    stream: Stream, spelling: np.ndarray, contexts: Contexts, odds: OddsTable, shortcuts: Shortcuts | None
+) -> _Predicted:
     """Look up the odds of all bytes. They do not depend on the mixer, so they need not wait for its short steps."""
-    in_texts = stream.in_texts()
+    in_texts, width = stream.in_texts(), 1 + len(contexts)
     values, depths = stream.data[in_texts], stream.depths[in_texts]
-    packed, done = np.empty((len(contexts), len(values)), np.int64), 0
-    for cells in stream.all_cells(contexts, range(len(contexts))):
-        run = slice(done, done + cells.shape[1])
-        packed[:, run] = odds.take(cells)
-        by_word, spelled = packed[-1, run], np.flatnonzero(depths[run] >= STEM_BYTES)
-        by_lexicon, by_stem = spelling[: len(spelled)].view(np.int8), _at(by_word, spelled).view(np.int8)
+    rows, done = np.empty((len(values), width), np.int64), 0
+    for history, byte, depth in stream.runs():
+        own = rows[done : done + len(byte)]
+        if shortcuts is None:
+            lacking = np.arange(len(own))
+        else:
+            lacking = shortcuts.fill(own, _cells(history, byte, depth, contexts, [contexts.covering])[0])
+        cells = _cells(*(_at(part, lacking) for part in (history, byte, depth)), contexts, range(len(contexts)))
+        for column, found in zip(own.T[1:], odds.take(cells)):
+            column[lacking] = found
+        by_word, spelled = own[:, -1], np.flatnonzero(depth >= STEM_BYTES)
+        by_lexicon, by_stem = spelling[: len(spelled)].view(np.int8), by_word[spelled].view(np.int8)
         by_word[spelled] = (by_lexicon | by_stem & -(by_lexicon == 0).view(np.int8)).view(np.int64)
-        done, spelling = run.stop, spelling[len(spelled) :]
+        done, spelling = done + len(own), spelling[len(spelled) :]
     previous, starts = np.roll(values, 1), np.cumsum(stream.lengths) - stream.lengths
     previous[starts] = SPACE
-    return _Predicted(packed, values, previous, depths, starts)
+    return _Predicted(rows, values, previous, depths, starts)
 
 
 class _Step(NamedTuple):
@@ -325,12 +358,13 @@ def _learn(
     n_predictors, n_depths = len(mixer.weights), GATES // 2
     weights = np.repeat(mixer.weights.reshape(n_predictors, 1, n_depths, 2).transpose(0, 3, 1, 2), copies, axis=2)
     gains, leanings = np.repeat(mixer.gains, copies, axis=0), np.repeat(mixer.leanings, copies, axis=0)
-    for active, lengths, places, rate in steps:
+
+    def take_step(active: slice, lengths: np.ndarray, places: np.ndarray, rate: float) -> None:
         own_weights, own_gains, own_leanings = weights[:, :, active], gains[active], leanings[active]
         gate = _by_text(_at(predicted.depths, places), lengths, n_depths)
         after = _by_text(_at(predicted.previous, places), lengths, 256)
 
-        inputs = _by_bit(_at(predicted.odds, places))
+        inputs = _by_bit(predicted.rows.take(places, axis=0, mode="clip"))
         gated = _at(own_weights.reshape(n_predictors, 2, -1), gate).reshape(n_predictors, -1)
         mixed = np.einsum("pbn,pn->bn", inputs, gated).reshape(8, -1)
         refined = mixed * _at((own_gains * -ODDS_UNIT).ravel(), after)
@@ -347,6 +381,10 @@ def _learn(
         _step(own_gains, after, [np.einsum("bn,bn->n", mixed, error)], rate)
         np.maximum(own_gains, MAX_STEP, out=own_gains)
         _step(own_leanings, so_far, [sign * error[row, place] / ODDS_UNIT], rate)
+
+    # A step's arrays are freed before the next one begins, which then gets memory that is still in the cache.
+    for step in steps:
+        take_step(*step)
     return Mixer(weights.transpose(0, 2, 3, 1).reshape(n_predictors, copies, GATES), gains, leanings)
 
 
@@ -358,12 +396,10 @@ def _by_text(values: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
     return numbered
 
 
-def _by_bit(packed: np.ndarray) -> np.ndarray:
-    """Packed odds ``[predictor, place]`` as numbers ``[predictor, bit of a half, half and place]``."""
-    halves = packed.view(np.int32).reshape(len(packed), -1, 2).transpose(0, 2, 1).reshape(len(packed), 1, -1)
-    odds = halves << np.array([[24], [16], [8], [0]], np.int32)
-    odds >>= 24
-    return odds.astype(np.float32)
+def _by_bit(rows: np.ndarray) -> np.ndarray:
+    """The odds in some predicted rows, as numbers ``[predictor, bit of a half, half and place]``."""
+    odds = rows.view(np.int8).reshape(len(rows), -1, 2, 4)[:, 1:].transpose(1, 3, 2, 0)
+    return odds.copy().astype(np.float32).reshape(len(odds), 4, -1)
 
 
 def _zeros(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -99,7 +99,7 @@ class MixingModel:
             (words, keys), stream = words_of(texts), Stream(texts)
             counts, spelling = look_up(keys, frequent.value, rare_words)
             table = odds.value | table_of_lists(rare_cells, stream, contexts)
-            bits, _ = read(stream, spelling, contexts, table, mixer, PACE)
+            bits, _ = read(stream, spelling, contexts, table, mixer, PACE, odds.value.shortcuts)
             of_words = np.bincount(words.texts(), np.log10((counts + SMOOTHING) / total), len(texts))
             columns = {
                 "n_tokens": words.counts + 1,

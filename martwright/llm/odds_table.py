@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -62,6 +63,28 @@ class OddsTable:
         return (odds, lacking) if self.levels else (np.zeros_like(cells), np.arange(len(cells)))
 
 
+@dataclass(frozen=True)
+class Shortcuts:
+    """``slots`` that hold a cell with several odds. What finds no room here must be looked up elsewhere."""
+
+    slots: np.ndarray
+
+    @classmethod
+    def of(cls, pieces: Iterable[np.ndarray], slot_bits: int) -> Shortcuts | None:
+        """Shortcuts to the pieces' rows, each a cell and its odds, if there are any. Later rows displace earlier."""
+        slots = None
+        for piece in filter(len, pieces):
+            if slots is None:
+                slots = np.repeat(piece[:1], 1 << slot_bits, axis=0)
+            slots[_homes(piece[:, 0], ODD_MULTIPLIER, len(slots))] = piece
+        return None if slots is None else cls(slots)
+
+    def fill(self, rows: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """Write each cell's row, and give the positions of the lacking cells, whose rows mean nothing."""
+        self.slots.take(_homes(cells, ODD_MULTIPLIER, len(self.slots)), axis=0, mode="clip", out=rows)
+        return np.flatnonzero(rows[:, 0] != cells)
+
+
 def _homes(cells: np.ndarray, multiplier: int, n_slots: int) -> np.ndarray:
     homes = cells.view(np.uint64) * multiplier
     homes >>= 65 - n_slots.bit_length()

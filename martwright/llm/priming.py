@@ -41,7 +41,7 @@ def prime(texts: DataFrame, contexts: Contexts, words: Consultation, cells: Cell
         stream = Stream(own)
         odds = frequent_cells.value | table_of_lists(batch["cells"].combine_chunks(), stream, contexts)
         _, spelling = look_up(words_of(own)[1], frequent_words.value, batch["words"].combine_chunks())
-        values = fit(stream, spelling, contexts, odds, untrained).values()
+        values = fit(stream, spelling, contexts, odds, untrained, frequent_cells.value.shortcuts).values()
         places = np.arange(len(values))
         return pa.table({"place": places, "value": values, "n_bytes": np.full_like(places, stream.lengths.sum())})
 

@@ -14,7 +14,7 @@ from martwright.llm.context_counts import ContextCounts
 from martwright.llm.context_mixing import STEM_BYTES, Contexts, Mixer, Pace, Stream, Tally
 from martwright.llm.language_model import PACE, MixingModel
 from martwright.llm.lexicon import Lexicon
-from martwright.llm.odds_table import OddsTable
+from martwright.llm.odds_table import OddsTable, Shortcuts
 from martwright.llm.queries import language_model_scores
 from martwright.llm.spelling import with_spelling_odds, word_keys
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower_ascii, prose, split
@@ -229,6 +229,43 @@ def test_the_table_of_odds_finds_all_its_cells_and_no_others():
         table.take(entries[:, 0])
 
 
+def test_shortcuts_never_take_one_cell_for_another_and_keep_the_last_rows():
+    entries, rows = np.random.default_rng(1).integers(-(2**63), 2**63, (400, 4)), np.zeros((401, 4), np.int64)
+    shortcuts = Shortcuts.of([entries[:0], entries[:299], entries[299:300]], 8)
+    found = np.delete(np.arange(401), shortcuts.fill(rows, np.append(entries[:, 0], 0)))
+    assert 128 < len(found) <= 256 and found[-1] == 299
+    assert np.array_equal(rows[found], entries[found])
+    assert Shortcuts.of([entries[:0]], 8) is None
+
+
+def test_frequent_bytes_are_not_looked_up_once_for_each_predictor(spark):
+    texts, asked = [prose(1, 2_000), prose(2)], []
+
+    class NotedOdds(PlainOdds):
+        def take(self, wanted: np.ndarray) -> np.ndarray:
+            asked.append(wanted.shape[1])
+            return super().take(wanted)
+
+    rows, stream, odds = documents(spark, texts), Stream(pa.array(texts)), NotedOdds(texts)
+    cells = ContextCounts.train(rows, USUAL).consult(rows, 10**8)
+    spelling, mixer = np.zeros((stream.depths >= STEM_BYTES).sum(), np.int64), Mixer.untrained(USUAL)
+    context_mixing.read(stream, spelling, USUAL, odds, mixer, PACE, cells.frequent.value.shortcuts)
+    context_mixing.fit(stream, spelling, USUAL, odds, mixer, cells.frequent_left_out.value.shortcuts)
+    assert sum(asked) < 0.1 * 2 * stream.lengths.sum()
+
+
+@pytest.mark.parametrize("orders", [(3, 6), (7, 0, 2), (3, 3), (4, 8)], ids=str)
+def test_shortcuts_change_neither_the_bits_nor_the_fit(spark, orders):
+    training, contexts = [text or "" for text in [*ODD_TEXTS, prose(1), "a ab abc abcd\0 é"]], Contexts(orders)
+    rows, stream = documents(spark, training), Stream(pa.array([*training, prose(2), prose(1)[::-1]]))
+    shortcuts = ContextCounts.train(rows, contexts).consult(rows, 10**8).frequent.value.shortcuts
+    assert (shortcuts is None) == (contexts.covering is None)
+    spelling = np.random.default_rng(1).integers(-2, 3, 8 * (stream.depths >= STEM_BYTES).sum(), np.int8)
+    given = stream, spelling.view(np.int64), contexts, PlainOdds(training, contexts), Mixer.untrained(contexts)
+    assert np.array_equal(context_mixing.read(*given, PACE, shortcuts)[0], context_mixing.read(*given, PACE)[0])
+    assert np.array_equal(context_mixing.fit(*given, shortcuts).values(), context_mixing.fit(*given).values())
+
+
 def test_a_sample_gets_the_odds_of_the_other_texts_though_contexts_span_batches(spark):
     texts = [prose(seed) for seed in range(10)]
     cells = PlainOdds(texts[:3]).tally.cells
